@@ -1,0 +1,16 @@
+"""Every standard run that has a SQL statement gives the same rows as that statement does in DuckDB."""
+
+import pytest
+
+from meterlake.plans.catalogue import standard_runs
+from meterlake.plans.statements import sql_statements
+from tests.support import assert_matches_sql
+
+RUNS = standard_runs()
+STATEMENTS = sql_statements()
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_the_sample_tables(spark, data_root, name):
+    folder = str(data_root / "sf0.01")
+    assert_matches_sql(RUNS[name](spark, folder), folder, STATEMENTS[name])
