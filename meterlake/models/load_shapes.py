@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.times import LOCAL_ZONE, hour_of
 from meterlake.operators.skew import lookup
+from meterlake.session import side_by_side
 from meterlake.storage import materialize
 
 HOURS = 24
@@ -28,11 +31,14 @@ def load_shapes(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 
 def _assign(shapes: DataFrame, clusters: int, starts: int) -> DataFrame:
-    if shapes.isEmpty():
+    # Spark's k-means fails if it starts with fewer than k centres. So k is at most the number of different
+    # shapes, and seeding takes enough steps to find that many even when one outlier draws all the weight.
+    k = shapes.select("shape").distinct().limit(clusters).count()
+    if k < 2:
         return shapes.withColumn("cluster", F.lit(0))
     points = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    method = KMeans(predictionCol="cluster", k=clusters, maxIter=50, tol=1e-5)
-    models = (method.setSeed(seed).fit(points) for seed in range(starts))
+    methods = (KMeans(predictionCol="cluster", k=k, initSteps=k - 1, maxIter=50, seed=seed) for seed in range(starts))
+    models = side_by_side(shapes.sparkSession, [partial(method.fit, points) for method in methods])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 

@@ -6,7 +6,7 @@ advances. A random forest learns such traits from the registered meters.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.times import LOCAL_ZONE, date_of, hour_of, is_weekend
 from meterlake.ingest.register import register_entries
+from meterlake.session import side_by_side
 from meterlake.storage import materialize
 
 _QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.9, 0.98)
@@ -55,7 +56,10 @@ def meter_traits(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 def _predict(examples: DataFrame, meters: DataFrame, trees: int, seed: int) -> DataFrame:
     """What a forest trained on ``examples`` makes of ``meters``; nulls if there are no examples."""
-    indexer = StringIndexer(inputCol="registered_type", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
+    # "keep" adds a spare class. Without it two labels give a binary model, which Spark cannot always ship to tasks.
+    indexer = StringIndexer(
+        inputCol="registered_type", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"
+    ).fit(examples)
     labels = list(indexer.labelsArray[0])
     if len(labels) < 2:
         predicted, confidence = (F.lit(labels[0]), F.lit(1.0)) if labels else (F.lit(None), F.lit(None))
@@ -77,18 +81,20 @@ def classify_sensor_type(
 ) -> DataFrame:
     """The registered and the predicted sensor type of every meter with ``least_rows`` readings.
 
-    Meters are dealt into ``folds`` with equally many labels, and each fold is predicted by a forest trained
-    on the others. A wrong label in the register thus cannot vouch for itself.
+    Labelled meters are dealt into equal ``folds``, and each fold is predicted by a forest trained on the
+    others, so a wrong label in the register cannot vouch for itself. Unlabelled meters form one more fold.
     """
     labels = register_entries(meters, "sensor_type").withColumnRenamed("sensor_type", "registered_type")
+    has_label, lot = F.col("registered_type").isNotNull(), F.col("lot")
     described = materialize(
         meter_traits(readings).where(F.col("row_count") >= least_rows).join(labels, "meter_id", "left")
     ).withColumns({"features": array_to_vector(F.col("traits")), "lot": F.hash("meter_id", F.lit(seed))})
-    labelled = described.where(F.col("registered_type").isNotNull())
-    borders = sorted(set(labelled.approxQuantile("lot", [step / folds for step in range(1, folds)], 0.001)))
-    fold = sum(((F.col("lot") > border).cast("int") for border in borders), F.lit(0))
-    predictions = (
-        _predict(labelled.where(fold != number), described.where(fold == number), trees, seed)
-        for number in range(len(borders) + 1)
-    )
+    borders = described.where(has_label).approxQuantile("lot", [step / folds for step in range(1, folds)], 0.001)
+    fold = F.when(has_label, sum((lot > border).cast("int") for border in borders)).otherwise(folds)
+
+    def predict_fold(number: int) -> DataFrame:
+        return _predict(described.where(has_label & (fold != number)), described.where(fold == number), trees, seed)
+
+    numbers = [row[0] for row in described.select(fold).distinct().collect()] or [folds]
+    predictions = side_by_side(readings.sparkSession, [partial(predict_fold, number) for number in numbers])
     return reduce(DataFrame.unionByName, predictions)

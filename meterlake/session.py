@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Settings that suit the library. None is needed for right results.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session that shows times in UTC; without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("meterlake").config("spark.sql.session.timeZone", "UTC")
+    """A session with the recommended settings; without ``master``, the one given to ``spark-submit`` applies."""
+    builder = SparkSession.builder.appName("meterlake").config(map=RECOMMENDED_SETTINGS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
@@ -38,3 +47,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side[Result](spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run a few independent steps at once, so that each fills the executors that the others leave idle.
+
+    All steps have ended when this returns or raises. Their jobs belong to the caller's job group.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

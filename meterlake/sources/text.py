@@ -42,8 +42,8 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
 
 
-def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """``file_path`` and ``line`` for a file, a folder or a glob."""
+def read_lines(spark: SparkSession, pattern: str | list[str]) -> DataFrame:
+    """``file_path`` and ``line`` for a file, a folder, a glob, or a list of those."""
     with batched_listing(spark):
         return spark.read.text(pattern).select(_source_path().alias("file_path"), F.col("value").alias("line"))
 
@@ -91,17 +91,30 @@ def with_position(lines: DataFrame) -> DataFrame:
     return numbered.select(*lines.columns, (F.col("position") + F.coalesce("_offset", F.lit(0))).alias("position"))
 
 
-def read_line_stream(
-    spark: SparkSession, folder: str, pattern: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of ``file_path``, relative to ``folder``, and ``line`` for each new file that matches a glob."""
+def watch_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
+    """A stream of the ``file_path``, relative to ``folder``, of each new file that matches a glob.
+
+    The stream only discovers files; :func:`read_named_files` reads them. Spark's text stream cannot be used
+    for both: one name with a bracket or brace makes it read the other files of that micro-batch twice.
+    """
+    root = qualified(spark, folder)
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp_ltz, length long, content binary")
+        .option("maxFilesPerTrigger", files_per_batch)
+        # A file counts as new by its name alone, even if it was copied in with an old modification time.
+        .option("maxFileAge", "36500d")
+        .load(f"{literal_glob(root)}/{pattern}")
+    )
+    return files.select(_below(F.col("path"), root).alias("file_path"))
+
+
+def read_named_files(names: DataFrame, folder: str) -> DataFrame:
+    """``file_path`` and ``line`` for the files in one micro-batch of :func:`watch_files`."""
+    spark = names.sparkSession
     root = qualified(spark, folder)
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file counts as new by its name alone, even if it was copied in with an old modification time.
-    text = reader.option("maxFileAge", "36500d").text(f"{literal_glob(root)}/{pattern}")
-    return text.select(_below(_source_path(), root).alias("file_path"), F.col("value").alias("line"))
+    paths = {literal_glob(f"{root}/{row.file_path}") for row in names.collect()}
+    return read_lines(spark, sorted(paths)).withColumn("file_path", _below(F.col("file_path"), root))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """The session and the data folders that all tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from meterlake.operators.skew import HEAVY_ROWS_SETTING
 from meterlake.session import build_session, setting
+from tests.support import CROWDED
 
 
 @pytest.fixture(scope="session")
@@ -28,14 +29,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample():
+    """A data folder with about a hundred meters."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture
 def crowded(spark):
-    """Makes small inputs take the paths of huge ones: nothing is broadcast, and a few rows make a key heavy."""
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), setting(spark, HEAVY_ROWS_SETTING, "1"):
+    with ExitStack() as stack:
+        for key, value in CROWDED.items():
+            stack.enter_context(setting(spark, key, value))
         yield
 
 

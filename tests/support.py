@@ -13,11 +13,30 @@ from pyspark.sql.types import StructType
 
 from meterlake.ingest.register import HEADER_NAMES
 from meterlake.ingest.weather import DAILY_KEYS, HOURLY_KEYS
+from meterlake.operators.skew import HEAVY_ROWS_SETTING
 from meterlake.schemas import INTEGER_ATTRIBUTES, METER_COLUMNS
 from meterlake.sources.tables import TABLE_SCHEMAS
 
 METER_HEADER = ";".join(HEADER_NAMES)
 
+# Settings under which small inputs take the paths of huge ones: nothing is broadcast, and keys are soon heavy.
+CROWDED = {"spark.sql.autoBroadcastJoinThreshold": "-1", HEAVY_ROWS_SETTING: "1"}
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_once(monkeypatch, owner, name):
+    """Let the next call of a function or method raise :class:`Stop` instead of running."""
+    original = getattr(owner, name)
+
+    def stop(*_arguments, **_options):
+        monkeypatch.setattr(owner, name, original)
+        raise Stop
+
+    monkeypatch.setattr(owner, name, stop)
+
 
 def at(text="2017-05-01", **offset):
     """A UTC instant from ISO text, moved by the given ``timedelta`` arguments."""
@@ -68,6 +87,10 @@ def records(result):
     return table.cast(pa.schema(in_utc)).to_pylist()
 
 
+def sample_rows(folder, name):
+    return records(pq.read_table(f"{folder}/{name}.parquet"))
+
+
 def tuples(result, *columns):
     return [tuple(row[name] for name in columns or row) for row in records(result)]
 
