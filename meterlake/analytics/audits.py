@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.fields import first_label, matches_glob, split_all
+from meterlake.functions.times import date_of
 from meterlake.ingest.enrich import with_entry
 from meterlake.ingest.listings import extract_blobs
 from meterlake.ingest.messages import valid_messages
@@ -57,10 +58,16 @@ def reconcile_stream_with_store(messages: DataFrame, readings: DataFrame) -> Dat
     """
     streamed = materialize(valid_messages(messages).drop("message_id"))
     periods = streamed.groupBy("meter_id").agg(
-        F.min("publish_time").alias("first_heard"), F.max("publish_time").alias("last_heard")
+        F.min("publish_time").alias("first_heard"),
+        F.max("publish_time").alias("last_heard"),
+        F.collect_set(date_of(F.col("datetime"))).alias("reading_days"),
     )
+    # Only the days on which a meter sent, or for which it sent, can hold stored readings that matter.
+    days = F.array_union("reading_days", F.sequence(date_of(F.col("first_heard")), date_of(F.col("last_heard"))))
+    meter_days = periods.select("meter_id", "first_heard", "last_heard", F.explode(days).alias("day"))
     span = time_span(streamed.select(F.explode(F.array("datetime", "publish_time")).alias("datetime")))
-    stored = lookup(filter_time_range(readings, *span or ()), periods, ["meter_id"])
+    in_span = filter_time_range(readings, *span or ()).withColumn("day", date_of(F.col("datetime")))
+    stored = lookup(in_span, meter_days, ["meter_id", "day"])
 
     def side(rows: DataFrame, from_stream: bool, expected: Column) -> DataFrame:
         flags = {"streamed": F.lit(from_stream), "stored": F.lit(not from_stream), "expected": expected}
@@ -90,11 +97,10 @@ def _without_prefix(url: Column, base_url: str) -> Column:
     return F.when(url.startswith(base_url), F.substr(url, F.lit(len(base_url) + 1)))
 
 
-def verify_file_transfer(pages: DataFrame, lines: DataFrame, base_url: str) -> DataFrame:
-    """Compare delivered files with the source's listing. Only files of the right size are worth a checksum."""
+def _compared_files(pages: DataFrame, lines: DataFrame, base_url: str) -> DataFrame:
     path = F.coalesce(_without_prefix(F.col("url"), base_url), "url").alias("file_path")
     blobs = extract_blobs(pages).accepted.select(
-        path, *_LISTING_ORDER, F.col("size").alias("listed_size"), F.col("md5").alias("listed_md5")
+        path, *_LISTING_ORDER, "url", F.col("size").alias("listed_size"), F.col("md5").alias("listed_md5")
     )
     delivered = lines.groupBy("file_path").agg(F.sum(F.octet_length("line") + 1).alias("delivered_size"))
     sizes = materialize(last_per_key(blobs, ["file_path"], _LISTING_ORDER).join(delivered, "file_path", "full"))
@@ -109,9 +115,19 @@ def verify_file_transfer(pages: DataFrame, lines: DataFrame, base_url: str) -> D
         },
         otherwise="ok",
     )
-    return sizes.join(checksums, "file_path", "left").select(
-        F.col("file_path").alias("path"), "listed_size", "delivered_size", status.alias("status")
-    )
+    return sizes.join(checksums, "file_path", "left").withColumn("status", status)
+
+
+def verify_file_transfer(pages: DataFrame, lines: DataFrame, base_url: str) -> DataFrame:
+    """Compare delivered files with the source's listing. Only files of the right size are worth a checksum."""
+    files = _compared_files(pages, lines, base_url)
+    return files.select(F.col("file_path").alias("path"), "listed_size", "delivered_size", "status")
+
+
+def files_to_fetch(pages: DataFrame, lines: DataFrame, base_url: str) -> DataFrame:
+    """The ``url``, ``size`` and ``md5`` of the listed files that the delivery lacks or holds in another version."""
+    outdated = _compared_files(pages, lines, base_url).where(~F.col("status").isin("ok", "not_listed"))
+    return outdated.select("url", F.col("listed_size").alias("size"), F.col("listed_md5").alias("md5"))
 
 
 def listing_storage_usage(pages: DataFrame, base_url: str) -> DataFrame:

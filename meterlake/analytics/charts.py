@@ -105,8 +105,10 @@ def chart_literal(value: Column, chart_type: str) -> Column:
 def _chart_type(rows: DataFrame, column: ChartColumn) -> str:
     data_type = rows.schema[column.id].dataType
     possible = next((names for kind, names in CHART_TYPES.items() if isinstance(data_type, kind)), ())
-    if not possible or column.type not in (None, *possible):
-        raise ValueError(f"column {column.id!r}, a {data_type.simpleString()}, cannot be shown as {column.type or 'a chart column'}")
+    if not possible:
+        raise ValueError(f"charts cannot show column {column.id!r} of type {data_type.simpleString()}")
+    if column.type not in (None, *possible):
+        raise ValueError(f"column {column.id!r} can be shown as {' or '.join(possible)}, not as {column.type}")
     return column.type or possible[0]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterlake.analytics.dashboard import STALE_DAYS
 from meterlake.functions.fields import null_if_empty, split_all
-from meterlake.functions.times import instant, lookback
+from meterlake.functions.times import date_of, instant, lookback
 from meterlake.ingest.register import register_entries
 from meterlake.operators.components import connected_components
 from meterlake.operators.keyed import first_per_key
@@ -84,8 +84,9 @@ def link_customer_sites(meters: DataFrame) -> DataFrame:
     entries = register_entries(meters, "record_number", "email", "postal_code", "street_address")
     entries = entries.dropna(subset=["record_number"])
     email, postal_code, street = (_comparable(F.col(name)) for name in ("email", "postal_code", "street_address"))
+    both_contacts = F.array(F.array(email), F.array(postal_code, street))
     contacts = materialize(
-        entries.select("record_number", F.explode(F.array(F.array(email), F.array(postal_code, street))).alias("contact"))
+        entries.select("record_number", F.explode(both_contacts).alias("contact"))
         .where(F.forall("contact", lambda part: part.isNotNull()))
         .distinct()
     )
@@ -101,10 +102,22 @@ def link_customer_sites(meters: DataFrame) -> DataFrame:
     return lookup(sites.select("record_number", "group_id"), groups, ["group_id"])
 
 
+def _possible_changes(wide: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """The rows at which a version can begin. Of a day with one state, as nearly all are, that is the first."""
+    rows = wide.select(*READING_KEY, *attributes, date_of(F.col("datetime")).alias("day"))
+    meter_day = ["meter_id", "day"]
+    firsts = materialize(rows.groupBy(*meter_day, *attributes).agg(F.min("datetime").alias("datetime")))
+    mixed_days = firsts.groupBy(*meter_day).count().where(F.col("count") > 1).select(*meter_day)
+    return firsts.unionByName(lookup(rows, mixed_days, meter_day, "left_semi")).drop("day")
+
+
 def meter_attribute_history(wide: DataFrame, attributes: Sequence[str] = OWNER_ATTRIBUTES) -> DataFrame:
-    """Recover from the wide table the successive versions of each meter's attributes, with their periods."""
-    states = first_per_key(wide.select(*READING_KEY, *attributes), READING_KEY, attributes)
-    by_time = Slicing.measure(wide, ["meter_id"], F.unix_micros("datetime"))
+    """Recover from the wide table the successive versions of each meter's attributes, with their periods.
+
+    Where rows of one meter and time disagree, the least state counts.
+    """
+    states = materialize(first_per_key(_possible_changes(wide, attributes), READING_KEY, attributes))
+    by_time = Slicing.measure(states, ["meter_id"], F.unix_micros("datetime"))
     runs = materialize(equal_runs(states, by_time, "datetime", attributes).withColumnRenamed("run_start", "valid_from"))
 
     # A meter that flips between two states has as many versions as readings, so these are sliced as well.

@@ -135,7 +135,8 @@ def sensors_per_business(wide: DataFrame) -> DataFrame:
 def meter_series(readings: DataFrame, meter_id: str, anchor: datetime, days: int = 7) -> DataFrame:
     """One meter's readings from ``days`` before ``anchor`` onward, in time order, whatever it measures."""
     recent = filter_time_range(filter_meter(readings, meter_id), start=lookback(anchor, days))
-    return recent.select("datetime", "consumption").orderBy("datetime", "consumption")
+    # The last sort key lets a flood of identical rows be divided over several tasks.
+    return recent.select("datetime", "consumption").orderBy("datetime", "consumption", F.spark_partition_id())
 
 
 def run_sql(

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.times import (
@@ -57,17 +58,27 @@ def meter_quality_scorecard(readings: DataFrame, late_hours: int = 48) -> DataFr
     )
 
 
+def _count_distinct_below(number: Column, limit: int) -> Column:
+    """An aggregate that counts distinct integers in ``[0, limit)`` in a bitmap, so it needs no shuffle of its own."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number % 64)
+    word = F.shiftright(number, 6)
+    bitmap = (F.bit_or(F.when(word == place, bit).otherwise(0)) for place in range(math.ceil(limit / 64)))
+    return sum(map(F.bit_count, bitmap))
+
+
 def reading_gaps(readings: DataFrame, least_step: int = QUARTER_HOUR) -> DataFrame:
     """The holes of at least twice a meter's usual step, which is its median step or ``least_step`` if larger.
 
     Readings are first reduced to cells of ``least_step`` seconds. A step inside a cell is too short to be a
     hole or to raise the median, so only its count is kept, and a meter has at most one row per cell.
     """
-    second = epoch_seconds(F.col("datetime"))
+    times = _count_distinct_below(F.col("offset"), least_step)
     cells = (
         filter_time_range(readings, start=FIRST_PLAUSIBLE_TIME)
+        .withColumn("second", epoch_seconds(F.col("datetime")))
+        .withColumn("offset", (F.col("second") % least_step).cast("int"))
         .groupBy("meter_id", period_number(F.col("datetime"), least_step).alias("cell"))
-        .agg(F.min(second).alias("first"), F.max(second).alias("last"), F.size(F.collect_set(second)).alias("times"))
+        .agg(F.min("second").alias("first"), F.max("second").alias("last"), times.alias("times"))
     )
     meter, step = Window.partitionBy("meter_id"), F.col("step")
     longest_first = meter.orderBy(step.desc())
@@ -118,7 +129,7 @@ def site_outages(readings: DataFrame, meters: DataFrame, hours: int = 24) -> Dat
 def stuck_meter_runs(readings: DataFrame, least_readings: int = 12, least_hours: int = 6) -> DataFrame:
     """Long runs in which a meter kept reporting one value other than zero."""
     slicing = Slicing.measure(readings, ["meter_id"], F.unix_micros("datetime"))
-    runs = equal_runs(first_loaded(readings), slicing, "datetime", ["consumption"])
+    runs = equal_runs(first_loaded(readings), slicing, "datetime", ["consumption"], singles=False)
     return runs.where(
         (F.col("consumption") != 0)
         & (F.col("run_rows") >= least_readings)

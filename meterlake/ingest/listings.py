@@ -61,9 +61,9 @@ def extract_blobs(pages: DataFrame) -> Screened:
         .select(*origin, "broken", F.posexplode_outer("blobs").alias("blob_index", "blob"))
         .where(F.col("broken") | F.col("blob_index").isNotNull())
         .select(*origin, "broken", "blob_index", "blob.*")
-        .withColumn("reason", reason)
+        .withColumns({"reason": reason, "size": F.col("size").try_cast("long")})
     )
     return Screened(
-        blobs.where(F.col("reason").isNull()).select(*origin, "blob_index", "url", F.col("size").try_cast("long"), "md5"),
+        blobs.where(F.col("reason").isNull()).select(*origin, "blob_index", "url", "size", "md5"),
         blobs.where(F.col("reason").isNotNull()).select(*origin, "blob_index", "url", "reason"),
     )

@@ -146,6 +146,6 @@ def merge_register(old: DataFrame, new: DataFrame) -> DataFrame:
     return (
         packed(old, "before")
         .join(packed(new, "after"), "meter_id", "full")
-        .withColumn("current", F.coalesce(after, before))
-        .select("meter_id", "current.*", action.alias("action"), F.when(before != after, changed).alias("changed_fields"))
+        .withColumns({"current": F.coalesce(after, before), "changed_fields": F.when(before != after, changed)})
+        .select("meter_id", "current.*", action.alias("action"), "changed_fields")
     )

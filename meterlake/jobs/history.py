@@ -19,7 +19,7 @@ from meterlake.operators.keyed import first_per_key, last_per_key
 from meterlake.operators.projection import conform
 from meterlake.schemas import NARROW_COLUMNS, NARROW_SCHEMA, READING_KEY
 from meterlake.session import cached
-from meterlake.sinks.parquet import append_table, create_table, gathered, overwrite_partitions, overwrite_table
+from meterlake.sinks.parquet import append_table, create_table, gathered, new_table, overwrite_table
 from meterlake.sinks.partitioned import STORED, PartitionedTable
 
 _DELIVERY_ORDER = ("file_path", "line_no")
@@ -64,7 +64,7 @@ def _by_reading_day(readings: DataFrame) -> DataFrame:
 
 def build_keyed_history(readings: DataFrame, table: str) -> None:
     """Start a :func:`keyed_history` from the append-only readings, with their corrections applied."""
-    overwrite_table(gathered(_by_reading_day(last_loaded(readings)), "day"), table, ["day"])
+    new_table(gathered(_by_reading_day(last_loaded(readings)), "day"), table, ["day"])
 
 
 def upsert_corrected_readings(lines: DataFrame, table: str) -> DataFrame:
@@ -109,7 +109,7 @@ class DailyTotals:
         days, applied_through = sorted(newest_load), max(newest_load.values())
         affected = visible.where(on_days(F.col("datetime"), days, self._zone))
         totals = daily_totals(last_loaded(affected), self._zone).withColumn("day", F.col("day").cast("string"))
-        overwrite_partitions(gathered(totals, "day"), self._table.path, ["day"])
+        self._table.overwrite(totals)
         storage.write_marker(self._spark, f"{self._progress}/{applied_through}")
         return days
 

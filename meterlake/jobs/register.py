@@ -13,7 +13,7 @@ from meterlake.sinks.parquet import overwrite_table
 from meterlake.sinks.text import publish_file
 from meterlake.sources.meter_file import read_meter_entries
 from meterlake.sources.text import read_ordered_lines
-from meterlake.storage import materialize
+from meterlake.storage import materialize, require_replaceable
 
 
 def snapshot_metadata(spark: SparkSession, source: str, target: str, separator: str = SEPARATOR) -> JobReport:
@@ -31,8 +31,10 @@ def upsert_meter_register(spark: SparkSession, register: str, meter_file: str, t
     """Merge a newer meter file into a register, in place or into ``target``, and say what changed per meter.
 
     The stored register has one row per meter. Meters that the file no longer lists stay, marked ``retired``.
+    A register that another tool wrote is never replaced, so its first merge needs a ``target``.
     """
     target = (target or register).rstrip("/")
+    require_replaceable(spark, target)
     journal = Journal(spark, f"{target}_journal", lambda change: overwrite_table(change.rows, target))
     journal.recover()
     merged = materialize(merge_register(read_meter_entries(spark, register), read_meter_entries(spark, meter_file)))

@@ -73,7 +73,8 @@ def _clip_by_aggregation(histogram: DataFrame, rule: Clipping) -> DataFrame:
     # Moments are taken about the previous mean, which keeps the variance accurate for large readings.
     offset = value - F.col("baseline")
     kept, drift = F.sum(count), F.sum(count * offset) / F.sum(count)
-    variance = F.greatest(F.sum(count * offset * offset) - kept * drift * drift, F.lit(0.0)) / F.greatest(kept - 1, F.lit(1))
+    squares = F.greatest(F.sum(count * offset * offset) - kept * drift * drift, F.lit(0.0))
+    variance = squares / F.greatest(kept - 1, F.lit(1))
     discards = F.greatest(F.col("high") - F.col("baseline"), F.col("baseline") - F.col("low")) > F.col("reach")
 
     unsettled = histogram.groupBy("meter_id").agg(

@@ -72,9 +72,8 @@ def _with_activities(hours: DataFrame) -> DataFrame:
     return (
         hours.withColumn("standing", F.percentile(rest, _STANDING).over(Window.partitionBy("meter_id")))
         .withColumns({"ordinary": F.median(rest).over(day), "hourly": F.count("*").over(day) >= _LEAST_HOURS})
-        .withColumns(
-            {"cooking": F.when(is_cooking, excess).otherwise(0.0), "hot_water": F.when(is_hot_water, excess).otherwise(0.0)}
-        )
+        .withColumn("cooking", F.when(is_cooking, excess).otherwise(0.0))
+        .withColumn("hot_water", F.when(is_hot_water, excess).otherwise(0.0))
     )
 
 

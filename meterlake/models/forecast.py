@@ -1,45 +1,73 @@
-"""Next week's daily consumption: a recent level times a factor for the day of the week.
+"""Next week's daily consumption: a level, drawn towards the season's trend, times a factor for the weekday.
 
-Both are medians. Daily totals are riddled with outages, spikes and days loaded twice, and a mean would carry
-each of them into the forecast.
+Daily totals are riddled with outages, spikes and days loaded twice. So days with a spike are not learnt from,
+the others are scaled to the meter's usual number of readings, and levels and factors are trimeans.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.analytics.consumption import daily_totals
 from meterlake.functions.times import dates_until
+from meterlake.models.robust import DEVIATIONS_PER_MAD, fenced, trimean, whole_days, without_spikes
 from meterlake.storage import materialize
 
 WEEK = 7
 
+# The level is that of the last ten days. The trend is fitted to the last ten weeks and weighs a third.
+LEVEL_DAYS = 10
+TREND_DAYS = 70
+TREND_WEIGHT = 1 / 3
 
-def fit_weekly_pattern(history: DataFrame, level_days: int = 10) -> DataFrame:
-    """From daily totals, each meter's ``factors`` by weekday and its ``level`` over its last ``level_days``."""
-    meter = Window.partitionBy("meter_id")
-    week_level, factor = F.col("week_level"), F.col("factor")
-    recent_level = F.when((F.col("age") < level_days) & (factor > 0), F.col("total") / factor)
+# A weekday's departure from the level is believed by half when it is this many standard errors large.
+_HALF_BELIEF = 2
+
+
+def _with_weekday_factor(days: DataFrame) -> DataFrame:
+    weekday = Window.partitionBy("meter_id", "weekday")
+    ratio, effect, week_level = F.col("ratio"), F.col("effect"), F.col("week_level")
+    noise = DEVIATIONS_PER_MAD * F.median(F.abs(ratio - 1 - effect)).over(Window.partitionBy("meter_id"))
+    doubt = F.try_divide((_HALF_BELIEF * F.col("noise")) ** 2, F.col("samples"))
+    belief = F.try_divide(effect**2, effect**2 + doubt)
     return (
-        history.withColumn("age", F.row_number().over(meter.orderBy(F.desc("day"))) - 1)
-        .withColumns({"week": F.floor(F.col("age") / WEEK), "weekday": F.weekday("day")})
+        days.withColumns({"week": F.ceil(F.col("age") / WEEK), "weekday": F.weekday("day")})
         .withColumn("week_level", F.median("total").over(Window.partitionBy("meter_id", "week")))
         .withColumn("ratio", F.when(week_level > 0, F.col("total") / week_level))
-        .withColumn("factor", F.coalesce(F.median("ratio").over(Window.partitionBy("meter_id", "weekday")), F.lit(1.0)))
+        .withColumns({"effect": trimean(ratio, weekday) - 1, "samples": F.count(ratio).over(weekday)})
+        .withColumn("noise", noise)
+        .withColumn("factor", 1 + F.coalesce(effect * belief, F.lit(0.0)))
+    )
+
+
+def fit_weekly_pattern(history: DataFrame, first_day: date) -> DataFrame:
+    """From daily totals, each meter's weekday ``factors``, its ``level`` on ``first_day`` and its daily ``drift``."""
+    age, plain = F.col("age"), F.col("plain")
+    sound = without_spikes(whole_days(history))
+    days = _with_weekday_factor(sound.withColumn("age", F.datediff(F.lit(first_day), "day")))
+    recent = F.coalesce(trimean(F.when(age <= LEVEL_DAYS, plain)), F.avg("calm"))
+    on_trend = F.coalesce(F.regr_intercept("calm", -age), recent)
+    return (
+        days.withColumn("plain", F.when(F.col("factor") > 0, F.col("total") / F.col("factor")))
+        .withColumn("calm", F.when(age <= TREND_DAYS, fenced(plain, Window.partitionBy("meter_id"))))
         .groupBy("meter_id")
         .agg(
-            F.count("*").alias("day_count"),
-            F.max("day").alias("last_day"),
-            F.avg("total").alias("history_mean"),
-            F.coalesce(F.median(recent_level), F.lit(0.0)).alias("level"),
             F.map_from_entries(F.collect_set(F.struct("weekday", "factor"))).alias("factors"),
+            (recent + TREND_WEIGHT * (on_trend - recent)).alias("level"),
+            (TREND_WEIGHT * F.coalesce(F.regr_slope("calm", -age), F.lit(0.0))).alias("drift"),
         )
     )
 
 
+def _forecast(first_day: date) -> Column:
+    level = F.col("level") + F.col("drift") * F.datediff("day", F.lit(first_day))
+    factor = F.coalesce(F.try_element_at("factors", F.weekday("day")), F.lit(1.0))
+    return F.greatest(F.coalesce(level, "history_mean"), F.lit(0.0)) * F.greatest(factor, F.lit(0.0))
+
+
 def forecast_daily_consumption(
     readings: DataFrame, first_day: date, horizon: int = WEEK, least_days: int = 14
 ) -> DataFrame:
@@ -47,21 +75,19 @@ def forecast_daily_consumption(
 
     Meters are forecast if they have ``least_days`` of history with a positive mean, and reported last week.
     """
-    totals = materialize(daily_totals(readings).select("meter_id", "day", "total"))
-    patterns = fit_weekly_pattern(totals.where(F.col("day") < first_day)).where(
-        (F.col("day_count") >= least_days)
-        & (F.col("last_day") >= first_day - timedelta(days=WEEK))
-        & (F.col("history_mean") > 0)
+    totals = materialize(daily_totals(readings))
+    history = totals.where(F.col("day") < first_day)
+    eligible = (
+        history.groupBy("meter_id")
+        .agg(F.count("*").alias("days"), F.max("day").alias("last_day"), F.avg("total").alias("history_mean"))
+        .where(F.col("days") >= least_days)
+        .where((F.col("last_day") >= first_day - timedelta(days=WEEK)) & (F.col("history_mean") > 0))
     )
-    factor = F.coalesce(F.try_element_at("factors", F.weekday("day")), F.lit(1.0))
     return (
-        patterns.withColumn("day", F.explode(dates_until(first_day, first_day + timedelta(days=horizon))))
+        eligible.join(fit_weekly_pattern(history, first_day), "meter_id", "left")
+        .withColumn("day", F.explode(dates_until(first_day, first_day + timedelta(days=horizon))))
         .join(totals, ["meter_id", "day"], "left")
         .select(
-            "meter_id",
-            "day",
-            "history_mean",
-            F.col("total").alias("actual"),
-            F.greatest(F.col("level") * factor, F.lit(0.0)).alias("forecast"),
+            "meter_id", "day", "history_mean", F.col("total").alias("actual"), _forecast(first_day).alias("forecast")
         )
     )

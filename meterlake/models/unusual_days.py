@@ -12,33 +12,25 @@ from meterlake.functions.times import LOCAL_ZONE
 from meterlake.functions.units import standard_factor, standard_unit
 from meterlake.ingest.readings import last_loaded
 from meterlake.ingest.register import register_entries
+from meterlake.models.robust import DEVIATIONS_PER_MAD, whole_days
 from meterlake.operators.filters import filter_time_range
 
-# The standard deviation of normal noise, in median absolute deviations.
-_DEVIATIONS_PER_MAD = 1.4826
-
 # No meter is taken to be steadier than this share of its mean use, or any flicker would look alarming.
 _LEAST_NOISE_SHARE = 0.05
 
 # Days further than this many deviations from the first fit do not shape the second.
 _TRIM = 3
 
-# A day with less than this share of the meter's usual readings says more about its connection than its use.
-_LEAST_COVERAGE = 0.75
-
 
 def _meter_days(readings: DataFrame, meters: DataFrame, least_days: int, zone: str) -> DataFrame:
     """Daily ``use`` in standard units, scaled to the meter's usual number of readings."""
     entries = register_entries(meters, "record_number", "postal_code", "sensor_type", "unit", "multiplier")
-    meter = Window.partitionBy("meter_id")
     return (
-        daily_totals(last_loaded(filter_time_range(readings, start=FIRST_PLAUSIBLE_TIME)), zone)
-        .join(entries.dropna(subset=["record_number"]), "meter_id")
-        .withColumn("coverage", F.col("reading_count") / F.median("reading_count").over(meter))
-        .where(F.col("coverage") >= _LEAST_COVERAGE)
-        .withColumn("day_count", F.count("*").over(meter))
+        whole_days(daily_totals(last_loaded(filter_time_range(readings, start=FIRST_PLAUSIBLE_TIME)), zone))
+        .withColumn("day_count", F.count("*").over(Window.partitionBy("meter_id")))
         .where(F.col("day_count") >= least_days)
-        .withColumn("use", F.col("total") / F.col("coverage") * standard_factor(F.col("unit"), F.col("multiplier")))
+        .join(entries.dropna(subset=["record_number"]), "meter_id")
+        .withColumn("use", F.col("total") * standard_factor(F.col("unit"), F.col("multiplier")))
     )
 
 
@@ -49,7 +41,7 @@ def _fit(days: DataFrame, trusted: Column) -> DataFrame:
     trusted_use, trusted_cold = F.when(trusted, use), F.when(trusted, cold)
     slope = F.regr_slope("extra_use", "extra_cold").over(meter)
     noise = F.greatest(
-        _DEVIATIONS_PER_MAD * F.median(F.abs(use - F.col("expected"))).over(meter),
+        DEVIATIONS_PER_MAD * F.median(F.abs(use - F.col("expected"))).over(meter),
         _LEAST_NOISE_SHARE * F.avg(F.abs(use)).over(meter),
     )
     return (

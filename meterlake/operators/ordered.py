@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterlake.operators.skew import heavy_keys, shuffle_width
+from meterlake.operators.skew import heavy_keys, probe, shuffle_width
 
 SLICES_PER_TASK = 4
 _SLICE = "_slice"
@@ -37,7 +37,7 @@ class Slicing:
         The result also serves anything derived from ``rows`` that keeps the keys and ``along``.
         """
         heavy = heavy_keys(rows.dropna(subset=list(keys)), keys)
-        return cls(keys, along) if heavy is None else cls.of(rows, keys, along, heavy)
+        return cls(keys, along) if heavy is None else cls.of(probe(rows), keys, along, heavy)
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], along: Column, heavy: Column) -> Slicing:
@@ -110,10 +110,11 @@ def with_lookback(
     return local.where(~(slicing.heavy & F.col("_head"))).unionByName(heads).drop(_SLICE, "_head", "_tail")
 
 
-def equal_runs(rows: DataFrame, slicing: Slicing, time: str, state: Sequence[str]) -> DataFrame:
+def equal_runs(rows: DataFrame, slicing: Slicing, time: str, state: Sequence[str], singles: bool = True) -> DataFrame:
     """One row per maximal run of consecutive rows with equal ``state``; ``time`` is unique within a key.
 
     The result has the keys, the state, ``run_start``, ``run_end`` and ``run_rows``. Null equals null.
+    Without ``singles``, runs of one row are left out, which saves most of the work on a lively series.
     """
     window = slicing.window(time)
     packed = F.struct(*state)
@@ -127,6 +128,10 @@ def equal_runs(rows: DataFrame, slicing: Slicing, time: str, state: Sequence[str
         }
     )
     here = F.struct(time, "_row", "_closes_slice")
+    opens_slice = F.col("_row") == 1
+    if not singles:
+        marked = marked.where(~(F.col("_starts") & F.col("_ends")) | opens_slice | F.col("_closes_slice"))
+    wanted = F.lit(singles) | (F.col("run_rows") > 1)
     local = (
         marked.where(F.col("_starts") | F.col("_ends"))
         .withColumn("_end", F.when(F.col("_ends"), here).otherwise(F.lead(here).over(window)))
@@ -141,9 +146,8 @@ def equal_runs(rows: DataFrame, slicing: Slicing, time: str, state: Sequence[str
     )
     result = [*slicing.keys, *state, "run_start", "run_end", "run_rows"]
     if slicing.heavy is None:
-        return local.select(*result)
+        return local.select(*result).where(wanted)
 
-    opens_slice = F.col("_row") == 1
     on_rim = slicing.heavy & (opens_slice | F.col("_end._closes_slice"))
     whole_key = Window.partitionBy(*slicing.keys).orderBy("run_start")
     continues = opens_slice & packed.eqNullSafe(F.lag(packed).over(whole_key))
@@ -157,4 +161,4 @@ def equal_runs(rows: DataFrame, slicing: Slicing, time: str, state: Sequence[str
             F.sum("run_rows").alias("run_rows"),
         )
     )
-    return local.where(~on_rim).select(*result).unionByName(stitched.select(*result))
+    return local.where(~on_rim).select(*result).unionByName(stitched.select(*result)).where(wanted)

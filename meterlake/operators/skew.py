@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 HEAVY_ROWS_SETTING = "spark.meterlake.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 200_000
+_PROBES_PER_HEAVY_KEY = 2000
 
 # The keys of a stream cannot be counted beforehand, so each of them is spread over this many tasks.
 STREAM_SALTS = 16
@@ -25,19 +26,26 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _least_heavy_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+
+
+def probe(rows: DataFrame) -> DataFrame:
+    """Enough of ``rows`` to tell which keys are heavy and where their rows crowd."""
+    return rows.sample(min(1.0, _PROBES_PER_HEAVY_KEY / _least_heavy_rows(rows.sparkSession)), seed=0)
+
+
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of heavy keys, or ``None`` if there are none.
 
     A key is heavy if it holds more than half of one task's fair share of the rows, and more than
-    ``spark.meterlake.heavyKeyRows``. There are thus at most two heavy keys per shuffle partition. Finding
-    them takes one pre-aggregated pass over the key columns. The answer only decides how work is divided;
-    results never depend on it.
+    ``spark.meterlake.heavyKeyRows``. There are thus at most two heavy keys per shuffle partition. Counts are
+    estimated in one pass over the key columns. They only decide how work is divided, never a result.
     """
-    spark = rows.sparkSession
-    most = 2 * shuffle_width(spark)
-    least_rows = int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+    most = 2 * shuffle_width(rows.sparkSession)
     fingerprint = F.xxhash64(*keys)
-    counts = rows.select(fingerprint.alias("key")).rollup("key").count().where(F.col("count") > least_rows)
+    counts = probe(rows).select(fingerprint.alias("key")).rollup("key").count()
+    counts = counts.where(F.col("count") > min(_least_heavy_rows(rows.sparkSession), _PROBES_PER_HEAVY_KEY))
     largest = dict(counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(most + 1))
     total = largest.pop(None, 0)
     heavy = [key for key, count in largest.items() if count * most > total]

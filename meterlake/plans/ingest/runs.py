@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.analytics.audits import files_to_fetch
 from meterlake.ingest import register
 from meterlake.ingest.datasets import generate_readings, header_line
 from meterlake.ingest.messages import parse_messages
@@ -26,7 +27,8 @@ DATASET_SEED = 42
 def ingest_batch(spark: SparkSession, data_folder: str) -> DataFrame:
     """The wide table after the delivery has been ingested into it."""
     table = new_target(spark, "wide")
-    deliveries.ingest_batch(spark, raw_files.delivery(spark, data_folder), raw_files.meter_file(spark, data_folder), table)
+    files, meter_file = raw_files.delivery(spark, data_folder), raw_files.meter_file(spark, data_folder)
+    deliveries.ingest_batch(spark, files, meter_file, table)
     return spark.read.parquet(table)
 
 
@@ -131,3 +133,11 @@ def build_transfer_manifest(spark: SparkSession, data_folder: str) -> DataFrame:
     manifest = new_target(spark, "manifest")
     transfer.build_transfer_manifest(spark, raw_files.listing_folder(spark, data_folder), manifest)
     return transfer.read_manifest(spark, manifest)
+
+
+def build_refetch_manifest(spark: SparkSession, data_folder: str) -> DataFrame:
+    """A manifest of only the listed files that the delivery lacks or holds in another version, read back."""
+    pages, lines = (read_table(spark, data_folder, name) for name in ("listing_pages", "reading_lines"))
+    manifest = new_target(spark, "manifest")
+    transfer.write_manifest(files_to_fetch(pages, lines, raw_files.SOURCE_URL), manifest)
+    return transfer.read_manifest(spark, manifest)

@@ -6,7 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.models import baseline, end_uses, forecast, heating, level_shifts, load_shapes, sensor_types, unusual_days
+from meterlake.models import (
+    baseline,
+    end_uses,
+    forecast,
+    heating,
+    level_shifts,
+    load_shapes,
+    sensor_types,
+    unusual_days,
+)
 from meterlake.sources.tables import read_table
 
 FIRST_FORECAST_DAY = date(2017, 5, 25)

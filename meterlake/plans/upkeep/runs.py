@@ -17,7 +17,7 @@ from meterlake.jobs import deliveries, history, layout, register
 from meterlake.plans import raw_files
 from meterlake.plans.raw_files import new_target
 from meterlake.schemas import NARROW_COLUMNS
-from meterlake.sinks.parquet import overwrite_table
+from meterlake.sinks.parquet import new_table
 from meterlake.sinks.partitioned import PartitionedTable
 from meterlake.sources.tables import read_table, table_path
 from meterlake.streaming import ingest as stream_ingest
@@ -43,7 +43,7 @@ def dedupe_readings(spark: SparkSession, data_folder: str) -> DataFrame:
 def insert_new_readings(spark: SparkSession, data_folder: str) -> DataFrame:
     """The readings that the delivery adds to the stored history."""
     table = new_target(spark, "history")
-    overwrite_table(read_table(spark, data_folder, "readings").select(*NARROW_COLUMNS), table)
+    new_table(read_table(spark, data_folder, "readings").select(*NARROW_COLUMNS), table)
     return history.insert_new_readings(read_table(spark, data_folder, "reading_lines"), table)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_holds: dict[tuple[SparkSession, str, str], tuple[int, str | None]] = {}
+_holds_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; without ``master``, the one given to ``spark-submit`` applies."""
@@ -27,16 +32,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a session setting another value for the length of a ``with`` block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    """Give a session setting another value for the length of a ``with`` block.
+
+    Threads may hold the same value at the same time; the last to leave puts back what the first found.
+    """
+    hold = (spark, key, value)
+    with _holds_lock:
+        holders, before = _holds.get(hold) or (0, spark.conf.get(key, None))
+        _holds[hold] = holders + 1, before
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        with _holds_lock:
+            holders, before = _holds.pop(hold)
+            if holders > 1:
+                _holds[hold] = holders - 1, before
+            elif before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from meterlake.operators.projection import conform
 from meterlake.session import setting
-from meterlake.storage import listing
+from meterlake.storage import listing, require_replaceable
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -29,6 +29,11 @@ def _write(rows: DataFrame, table: str, mode: str, partition_by: Sequence[str],
         writer.parquet(table)
 
 
+def new_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows as a table that does not exist yet."""
+    _write(rows, table, "errorifexists", partition_by, "static")
+
+
 def append_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to a table, creating it if absent."""
     _write(rows, table, "append", partition_by, "static")
@@ -36,6 +41,7 @@ def append_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ())
 
 def overwrite_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
     """Replace all rows of a table, creating it if absent."""
+    require_replaceable(rows.sparkSession, table)
     _write(rows, table, "overwrite", partition_by, "static")
 
 

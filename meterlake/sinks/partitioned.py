@@ -82,17 +82,21 @@ class PartitionedTable:
         """Add rows under the name of their batch. Writing a batch again replaces what it wrote before."""
         for earlier in storage.matching(self.spark, f"{storage.literal_glob(self.path)}/*=*/{BATCH}={batch}"):
             self._empty(earlier.path)
-        tagged = gathered(rows.select(*self.schema.names), self.column).withColumn(BATCH, F.lit(batch))
+        tagged = rows.select(*self.schema.names).withColumn(BATCH, F.lit(batch))
         overwrite_partitions(tagged, self.path, [self.column, BATCH])
 
     def put_partition(self, rows: DataFrame, name: str) -> None:
         """Let ``rows`` be the whole of one partition, whose name needs no escaping."""
         overwrite_table(rows.select(*self.data_schema.names).hint("rebalance"), f"{self.path}/{self.column}={name}")
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Let ``rows``, computed from other tables, take the place of the partitions they belong to."""
+        self._put(gathered(rows, self.column), ())
+
     def replace(self, rows: DataFrame, partitions: Iterable[str]) -> None:
-        """Let ``rows``, computed from other tables, take the place of ``partitions``; those without rows empty."""
+        """Like :meth:`overwrite`, and empty those of ``partitions`` for which there are no rows."""
         with cached(rows):
-            self._put(rows, partitions, regroup=True)
+            self._put(gathered(rows, self.column), partitions)
 
     def rewrite(
         self, partitions: Sequence[str], revise: Callable[[DataFrame], DataFrame], once_as: str | None = None
@@ -153,11 +157,10 @@ class PartitionedTable:
         with cached(incoming), cached(self.changes(incoming, keys, supersedes, time)) as changes:
             self.apply(changes, keys)
 
-    def _put(self, rows: DataFrame, partitions: Iterable[str], regroup: bool = False) -> None:
+    def _put(self, rows: DataFrame, partitions: Iterable[str]) -> None:
         folders = self._folders()
         replaced = folders.keys() & set(partitions)
-        ordered = rows.select(*self.schema.names)
-        overwrite_partitions(gathered(ordered, self.column) if regroup else ordered, self.path, [self.column])
+        overwrite_partitions(rows.select(*self.schema.names), self.path, [self.column])
         if replaced:
             for name in replaced.difference(self.partitions_of(rows)):
                 self._empty(folders[name])

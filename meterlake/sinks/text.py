@@ -1,11 +1,11 @@
-"""Text outputs, all UTF-8. A folder output replaces the folder's earlier contents."""
+"""Text outputs, all UTF-8. Each takes the place of the earlier output at its path."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from meterlake.storage import OwnFolder, qualified
+from meterlake.storage import OwnFolder, qualified, require_replaceable
 
 # Only the CSV writer puts a header on every file. These options make it copy a one-column row as it is:
 # its separator and comment mark are a character that no line holds, so it never has a reason to quote.
@@ -21,12 +21,16 @@ _VERBATIM = {
 }
 
 
+def _replacing(rows: DataFrame, folder: str, rows_per_file: int) -> DataFrameWriter:
+    require_replaceable(rows.sparkSession, folder)
+    return rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+
+
 def write_lines(
     rows: DataFrame, line: Column, folder: str, header: str | None = None, lines_per_file: int = 0
 ) -> None:
     """Write ``line`` for each row, optionally under a ``header`` in each file and with a limit per file."""
-    writer = rows.select(line.alias(header or "value")).write.mode("overwrite")
-    writer = writer.option("maxRecordsPerFile", lines_per_file)
+    writer = _replacing(rows.select(line.alias(header or "value")), folder, lines_per_file)
     if header is None:
         writer.text(folder)
     else:
@@ -35,7 +39,7 @@ def write_lines(
 
 def write_json_chunks(rows: DataFrame, folder: str, rows_per_file: int) -> None:
     """Write rows as JSON lines, at most ``rows_per_file`` in a file."""
-    rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).json(folder)
+    _replacing(rows, folder, rows_per_file).json(folder)
 
 
 def publish_file(lines: DataFrame, target: str, header: str) -> None:

@@ -70,6 +70,13 @@ def listing(spark: SparkSession, path: str) -> list[FileInfo]:
     return _described(file_system.listStatus(location)) if file_system.exists(location) else []
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to let a write replace anything but earlier Spark output, in case a path was mistyped."""
+    for item in listing(spark, folder):
+        if not (item.name.startswith(("part-", "_", ".")) or "=" in item.name):
+            raise ValueError(f"{folder} cannot be replaced: {item.name} is not the output of a job")
+
+
 def matching(spark: SparkSession, pattern: str) -> list[FileInfo]:
     """The files and folders that a glob matches."""
     file_system, location = _resolve(spark, pattern)

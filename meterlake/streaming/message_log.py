@@ -14,6 +14,7 @@ from meterlake.ingest.messages import valid_messages
 from meterlake.operators.filters import filter_time_range, time_span
 from meterlake.schemas import ENVELOPE_SCHEMA, NARROW_SCHEMA
 from meterlake.session import cached
+from meterlake.sinks.parquet import gathered
 from meterlake.sinks.partitioned import BATCH, PartitionedTable
 from meterlake.streaming.runner import start
 
@@ -39,7 +40,7 @@ def _admit(log: PartitionedTable, batch: DataFrame, name: str) -> DataFrame | No
         known = filter_time_range(earlier, *span, column="publish_time").select("message_id")
         has_id = F.col("message_id").isNotNull()
         fresh = valid.where(has_id).distinct().join(known, "message_id", "left_anti")
-        log.append_once(fresh.unionByName(valid.where(~has_id)), name)
+        log.append_once(gathered(fresh.unionByName(valid.where(~has_id)), "day"), name)
     return log.read(days, with_batch=True).where(F.col(BATCH) == name).drop(BATCH)
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake import storage
+from meterlake.session import setting
 
 
-def _batch_name(spark: SparkSession, progress: str, number: int) -> str:
-    stream_id = json.loads(storage.read_bytes(spark, f"{progress}/metadata"))["id"]
-    return f"{stream_id}-{number}"
+def _stream_id(spark: SparkSession, progress: str) -> str:
+    return json.loads(storage.read_bytes(spark, f"{progress}/metadata"))["id"]
 
 
 def start(
@@ -28,14 +28,15 @@ def start(
     A replayed batch has the same name as before. Batches of different progress folders never share one,
     so a stream that is started afresh cannot overwrite what an earlier stream wrote.
     """
+
+    def write_batch(rows: DataFrame, number: int) -> None:
+        # Spark switches adaptive planning off for a stateful stream. The writes are batch work and rely on it.
+        with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            write(rows, f"{_stream_id(rows.sparkSession, progress)}-{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda rows, number: write(rows, _batch_name(rows.sparkSession, progress, number)))
-        .outputMode(output_mode)
-        .option("checkpointLocation", progress)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
+    return writer.option("checkpointLocation", progress).start()
 
 
 def catch_up(query: StreamingQuery) -> None:
@@ -48,11 +49,10 @@ def catch_up(query: StreamingQuery) -> None:
 def is_final(spark: SparkSession, progress: str) -> Callable[[str], bool]:
     """A test of whether a named batch is beyond being replayed by the stream with this progress folder."""
     committed = [int(item.name) for item in storage.listing(spark, f"{progress}/commits") if item.name.isdigit()]
-    next_number = max(committed, default=-1) + 1
-    stream_id = _batch_name(spark, progress, next_number).rpartition("-")[0]
+    last_committed, stream_id = max(committed, default=-1), _stream_id(spark, progress)
 
     def test(batch: str) -> bool:
         writer, _, number = batch.rpartition("-")
-        return writer != stream_id or int(number) < next_number
+        return writer != stream_id or int(number) <= last_committed
 
     return test

@@ -23,8 +23,8 @@ def find_spikes(messages: DataFrame, history: int, factor: float) -> DataFrame:
         return {"recent_peak": F.when(full, F.max("consumption").over(window.rowsBetween(-history, -1)))}
 
     slicing = Slicing.measure(messages, ["meter_id"], F.unix_micros("publish_time"))
-    peak = F.col("recent_peak")
-    return with_lookback(messages, slicing, _ORDER, history, recent).where((peak > 0) & (F.col("consumption") > factor * peak))
+    is_spike = (F.col("recent_peak") > 0) & (F.col("consumption") > factor * F.col("recent_peak"))
+    return with_lookback(messages, slicing, _ORDER, history, recent).where(is_spike)
 
 
 def _opening(openings: PartitionedTable, log: PartitionedTable, day: str, history: int) -> DataFrame:

@@ -147,6 +147,7 @@ def start_sliding_site_load(
     """Keep each site's electricity use over one-hour windows that start every quarter of an hour."""
     spark = messages.sparkSession
     meters, stored = MeterFileWatcher(meter_file), sliding_site_load(spark, table)
+    totals = _summed("kwh", "message_count")
 
     def write(fresh: DataFrame, name: str) -> None:
         loads = (
@@ -157,6 +158,6 @@ def start_sliding_site_load(
             .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
-        stored.accumulate(_by_window_day(loads), ["record_number", "window_start"], _summed("kwh", "message_count"), name)
+        stored.accumulate(_by_window_day(loads), ["record_number", "window_start"], totals, name)
 
     return start_on_first_deliveries(messages, write, progress, every)

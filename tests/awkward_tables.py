@@ -38,7 +38,9 @@ def _around(moment):
 
 
 def _line(dice, separator):
-    fields = [dice.choice(TIMES * 4 + BAD_TIMES), dice.choice(NUMBERS * 4 + BAD_NUMBERS), dice.choice((*IDS, "MeterId"))]
+    fields = [
+        dice.choice(TIMES * 4 + BAD_TIMES), dice.choice(NUMBERS * 4 + BAD_NUMBERS), dice.choice((*IDS, "MeterId"))
+    ]
     return separator.join(fields) + dice.choice(["", "", "", separator * 2, f"{separator}x"])
 
 
@@ -83,8 +85,12 @@ def wide_readings(dice):
         {"record_name": "in 't hof", "street_address": "ZWARTWEG 1 ", "postal_code": "1000", "category": None},
         {"record_name": "", "sensor_type": "natural gas"} | optional,
     ]
-    limits = (at("2015-01-01"), at("2015-01-08"), CHART_ANCHOR, CHART_ANCHOR - timedelta(days=7), at("2017-05-28 02:00"))
-    times = [time for limit in limits for time in _around(limit)] + [at("2017-05-27", minutes=50 * n) for n in range(40)]
+    limits = (
+        at("2015-01-01"), at("2015-01-08"), CHART_ANCHOR, CHART_ANCHOR - timedelta(days=7), at("2017-05-28 02:00")
+    )
+    times = [time for limit in limits for time in _around(limit)] + [
+        at("2017-05-27", minutes=50 * n) for n in range(40)
+    ]
     rows = [wide_row(name, time, dice.randint(-1, 3), **dice.choice(states)) for name in IDS[:3] for time in times * 2]
     last_times = [*_around(AS_OF - timedelta(days=7)), AS_OF + timedelta(hours=1), at("2017-05-01")]
     return rows + [wide_row(name, time, record_name="Quiet") for name, time in zip(IDS[4:], last_times)]
@@ -95,7 +101,9 @@ def meter_messages(dice):
     for meter_id in IDS[:-2:2] + ("new",):
         moment = at("2017-05-25 23:00")
         for _ in range(120):
-            moment += dice.choice([timedelta(minutes=n) for n in (0, 1, 1, 15, 90)] + [timedelta(minutes=90, seconds=1)])
+            moment += dice.choice(
+                [timedelta(minutes=n) for n in (0, 1, 1, 15, 90)] + [timedelta(minutes=90, seconds=1)]
+            )
             time = moment - timedelta(minutes=dice.choice([0, 0, 0, 1, 60, 61]))
             rows.append(message(len(rows), moment, meter_id, dice.choice([0, 1, 2] * 20 + [8, 8.5, 40]), time))
     end = at("2017-06-03")
@@ -116,7 +124,9 @@ def reading_lines(dice):
 
 def meter_lines():
     lines = [METER_HEADER, "", meter_line("power", floor_surface="120.0", postal_code="+007", category="") + ";;"]
-    lines += [meter_line("power", unit="l"), METER_HEADER, meter_line("gas", reading_type=""), meter_line("heat") + ";x"]
+    lines += [
+        meter_line("power", unit="l"), METER_HEADER, meter_line("gas", reading_type=""), meter_line("heat") + ";x"
+    ]
     lines += [meter_line("water", separator=","), meter_line(""), meter_line("new", multiplier="2147483648"), "MeterId"]
     lines += [meter_line(CHARTED_METER, record_name='"Quoted, too" ')]
     lines += [";".join(value or "" for value in list(meters()[5].values())[1:])]
@@ -136,20 +146,26 @@ def weather_files(dice):
     rows = []
     for day in [at("2017-03-25 23:00")] + [at("2017-05-10", days=n) for n in range(18)]:
         hours = [weather_hour(day + timedelta(hours=n), temperature=dice.uniform(20, 70)) for n in range(24)]
-        rows.append((f"1000/wx_a_{day:%j}", "1000", weather_body(hours[dice.choice([0, 0, 5]) :], indent=day.day % 2 or None)))
+        rows.append(
+            (f"1000/wx_a_{day:%j}", "1000", weather_body(hours[dice.choice([0, 0, 5]) :], indent=day.day % 2 or None))
+        )
     noon = at("2017-05-27 12:00")
     lacking = [weather_hour(noon, **change) for change in ({"pressure": ..., "windBearing": None}, {"icon": None})]
     lacking += [weather_hour(noon, temperature=None), weather_hour(noon + timedelta(minutes=10), temperature=3), None]
     whole = weather_body([weather_hour(noon, temperature=1), weather_hour(noon, temperature=2, summary="5 °C")])
     bodies = [whole, weather_body(lacking, [weather_day(noon, windSpeed=...), weather_day(noon, icon="second")])]
-    bodies += [weather_body(lacking, []), weather_body(lacking, [weather_day(noon, windBearing=None)]), weather_body([])]
+    bodies += [
+        weather_body(lacking, []), weather_body(lacking, [weather_day(noon, windBearing=None)]), weather_body([])
+    ]
     bodies += [None, "", whole[:-5], whole + "}", whole + whole, '{"error": 429}', "[1]", "<html>"]
     return rows + [(f"1000/wx_b_{place}", "1000", body) for place, body in enumerate(bodies)]
 
 
 def accounts():
     sensor_lists = ["small;electricity|small;x|gas;electricity|bare;y", "|;a|a;|a;b;c|power;electricity|", None, ""]
-    owners = [("Client", "Quiet", True), ("Client", "In 't Hof", False), ("client", "quiet", True), ("Client", None, True)]
+    owners = [
+        ("Client", "Quiet", True), ("Client", "In 't Hof", False), ("client", "quiet", True), ("Client", None, True)
+    ]
     combinations = [(owner, sensors) for owner in owners for sensors in sensor_lists]
     return [
         (number, "user@example.com", "A User", role, business, sensors, confirmed)

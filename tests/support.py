@@ -130,12 +130,6 @@ def sql_result(folder, statement):
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result, folder, statement):
-    expected = sql_result(folder, statement)
-    assert result.columns == expected.column_names
-    assert_same_rows(tuples(result), tuples(expected))
-
-
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -143,7 +137,9 @@ def physical_plan(rows):
 def meter(meter_id, **attributes):
     """The 28 values of a meter. Each default names its column, so a value in the wrong place shows."""
     defaults = {name: str(place) if name in INTEGER_ATTRIBUTES else name for place, name in enumerate(METER_COLUMNS)}
-    return defaults | {"meter_id": meter_id, "sensor_type": "electricity", "unit": "kwh", "multiplier": "1"} | attributes
+    return defaults | {
+        "meter_id": meter_id, "sensor_type": "electricity", "unit": "kwh", "multiplier": "1"
+    } | attributes
 
 
 def meter_line(meter_id, separator=";", **attributes):

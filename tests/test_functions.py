@@ -74,7 +74,9 @@ def test_a_star_never_spans_a_slash(applied):
 
 def test_json_must_be_exactly_one_value(applied):
     valid = ['{"a": 1, "a": 2}', " [1]\n", "null", '"text"', "-1.5e3", '{"closed": false}']
-    invalid = [None, "", " ", "{", "{} x", "{}{}", "1,2", "1]", "{}}", '1,"closed":true}', "{'a': 1}", "NaN", "01", '"a\nb"']
+    invalid = [
+        None, "", " ", "{", "{} x", "{}{}", "1,2", "1]", "{}}", '1,"closed":true}', "{'a': 1}", "NaN", "01", '"a\nb"'
+    ]
     assert applied(is_json, valid + invalid) == dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
 
 
@@ -104,7 +106,9 @@ def test_on_days_is_exact_however_few_ranges_it_may_use(applied, most_ranges):
     days = [date(2017, 3, 20), date(2017, 3, 25), date(2017, 3, 26), date(2017, 3, 28)]
     moments = [at("2017-03-18") + timedelta(hours=hour) for hour in range(300)]
     expected = {moment: moment.astimezone(ZoneInfo(times.LOCAL_ZONE)).date() in days for moment in moments}
-    assert applied(lambda time: times.on_days(time, days, times.LOCAL_ZONE, most_ranges), moments, "timestamp") == expected
+    assert applied(
+        lambda time: times.on_days(time, days, times.LOCAL_ZONE, most_ranges), moments, "timestamp"
+    ) == expected
 
 
 def test_units(applied):

@@ -81,7 +81,9 @@ def test_level_shifts_equal_brute_force(spark, sample):
 
 def test_the_earliest_of_tied_cuts_is_taken_and_flat_or_short_series_stay_whole(spark):
     series = {"tied": [0.1] * 7 + [0.2] + [0.3] * 7, "flat": [0.1] * 40, "short": [1] * 6 + [9] * 7}
-    rows = [reading(name, at(days=2 * day), value) for name, values in series.items() for day, value in enumerate(values)]
+    rows = [
+        reading(name, at(days=2 * day), value) for name, values in series.items() for day, value in enumerate(values)
+    ]
     result = consumption_level_shifts(frame(spark, "readings", rows)).orderBy("meter_id", "first_day")
     assert tuples(result, "meter_id", "day_count") == [("flat", 40), ("short", 13), ("tied", 7), ("tied", 8)]
 
@@ -132,7 +134,9 @@ def test_load_shapes_form_tight_clusters(spark, sample):
     shapes, clusters = np.array([row["shape"] for row in rows]), np.array([row["cluster"] for row in rows])
     assert shapes == pytest.approx(means / means.sum(axis=1, keepdims=True)) and set(clusters) <= set(range(6))
 
-    distances = {cluster: np.linalg.norm(shapes - shapes[clusters == cluster].mean(axis=0), axis=1) for cluster in set(clusters)}
+    distances = {
+        cluster: np.linalg.norm(shapes - shapes[clusters == cluster].mean(axis=0), axis=1) for cluster in set(clusters)
+    }
     own = np.array([distances[cluster][place] for place, cluster in enumerate(clusters)])
     assert [row["distance"] for row in rows] == pytest.approx(own)
     assert (own**2).sum() <= 0.45 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
@@ -140,7 +144,9 @@ def test_load_shapes_form_tight_clusters(spark, sample):
 
 
 def test_fewer_shapes_than_clusters(spark):
-    rows = [reading(name, at(hours=hour), size) for name, size in {"a": 1, "b": 5, "idle": 0}.items() for hour in range(24)]
+    rows = [
+        reading(name, at(hours=hour), size) for name, size in {"a": 1, "b": 5, "idle": 0}.items() for hour in range(24)
+    ]
     result = cluster_load_shapes(frame(spark, "readings", [*rows, reading("rare", at())]))
     assert dict(tuples(result, "meter_id", "distance")) == pytest.approx({"a": 0, "b": 0})
 
@@ -234,7 +240,8 @@ def test_planted_end_uses_are_recovered(spark):
     )
     readings = spring.readings(gas=household, power=household, lights=household)
     days = disaggregate_end_uses(readings, frame(spark, "meters", meters), spring.weather())
-    means = {name: rest for name, *rest in tuples(days.groupBy("meter_id").avg("heating", "hot_water", "cooking", "base_load"))}
+    averages = days.groupBy("meter_id").avg("heating", "hot_water", "cooking", "base_load")
+    means = {name: uses for name, *uses in tuples(averages)}
     heating = 24 * 0.2 * statistics.fmean(spring.cold)
     assert means["power"] == pytest.approx([heating, 4, 6, 24], abs=0.7)
     assert means["gas"] == pytest.approx([heating, 4, 6, 24], abs=2)

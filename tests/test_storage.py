@@ -13,15 +13,15 @@ from pyspark.sql.types import StructType
 from meterlake import storage
 from meterlake.operators.projection import conform
 from meterlake.schemas import NARROW_SCHEMA, TYPED_WIDE_SCHEMA
+from meterlake.session import setting
 from meterlake.sinks import partitioned
-from meterlake.sinks.parquet import append_table, create_table
+from meterlake.sinks.parquet import append_table, create_table, overwrite_table
 from meterlake.sinks.partitioned import PartitionedTable
 from meterlake.sinks.restore import restore_documents, restore_line_files
 from meterlake.sinks.text import write_lines
 from meterlake.sources.messages import from_kafka_records, read_message_stream
 from meterlake.sources.meter_file import UnreadableMeterFile, read_meter_entries, read_meter_table
 from meterlake.sources.text import read_delivery, read_documents
-from meterlake.session import setting
 from tests.support import (
     METER_HEADER,
     Stop,
@@ -59,7 +59,9 @@ def test_a_created_table_declares_its_required_columns(spark, tmp_path):
     create_table(spark, str(tmp_path), TYPED_WIDE_SCHEMA)
     create_table(spark, str(tmp_path), TYPED_WIDE_SCHEMA)
     (file,) = data_files(tmp_path)
-    assert [(field.name, field.nullable) for field in pq.read_schema(file)] == [(n, False) for n in TYPED_WIDE_SCHEMA.names]
+    assert [(field.name, field.nullable) for field in pq.read_schema(file)] == [
+        (n, False) for n in TYPED_WIDE_SCHEMA.names
+    ]
 
 
 def test_a_null_in_a_required_column_is_refused(spark):
@@ -73,6 +75,16 @@ def test_an_append_does_not_publish_what_a_killed_job_left(spark, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path))) == [(0,)]
 
 
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
+    notes = write_file(tmp_path / "notes.txt", "keep me")
+    for path in (notes, str(tmp_path)):
+        with pytest.raises(ValueError, match="cannot be replaced"):
+            overwrite_table(spark.range(1), path)
+        with pytest.raises(ValueError, match="cannot be replaced"):
+            write_lines(spark.range(1), F.lit("line"), path)
+    assert Path(notes).exists()
+
+
 def test_an_upsert_rewrites_only_partitions_in_which_a_row_gives_way(spark, table):
     second_day = data_files(f"{table.path}/day=02")
     table.upsert(frame(spark, ROW, [("a", 9, "01"), ("c", 3, "02"), ("d", 4, "02")]), ["key"])
@@ -128,7 +140,9 @@ def test_documents_make_an_exact_round_trip(spark, tmp_path):
     documents = {"a/b/c": "x\r\n°", "with space+%41[1]": "y", "a/empty one": "", "null": None}
     folder = str(tmp_path / "my documents")
     restore_documents(frame(spark, "file_path string, body string", documents.items()), folder)
-    assert sorted(tuples(read_documents(spark, folder))) == sorted((path, body or "") for path, body in documents.items())
+    assert sorted(tuples(read_documents(spark, folder))) == sorted(
+        (path, body or "") for path, body in documents.items()
+    )
 
 
 def test_a_restored_file_has_its_lines_in_order(spark, tmp_path):
@@ -149,7 +163,9 @@ def test_file_order_holds_across_blocks_and_parts(spark, tmp_path):
     write_file(tmp_path / "part-1", *(meter_line("same", meter_name=name) for name in names[20:]))
     with setting(spark, "spark.sql.files.maxPartitionBytes", "4k"):
         assert tuples(read_meter_entries(spark, str(tmp_path)), "meter_name") == [("name 0",)]
-        assert sorted(tuples(read_meter_table(spark, str(tmp_path)), "position", "meter_name")) == list(enumerate(names, 1))
+        assert sorted(
+            tuples(read_meter_table(spark, str(tmp_path)), "position", "meter_name")
+        ) == list(enumerate(names, 1))
 
 
 @pytest.mark.parametrize("content", [None, "", "<html>Service unavailable</html>"])

@@ -42,16 +42,18 @@ def test_inserting_a_delivery_again_adds_nothing(spark, tmp_path):
 
 
 def test_corrections_leave_other_days_alone_and_survive_a_stop(spark, tmp_path, monkeypatch):
-    table = str(tmp_path)
-    history.build_keyed_history(frame(spark, "readings", [reading(name, at(days=day)) for name in "ab" for day in (0, 1)]), table)
-    first_day = data_files(tmp_path / "day=20170501")
+    table = str(tmp_path / "history")
+    history.build_keyed_history(
+        frame(spark, "readings", [reading(name, at(days=day)) for name in "ab" for day in (0, 1)]), table
+    )
+    first_day = data_files(f"{table}/day=20170501")
     lines = delivery(spark, "2017-05-02 00:00:00,9,a", "2017-05-02 00:00:00,8,a", "2017-05-03 00:00:00,3,a")
 
     stop_once(monkeypatch, PartitionedTable, "_put")
     with pytest.raises(Stop):
         history.upsert_corrected_readings(lines, table)
     assert history.upsert_corrected_readings(lines, table).isEmpty()
-    assert data_files(tmp_path / "day=20170501") == first_day
+    assert data_files(f"{table}/day=20170501") == first_day
     assert sorted(tuples(history.keyed_history(spark, table).read(), "day", "meter_id", "consumption")) == [
         ("20170501", "a", 1),
         ("20170501", "b", 1),
@@ -84,17 +86,17 @@ def test_daily_totals_rewrite_only_the_days_that_new_loads_touch(spark, tmp_path
 
 
 def test_a_clustered_copy_has_sorted_files_with_separate_ranges(spark, sample, tmp_path):
-    source = f"{sample}/wide_readings.parquet"
+    source, copy = f"{sample}/wide_readings.parquet", str(tmp_path / "copy")
     with setting(spark, "spark.sql.parquet.outputTimestampType", "INT96"):
-        layout.cluster_by_time(spark, source, str(tmp_path), files=6)
+        layout.cluster_by_time(spark, source, copy, files=6)
     ranges = []
-    for path in data_files(tmp_path):
+    for path in data_files(copy):
         times = pq.read_table(path, columns=["datetime"])["datetime"].to_pylist()
         statistics = pq.read_metadata(path).row_group(0).column(0).statistics
         assert times == sorted(times) and (statistics.min, statistics.max) == (times[0], times[-1])
         ranges.append((times[0], times[-1]))
     assert len(ranges) == 6 and all(before[1] <= after[0] for before, after in pairwise(sorted(ranges)))
-    assert_same_rows(tuples(spark.read.parquet(str(tmp_path))), tuples(pq.read_table(source)))
+    assert_same_rows(tuples(spark.read.parquet(copy)), tuples(pq.read_table(source)))
 
 
 @pytest.mark.parametrize("target", ["table", "table/copy", "."])
@@ -106,7 +108,9 @@ def test_a_copy_may_not_overwrite_its_source(spark, tmp_path, target):
 def test_refiling_merges_small_files_and_can_be_repeated(spark, tmp_path):
     source = PartitionedTable(spark, str(tmp_path / "published"), NARROW_SCHEMA)
     for number in range(3):
-        source.append_once(frame(spark, source.schema, [(at(), float(number), "a", f"2017050{number + 1}")]), f"b{number}")
+        source.append_once(
+            frame(spark, source.schema, [(at(), float(number), "a", f"2017050{number + 1}")]), f"b{number}"
+        )
     for _ in range(2):
         refiled = layout.refile_by_reading_day(source, str(tmp_path / "refiled"))
     assert [path.parent.name for path in data_files(refiled.path)] == ["reading_day=20170501"]
@@ -114,7 +118,9 @@ def test_refiling_merges_small_files_and_can_be_repeated(spark, tmp_path):
 
 
 def test_a_refreshed_table_has_no_null_in_required_columns(spark, tmp_path):
-    source = write_table(tmp_path / "wide.parquet", WIDE_SCHEMA, [wide_row("a", at()), wide_row("b", at(), category=None)])
+    source = write_table(
+        tmp_path / "wide.parquet", WIDE_SCHEMA, [wide_row("a", at()), wide_row("b", at(), category=None)]
+    )
     entries = register_entries(frame(spark, "meters", register_rows(meter("a", email=None, category=None, unit="wh"))))
     layout.refresh_wide_table(spark, source, entries, str(tmp_path / "fresh"))
     assert records(spark.read.parquet(str(tmp_path / "fresh")).orderBy("meter_id")) == [
