@@ -87,12 +87,12 @@ def heating_degree_days(documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFra
     return days.withColumns({name: F.round(name, 6) for name in measures})
 
 
-def with_degree_days(rows: DataFrame, documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def with_degree_days(meter_days: DataFrame, documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Add the ``degree_days`` of each row's ``postal_code`` and ``day``, or else the mean of all places that day."""
     days = daily_temperatures(latest_observations(documents), zone)
     local = materialize(days.select("postal_code", "day", F.col("degree_days").alias("_local")))
     regional = local.groupBy("day").agg(F.avg("_local").alias("_regional"))
-    both = lookup(lookup(rows, local, ["postal_code", "day"], "left"), regional, ["day"], "left")
+    both = lookup(lookup(materialize(meter_days), local, ["postal_code", "day"], "left"), regional, ["day"], "left")
     return both.withColumn("degree_days", F.coalesce("_local", "_regional")).drop("_local", "_regional")
 
 

@@ -30,7 +30,7 @@ def with_reading_fields(rows: DataFrame, text: str, separator: str) -> DataFrame
 
 
 def judge_reading_lines(lines: DataFrame) -> DataFrame:
-    """Add to each ``line`` its reading and the ``reason`` to refuse it, which is null for a valid line."""
+    """Add to each ``line`` its reading and the ``reason`` to refuse it. A valid line has none, and sheds its text."""
     fields = F.col("fields")
     reason = first_label(
         {
@@ -41,16 +41,19 @@ def judge_reading_lines(lines: DataFrame) -> DataFrame:
             "bad_number": F.col("consumption").isNull(),
         }
     )
-    return with_reading_fields(lines, "line", ",").withColumn("reason", reason).drop("fields")
+    judged = with_reading_fields(lines, "line", ",").withColumn("reason", reason).drop("fields")
+    return judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+
+def divide_reading_lines(judged: DataFrame) -> Screened:
+    """Divide judged lines into readings and refused lines. Columns that tell where a line came from are kept."""
+    valid = F.col("reason").isNull()
+    return Screened(judged.where(valid).drop("line", "reason"), judged.where(~valid).drop(*NARROW_COLUMNS))
 
 
 def parse_readings(lines: DataFrame) -> Screened:
-    """Divide lines into readings and refused lines. Columns that tell where a line came from are kept."""
-    judged = judge_reading_lines(lines)
-    return Screened(
-        judged.where(F.col("reason").isNull()).drop("line", "reason"),
-        judged.where(F.col("reason").isNotNull()).select(*lines.columns, "reason"),
-    )
+    """Judge and divide lines in one go, for a caller that needs only one of the two sides."""
+    return divide_reading_lines(judge_reading_lines(lines))
 
 
 def first_loaded(readings: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from meterlake.functions.times import LOCAL_ZONE, date_of, hour_of
 from meterlake.functions.units import standard_factor, standard_unit
 from meterlake.ingest.readings import last_loaded
 from meterlake.ingest.register import register_entries
+from meterlake.operators.skew import shuffle_width
 from meterlake.schemas import ELECTRICITY, HEAT
 
 # Local hours in which people mostly cook, and in which they mostly draw hot water.
@@ -84,17 +85,25 @@ def disaggregate_end_uses(
 
     ``hourly`` is false for a day read too rarely to tell cooking and hot water from the base load.
     """
-    time = F.col("datetime")
-    hours = (
+    time, hour = F.col("datetime"), F.col("hour")
+    # A day's hours travel as one array through the joins, and are unpacked where the meter's windows run.
+    days = (
         last_loaded(readings)
-        .groupBy("meter_id", date_of(time, zone).alias("day"), hour_of(time, zone).alias("hour"))
-        .agg(F.sum("consumption").alias("raw"))
+        .withColumn("hour", hour_of(time, zone))
+        .groupBy("meter_id", date_of(time, zone).alias("day"))
+        .agg(F.array(*(F.sum(F.when(hour == number, F.col("consumption"))) for number in range(24))).alias("sums"))
         .join(_served_uses(meters), "meter_id")
+    )
+    hours = (
+        with_degree_days(days, documents, zone)
+        .repartition(shuffle_width(readings.sparkSession), "meter_id")
+        .select("*", F.posexplode("sums").alias("hour", "raw"))
+        .where(F.col("raw").isNotNull())
         .withColumn("use", F.col("raw") * F.col("factor"))
     )
     uses = ("heating", "hot_water", "cooking")
     return (
-        _with_activities(_with_heating(with_degree_days(hours, documents, zone)))
+        _with_activities(_with_heating(hours))
         .groupBy("meter_id", "day", "sensor_type", "unit", "hourly")
         .agg(F.sum("use").alias("total"), *(F.sum(name).alias(name) for name in uses))
         .withColumn("base_load", F.col("total") - F.col("heating") - F.col("hot_water") - F.col("cooking"))

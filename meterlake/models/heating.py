@@ -28,7 +28,7 @@ def heating_signature(
     """Per meter, the least-squares line ``mean reading = base + slope * degree days`` over its local days."""
     heaters = register_entries(meters, "sensor_type", "postal_code").where(F.col("sensor_type").isin(NATURAL_GAS, HEAT))
     cold = materialize(daily_temperatures(observations(documents), zone).select("postal_code", "day", "degree_days"))
-    days = (
+    days = materialize(
         readings.groupBy("meter_id", date_of(F.col("datetime"), zone).alias("day"))
         .agg(F.avg("consumption").alias("use"))
         .join(heaters, "meter_id")

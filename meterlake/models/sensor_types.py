@@ -14,8 +14,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.analytics.quality import FIRST_PLAUSIBLE_TIME
 from meterlake.functions.times import LOCAL_ZONE, date_of, hour_of, is_weekend
 from meterlake.ingest.register import register_entries
+from meterlake.operators.skew import lookup
 from meterlake.session import side_by_side
 from meterlake.storage import materialize
 
@@ -23,35 +25,38 @@ _QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.9, 0.98)
 _HOURS_PER_PART = 3
 
 
-def meter_traits(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Per meter, its ``row_count`` and an array of ``traits``, from one pre-aggregated pass over the readings."""
-    value, root, day = F.col("consumption"), F.col("root"), F.unix_date("day")
-    rows = readings.select(
+def meter_traits(readings: DataFrame, least_rows: int, zone: str = LOCAL_ZONE) -> DataFrame:
+    """An array of ``traits`` for each meter with ``least_rows`` readings, from two pre-aggregated passes.
+
+    The first pass finds each meter's quantiles. The second measures its readings as shares of the highest
+    of those, capped at 1, so that neither the meter's unit nor its spikes colour its daily and seasonal shape.
+    """
+    value, level, day = F.col("consumption"), F.col("level"), date_of(F.col("datetime"), zone)
+    quantiles = [F.col("quantiles")[place] for place in range(len(_QUANTILES))]
+    spreads = materialize(
+        readings.groupBy("meter_id")
+        .agg(F.count("*").alias("rows"), F.percentile_approx(value, list(_QUANTILES), 200).alias("quantiles"))
+        .where(F.col("rows") >= least_rows)
+    )
+    rows = lookup(readings, spreads.select("meter_id", quantiles[-1].alias("high")), ["meter_id"]).select(
         "meter_id",
         "consumption",
-        # Means are taken of square roots, which keeps a few spikes from dominating them.
-        F.sqrt(F.greatest(value, F.lit(0.0))).alias("root"),
-        date_of(F.col("datetime"), zone).alias("day"),
+        F.least(F.greatest(F.try_divide(value, "high"), F.lit(0.0)), F.lit(1.0)).alias("level"),
+        day.alias("day"),
         F.floor(hour_of(F.col("datetime"), zone) / _HOURS_PER_PART).alias("part"),
     )
-
-    def relative(measure: Column) -> Column:
-        return F.try_divide(measure, F.avg(root))
-
-    quantiles = F.percentile_approx(root, list(_QUANTILES), 200)
-    traits = [
-        F.log(F.avg(root)),
-        F.avg((value == 0).cast("int")),
-        F.avg((value == F.rint(value)).cast("int")),
-        relative(F.stddev_pop(root)),
-        relative(F.regr_slope(root, day)),
-        relative(F.avg(F.when(is_weekend(F.col("day")), root))),
-        *(relative(quantiles[place]) for place in range(len(_QUANTILES))),
-        *(relative(F.avg(F.when(F.col("part") == part, root))) for part in range(24 // _HOURS_PER_PART)),
+    measures = [
+        F.stddev_pop(level),
+        F.regr_slope(level, F.when(F.col("day") >= FIRST_PLAUSIBLE_TIME.date(), F.unix_date("day"))),
+        F.avg(F.when(is_weekend(F.col("day")), level)),
+        *(F.avg(F.when(F.col("part") == part, level)) for part in range(24 // _HOURS_PER_PART)),
     ]
-    return rows.groupBy("meter_id").agg(
-        F.count("*").alias("row_count"), F.array(*(F.coalesce(trait, F.lit(0.0)) for trait in traits)).alias("traits")
-    )
+    relative = (F.try_divide(measure, F.avg(level)) for measure in measures)
+    shape = F.array(F.avg(level), F.avg((value == 0).cast("int")), *relative)
+    spread = F.array(F.log(quantiles[-1]), *(F.try_divide(lower, quantiles[-1]) for lower in quantiles[:-1]))
+    traits = F.transform(F.concat("shape", spread), lambda trait: F.coalesce(trait, F.lit(0.0)))
+    shapes = rows.groupBy("meter_id").agg(shape.alias("shape"))
+    return shapes.join(spreads, "meter_id").select("meter_id", traits.alias("traits"))
 
 
 def _predict(examples: DataFrame, meters: DataFrame, trees: int, seed: int) -> DataFrame:
@@ -86,9 +91,9 @@ def classify_sensor_type(
     """
     labels = register_entries(meters, "sensor_type").withColumnRenamed("sensor_type", "registered_type")
     has_label, lot = F.col("registered_type").isNotNull(), F.col("lot")
-    described = materialize(
-        meter_traits(readings).where(F.col("row_count") >= least_rows).join(labels, "meter_id", "left")
-    ).withColumns({"features": array_to_vector(F.col("traits")), "lot": F.hash("meter_id", F.lit(seed))})
+    described = materialize(meter_traits(readings, least_rows).join(labels, "meter_id", "left")).withColumns(
+        {"features": array_to_vector(F.col("traits")), "lot": F.hash("meter_id", F.lit(seed))}
+    )
     borders = described.where(has_label).approxQuantile("lot", [step / folds for step in range(1, folds)], 0.001)
     fold = F.when(has_label, sum((lot > border).cast("int") for border in borders)).otherwise(folds)
 

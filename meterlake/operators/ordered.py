@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from meterlake.operators.skew import heavy_keys, probe, shuffle_width
 
 SLICES_PER_TASK = 4
+MOST_SLICES = 10_000
 _SLICE = "_slice"
 
 
@@ -42,7 +43,7 @@ class Slicing:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], along: Column, heavy: Column) -> Slicing:
         """Like :meth:`measure`, for a caller that already knows which keys are heavy."""
-        count = SLICES_PER_TASK * shuffle_width(rows.sparkSession)
+        count = min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), MOST_SLICES)
         places = rows.where(heavy).select(along.cast("double").alias("place"))
         cuts = places.approxQuantile("place", [step / count for step in range(1, count)], 0.25 / count)
         return cls(keys, along, heavy, sorted({cut for cut in cuts if math.isfinite(cut)}) or [0.0])

@@ -28,18 +28,18 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def _conformed(field: StructField) -> Column:
-    value = F.col(field.name).cast(field.dataType)
+def _conformed(field: StructField) -> str:
+    kind = field.dataType.simpleString()
+    value = f"cast(`{field.name}` AS {kind})"
     if field.nullable:
         return value
     # The literal is never reached; it makes the column non-nullable, so Parquet declares it required.
-    refusal = F.raise_error(f"the required column {field.name} holds a null")
-    return F.coalesce(value, refusal, F.lit(0).cast(field.dataType))
+    return f"coalesce({value}, raise_error('the required column {field.name} holds a null'), cast(0 AS {kind}))"
 
 
 def conform(rows: DataFrame, schema: StructType, profile: str = "native") -> DataFrame:
     """The columns of ``schema``, in its order, named by ``profile``. A null in a required one fails the job."""
-    return rows.select(*(_conformed(field).alias(profile_name(field.name, profile)) for field in schema))
+    return rows.selectExpr(*(f"{_conformed(field)} AS `{profile_name(field.name, profile)}`" for field in schema))
 
 
 def project_wide(rows: DataFrame, profile: str = "native", enforce_required: bool = True) -> DataFrame:

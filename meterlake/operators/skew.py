@@ -94,7 +94,8 @@ def lookup(
     The dimension is measured first. If it fits the broadcast threshold the facts are never shuffled.
     Otherwise both sides are, with the facts of each heavy key spread over all tasks and only that key's
     dimension rows copied to each. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and
-    ``condition`` is a further test that a pair of rows must pass.
+    ``condition`` is a further test that a pair of rows must pass. Measuring reads a side once more, so pass
+    one that is costly to compute in materialized or cached form.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")

@@ -15,6 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
+    "spark.sql.files.openCostInBytes": "128k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

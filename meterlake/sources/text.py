@@ -6,16 +6,16 @@ As everywhere in Spark, names that start with ``_`` or ``.`` mark work in progre
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 from posixpath import dirname
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.session import setting
-from meterlake.storage import exists, literal_glob, materialize, qualified
+from meterlake.storage import exists, input_files, literal_glob, materialize, qualified
 
 
 def delivery_pattern(record_prefix: str = "", resolution: str = "15min") -> str:
@@ -36,15 +36,24 @@ def _below(path: Column, root: str) -> Column:
     return F.substr(path, F.lit(len(root.rstrip("/")) + 2))
 
 
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """By default Spark lists each matched path in a task of its own, which costs more than reading small files."""
-    tasks = 2 * spark.sparkContext.defaultParallelism
-    return setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
+@contextmanager
+def small_files(spark: SparkSession) -> Iterator[None]:
+    """Within this block, tasks list and read small files by the hundred.
+
+    By default Spark lists each path in a task of its own and reads a few dozen files per task. For meter
+    files that costs more than the reading, and leaves as many tiny output files as tasks.
+    """
+    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
+    with (
+        setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks),
+        setting(spark, "spark.sql.files.openCostInBytes", "128k"),
+    ):
+        yield
 
 
 def read_lines(spark: SparkSession, pattern: str | list[str]) -> DataFrame:
     """``file_path`` and ``line`` for a file, a folder, a glob, or a list of those."""
-    with batched_listing(spark):
+    with small_files(spark):
         return spark.read.text(pattern).select(_source_path().alias("file_path"), F.col("value").alias("line"))
 
 
@@ -73,7 +82,7 @@ def read_ordered_lines(spark: SparkSession, pattern: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
-    with batched_listing(spark):
+    with small_files(spark):
         text = spark.read.text(pattern)
     return text.select(_source_path().alias("file_path"), place.alias("line_no"), F.col("value").alias("line"))
 
@@ -124,10 +133,9 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     bytes; those are added from its listing, because a failed download must show up in a job's report.
     """
     root = qualified(spark, folder)
-    with batched_listing(spark):
+    with small_files(spark):
         text = spark.read.text(literal_glob(root), wholetext=True, recursiveFileLookup=True)
-    filled = materialize(text.select(_below(_source_path(), root).alias("file_path"), F.col("value").alias("body")))
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(text.inputFiles(), pa.string())}))
+        filled = materialize(text.select(_below(_source_path(), root), "value").toDF("file_path", "body"))
     path = _decoded(F.regexp_replace("uri", "^([^:/]+):///", "$1:/"))
-    empty = listed.select(_below(path, root).alias("file_path")).join(filled, "file_path", "left_anti")
+    empty = input_files(text).select(_below(path, root).alias("file_path")).join(filled, "file_path", "left_anti")
     return filled.unionByName(empty.withColumn("body", F.lit("")))

@@ -83,6 +83,14 @@ def matching(spark: SparkSession, pattern: str) -> list[FileInfo]:
     return _described(file_system.globStatus(location))
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for a scan. The names never pass through Python."""
+    spark = scan.sparkSession
+    names = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small bookkeeping file."""
     file_system, location = _resolve(spark, path)
