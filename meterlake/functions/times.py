@@ -21,6 +21,7 @@ QUARTER_HOUR = 15 * MINUTE
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS = 1_000_000
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -29,8 +30,8 @@ def as_utc(moment: datetime) -> datetime:
 
 
 def instant(moment: datetime) -> Column:
-    """``moment`` as a literal that Spark can push down to a scan."""
-    return F.lit(as_utc(moment))
+    """``moment`` as a constant that Spark can push down to a scan. It is exact for the oddest year, too."""
+    return F.timestamp_micros(F.lit((as_utc(moment) - EPOCH) // timedelta(microseconds=1)))
 
 
 def lookback(anchor: datetime, days: int = 7) -> datetime:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import instant
-
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+from meterlake.functions.times import EPOCH, instant
 
 
 def filter_time_range(
@@ -43,4 +41,4 @@ def time_span(rows: DataFrame, column: str = "datetime") -> tuple[datetime, date
     first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
     if first is None:
         return None
-    return _EPOCH + timedelta(microseconds=first), _EPOCH + timedelta(microseconds=last)
+    return EPOCH + timedelta(microseconds=first), EPOCH + timedelta(microseconds=last)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 HEAVY_ROWS_SETTING = "spark.meterlake.heavyKeyRows"
-DEFAULT_HEAVY_ROWS = 200_000
-_PROBES_PER_HEAVY_KEY = 2000
+DEFAULT_HEAVY_ROWS = 30_000
+_PROBES_PER_HEAVY_KEY = 300
 
 # The keys of a stream cannot be counted beforehand, so each of them is spread over this many tasks.
 STREAM_SALTS = 16

@@ -14,8 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Deliveries consist of very many small files.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     "spark.sql.files.openCostInBytes": "128k",
+    # Let micro-batches and successive streams reuse generated code instead of compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression slows down building 30-column plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -86,7 +86,7 @@ def matching(spark: SparkSession, pattern: str) -> list[FileInfo]:
 def input_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of every file that Spark has listed for a scan. The names never pass through Python."""
     spark = scan.sparkSession
-    names = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    names = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
     listed = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(listed.toDF(), spark).toDF("uri")
 

@@ -92,6 +92,13 @@ def test_an_upsert_rewrites_only_partitions_in_which_a_row_gives_way(spark, tabl
     assert second_day.items() < data_files(f"{table.path}/day=02").items()
 
 
+def test_an_upsert_is_right_when_everything_cached_is_lost(spark, table, monkeypatch):
+    incoming = frame(spark, ROW, [("a", 9, "01"), ("e", 5, "01"), ("d", 4, "02")])
+    monkeypatch.setattr(type(incoming), "persist", lambda rows: rows)
+    table.upsert(incoming, ["key"])
+    assert sorted(tuples(table.read(), "key", "value")) == [("a", 9), ("b", 2), ("c", 3), ("d", 4), ("e", 5)]
+
+
 def test_partition_names_survive_as_they_are(spark, table):
     odd = [("x", 1, "a/b=%41 [*]}"), ("y", 1, "007")]
     table.upsert(frame(spark, ROW, odd), ["key"])

@@ -41,6 +41,11 @@ def test_inserting_a_delivery_again_adds_nothing(spark, tmp_path):
     assert sorted(tuples(spark.read.parquet(str(tmp_path)), "consumption")) == [(1,), (1,), (7,)]
 
 
+def test_a_reading_from_the_year_one_is_recognised_as_stored(spark, tmp_path):
+    lines = delivery(spark, "0001-01-01 00:00:00,1,a", "9999-12-31 23:59:59.999999,1,a")
+    assert [history.insert_new_readings(lines, str(tmp_path)).count() for _ in range(2)] == [2, 0]
+
+
 def test_corrections_leave_other_days_alone_and_survive_a_stop(spark, tmp_path, monkeypatch):
     table = str(tmp_path / "history")
     history.build_keyed_history(
