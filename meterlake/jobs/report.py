@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from meterlake.sinks.parquet import append_table, overwrite_table, rejects_of
+from meterlake.sinks.parquet import append_table, gathered, overwrite_table, rejects_of
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ def counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
 def set_aside(rejected: DataFrame, target: str, keep_earlier: bool = False) -> int:
     """Store a job's rejects beside its target. A job that appends to its target keeps earlier rejects too."""
     table, write = rejects_of(target), append_table if keep_earlier else overwrite_table
-    count = counted(rejected.hint("rebalance"), lambda rows: write(rows, table))
+    count = counted(gathered(rejected), lambda rows: write(rows, table))
     if count:
         log.info("set %d rows aside in %s", count, table)
     return count

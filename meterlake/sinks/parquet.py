@@ -57,9 +57,9 @@ def create_table(spark: SparkSession, table: str, schema: StructType, profile: s
         append_table(spark.createDataFrame([], columns).limit(0), table)
 
 
-def gathered(rows: DataFrame, column: str) -> DataFrame:
-    """Shuffle rows so that a write partitioned by ``column`` makes few files; a large value is still split."""
-    return rows.hint("rebalance", column)
+def gathered(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle rows so that a write, partitioned by ``columns`` if any, makes few files. A large value is split."""
+    return rows.hint("rebalance", *columns)
 
 
 def rejects_of(target: str) -> str:

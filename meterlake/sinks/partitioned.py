@@ -87,7 +87,7 @@ class PartitionedTable:
 
     def put_partition(self, rows: DataFrame, name: str) -> None:
         """Let ``rows`` be the whole of one partition, whose name needs no escaping."""
-        overwrite_table(rows.select(*self.data_schema.names).hint("rebalance"), f"{self.path}/{self.column}={name}")
+        overwrite_table(rows.select(*self.data_schema.names), f"{self.path}/{self.column}={name}")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Let ``rows``, computed from other tables, take the place of the partitions they belong to."""

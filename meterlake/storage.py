@@ -154,6 +154,8 @@ class OwnFolder:
 
     def publish(self, name: str, target: str) -> None:
         """Put one file of the folder at ``target`` in a single step, so readers never see half of it."""
+        # A local file system keeps a checksum beside the file, which would make a later edit by hand unreadable.
+        self.remove_file(f".{name}.crc")
         hadoop = self._spark._jvm.org.apache.hadoop.fs
         replacing = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         replacing[0] = hadoop.Options.Rename.OVERWRITE
