@@ -44,10 +44,13 @@ def test_only_the_exact_spellings_parse(spark, applied, ansi):
     good_times = {
         "2017-03-12 02:30:00": at("2017-03-12 02:30"),
         "2016-02-29 23:59:59.5 UTC": at("2016-02-29 23:59:59.5"),
+        "1969-12-31 23:59:59.999999": at("1970-01-01", microseconds=-1),
+        "9999-12-31 23:59:59.999999": at("9999-12-31 23:59:59.999999"),
         "2017-01-01 00:00:00.000001": at("2017-01-01", microseconds=1),
     }
     bad_times = ["2017-02-29 00:00:00", "2017-01-01 24:00:00", "2017-01-01 00:00:60", "2017-01-01T00:00:00", "2017"]
     bad_times += ["2017-01-01 00:00:00.1234567", "2017-01-01 00:00:00Z", "2017-01-01 00:00:00\n", "0000-01-01 00:00:00"]
+    bad_times += ["2017-01-01 00:60:00", "2017-13-01 00:00:00", "２017-01-01 00:00:00", " 2017-01-01 00:00:00", None]
     numbers = {"+1.5e-3": 0.0015, "007": 7.0, "1e-999": 0.0}
     numbers |= dict.fromkeys(["1e999", "NaN", "inf", " 1", "1d", ".5", "5.", "１", "1\n", "", None])
     integers = {"+007": 7, "-2147483648": -(2**31)} | dict.fromkeys(["2147483648", "120.0", " 5", "", None], -1)
