@@ -63,7 +63,9 @@ def read_delivery(spark: SparkSession, pattern: str) -> DataFrame:
     The folder in which the glob starts must exist, so that a mistyped path is not taken for a quiet night.
     """
     try:
-        return read_lines(spark, pattern)
+        # Spark would otherwise look for a stream's log at the glob itself and warn that the path is missing.
+        with setting(spark, "spark.sql.streaming.fileStreamSink.ignoreMetadata", "true"):
+            return read_lines(spark, pattern)
     except AnalysisException as error:
         folder, wildcard, _ = pattern.partition("*")
         if error.getCondition() != "PATH_NOT_FOUND" or not wildcard or not exists(spark, dirname(folder) or "."):
