@@ -60,6 +60,18 @@ def ingest_stream(
     ingest.start_message_ingest(messages, meter_file, tables, progress, every).awaitTermination()
 
 
+def reprocess_unknown_meters(
+    spark: SparkSession,
+    meter_file: str,
+    table: str,
+    progress: str,
+    day_of: str = "publish_time",
+    keep_envelope: bool = False,
+) -> None:
+    """Move parked messages whose meter is now known into the main table; give the options of its stream."""
+    ingest.reprocess_unknown_meters(ingest.RouteTables(spark, table, day_of, keep_envelope), meter_file, progress)
+
+
 def ingest_files(
     spark: SparkSession, folder: str, pattern: str, meter_file: str, table: str, progress: str, every: str | None = None
 ) -> None:
@@ -125,6 +137,7 @@ COMMANDS = (
     deliveries.ingest_batch,
     deliveries.nightly_run,
     ingest_stream,
+    reprocess_unknown_meters,
     ingest_files,
     register.snapshot_metadata,
     register.upsert_meter_register,

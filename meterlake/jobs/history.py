@@ -43,7 +43,8 @@ def insert_ignore(incoming: DataFrame, table: str, schema: StructType, order: Se
     create_table(spark, table, schema)
     with cached(first_per_key(incoming, READING_KEY, order)) as winners:
         added = storage.materialize(new_readings(winners, spark.read.schema(schema).parquet(table)))
-    append_table(conform(added, schema), table)
+    if not added.isEmpty():
+        append_table(conform(added, schema), table)
     return added
 
 

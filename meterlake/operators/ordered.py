@@ -24,7 +24,10 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True, eq=False)
 class Slicing:
-    """Where to cut the heavy keys: at ``cuts`` of ``along``, a number that follows the order of the rows."""
+    """Where to cut the heavy keys: at ``cuts`` of ``along``, a number that follows the order of the rows.
+
+    Rows with equal ``along`` are never parted, so collapse identical rows first.
+    """
 
     keys: Sequence[str]
     along: Column

@@ -34,8 +34,12 @@ def test_a_dataset_is_generated_loaded_and_reported_on(spark, command, tmp_path)
     assert "kwh" in command("sql", "SELECT unit FROM meters WHERE meter_id = :id", tmp_path, "--parameter", "id=a")
 
 
-def test_streamed_messages_show_in_the_overview(command, tmp_path):
-    write_table(tmp_path / "topic/1.parquet", "meter_messages", [message(1, at(), "a")])
+def test_streamed_and_recovered_messages_show_in_the_overview(command, tmp_path):
+    write_table(tmp_path / "topic/1.parquet", "meter_messages", [message(1, at(), "a"), message(2, at(), "b")])
     meter_file = write_file(tmp_path / "meters.csv", meter_line("a", sensor_type="natural gas"))
-    command("ingest-stream", tmp_path / "topic", meter_file, tmp_path / "wide", tmp_path / "progress")
-    assert "/analysis/naturalgas/a" in command("overview", tmp_path / "wide", "2017-05-02T06:00")
+    stream = (meter_file, tmp_path / "wide", tmp_path / "progress", "--keep-envelope")
+    command("ingest-stream", tmp_path / "topic", *stream)
+    write_file(tmp_path / "meters.csv", meter_line("b"))
+    command("reprocess-unknown-meters", *stream)
+    overview = command("overview", tmp_path / "wide", "2017-05-02T06:00")
+    assert "/analysis/naturalgas/a" in overview and "/analysis/electricity/b" in overview

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.jobs.report import counted
 from meterlake.models.baseline import Clipping, clipped_meter_baseline
 from meterlake.models.end_uses import disaggregate_end_uses
 from meterlake.models.forecast import forecast_daily_consumption
@@ -151,6 +152,23 @@ def test_fewer_shapes_than_clusters(spark):
     assert dict(tuples(result, "meter_id", "distance")) == pytest.approx({"a": 0, "b": 0})
 
 
+def test_three_shapes_get_three_clusters_even_if_one_is_far_out(spark):
+    def use(name, hour):
+        return {"flat": 1, "tilted": 1 + hour / 1000, "wild": 1 + 10_000 * (-1) ** hour}[name]
+
+    rows = [reading(name, at(hours=hour), use(name, hour)) for name in ("flat", "tilted", "wild") for hour in range(24)]
+    assert sorted(tuples(cluster_load_shapes(frame(spark, "readings", rows)), "cluster")) == [(0,), (1,), (2,)]
+
+
+def test_an_unknown_meter_gets_one_of_two_types_in_a_session_that_ran_a_job(spark):
+    counted(spark.range(1), lambda rows: rows.collect())
+    kinds = {f"{kind} {number}": kind for kind in ("heat", "drinking water") for number in range(6)}
+    rows = [reading(name, at(hours=hour), "heat" in name or hour == 7) for name in [*kinds, "new"] for hour in range(9)]
+    meters = frame(spark, "meters", register_rows(*(meter(name, sensor_type=kind) for name, kind in kinds.items())))
+    result = classify_sensor_type(frame(spark, "readings", rows), meters, least_rows=1, folds=3)
+    assert dict(tuples(result, "meter_id", "predicted_type")) == kinds | {"new": "drinking water"}
+
+
 def test_sensor_types_are_predicted_without_the_meters_own_label(spark, sample):
     readings, meters = (read_table(spark, sample, name) for name in ("readings", "meters"))
     rows = records(classify_sensor_type(readings, meters))
