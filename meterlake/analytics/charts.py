@@ -36,7 +36,7 @@ def chart_series(readings: DataFrame, anchor: datetime, days: int = 7, page_size
     ever holds more than a page.
     """
     recent = filter_time_range(readings, start=lookback(anchor, days))
-    slicing = Slicing.measure(recent, ["meter_id"], F.unix_micros("datetime"))
+    slicing = Slicing.measure(recent, ["meter_id"], F.unix_micros("datetime"), F.col("consumption"))
     points = recent.groupBy("meter_id", "datetime", "consumption").agg(F.count("*").alias("copies"))
     placed = with_total_before(points, slicing, ["datetime", "consumption"], F.col("copies"), "start")
 

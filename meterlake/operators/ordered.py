@@ -8,6 +8,7 @@ know of those before it. Without heavy keys the plan is that of the plain window
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -26,41 +27,52 @@ _SLICE = "_slice"
 class Slicing:
     """Where to cut the heavy keys: at ``cuts`` of ``along``, a number that follows the order of the rows.
 
-    Rows with equal ``along`` are never parted, so collapse identical rows first.
+    If some values of ``along`` fill more than a slice by themselves, ``ties`` says how to cut their rows further.
     """
 
     keys: Sequence[str]
     along: Column
     heavy: Column | None = None
     cuts: Sequence[float] = ()
+    ties: Slicing | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], along: Column) -> Slicing:
-        """Cut the heavy keys of ``rows`` into slices of equal size, wherever their rows crowd.
+    def measure(cls, rows: DataFrame, keys: Sequence[str], *order: Column) -> Slicing:
+        """Cut the heavy keys of ``rows`` into slices of equal size; ``order`` holds the numbers they sort by.
 
-        The result also serves anything derived from ``rows`` that keeps the keys and ``along``.
+        The result also serves anything derived from ``rows`` that keeps the keys and the order.
         """
         heavy = heavy_keys(rows.dropna(subset=list(keys)), keys)
-        return cls(keys, along) if heavy is None else cls.of(probe(rows), keys, along, heavy)
+        return cls(keys, order[0]) if heavy is None else cls.of(probe(rows), keys, order, heavy)
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], along: Column, heavy: Column) -> Slicing:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], heavy: Column) -> Slicing:
         """Like :meth:`measure`, for a caller that already knows which keys are heavy."""
         count = min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), MOST_SLICES)
-        places = rows.where(heavy).select(along.cast("double").alias("place"))
-        cuts = places.approxQuantile("place", [step / count for step in range(1, count)], 0.25 / count)
-        return cls(keys, along, heavy, sorted({cut for cut in cuts if math.isfinite(cut)}) or [0.0])
+        # Adding zero turns -0.0 into 0.0, which sort as equal and so belong to one slice.
+        along = order[0].cast("double") + 0.0
+        places = rows.where(heavy).select(along.alias("place"))
+        quantiles = places.approxQuantile("place", [step / count for step in range(1, count)], 0.25 / count)
+        cuts = Counter(filter(math.isfinite, quantiles))
+        crowded = [cut for cut, repeats in cuts.items() if repeats > 1]
+        ties = cls.of(rows, keys, order[1:], heavy & along.isin(crowded)) if crowded and order[1:] else None
+        return cls(keys, along, heavy, sorted(cuts) or [0.0], ties)
+
+    @property
+    def _slice_count(self) -> int:
+        return (len(self.cuts) + 1) * (self.ties._slice_count if self.ties else 1)
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the number of their slice. A light key is one slice."""
         if self.heavy is None:
             return rows
-        # Adding zero turns -0.0 into 0.0, which sort as equal and so belong to one slice.
-        place = F.when(self.heavy, self.along.cast("double") + 0.0)
-        placed = rows.withColumn("_place", F.coalesce(place, F.lit(-math.inf)))
+        finer = self.ties.tag(rows) if self.ties else rows.withColumn(_SLICE, F.lit(0))
+        # Rows that are not cut go last: within a slice, the rows tied on its lower border come first.
+        placed = finer.withColumn("_place", F.coalesce(F.when(self.heavy, self.along), F.lit(math.inf)))
         splits = [-math.inf, *self.cuts, math.inf]
-        cutter = Bucketizer(splits=splits, inputCol="_place", outputCol=_SLICE, handleInvalid="keep")
-        return cutter.transform(placed).withColumn(_SLICE, F.col(_SLICE).cast("int")).drop("_place")
+        cutter = Bucketizer(splits=splits, inputCol="_place", outputCol="_bucket", handleInvalid="keep")
+        number = F.col("_bucket").cast("long") * (self.ties._slice_count if self.ties else 1) + F.col(_SLICE)
+        return cutter.transform(placed).withColumn(_SLICE, number).drop("_place", "_bucket")
 
     def window(self, *order: Column | str) -> WindowSpec:
         """A window over one slice of one key of tagged rows."""

@@ -43,7 +43,7 @@ def _by_sorting(rows: DataFrame, keys: Sequence[str], quantile: Quantile) -> Dat
 
 def _by_counting(rows: DataFrame, keys: Sequence[str], quantile: Quantile) -> DataFrame:
     counts = materialize(rows.groupBy(*keys, quantile.value.alias("_value")).agg(F.count("*").alias("_rows")))
-    slicing = Slicing.of(counts, keys, F.col("_value"), heavy=F.lit(True))
+    slicing = Slicing.of(counts, keys, [F.col("_value")], heavy=F.lit(True))
     placed = with_total_before(counts, slicing, ["_value"], F.col("_rows"), "_before")
     sizes = counts.groupBy(*keys).agg(F.sum("_rows").alias(GROUP_ROWS))
     answers = (

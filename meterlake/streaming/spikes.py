@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +24,9 @@ def find_spikes(messages: DataFrame, history: int, factor: float) -> DataFrame:
         full = F.lag("consumption", history).over(window).isNotNull()
         return {"recent_peak": F.when(full, F.max("consumption").over(window.rowsBetween(-history, -1)))}
 
-    slicing = Slicing.measure(messages, ["meter_id"], F.unix_micros("publish_time"))
+    # A backlog is published in one instant, so its messages are sliced by id. Those without one sort first.
+    by_id = F.coalesce("message_id", F.lit(-math.inf))
+    slicing = Slicing.measure(messages, ["meter_id"], F.unix_micros("publish_time"), by_id)
     is_spike = (F.col("recent_peak") > 0) & (F.col("consumption") > factor * F.col("recent_peak"))
     return with_lookback(messages, slicing, _ORDER, history, recent).where(is_spike)
 

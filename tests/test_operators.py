@@ -53,6 +53,15 @@ def test_slices_are_even_however_the_times_crowd(rows, crowded):
     assert max(Counter(tuples(tagged, "_slice")).values()) < 900 / 16
 
 
+def test_rows_that_crowd_on_one_time_are_sliced_by_the_next_sort_key(spark, crowded):
+    points = sorted({(time, float(value)) for value in range(400) for time in (5, 7, value)})
+    rows = frame(spark, "key string, time long, value double", [("a", *point) for point in points[::-1]])
+    slicing = Slicing.measure(rows, ["key"], F.col("time"), F.col("value"))
+    assert max(Counter(tuples(slicing.tag(rows), "_slice")).values()) < len(points) / 16
+    numbered = with_total_before(rows, slicing, ["time", "value"], F.lit(1), "place")
+    assert sorted(tuples(numbered)) == [("a", *point, place) for place, point in enumerate(points)]
+
+
 def test_total_before(rows, series, either_scale):
     result = with_total_before(
         rows, Slicing.measure(rows, ["key"], F.col("time")), ["time"], F.col("time") % 3, "before"
