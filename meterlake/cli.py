@@ -187,6 +187,7 @@ def _describe(parser: argparse.ArgumentParser, command: Callable) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="meterlake", description="Jobs and reports for utility-meter data.")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="Name the standard runs.").set_defaults(command=None)
     for command in COMMANDS:
@@ -199,13 +200,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, on the given session or on one with the recommended settings."""
     arguments = vars(build_parser().parse_args(argv))
     command, output = arguments.pop("command"), arguments.pop("output", None)
+    settings = _pairs(arguments.pop("conf"))
     if command is None:
         for name, function in standard_runs().items():
             print(f"{name:32}{function.__doc__}")
         return
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("meterlake").setLevel(logging.INFO)
-    result = command(spark or build_session(), **arguments)
+    result = command(spark or build_session(settings=settings), **arguments)
     if output:
         new_table(result, output)
     elif isinstance(result, DataFrame):
