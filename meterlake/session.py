@@ -63,7 +63,9 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a ``with`` block. Lost parts are recomputed from their lineage."""
-    rows.persist()
+    # Without this, a small micro-batch would be kept in as many parts as the largest shuffle has.
+    with setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
         yield rows
     finally:
