@@ -17,11 +17,11 @@ def words_of(text: Column) -> Column:
 
 
 def digest(*values: Column) -> Column:
-    """16 bytes that stand for ``values``. Never null, and wide enough not to collide in any corpus."""
-    texts = [value.cast("string") for value in values]
-    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
-    whole = F.unhex(F.sha2(F.concat_ws(":", *lengths, *texts), 256))
-    return F.coalesce(F.substring(whole, 1, 16), F.lit(b""))
+    """16 bytes that stand for ``values``. Never null, and too wide to collide by chance in any corpus."""
+    hashed = [*(value.isNull() for value in values), *values]
+    # The top bit is set so that each half has all its 16 digits.
+    halves = [F.hex(F.xxhash64(F.lit(half), *hashed).bitwiseOR(-(1 << 63))) for half in range(2)]
+    return F.coalesce(F.unhex(F.concat(*halves)), F.lit(b""))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

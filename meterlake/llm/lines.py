@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.columns import Carried, digest, let
 
-_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
-
 
 def has_word(line: Column) -> Column:
     """Whether a line holds anything but ASCII white space."""
-    return line.rlike(_WORD_CHARACTER)
+    return F.ltrim(line, F.lit(string.whitespace)) != ""
 
 
 def explode_lines(docs: Carried, *further: str, **per_document: Column) -> DataFrame:
