@@ -16,7 +16,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,18 +23,19 @@ from meterlake.llm.batches import bounds_of, list_array, over_texts, ranges, str
 from meterlake.llm.columns import Carried
 from meterlake.llm.markov import HiddenMarkovModel
 from meterlake.llm.scratch import Scratch, lasting_table
-from meterlake.llm.words import hash_words, split_words
+from meterlake.llm.words import word_hashes
 from meterlake.operators.skew import lookup
 
-# No word is empty, so the hash of no bytes is free to mark the end.
-_END = np.uint64(xxhash.xxh3_64_intdigest(b""))
+# The hash that stands for the end of a text.
+_END = 0
 _RARE = 0
 _SYMBOL_TYPE = np.dtype(np.uint16)
 # Training reads a text in pieces of this many tokens, so many at a time, which bounds the forward table.
 PIECE_TOKENS = 256
-_PIECES_AT_ONCE = 2048
+_PIECES_AT_ONCE = 1024
+_COUNTING_BYTES = 4 << 20
 # Texts are scored side by side, so a long one costs little only if it has much company.
-_SCORING_BYTES = 4 << 20
+_SCORING_BYTES = 32 << 20
 
 
 class _Tokens(NamedTuple):
@@ -47,10 +47,9 @@ class _Tokens(NamedTuple):
 
 
 def _tokens(texts: pa.Array) -> _Tokens:
-    words, bounds = split_words(texts)
-    hashes, places = hash_words(words)
-    places = np.insert(places, bounds[1:], len(hashes))
-    return _Tokens(np.append(hashes, _END).view(np.int64), places, bounds + np.arange(len(bounds)))
+    hashes, bounds = word_hashes(texts)
+    encoded = pa.array(np.insert(hashes.view(np.int64), bounds[1:], _END)).dictionary_encode()
+    return _Tokens(encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), bounds + np.arange(len(bounds)))
 
 
 class _Head(NamedTuple):
@@ -84,7 +83,7 @@ class LanguageModel:
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch["text"], _SCORING_BYTES):
+        for part in text_slices(batch["text"], _COUNTING_BYTES):
             tokens = _tokens(batch["text"][part])
             yield pa.record_batch({"token": tokens.distinct, "count": np.bincount(tokens.places)})
 
@@ -122,9 +121,9 @@ def _training_pieces(texts: DataFrame, head: _Head) -> DataFrame:
 
 
 def _expected_counts(pieces: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
-    """One Baum-Welch pass. Each task sums its own counts, and a shuffle by row of the matrix sums the tasks."""
+    """One Baum-Welch pass. Each task sums its own counts, and a shuffle by counted event sums the tasks."""
     states = [f"state_{state}" for state in range(len(model.starts))]
-    shape = (1 + len(states) + len(model.emissions), len(states))
+    shape = (len(states), 1 + len(states) + model.emissions.shape[1])
     shared_model = pieces.sparkSession.sparkContext.broadcast(model)
 
     def count_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,14 +133,14 @@ def _expected_counts(pieces: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
                 packed = batch["piece"].slice(start, _PIECES_AT_ONCE).to_pylist()
                 lengths = np.array([len(piece) for piece in packed]) // _SYMBOL_TYPE.itemsize
                 counts += shared_model.value.expected_counts(np.frombuffer(b"".join(packed), _SYMBOL_TYPE), lengths)
-        rows = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch({"row": rows, **dict(zip(states, counts[rows].T))})
+        events = np.flatnonzero(counts.any(axis=0))
+        yield pa.record_batch({"event": events, **dict(zip(states, counts[:, events]))})
 
-    partial = pieces.mapInArrow(count_states, ", ".join(["row long", *(f"{state} double" for state in states)]))
-    summed = partial.groupBy("row").agg(*(F.sum(state).alias(state) for state in states)).toArrow()
+    partial = pieces.mapInArrow(count_states, ", ".join(["event long", *(f"{state} double" for state in states)]))
+    summed = partial.groupBy("event").agg(*(F.sum(state).alias(state) for state in states)).toArrow()
     shared_model.unpersist()
     counts = np.zeros(shape)
-    counts[summed["row"].to_numpy()] = np.column_stack([summed[state].to_numpy() for state in states])
+    counts[:, summed["event"].to_numpy()] = [summed[state].to_numpy() for state in states]
     return counts
 
 
@@ -183,20 +182,22 @@ def _sums_within_head(text: Column, model: LanguageModel) -> Column:
     shared = model.counts.sparkSession.sparkContext.broadcast((model.head, model.markov))
     log_rare_shares = math.log10(model.rare_shares)
 
-    def score_texts(texts: pa.Array) -> pa.StructArray:
-        head, markov = shared.value
+    def look_up_tokens(texts: pa.Array, head: _Head) -> tuple[np.ndarray, ...]:
         distinct, places, bounds = _tokens(texts)
         counts, symbols = head.look_up(distinct)
         log_shares = np.log10(counts + 1)
         within_symbol = (symbols == _RARE) * (log_shares - log_rare_shares)
-        of_symbols = markov.log10_likelihoods(symbols[places], np.diff(bounds))
+        sums = [np.add.reduceat(values[places], bounds[:-1]) for values in (log_shares, within_symbol)]
         tail = np.flatnonzero((counts == 0)[places])
-        return struct_array(
-            tokens=np.diff(bounds),
-            log_shares=np.add.reduceat(log_shares[places], bounds[:-1]),
-            score=of_symbols + np.add.reduceat(within_symbol[places], bounds[:-1]),
-            tail=list_array(distinct[places[tail]], np.searchsorted(tail, bounds)),
-        )
+        return symbols[places], np.diff(bounds), *sums, distinct[places[tail]], np.diff(np.searchsorted(tail, bounds))
+
+    def score_texts(texts: pa.Array) -> pa.StructArray:
+        head, markov = shared.value
+        parts = [look_up_tokens(texts[part], head) for part in text_slices(texts)]
+        symbols, lengths, log_shares, within_symbols, tail, tail_sizes = map(np.concatenate, zip(*parts))
+        score = markov.log10_likelihoods(symbols, lengths) + within_symbols
+        tails = list_array(tail, bounds_of(tail_sizes))
+        return struct_array(tokens=lengths, log_shares=log_shares, score=score, tail=tails)
 
     fields = "tokens long, log_shares double, score double, tail array<long>"
     return over_texts(score_texts, fields, text, slice_bytes=_SCORING_BYTES)

@@ -76,7 +76,7 @@ class _Scanner:
         self._longest = max(len(words) + allowed for words, allowed in zip(self._words, self._allowed))
         self._plain = self._compressor(b"")
         self._primed = [self._compressor(_packed(words)) for words in self._words]
-        self._enough = [_WINNING_SHARE * self._savings(words)[number] for number, words in enumerate(self._words)]
+        self._enough = [_WINNING_SHARE * self._savings(words, [own])[0] for words, own in zip(self._words, self._primed)]
 
     @staticmethod
     def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -92,11 +92,11 @@ class _Scanner:
             raise ValueError(f"no cue occurs in the template '{' '.join(words)}', so it could never be found")
         return int(max(places[0], len(words) - places[-1], *(np.diff(places) + 1) // 2)) + allowed
 
-    def _savings(self, block: Sequence[str]) -> list[int]:
-        """By how many bytes each template shrinks the compressed block."""
+    def _savings(self, block: Sequence[str], primed: Sequence[zstandard.ZstdCompressor]) -> list[int]:
+        """By how many bytes the dictionary of each compressor shrinks the compressed block."""
         data = _packed(block) + _PADDING
         plain = len(self._plain.compress(data))
-        return [plain - len(compressor.compress(data)) for compressor in self._primed]
+        return [plain - len(compressor.compress(data)) for compressor in primed]
 
     def _blocks(self, words: Sequence[str]) -> Iterator[tuple[int, int]]:
         """The stretches near cues, long ones cut into windows that overlap by the longest template."""
@@ -112,7 +112,7 @@ class _Scanner:
         block, confirmed = words[first:last], []
         if not self._cue_places(block):
             return
-        for number, saved in sorted(enumerate(self._savings(block)), key=lambda pair: -pair[1]):
+        for number, saved in sorted(enumerate(self._savings(block, self._primed)), key=lambda pair: -pair[1]):
             size = len(self._words[number])
             if saved >= self._enough[number] and (not confirmed or size > max(confirmed).agreement):
                 edits, start, end = _align(self._words[number], block)

@@ -2,34 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from meterlake.llm.batches import bounds_of, ranges
+from meterlake.llm.batches import bounds_of
 
 # Each state's emissions are blended with this much of the plain symbol frequencies, so no symbol is impossible.
 _BACKOFF = 0.02
 _STAY_AT_FIRST = 0.98
 
 
-class Lockstep:
-    """Non-empty sequences laid out by time: all first symbols, then all second ones, longest sequences first."""
+def _shares(values: np.ndarray) -> np.ndarray:
+    return values / values.sum(axis=-1, keepdims=True)
 
-    def __init__(self, symbols: np.ndarray, lengths: np.ndarray) -> None:
-        self.order = np.argsort(-lengths, kind="stable")
-        running = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
-        bounds = bounds_of(running)
-        self.steps = [slice(*step) for step in pairwise(bounds.tolist())]
-        self.symbols = np.empty_like(symbols)
-        times = ranges(np.zeros_like(lengths), lengths)
-        self.symbols[bounds[times] + np.repeat(np.argsort(self.order), lengths)] = symbols
+
+def _lockstep(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+    """The order of some non-empty sequences, longest first, and in it all their first symbols, all second ones..."""
+    order = np.argsort(-lengths, kind="stable")
+    starts = bounds_of(lengths)[order]
+    running = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
+    return order, (symbols[time:].take(starts[:count]) for time, count in enumerate(running.tolist()))
 
 
 class HiddenMarkovModel(NamedTuple):
-    """Probabilities, or expected counts, of ``starts[state]``, ``moves[from, to]`` and ``emissions[symbol, state]``."""
+    """The probabilities ``starts[state]``, ``moves[state, next state]`` and ``emissions[state, symbol]``."""
 
     starts: np.ndarray
     moves: np.ndarray
@@ -38,52 +36,51 @@ class HiddenMarkovModel(NamedTuple):
     @classmethod
     def initial(cls, frequencies: np.ndarray, states: int, seed: int) -> HiddenMarkovModel:
         """States that last long and differ at random. Staying pools evidence, so few passes tell them apart."""
-        emissions = frequencies[:, None] * np.random.default_rng(seed).gamma(2.0, size=(len(frequencies), states))
+        emissions = frequencies * np.random.default_rng(seed).gamma(2.0, size=(states, len(frequencies)))
         moves = _STAY_AT_FIRST * np.eye(states) + (1 - _STAY_AT_FIRST) / states
-        return cls(np.full(states, 1 / states), moves, emissions / emissions.sum(axis=0))
+        return cls(np.full(states, 1 / states), moves, _shares(emissions))
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, frequencies: np.ndarray) -> HiddenMarkovModel:
         """The model that best explains the summed :meth:`expected_counts`, lightly smoothed."""
-        states = counts.shape[1]
-        starts, moves = counts[0] + 1 / states, counts[1 : states + 1] + 1 / states
-        emissions = counts[states + 1 :] + frequencies[:, None]
-        emissions = (1 - _BACKOFF) * emissions / emissions.sum(axis=0) + _BACKOFF * frequencies[:, None]
-        return cls(starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True), emissions)
-
-    def _forward(self, batch: Lockstep) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per step, each running sequence's state probabilities, and the scale: the chance of its newest symbol."""
-        ones = np.ones(len(self.starts))
-        expected = np.broadcast_to(self.starts, (len(batch.order), len(self.starts)))
-        for step in batch.steps:
-            joint = self.emissions.take(batch.symbols[step], axis=0)
-            joint *= expected[: len(joint)]
-            scale = joint @ ones
-            joint /= scale[:, None]
-            yield joint, scale
-            expected = joint @ self.moves
+        states = len(counts)
+        starts, moves, emissions = np.split(counts, [1, 1 + states], axis=1)
+        emissions = (1 - _BACKOFF) * _shares(emissions + frequencies) + _BACKOFF * frequencies
+        return cls(_shares(starts.ravel() + 1 / states), _shares(moves + 1 / states), emissions)
+
+    def _forward(self, steps: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per step and running sequence: the state probabilities before and after its symbol, and that one's chance."""
+        before = self.starts[:, None]
+        for symbols in steps:
+            after = self.emissions.take(symbols, axis=1, mode="clip")
+            before = before[:, : len(symbols)]
+            after *= before
+            scale = np.add.reduce(after)
+            after /= scale
+            yield before, after, scale
+            before = self.moves.T @ after
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact log probability of each sequence. Scaling at every step keeps any length from underflowing."""
-        batch = Lockstep(symbols, lengths)
+        order, steps = _lockstep(symbols, lengths)
         totals = np.zeros(len(lengths))
-        for _, scale in self._forward(batch):
+        for _, _, scale in self._forward(steps):
             totals[: len(scale)] += np.log10(scale)
-        return totals[np.argsort(batch.order)]
+        return totals[np.argsort(order)]
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The Baum-Welch counts as one matrix with a column per state: starts, then moves, then emissions."""
-        batch = Lockstep(symbols, lengths)
-        forward = list(self._forward(batch))
-        posteriors = np.empty((len(self.starts), len(symbols)))
-        moves = np.zeros_like(self.moves)
-        ahead = np.empty((0, len(self.starts)))
-        for step, (beliefs, scale) in zip(reversed(batch.steps), reversed(forward)):
-            backward = np.ones_like(beliefs)
-            backward[: len(ahead)] = ahead @ self.moves.T
-            moves += beliefs[: len(ahead)].T @ ahead
-            posteriors[:, step] = (beliefs * backward).T
-            ahead = self.emissions.take(batch.symbols[step], axis=0) * backward / scale[:, None]
-        places = batch.symbols.astype(np.intp)
-        emissions = [np.bincount(places, weights, len(self.emissions)) for weights in posteriors]
-        return np.vstack([posteriors[:, : len(lengths)].sum(axis=1), moves * self.moves, np.transpose(emissions)])
+        """The Baum-Welch counts as one matrix with a row per state: its starts, its moves, then its emissions."""
+        # Single precision is ample for expected counts, and halves the memory that each step goes through.
+        model = HiddenMarkovModel(*(values.astype(np.float32) for values in self))
+        steps = list(_lockstep(symbols, lengths)[1])
+        forward = list(model._forward(steps))
+        moves, surprise = np.zeros_like(self.moves), np.empty((len(self.starts), 0), np.float32)
+        for before, after, _ in reversed(forward):
+            # This makes ``after`` the probabilities given the whole sequence, as they already are where one ends.
+            going_on = after[:, : surprise.shape[1]]
+            moves += going_on @ surprise.T
+            going_on *= model.moves @ surprise
+            surprise = after / before
+        seen, posteriors = np.concatenate(steps, dtype=np.intp), np.hstack([after for _, after, _ in forward])
+        emissions = [np.bincount(seen, weights, self.emissions.shape[1]) for weights in posteriors]
+        return np.column_stack([posteriors[:, : len(lengths)].sum(axis=1), moves * self.moves, emissions])

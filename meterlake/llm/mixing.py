@@ -26,7 +26,7 @@ from meterlake.llm.batches import over_texts
 from meterlake.llm.columns import SPACE, WORD, Carried, let, words_of
 from meterlake.llm.hashing import permute
 from meterlake.llm.scratch import Scratch, lasting_table
-from meterlake.llm.words import split_words
+from meterlake.llm.words import word_spans
 from meterlake.operators.skew import heavy_keys, lookup
 
 # Weights are a setting, so the sources must be few enough to list. More are refused, never dropped.
@@ -122,7 +122,7 @@ def _slots(rows: DataFrame, schedule: _Schedule) -> DataFrame:
 
 
 def _count_words(texts: pa.Array) -> np.ndarray:
-    return np.diff(split_words(texts)[1])
+    return np.diff(word_spans(texts).bounds)
 
 
 def _laid_out(sized: DataFrame, row_count: int, seed: int) -> DataFrame:

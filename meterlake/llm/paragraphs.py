@@ -21,7 +21,7 @@ from meterlake.llm.lines import explode_lines
 from meterlake.llm.scratch import Scratch, lasting_table
 from meterlake.llm.set_join import exact_threshold, link_sets, needed_overlap
 from meterlake.llm.sieve import fetch, sift
-from meterlake.llm.words import shingle_sets, shingles, split_words
+from meterlake.llm.words import shingle_sets, shingles, word_hashes
 from meterlake.operators.components import connected_components
 from meterlake.operators.skew import lookup
 
@@ -51,7 +51,7 @@ def tune_banding(similarity: float, recall: float, max_hashes: int = 128) -> Ban
 
 def band_keys(paragraphs: pa.Array, width: int, min_words: int, banding: Banding) -> pa.ListArray:
     """One key per band for each paragraph of ``min_words`` or more, and none for the others."""
-    words, word_bounds = split_words(paragraphs)
+    words, word_bounds = word_hashes(paragraphs)
     values, bounds = shingles(words, word_bounds, width)
     counts, is_long = np.diff(bounds), np.diff(word_bounds) >= min_words
     values, starts = values[np.repeat(is_long, counts)].astype(np.uint32), bounds_of(counts[is_long])[:-1]

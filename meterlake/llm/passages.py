@@ -18,7 +18,7 @@ from meterlake.llm.columns import Carried, reading_order
 from meterlake.llm.hashing import scramble
 from meterlake.llm.scratch import Scratch, lasting_table
 from meterlake.llm.sieve import fetch, sift
-from meterlake.llm.words import shingles, split_words
+from meterlake.llm.words import shingles, word_hashes
 from meterlake.operators.skew import lookup
 
 
@@ -33,7 +33,7 @@ def _running_minimum(values: np.ndarray, length: int) -> np.ndarray:
 
 def _windows(texts: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash and the anchor of every window, and the bounds of each text's windows."""
-    words, word_bounds = split_words(texts)
+    words, word_bounds = word_hashes(texts)
     half = (min_words + 1) // 2
     runs, run_bounds = shingles(words, word_bounds, half)
     counts = np.maximum(np.diff(word_bounds) - min_words + 1, 0)

@@ -5,7 +5,9 @@ Everything here is built-in Spark functions; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,22 +42,36 @@ class QualityRules:
 
 def normalised_line(line: Column) -> Column:
     """A line in lower case, with single spaces and every number as 0, so that dates and counters hide no template."""
-    spaced = F.regexp_replace(line, rf"{SPACE}{{2,}}|[\x09-\x0D]", " ")
+    # This matches only white space that is not already a single space, which is far cheaper than matching it all.
+    spaced = F.regexp_replace(line, f"{SPACE}(?:{SPACE}+|(?<! ))", " ")
     return F.lower(F.trim(F.regexp_replace(spaced, "[0-9]+", "0")))
 
 
-def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting brings equal windows together."""
+def _twins(entries: Column, identity: Callable[[Column], Column], start: Callable[[Column], Column]) -> Column:
+    """The ``start`` of each entry that shares its ``identity`` with another. Sorting makes such entries neighbours."""
+
+    def among(ordered: Column) -> Column:
+        def both_starts(places: Column) -> Column:
+            earlier = F.transform(places, lambda at: start(ordered[at - 1]))
+            return F.array_union(earlier, F.transform(places, lambda at: start(ordered[at])))
+
+        def follows_twin(at: Column) -> Column:
+            return identity(F.get(ordered, at)) == identity(F.get(ordered, at - 1))
+
+        return let(F.filter(F.sequence(F.lit(0), F.size(ordered)), follows_twin), both_starts)
 
-    def window(start: Column) -> Column:
-        return F.xxhash64(*(words[start + step] for step in range(REPEAT_WINDOW)))
+    return let(F.sort_array(entries), among)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (before["window"] == entry["window"]) | (after["window"] == entry["window"])
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+def _repeat_words(words: Column) -> Column:
+    """How many words lie in a window that occurs twice or more.
+
+    Each window first becomes one number, with a hash in its upper half and the window's start in the lower.
+    Only the few windows whose hashes agree are then compared by their words.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step if step else start) for step in range(REPEAT_WINDOW)]
 
     def covered(starts: Column) -> Column:
         # ``least`` passes over the null before the first window, which therefore counts in full.
@@ -63,9 +79,11 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     every_start = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    windows = F.transform(every_start, lambda start: F.struct(window(start).alias("window"), start.alias("start")))
-    count = let(let(F.sort_array(windows), repeated_starts), covered)
-    return F.when(F.size(words) > REPEAT_WINDOW, count).otherwise(0)
+    packed = F.transform(every_start, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start))
+    suspects = _twins(packed, lambda entry: F.shiftright(entry, 32), lambda entry: F.pmod(entry, 2**32).cast("int"))
+    spelt = F.transform(suspects, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("start")))
+    repeated = _twins(spelt, itemgetter("words"), itemgetter("start"))
+    return F.when(F.size(words) > REPEAT_WINDOW, let(F.sort_array(repeated), covered)).otherwise(0)
 
 
 def text_measures(text: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +16,26 @@ from meterlake.llm.hashing import scramble
 WHITE_SPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
-_LOWER_CASE = bytes(range(256)).lower()
-_SHINGLE_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_SHORT_WORD_BYTES = 32
 
 
-def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[pa.Array, np.ndarray]:
+class WordSpans(NamedTuple):
+    """Words as ``starts`` and ``lengths`` in ``data``. Text ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``."""
+
+    data: bytes
+    starts: np.ndarray
+    lengths: np.ndarray
+    bounds: np.ndarray
+
+
+def word_spans(texts: pa.Array, separators: bytes = WHITE_SPACE) -> WordSpans:
     """The words between ASCII ``separators`` as UTF-8, with A to Z in lower case. A null text has none."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offset_buffer, data_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
-    data = data_buffer[offsets[0] : offsets[-1]].to_pybytes()
+    data = data_buffer[offsets[0] : offsets[-1]].to_pybytes().lower()
     offsets = offsets - offsets[0]
 
     inside = np.frombuffer(data.translate(bytes(code not in separators for code in range(256))), bool)
@@ -33,28 +44,40 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[pa.Ar
     continues[offsets] = False
     starts = np.flatnonzero(inside & ~continues[:-1])
     lengths = np.flatnonzero(inside & ~continues[1:]) + 1 - starts
-    buffers = [None, pa.py_buffer(bounds_of(lengths)), pa.py_buffer(data.translate(_LOWER_CASE, separators))]
-    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers), np.searchsorted(starts, offsets)
+    return WordSpans(data, starts, lengths, np.searchsorted(starts, offsets))
+
+
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[pa.Array, np.ndarray]:
+    """The words themselves, and the bounds of each text."""
+    data, starts, lengths, bounds = word_spans(texts, separators)
+    buffers = [None, pa.py_buffer(bounds_of(lengths)), pa.py_buffer(data.translate(None, separators))]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers), bounds
 
 
-def hash_words(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of the distinct words, and for each word the place of its hash."""
-    encoded = words.dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)), encoded.indices.to_numpy()
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, and the bounds of each text. Short words are hashed together, 8 bytes a step."""
+    data, starts, lengths, bounds = word_spans(texts)
+    eight_bytes_at = np.ndarray(len(data), "<u8", data + bytes(8), strides=1)
+    hashes = scramble(lengths.view(np.uint64) * _ODD_FACTOR + (eight_bytes_at[starts] & _LOW_BYTES[lengths.clip(0, 8)]))
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        longer = np.flatnonzero(lengths > done)
+        following = eight_bytes_at[starts[longer] + done] & _LOW_BYTES[(lengths[longer] - done).clip(0, 8)]
+        hashes[longer] = scramble(hashes[longer] + following)
+    for place in np.flatnonzero(lengths > _SHORT_WORD_BYTES):
+        hashes[place] = xxhash.xxh3_64_intdigest(data[starts[place] : starts[place] + lengths[place]])
+    return hashes, bounds
 
 
-def shingles(words: pa.Array, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every run of ``width`` words, in order. A shorter text is one run, unless it has no words."""
-    hashes, places = hash_words(words)
     sizes = np.diff(bounds)
     # Zeros after each text complete the one run of a short text.
     starts = bounds[:-1] + width * np.arange(len(sizes))
-    padded = np.zeros(len(words) + width * (len(sizes) + 1), np.uint64)
-    padded[ranges(starts, sizes)] = hashes[places]
+    padded = np.zeros(len(hashes) + width * (len(sizes) + 1), np.uint64)
+    padded[ranges(starts, sizes)] = hashes
     runs = np.zeros(len(padded) - width, np.uint64)
     for step in range(width):
-        runs *= _SHINGLE_FACTOR
+        runs *= _ODD_FACTOR
         runs += padded[step : step + len(runs)]
     counts = np.maximum(sizes - width + 1, np.minimum(sizes, 1))
     return scramble(runs[ranges(starts, counts)]), bounds_of(counts)
@@ -63,7 +86,7 @@ def shingles(words: pa.Array, bounds: np.ndarray, width: int) -> tuple[np.ndarra
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The distinct shingles of each text, as ascending signed numbers."""
     for part in text_slices(texts):
-        values, bounds = shingles(*split_words(texts[part]), width)
+        values, bounds = shingles(*word_hashes(texts[part]), width)
         for start, end in pairwise(bounds.tolist()):
             ordered = np.sort(values[start:end].view(np.int64))
             is_new = np.ones(len(ordered), bool)
