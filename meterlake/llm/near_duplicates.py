@@ -39,8 +39,8 @@ def _described(docs: Carried, width: int, threshold: Fraction) -> DataFrame:
     return rows.select("doc_id", "doc_key", "set.*")
 
 
-def _contenders(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets that may have a partner.
+def _distinct_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``set_id`` with its number of rows as ``weight``, the ``first`` of them, and whether it ``may_link``.
 
     A linked set shares at least the threshold's part of its shingles. One that is the only holder of more than
     the rest, counting just the screened shingles, is thereby proved to have no link.
@@ -49,9 +49,11 @@ def _contenders(members: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     postings = postings.select("owner", F.explode("screened").alias("token"))
     holders = postings.groupBy("token").agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
     alone = holders.where(F.col("owner") == F.col("last_owner")).groupBy("owner").agg(F.count("*").alias("alone"))
-    counted = sets.where(F.col("size") > 0).join(alone, F.xxhash64("set_id") == F.col("owner"), "left")
-    shared = F.col("size") - F.coalesce("alone", F.lit(0))
-    return counted.where(shared * threshold.denominator >= F.col("size") * threshold.numerator)
+    sets = members.groupBy("set_id", "size").agg(F.count("*").alias("weight"), F.min(reading_order()).alias("first"))
+    size, shared = F.col("size"), F.col("size") - F.coalesce("alone", F.lit(0))
+    may_link = (size > 0) & (shared * threshold.denominator >= size * threshold.numerator)
+    counted = sets.join(alone, F.xxhash64("set_id") == F.col("owner"), "left")
+    return counted.select("set_id", "weight", "first", may_link.alias("may_link"))
 
 
 def _grouped(docs: Carried, width: int, similarity: float) -> DataFrame:
@@ -61,10 +63,9 @@ def _grouped(docs: Carried, width: int, similarity: float) -> DataFrame:
     threshold = exact_threshold(similarity)
     with Scratch() as scratch:
         members = scratch.table(_described(docs, width, threshold))
-        sets = members.groupBy("set_id", "size").agg(F.count("*").alias("weight"), F.min(reading_order()).alias("first"))
-        sets = scratch.table(sets)
-        wanted = scratch.table(_contenders(members, sets, threshold).select("first.doc_key", "set_id", "weight"))
-        texts = scratch.table(fetch(docs.keyed().select("doc_key", docs.text.alias("text")), wanted, "doc_key"))
+        sets = scratch.table(_distinct_sets(members, threshold))
+        wanted = sets.where("may_link").select("first.doc_key", "set_id", "weight")
+        texts = fetch(docs.keyed().select("doc_key", docs.text.alias("text")), wanted, "doc_key")
         links = link_sets(texts, width, threshold, scratch)
 
         components = connected_components(links, "set_id", "root").withColumnRenamed("node", "set_id")
@@ -76,7 +77,7 @@ def _grouped(docs: Carried, width: int, similarity: float) -> DataFrame:
         verdicts = lookup(placed, leaders, ["component"]).select("set_id", "leader", n_links.alias("n_links"))
         has_words = F.col("size") > 0
         return lasting_table(
-            lookup(members.drop("screened"), scratch.table(verdicts), ["set_id"]).select(
+            members.join(scratch.table(verdicts), "set_id").select(
                 "doc_id",
                 "doc_key",
                 F.col("size").alias("n_shingles"),

@@ -23,7 +23,6 @@ from meterlake.llm.set_join import exact_threshold, link_sets, needed_overlap
 from meterlake.llm.sieve import fetch, sift
 from meterlake.llm.words import shingle_sets, shingles, word_hashes
 from meterlake.operators.components import connected_components
-from meterlake.operators.skew import lookup
 
 # A bucket with more distinct paragraphs is not compared in one task; its paragraphs go to the exact set join.
 BUCKET_PARAGRAPHS = 64
@@ -91,7 +90,7 @@ def _colliding(signed: DataFrame, scratch: Scratch) -> DataFrame:
     members = scratch.table(sift(postings, shared, "band")[0].distinct())
     buckets = members.groupBy("band").agg(F.count("*").alias("size"), F.bit_xor(owner).alias("owners"))
     buckets = buckets.where(F.col("size") > 1).groupBy("size", "owners").agg(F.min("band").alias("band"))
-    return scratch.table(lookup(members, scratch.table(buckets.drop("owners")), ["band"]))
+    return scratch.table(members.join(scratch.table(buckets.drop("owners")), "band"))
 
 
 def _links(lines: DataFrame, members: DataFrame, width: int, threshold: Fraction, scratch: Scratch) -> DataFrame:
@@ -133,12 +132,11 @@ def repeated_paragraphs(docs: Carried, min_words: int, width: int, similarity: f
         links = _links(lines, _colliding(signed, scratch), width, threshold, scratch)
         components = connected_components(links, "line_key", "root").withColumnRenamed("node", "line_key")
 
-        places = signed.where(F.size("bands") > 0).drop("bands")
-        clustered = lookup(places, components, ["line_key"], "left")
+        clustered = signed.where(F.size("bands") > 0).join(components, "line_key", "left")
         cluster = F.coalesce("component", "line_key").alias("cluster")
         clustered = scratch.table(clustered.select("doc_id", "doc_key", "line_no", cluster))
         firsts = clustered.groupBy("cluster").agg(F.min(reading_order()).alias("first"), F.count("*").alias("times"))
         firsts = scratch.table(firsts.where(F.col("times") > 1))
-        later = lookup(clustered, firsts, ["cluster"]).where(F.col("doc_key") != F.col("first.doc_key"))
+        later = clustered.join(firsts, "cluster").where(F.col("doc_key") != F.col("first.doc_key"))
         numbers = F.sort_array(F.collect_set("line_no")).alias("removed_paragraphs")
         return lasting_table(later.groupBy("doc_key").agg(numbers))

@@ -19,7 +19,6 @@ from meterlake.llm.hashing import scramble
 from meterlake.llm.scratch import Scratch, lasting_table
 from meterlake.llm.sieve import fetch, sift
 from meterlake.llm.words import shingles, word_hashes
-from meterlake.operators.skew import lookup
 
 
 def _running_minimum(values: np.ndarray, length: int) -> np.ndarray:
@@ -89,7 +88,7 @@ def repeated_passages(docs: Carried, min_words: int) -> DataFrame:
         differ = (F.min("content") != F.max("content")).alias("differ")
         anchors = pieces.groupBy("anchor").agg(F.count("*").alias("times"), differ)
         anchors = scratch.table(anchors.where(F.col("times") > 1).drop("times"))
-        shared = scratch.table(lookup(sift(pieces, anchors, "anchor")[0], anchors, ["anchor"]).drop("anchor"))
+        shared = scratch.table(sift(pieces, anchors, "anchor")[0].join(anchors, "anchor").drop("anchor"))
 
         wanted = F.collect_set(F.struct("start", "windows")).alias("wanted")
         unsettled = fetch(texts, scratch.table(shared.where("differ").groupBy("doc_key").agg(wanted)), "doc_key")
@@ -99,6 +98,6 @@ def repeated_passages(docs: Carried, min_words: int) -> DataFrame:
 
         firsts = units.groupBy("content").agg(F.min(reading_order()).alias("first"), F.count("*").alias("times"))
         firsts = firsts.where(F.col("times") > 1).select("content", F.col("first.doc_key").alias("first"))
-        later = lookup(units.drop("doc_id"), scratch.table(firsts), ["content"]).where("doc_key != first")
+        later = units.join(scratch.table(firsts), "content").where(F.col("doc_key") != F.col("first"))
         span = F.struct("start", (F.col("start") + F.col("windows") + (min_words - 1)).alias("end"))
         return lasting_table(later.groupBy("doc_key").agg(F.collect_set(span).alias("passages")))

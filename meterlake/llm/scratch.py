@@ -1,4 +1,8 @@
-"""Intermediate tables that give their disk space back as soon as a step is over."""
+"""Intermediate tables that give their disk space back as soon as a step is over.
+
+Storing both sides of a join also makes it safe against skew: Spark's adaptive execution splits a crowded key
+over tasks only where neither side is aggregated in the join's own stage.
+"""
 
 from __future__ import annotations
 

@@ -71,8 +71,8 @@ def _families(sets: DataFrame, width: int, scratch: Scratch) -> DataFrame:
             for row in zip(batch["set_id"].to_pylist(), batch["weight"].to_pylist(), shingle_sets(batch["text"], width))
         )
 
-    lowest = scratch.table(sets.select("set_id", over_texts(lowest_tokens, "array<long>", F.col("text")).alias("low")))
-    votes = lowest.withColumn("token", F.explode("low"))
+    sets = scratch.table(sets.withColumn("low", over_texts(lowest_tokens, "array<long>", F.col("text"))))
+    votes = sets.select("set_id", "low", F.explode("low").alias("token"))
     counted = lookup(votes, votes.groupBy("token").count(), ["token"])
     anchors = counted.groupBy("set_id").agg(F.max(F.struct("count", "token", "low")).alias("anchor"))
     part = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("anchor.count") / (4 * MAX_MEMBERS)))
@@ -98,7 +98,7 @@ def _index_entries(families: DataFrame, threshold: Fraction, scratch: Scratch) -
     tokens = families.select("family_id", F.explode(F.array_union("family.pivot", "family.changes")).alias("token"))
     frequencies = scratch.table(tokens.groupBy("token").count().where(F.col("count") > 1))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    shared = lookup(tokens, frequencies, ["token"]).groupBy("family_id").agg(rarest_first.alias("shared"))
+    shared = tokens.join(frequencies, "token").groupBy("family_id").agg(rarest_first.alias("shared"))
     enough = F.size("shared").cast("long") * threshold.denominator >= F.array_min("family.sizes") * threshold.numerator
     indexed = families.join(shared, "family_id").where(enough)
     return map_to_rows(indexed, prefix_entries, "token long, family_id binary, size long, rest long")
@@ -167,7 +167,7 @@ def _links_between(left: Family, right: Family, threshold: Fraction) -> Iterator
 
 
 def link_sets(sets: DataFrame, width: int, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    """Find all links among a stored table of ``set_id``, ``text`` with at least one word, and a positive ``weight``.
+    """Find all links among rows of ``set_id``, ``text`` with at least one word, and a positive ``weight``.
 
     Two rows are linked if their sets of ``width``-word shingles reach the Jaccard ``threshold``. A linked set
     gets one or more rows of ``set_id``, ``root`` and ``links``. Its ``links`` add up to the weight of its

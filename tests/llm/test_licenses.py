@@ -24,7 +24,10 @@ def findings(spark, texts, **options):
 
 
 def test_every_template_is_told_from_the_others_however_it_is_wrapped(spark):
-    for wrap in (str, lambda text: textwrap.indent(textwrap.fill(text.upper(), 40), " * ")):
+    def as_comment(text):
+        return textwrap.indent(textwrap.fill(text.upper(), 40, break_long_words=False), " * ")
+
+    for wrap in (str, as_comment):
         texts = [f"{prose(n, 300)}\n{wrap(own.text)}\n{prose(-n, n)}" for n, own in enumerate(DEFAULT_TEMPLATES)]
         found = [[(one["license"], one["differences"]) for one in own] for own in findings(spark, texts)]
         assert found == [[(template.license, [])] for template in DEFAULT_TEMPLATES]

@@ -12,7 +12,7 @@ from meterlake.llm.mixing import draw_source_counts, mix_sources, share_out
 from tests.llm.corpus import assert_same_bag, documents, odd_rows, prose, words
 from tests.support import records, tuples
 
-WEIGHTS = {"books": 6, "web": 1, None: 2}
+WEIGHTS = {"books": 6, "web": 1, None: 1}
 SMALL_BLOCKS = {"block_words": 16, "shard_blocks": 10}
 
 
