@@ -8,7 +8,8 @@ from itertools import batched, pairwise, starmap
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,6 +17,21 @@ from pyspark.sql.types import DataType
 _SLICE_BYTES = 1 << 20
 
 
+class _ByValue:
+    """Unpickles as ``value``. Its classes travel with it, so that executors need no copy of this package."""
+
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (self._pickled,)
+
+
+def send_to_tasks(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size that may hold objects of this package."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Where runs of the given lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

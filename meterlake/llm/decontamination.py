@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import bounds_of, over_texts, ranges
+from meterlake.llm.batches import bounds_of, over_texts, ranges, send_to_tasks
 from meterlake.llm.columns import Carried
 from meterlake.llm.scratch import lasting_table
 from meterlake.llm.words import ASCII_NON_ALPHANUMERIC, split_words
@@ -95,7 +95,7 @@ class _BenchmarkIndex:
 
 
 def _scanned(text: Column, items: DataFrame, window_words: int) -> Column:
-    index = items.sparkSession.sparkContext.broadcast(_BenchmarkIndex(items.toArrow(), window_words))
+    index = send_to_tasks(items.sparkSession, _BenchmarkIndex(items.toArrow(), window_words))
 
     def find_benchmark_windows(texts: pa.Array, earlier: pa.StructArray) -> list[tuple]:
         return index.value.scan(texts, earlier)

@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import bounds_of, list_array, over_texts, ranges, struct_array, text_slices
+from meterlake.llm.batches import bounds_of, list_array, over_texts, ranges, send_to_tasks, struct_array, text_slices
 from meterlake.llm.columns import Carried
 from meterlake.llm.markov import HiddenMarkovModel
 from meterlake.llm.scratch import Scratch, lasting_table
@@ -104,7 +103,7 @@ def _head(counts: DataFrame, head_tokens: int, symbols: int) -> _Head:
 
 def _training_pieces(texts: DataFrame, head: _Head) -> DataFrame:
     """All training tokens as symbols, a ``piece`` of packed bytes per row, so that no pass has to split words again."""
-    shared_head = texts.sparkSession.sparkContext.broadcast(head)
+    shared_head = send_to_tasks(texts.sparkSession, head)
 
     def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,7 +123,7 @@ def _expected_counts(pieces: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
     """One Baum-Welch pass. Each task sums its own counts, and a shuffle by counted event sums the tasks."""
     states = [f"state_{state}" for state in range(len(model.starts))]
     shape = (len(states), 1 + len(states) + model.emissions.shape[1])
-    shared_model = pieces.sparkSession.sparkContext.broadcast(model)
+    shared_model = send_to_tasks(pieces.sparkSession, model)
 
     def count_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)
@@ -179,7 +178,7 @@ def train_language_model(
 
 def _sums_within_head(text: Column, model: LanguageModel) -> Column:
     """All that can be summed over a text in its task, and the ``tail`` tokens whose counts must be joined."""
-    shared = model.counts.sparkSession.sparkContext.broadcast((model.head, model.markov))
+    shared = send_to_tasks(model.counts.sparkSession, (model.head, model.markov))
     log_rare_shares = math.log10(model.rare_shares)
 
     def look_up_tokens(texts: pa.Array, head: _Head) -> tuple[np.ndarray, ...]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import bounds_of, struct_array
+from meterlake.llm.batches import bounds_of, send_to_tasks, struct_array
 from meterlake.llm.columns import Carried
 from meterlake.llm.hashing import permute
 from meterlake.llm.scratch import lasting_table
@@ -92,7 +92,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     cell_sizes = [_even_parts(size, cells_per_shard) for size in _even_parts(total, shards)]
     first_slots = np.concatenate([bounds_of(own)[:-1] for own in cell_sizes])
     matrix = CommunicationMatrix(partition_sizes, np.concatenate(cell_sizes), seed)
-    plan = rows.sparkSession.sparkContext.broadcast((matrix, first_slots))
+    plan = send_to_tasks(rows.sparkSession, (matrix, first_slots))
 
     def address_rows(origins):
         matrix, first_slots = plan.value

@@ -1,9 +1,14 @@
 """What holds for every operator: empty tables, and further columns with the names that it works with."""
 
+import subprocess
+import sys
+
 import pytest
 from pyspark.sql import functions as F
 
 from meterlake.llm import sieve
+from meterlake.llm.batches import send_to_tasks
+from meterlake.llm.chat_template import ChatTemplate
 from meterlake.llm.decontamination import find_contamination
 from meterlake.llm.language_model import score_documents, train_language_model
 from meterlake.llm.licenses import scan_licenses
@@ -63,6 +68,12 @@ def test_a_sieved_join_is_exact_however_full_the_filter_is(spark, monkeypatch, w
     assert words == 1 or sieve.sift(rows, findings, "id")[0].count() < 260
 
 
+def test_a_broadcast_value_loads_where_this_package_is_not_installed(spark, tmp_path):
+    sent = send_to_tasks(spark, ChatTemplate())
+    script = f"import pickle, sys; pickle.load(open({sent._path!r}, 'rb')).escape(''); print(*sys.modules)"
+    assert b"meterlake" not in subprocess.check_output([sys.executable, "-c", script], cwd=tmp_path)
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     with Scratch() as scratch:
         (path,) = scratch.table(spark.range(3, numPartitions=1)).inputFiles()
