@@ -116,8 +116,8 @@ def conversation_digests(
         decoder = Tokenizer.from_str(definition.value)
         rows = (
             row
-            for batch in batches
-            for row in zip(batch["conv_id"].to_pylist(), numpy_lists(batch["token_ids"]), numpy_lists(batch["loss_mask"]))
+            for conv_ids, _, ids, masks in (batch.columns for batch in batches)
+            for row in zip(conv_ids.to_pylist(), numpy_lists(ids), numpy_lists(masks))
         )
         for conv_id, parts in groupby(rows, itemgetter(0)):
             of_turns, of_loss = hashlib.sha256(), hashlib.sha256()

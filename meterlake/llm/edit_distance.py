@@ -34,11 +34,10 @@ def alphabet_projections(text: Column, limit: int) -> Column:
     ASCII is dealt to the parts by character, and the rest of the basic plane by runs of 1,024 characters.
     """
     parts = 2 * limit + 1
-    runs = [(code, code) for code in range(128)]
-    runs += [(max(start, 128), start + 1023) for start in range(0, 0xD800, 1024)]
-    classes = ["".join(rf"\u{first:04x}-\u{last:04x}" if first < last else rf"\x{first:02x}" for first, last in own)
-               for own in (runs[part::parts] for part in range(parts))]
-    return F.array(*(F.xxhash64(F.regexp_replace(text, f"[^{own}]+", "")) for own in classes))
+    members = [rf"\x{code:02x}" for code in range(128)]
+    members += [rf"\u{max(start, 128):04x}-\u{start + 1023:04x}" for start in range(0, 0xD800, 1024)]
+    others = [f"[^{''.join(members[part::parts])}]+" for part in range(parts)]
+    return F.array(*(F.xxhash64(F.regexp_replace(text, pattern, "")) for pattern in others))
 
 
 def _common_start(left: Column, right: Column) -> Column:
@@ -68,7 +67,8 @@ def _banded_distance(left: Column, right: Column, limit: int) -> Column:
     surplus = F.size(left) - F.size(right)
 
     def state(rises: Column, falls: Column, distance: Column) -> Column:
-        return F.struct(rises.cast("long").alias("rises"), falls.cast("long").alias("falls"), distance.alias("distance"))
+        vectors = rises.cast("long").alias("rises"), falls.cast("long").alias("falls")
+        return F.struct(*vectors, distance.alias("distance"))
 
     def step(before: Column, column: Column) -> Column:
         rises, falls = before["rises"], before["falls"]

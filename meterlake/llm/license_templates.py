@@ -13,7 +13,9 @@ class LicenseTemplate(NamedTuple):
 
 
 # Word stems that mark legal wording. Only text near one of them is compressed.
-CUES = ("licens", "licenc", "copyright", "reserved", "permission", "redistribut", "warrant", "liab", "software", "domain")
+CUES = (
+    "licens", "licenc", "copyright", "reserved", "permission", "redistribut", "warrant", "liab", "software", "domain"
+)
 
 # The standard public texts of the MIT and ISC licenses, and the standard notices of the Apache, GPL and MPL ones.
 MIT_TEXT = """

@@ -64,6 +64,15 @@ def _align(template: Sequence[str], block: Sequence[str]) -> tuple[int, int, int
     return *divmod(int(row[end]), step), end
 
 
+def _differences(expected: Sequence[str], found: Sequence[str]) -> list[tuple[str, str]]:
+    steps = SequenceMatcher(None, expected, found, autojunk=False).get_opcodes()
+    return [
+        (" ".join(expected[start:end]), " ".join(found[found_start:found_end]))
+        for kind, start, end, found_start, found_end in steps
+        if kind != "equal"
+    ]
+
+
 class _Scanner:
     """The templates as word lists, each with a compressor that has it as its raw dictionary."""
 
@@ -76,7 +85,7 @@ class _Scanner:
         self._longest = max(len(words) + allowed for words, allowed in zip(self._words, self._allowed))
         self._plain = self._compressor(b"")
         self._primed = [self._compressor(_packed(words)) for words in self._words]
-        self._enough = [_WINNING_SHARE * self._savings(words, [own])[0] for words, own in zip(self._words, self._primed)]
+        self._own_savings = [self._savings(words, [own])[0] for words, own in zip(self._words, self._primed)]
 
     @staticmethod
     def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -113,8 +122,8 @@ class _Scanner:
         if not self._cue_places(block):
             return
         for number, saved in sorted(enumerate(self._savings(block, self._primed)), key=lambda pair: -pair[1]):
-            size = len(self._words[number])
-            if saved >= self._enough[number] and (not confirmed or size > max(confirmed).agreement):
+            size, wins = len(self._words[number]), saved >= _WINNING_SHARE * self._own_savings[number]
+            if wins and (not confirmed or size > max(confirmed).agreement):
                 edits, start, end = _align(self._words[number], block)
                 if edits <= self._allowed[number]:
                     confirmed.append(_Match(size - 2 * edits, saved, first + start, first + end, number))
@@ -132,9 +141,7 @@ class _Scanner:
         for _, saved, start, end, number in sorted(matches, reverse=True):
             if not taken[start:end].any():
                 taken[start:end] = True
-                expected, found = self._words[number], words[start:end]
-                steps = SequenceMatcher(None, expected, found, autojunk=False).get_opcodes()
-                changes = [(" ".join(expected[a:b]), " ".join(found[c:d])) for kind, a, b, c, d in steps if kind != "equal"]
+                changes = _differences(self._words[number], words[start:end])
                 findings.append((self._licenses[number], borders[2 * start], borders[2 * end - 1], saved, changes))
         return sorted(findings, key=lambda finding: finding[1])
 

@@ -234,7 +234,8 @@ def mix_sources(
     """
     carried, spark = Carried(docs), docs.sparkSession
     named = [carried[name].alias(name) for name in ("doc_id", "source")]
-    sized = carried.keyed("source").select(*named, "doc_key", over_texts(_count_words, "long", carried.text).alias("size"))
+    size = over_texts(_count_words, "long", carried.text).alias("size")
+    sized = carried.keyed("source").select(*named, "doc_key", size)
     with Scratch() as scratch:
         sized = scratch.table(sized.groupBy(*sized.columns).agg(F.count("*").alias("copies")))
         totals = sized.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("words"), F.count("*"))

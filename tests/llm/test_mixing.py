@@ -19,7 +19,7 @@ SMALL_BLOCKS = {"block_words": 16, "shard_blocks": 10}
 def numbered_rows():
     """Documents whose words name their document and place."""
     sources = ["books"] * 5 + ["web"] * 30 + [None] * 10 + ["unweighted"] * 2
-    return [(n, " ".join(f"{n}:{place}" for place in range(5 + 7 * n % 60)), source) for n, source in enumerate(sources)]
+    return [(n, " ".join(f"{n}:{at}" for at in range(5 + 7 * n % 60)), source) for n, source in enumerate(sources)]
 
 
 def test_the_excess_of_a_capped_source_is_shared_out_again():
