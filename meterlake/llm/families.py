@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from fractions import Fraction
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from meterlake.llm.batches import numpy_lists
 
@@ -15,6 +18,9 @@ MAX_MEMBERS = 256
 _MAX_CHANGES = 1 << 14
 _MAX_CELLS = 1 << 21
 
+# Fewer sets than this are no sign of a crowd that fills other families too.
+_LEAST_CLIQUE = 16
+
 FAMILY_FIELDS = (
     "set_ids array<binary>, weights array<long>, sizes array<long>, "
     "pivot array<long>, changes array<long>, owners array<long>"
@@ -70,29 +76,52 @@ def read_families(column: pa.StructArray) -> Iterator[Family]:
     return map(Family, *(numpy_lists(field) for field in column.flatten()))
 
 
-def _family(pivot: np.ndarray, members: list[tuple]) -> Family:
-    set_ids, weights, sizes, changes = zip(*members)
-    owners = np.repeat(np.arange(len(members)), [len(own) for own in changes])
-    return Family(set_ids, np.array(weights), np.array(sizes), pivot, np.concatenate(changes), owners)
+def _family(pivot: np.ndarray, members: Sequence[tuple[bytes, int, np.ndarray]]) -> Family:
+    set_ids, weights, sets = zip(*members)
+    changes = [np.setxor1d(pivot, tokens, assume_unique=True) for tokens in sets]
+    owners = np.repeat(np.arange(len(members)), list(map(len, changes)))
+    return Family(set_ids, np.array(weights), np.array(list(map(len, sets))), pivot, np.concatenate(changes), owners)
 
 
-def gather_families(sets: Iterable[tuple[bytes, int, np.ndarray]]) -> Iterator[Family]:
-    """Cut a run of ``(set_id, weight, ascending tokens)`` into families, each with its first set as the pivot.
+def _around_consensus(members: list[tuple], threshold: Fraction) -> Iterator[tuple[bytes | None, Family]]:
+    """The members as families whose pivot has the tokens that most of them have.
 
-    A set joins while there is room and its differences are fewer than its tokens, which is when deriving its
-    answers costs less than computing them.
+    Two sets that lack ``r`` of the pivot's ``p`` tokens between them, and add ``a``, are at least
+    ``(p - r) / (p + a)`` alike. So all sets that use at most half of the room this leaves are linked with one
+    another, in whichever task they are. They get a family of their own, marked with the pivot's hash.
+    """
+    tokens, counts = np.unique(np.concatenate([member[2] for member in members]), return_counts=True)
+    pivot = tokens[2 * counts > len(members)]
+    whole = _family(pivot, members)
+    lacking = np.bincount(whole.owners[_within(whole.changes, pivot)], minlength=len(members))
+    used = lacking * threshold.denominator + (whole.sizes - len(pivot) + lacking) * threshold.numerator
+    is_close = 2 * used <= len(pivot) * (threshold.denominator - threshold.numerator)
+    if is_close.sum() < _LEAST_CLIQUE:
+        yield None, whole
+        return
+    yield b"clique" + xxhash.xxh3_128_digest(pivot.tobytes()), _family(pivot, list(compress(members, is_close)))
+    if not is_close.all():
+        yield None, _family(pivot, list(compress(members, ~is_close)))
+
+
+def gather_families(
+    sets: Iterable[tuple[bytes, int, np.ndarray]], threshold: Fraction
+) -> Iterator[tuple[bytes | None, Family]]:
+    """Cut a run of ``(set_id, weight, ascending tokens)`` into families, each with its clique if it is in one.
+
+    A set stays with the first of its run while there is room and their differences are fewer than its tokens,
+    which is when deriving its answers costs less than computing them.
     """
-    pivot, members, changed = None, [], 0
-    for set_id, weight, tokens in sets:
+    members, changed = [], 0
+    for member in sets:
         if members:
-            changes = np.setxor1d(pivot, tokens, assume_unique=True)
-            changed += len(changes)
-            cells = (len(members) + 1) * (len(pivot) + changed)
-            has_room = len(members) < MAX_MEMBERS and changed <= _MAX_CHANGES and cells <= _MAX_CELLS
-            if has_room and len(changes) < len(tokens):
-                members.append((set_id, weight, len(tokens), changes))
-                continue
-            yield _family(pivot, members)
-        pivot, members, changed = tokens, [(set_id, weight, len(tokens), tokens[:0])], 0
+            first, tokens = members[0][2], member[2]
+            changes = len(first) + len(tokens) - 2 * int(_within(tokens, first).sum())
+            changed += changes
+            cells = (len(members) + 1) * (len(first) + changed)
+            if len(members) == MAX_MEMBERS or changed > _MAX_CHANGES or cells > _MAX_CELLS or changes >= len(tokens):
+                yield from _around_consensus(members, threshold)
+                members, changed = [], 0
+        members.append(member)
     if members:
-        yield _family(pivot, members)
+        yield from _around_consensus(members, threshold)

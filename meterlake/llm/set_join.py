@@ -4,6 +4,8 @@ The two kinds of skipping are those of Wang, Qin, Lin, Zhang and Chang, "Leverag
 Similarity Join" (2017), laid out as shuffles:
 
 1. Highly similar sets are gathered into families of bounded size. How well that goes changes only the cost.
+   Families of sets so close to one pivot that they must all be linked form a *clique*, of any size. It is indexed
+   as one *unit*, like any other family, and its inner links are counted without comparing anything.
 2. Tokens are ordered rarest first, and each family is indexed under the prefix tokens of its members.
 3. An index list is cut into blocks by set size, each ordered by the token's position. At the first entry whose
    position is too late, the rest of the block is skipped.
@@ -34,14 +36,14 @@ from meterlake.operators.skew import lookup
 
 # A longer index list is dealt into parts of about this length, and every two parts meet in a task of their own.
 LIST_ENTRIES = 2048
-_ANCHOR_CHOICES = 8
+_VOTING_TOKENS = 8
 
 
 class _Entry(NamedTuple):
-    """A family in an index list: the least size of its members there, and the most tokens from there on."""
+    """A unit in an index list: the least size of its members there, and the most tokens from there on."""
 
     part: int
-    family_id: bytes
+    unit: bytes
     size: int
     rest: int
 
@@ -58,50 +60,60 @@ def needed_overlap(total_size, threshold: Fraction):
     return -(-total_size * threshold.numerator // (threshold.numerator + threshold.denominator))
 
 
-def _families(sets: DataFrame, width: int, scratch: Scratch) -> DataFrame:
-    """Similar sets share most of their lowest tokens, so each goes where the most popular of those points."""
+def _families(sets: DataFrame, width: int, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """Similar sets share most of their lowest tokens, which each name a leader. A set follows the majority."""
 
     def lowest_tokens(texts: pa.Array) -> list[np.ndarray]:
-        return [tokens[:_ANCHOR_CHOICES] for tokens in shingle_sets(texts, width)]
+        return [tokens[:_VOTING_TOKENS] for tokens in shingle_sets(texts, width)]
 
-    def form_families(batches: Iterator[pa.RecordBatch]) -> Iterator[Family]:
-        return gather_families(
+    def form_families(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (
             row
             for batch in batches
             for row in zip(batch["set_id"].to_pylist(), batch["weight"].to_pylist(), shingle_sets(batch["text"], width))
         )
+        return gather_families(rows, threshold)
 
     sets = scratch.table(sets.withColumn("low", over_texts(lowest_tokens, "array<long>", F.col("text"))))
     votes = sets.select("set_id", "low", F.explode("low").alias("token"))
-    counted = lookup(votes, votes.groupBy("token").count(), ["token"])
-    anchors = counted.groupBy("set_id").agg(F.max(F.struct("count", "token", "low")).alias("anchor"))
-    part = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("anchor.count") / (4 * MAX_MEMBERS)))
-    dealt = sets.join(anchors, "set_id").repartition("anchor.token", part).sortWithinPartitions("anchor", "set_id")
-    families = map_to_rows(dealt.select("set_id", "weight", "text"), form_families, FAMILY_FIELDS, batch_rows=128)
-    return families.select(F.col("set_ids")[0].alias("family_id"), F.struct(*Family._fields).alias("family"))
+    leaders = votes.groupBy("token").agg(F.min(F.xxhash64("set_id")).alias("leader"), F.count("*").alias("crowd"))
+    ballots = lookup(votes, leaders, ["token"]).repartition("set_id").groupBy("set_id", "low", "leader")
+    tallied = ballots.agg(F.count("*").alias("votes"), F.min("crowd").alias("crowd"))
+    choices = tallied.groupBy("set_id").agg(F.max(F.struct("votes", "leader", "crowd")).alias("choice"))
+    part = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("choice.crowd") / (4 * MAX_MEMBERS)))
+    dealt = sets.join(choices, "set_id").repartition("choice.leader", part)
+    # In a crowd the order is left to chance, so that every family finds the same consensus.
+    likeness = F.when(F.col("choice.votes") <= _VOTING_TOKENS // 2, F.col("low"))
+    dealt = dealt.sortWithinPartitions("choice.leader", likeness, "set_id").select("set_id", "weight", "text")
+    families = map_to_rows(dealt, form_families, f"clique binary, family struct<{FAMILY_FIELDS}>", batch_rows=128)
+    family_id = F.col("family.set_ids")[0]
+    return families.withColumns({"family_id": family_id, "unit": F.coalesce("clique", family_id)})
 
 
 def _index_entries(families: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    """The prefix tokens of every family. Tokens of one family alone come first in the order and need no list."""
+    """The prefix tokens of every unit. Tokens of one unit alone come first in the order and need no list."""
 
     def prefix_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            columns = batch["family_id"].to_pylist(), read_families(batch["family"]), numpy_lists(batch["shared"])
-            for family_id, family, shared in zip(*columns):
+            columns = batch["unit"].to_pylist(), read_families(batch["family"]), numpy_lists(batch["shared"])
+            for unit, family, shared in zip(*columns):
                 held = family.holds(shared)
                 rests = np.cumsum(held[::-1], axis=0)[::-1]
                 in_prefix = held & (rests * threshold.denominator >= family.sizes * threshold.numerator)
                 for row in np.flatnonzero(in_prefix.any(axis=1)):
                     members = in_prefix[row]
-                    yield shared[row], family_id, family.sizes[members].min(), rests[row, members].max()
+                    yield shared[row], unit, family.sizes[members].min(), rests[row, members].max()
 
-    tokens = families.select("family_id", F.explode(F.array_union("family.pivot", "family.changes")).alias("token"))
-    frequencies = scratch.table(tokens.groupBy("token").count().where(F.col("count") > 1))
+    token, holder = F.explode(F.array_union("family.pivot", "family.changes")), F.xxhash64("unit")
+    tokens = families.select("family_id", "unit", token.alias("token"))
+    counts = tokens.groupBy("token").agg(F.count("*").alias("count"), (F.min(holder) != F.max(holder)).alias("spread"))
+    frequencies = scratch.table(counts.where("spread").drop("spread"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     shared = tokens.join(frequencies, "token").groupBy("family_id").agg(rarest_first.alias("shared"))
     enough = F.size("shared").cast("long") * threshold.denominator >= F.array_min("family.sizes") * threshold.numerator
     indexed = families.join(shared, "family_id").where(enough)
-    return map_to_rows(indexed, prefix_entries, "token long, family_id binary, size long, rest long")
+    entries = map_to_rows(indexed, prefix_entries, "token long, unit binary, size long, rest long")
+    return entries.groupBy("token", "unit").agg(F.min("size").alias("size"), F.max("rest").alias("rest"))
 
 
 def _probe(probes: Sequence[_Entry], entries: Sequence[_Entry], threshold: Fraction) -> Iterator[tuple[bytes, bytes]]:
@@ -116,12 +128,12 @@ def _probe(probes: Sequence[_Entry], entries: Sequence[_Entry], threshold: Fract
             for entry in blocks[number]:
                 if entry.rest < needed:
                     break
-                if (probe.size, probe.family_id) < (entry.size, entry.family_id):
-                    yield min(probe.family_id, entry.family_id), max(probe.family_id, entry.family_id)
+                if (probe.size, probe.unit) < (entry.size, entry.unit):
+                    yield min(probe.unit, entry.unit), max(probe.unit, entry.unit)
 
 
 def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``left`` and ``right`` families that may hold a link between them."""
+    """The ``left`` and ``right`` units that may hold a link between them."""
 
     def probe_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:
         for (_, low, high), rows in groupby(python_rows(batches), itemgetter(0, 1, 2)):
@@ -132,7 +144,7 @@ def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
 
     lengths = entries.groupBy("token").count().where(F.col("count") > 1)
     parts = F.ceil(F.col("count") / LIST_ENTRIES)
-    dealt = lookup(entries, lengths, ["token"]).withColumn("part", F.pmod(F.xxhash64("family_id"), parts))
+    dealt = lookup(entries, lengths, ["token"]).withColumn("part", F.pmod(F.xxhash64("unit"), parts))
     dealt = dealt.withColumn("met", F.explode(F.sequence(F.lit(0), parts - 1)))
     dealt = dealt.select(
         "token", F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high"), *_Entry._fields
@@ -166,12 +178,20 @@ def _links_between(left: Family, right: Family, threshold: Fraction) -> Iterator
     return ((ids[place], roots[place], links[place]) for place in np.flatnonzero(links))
 
 
+def _links_in_cliques(families: DataFrame) -> DataFrame:
+    """Each set of a clique has all the others as partners, and the clique's mark as its root."""
+    members = families.dropna(subset=["clique"])
+    members = members.select("clique", F.inline(F.arrays_zip("family.set_ids", "family.weights")).alias("id", "own"))
+    totals = members.groupBy("clique").agg(F.sum("own").alias("total"))
+    return lookup(members, totals, ["clique"]).select("id", "clique", F.col("total") - F.col("own"))
+
+
 def link_sets(sets: DataFrame, width: int, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """Find all links among rows of ``set_id``, ``text`` with at least one word, and a positive ``weight``.
 
     Two rows are linked if their sets of ``width``-word shingles reach the Jaccard ``threshold``. A linked set
     gets one or more rows of ``set_id``, ``root`` and ``links``. Its ``links`` add up to the weight of its
-    partners, and the edges from sets to their roots have the same components as the links.
+    partners, and the edges from sets to their roots connect the sets just as the links do.
     """
 
     def verify_families(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -179,10 +199,11 @@ def link_sets(sets: DataFrame, width: int, threshold: Fraction, scratch: Scratch
             for left, right in zip(*map(read_families, batch.columns)):
                 yield from _links_between(left, right, threshold)
 
-    families = scratch.table(_families(sets, width, scratch))
+    families = scratch.table(_families(sets, width, threshold, scratch))
     pairs = _candidates(scratch.table(_index_entries(families, threshold, scratch)), threshold)
     for side in ("left", "right"):
-        pairs = pairs.join(families.toDF(side, f"{side}_family"), side)
-    within = families.where(F.size("family.sizes") > 1).select("family", "family")
+        pairs = pairs.join(families.select("unit", "family").toDF(side, f"{side}_family"), side)
+    within = families.where(F.col("clique").isNull() & (F.size("family.sizes") > 1)).select("family", "family")
     compared = pairs.select("left_family", "right_family").union(within)
-    return scratch.table(map_to_rows(compared, verify_families, "set_id binary, root binary, links long"))
+    verified = map_to_rows(compared, verify_families, "set_id binary, root binary, links long")
+    return scratch.table(verified.union(_links_in_cliques(families)))

@@ -1,7 +1,9 @@
 """The exact Jaccard join against comparing all pairs."""
 
+import math
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,20 @@ def tangled_rows():
     return [*((number, text, "web") for number, text in enumerate(texts)), *odd_rows(), (None, base, None)]
 
 
+def families_of(sets):
+    return list(gather_families(((place, 1, np.array(sorted(own))) for place, own in enumerate(sets)), Fraction(4, 5)))
+
+
+def test_a_crowd_of_close_sets_is_one_clique_however_many_families_it_fills():
+    chance = random.Random(5)
+    changes = [chance.randint(0, 8) for _ in range(700)]
+    sets = [set(range(100)) ^ {*chance.sample(range(100), n), *chance.sample(range(100, 999), n)} for n in changes]
+    in_cliques = [(clique, family) for clique, family in families_of(sets) if clique]
+    close = [sets[place] for _, family in in_cliques for place in family.set_ids]
+    assert len(in_cliques) == 3 and len({clique for clique, _ in in_cliques}) == 1
+    assert len(close) == sum(n <= 5 for n in changes) and len(similar_pairs(close, 80)) == math.comb(len(close), 2)
+
+
 def test_shingle_sets_have_the_plain_sizes():
     texts = [row[1] for row in tangled_rows()]
     assert [len(tokens) for tokens in shingle_sets(pa.array(texts), 4)] == [len(shingle_set(text, 4)) for text in texts]
@@ -45,7 +61,7 @@ def test_shingle_sets_have_the_plain_sizes():
 def test_derived_overlaps_equal_real_intersections():
     chance = random.Random(4)
     sets = [set(chance.sample(range(start, start + 40), 32)) for start in (0, 20, 25) for _ in range(8)]
-    families = list(gather_families((place, 1, np.array(sorted(own))) for place, own in enumerate(sets)))
+    families = [family for _, family in families_of(sets)]
     assert 1 < len(families) < 6
     for left in families:
         for right in families:
