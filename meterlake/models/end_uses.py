@@ -5,6 +5,8 @@ The register says which uses a meter's fuel can serve at its site, and the readi
 - *heating* is the part that rises with degree days, fitted for each hour of the day by itself;
 - *cooking* and *hot water* are what then still stands out at meal times and washing times;
 - *base load* is everything else, so the four always add up to the meter's total.
+
+A day that was read too rarely to show meal times is split by the shares of days that were read by the hour.
 """
 
 from __future__ import annotations
@@ -12,13 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.analytics.quality import FIRST_PLAUSIBLE_TIME
 from meterlake.analytics.weather import with_degree_days
+from meterlake.functions.fields import first_label
 from meterlake.functions.times import LOCAL_ZONE, date_of, hour_of
 from meterlake.functions.units import standard_factor, standard_unit
 from meterlake.ingest.readings import last_loaded
 from meterlake.ingest.register import register_entries
-from meterlake.operators.skew import shuffle_width
+from meterlake.models.robust import SPIKE_FACTOR
+from meterlake.operators.skew import lookup, shuffle_width
 from meterlake.schemas import ELECTRICITY, HEAT
+from meterlake.storage import materialize
 
 # Local hours in which people mostly cook, and in which they mostly draw hot water.
 MEAL_HOURS = (11, 12, 13, 17, 18, 19)
@@ -30,6 +36,13 @@ _LEAST_HOURS = 20
 # The quantiles of a meter's hours that count as its standing load, and above which an hour is a spike.
 _STANDING, _SPIKE = 0.1, 0.99
 
+# Each activity, the column that says whether a meter's fuel serves it, and its share of the use other than heating
+# where there is no hourly meter at all to learn that from.
+_ACTIVITIES = {"hot_water": ("heats_water", 0.25), "cooking": ("cooks", 0.1)}
+
+# The relative error that adding up a day's hours may leave.
+_ROUNDING = 1e-9
+
 
 def _served_uses(meters: DataFrame) -> DataFrame:
     fuel_columns = ("heating_on", "auxiliary_heating_on", "cooking_on", "hot_water_on")
@@ -52,7 +65,9 @@ def _served_uses(meters: DataFrame) -> DataFrame:
 
 def _with_heating(hours: DataFrame) -> DataFrame:
     use = F.col("use")
-    without_spikes = F.least(use, F.percentile(use, _SPIKE).over(Window.partitionBy("meter_id")))
+    levels = F.percentile(use, [0.5, _SPIKE]).over(Window.partitionBy("meter_id"))
+    # Among a meter's few daily readings, the top quantile alone would take the coldest day for a spike.
+    without_spikes = F.least(use, F.greatest(SPIKE_FACTOR * levels[0], levels[1]))
     slope = F.regr_slope("calm_use", "degree_days").over(Window.partitionBy("meter_id", "hour"))
     demand = F.coalesce(F.when(F.col("heats"), slope * F.col("degree_days")), F.lit(0.0))
     return hours.withColumn("calm_use", F.greatest(without_spikes, F.lit(0.0))).withColumn(
@@ -78,12 +93,43 @@ def _with_activities(hours: DataFrame) -> DataFrame:
     )
 
 
+def _with_coarse_days_split(days: DataFrame) -> DataFrame:
+    """Split the days that are not ``hourly`` by the first shares to be had, and name those in ``split_by``.
+
+    They are those of the meter's own hourly days, or else the mean of its peers', which have the same fuel and
+    uses. Heating is left out of that comparison if need be.
+    """
+    rest = F.greatest(F.col("total") - F.col("heating"), F.lit(0.0))
+    kind = ["fuel", "cooks", "heats_water", "heats"]
+    days = days.withColumn("fuel", F.xxhash64("sensor_type"))
+    # Medians keep a day with a spike from setting a meter's shares.
+    own = days.where(F.col("hourly") & (rest > 0) & (sum(map(F.col, _ACTIVITIES)) <= rest * (1 + _ROUNDING)))
+    own = own.groupBy("meter_id", *kind).agg(*(F.median(F.col(name) / rest).alias(name) for name in _ACTIVITIES))
+    own, means = materialize(own), F.struct(*(F.avg(name).alias(name) for name in _ACTIVITIES))
+    for name, keys in {"own": ["meter_id"], "peers": kind, "wider_peers": kind[:-1]}.items():
+        days = lookup(days, own.groupBy(*keys).agg(means.alias(name)), keys, "left")
+
+    learnt = F.coalesce("own", "peers", "wider_peers")
+    shares = {
+        name: F.when(F.col(served), F.coalesce(learnt[name], F.lit(assumed))).otherwise(0.0)
+        for name, (served, assumed) in _ACTIVITIES.items()
+    }
+    per_share = rest / F.greatest(sum(shares.values()), F.lit(1.0))
+    basis = {"hours": F.col("hourly"), "own_days": F.col("own").isNotNull(), "peers": learnt.isNotNull()}
+    return days.withColumns(
+        {name: F.when(F.col("hourly"), F.col(name)).otherwise(share * per_share) for name, share in shares.items()}
+    ).withColumn("split_by", first_label(basis, otherwise="assumption"))
+
+
 def disaggregate_end_uses(
     readings: DataFrame, meters: DataFrame, documents: DataFrame, zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """Per registered meter and local day, its ``total`` in standard units and the four uses that make it up.
 
-    ``hourly`` is false for a day read too rarely to tell cooking and hot water from the base load.
+    ``split_by`` says how cooking and hot water were found: from the day's ``hours``, from the meter's
+    ``own_days``, from its ``peers``, or by ``assumption``. ``suspect`` marks a day whose readings cannot be
+    right: ``clock_reset`` for an impossible date, ``negative_use`` where negative readings leave a base load
+    below zero.
     """
     time, hour = F.col("datetime"), F.col("hour")
     # A day's hours travel as one array through the joins, and are unpacked where the meter's windows run.
@@ -102,9 +148,17 @@ def disaggregate_end_uses(
         .withColumn("use", F.col("raw") * F.col("factor"))
     )
     uses = ("heating", "hot_water", "cooking")
+    split = _with_activities(_with_heating(hours)).groupBy(
+        "meter_id", "day", "sensor_type", "unit", "hourly", "heats", "cooks", "heats_water"
+    )
+    split = materialize(split.agg(F.sum("use").alias("total"), *(F.sum(name).alias(name) for name in uses)))
+    faults = {
+        "clock_reset": F.col("day") < FIRST_PLAUSIBLE_TIME.date(),
+        "negative_use": F.col("base_load") < -_ROUNDING * F.abs("total"),
+    }
     return (
-        _with_activities(_with_heating(hours))
-        .groupBy("meter_id", "day", "sensor_type", "unit", "hourly")
-        .agg(F.sum("use").alias("total"), *(F.sum(name).alias(name) for name in uses))
-        .withColumn("base_load", F.col("total") - F.col("heating") - F.col("hot_water") - F.col("cooking"))
+        _with_coarse_days_split(split)
+        .withColumn("base_load", F.col("total") - sum(map(F.col, uses)))
+        .withColumn("suspect", first_label(faults))
+        .select("meter_id", "day", "sensor_type", "unit", "hourly", "total", *uses, "base_load", "split_by", "suspect")
     )

@@ -1,7 +1,7 @@
 """Next week's daily consumption: a level, drawn towards the season's trend, times a factor for the weekday.
 
-Daily totals are riddled with outages, spikes and days loaded twice. So days with a spike are not learnt from,
-the others are scaled to the meter's usual number of readings, and levels and factors are trimeans.
+Daily totals are riddled with outages, spikes and days loaded twice. So a repeated reading is learnt from once,
+days with a spike not at all, the others are scaled by the time they cover, and levels and factors are trimeans.
 """
 
 from __future__ import annotations
@@ -11,9 +11,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.analytics.consumption import daily_totals
-from meterlake.functions.times import dates_until
-from meterlake.models.robust import DEVIATIONS_PER_MAD, fenced, trimean, whole_days, without_spikes
+from meterlake.functions.times import date_of, dates_until, time_on
+from meterlake.models.robust import DEVIATIONS_PER_MAD, covered_days, fenced, trimean, whole_days, without_spikes
 from meterlake.storage import materialize
 
 WEEK = 7
@@ -44,7 +43,7 @@ def _with_weekday_factor(days: DataFrame) -> DataFrame:
 
 
 def fit_weekly_pattern(history: DataFrame, first_day: date) -> DataFrame:
-    """From daily totals, each meter's weekday ``factors``, its ``level`` on ``first_day`` and its daily ``drift``."""
+    """From covered days, each meter's weekday ``factors``, its ``level`` on ``first_day`` and its daily ``drift``."""
     age, plain = F.col("age"), F.col("plain")
     sound = without_spikes(whole_days(history))
     days = _with_weekday_factor(sound.withColumn("age", F.datediff(F.lit(first_day), "day")))
@@ -75,19 +74,21 @@ def forecast_daily_consumption(
 
     Meters are forecast if they have ``least_days`` of history with a positive mean, and reported last week.
     """
-    totals = materialize(daily_totals(readings))
-    history = totals.where(F.col("day") < first_day)
+    time, day_after = F.col("datetime"), first_day + timedelta(days=horizon)
+    start, end = (time_on(F.lit(day)) for day in (first_day, day_after))
+    once = readings.where(time < start).groupBy("meter_id", "datetime")
+    once = once.agg(F.avg("consumption").alias("consumption"), F.sum("consumption").alias("stored"))
+    history = materialize(covered_days(once, F.max("consumption").alias("peak"), F.sum("stored").alias("stored")))
+    totals = readings.where((time >= start) & (time < end)).groupBy("meter_id", date_of(time).alias("day"))
     eligible = (
         history.groupBy("meter_id")
-        .agg(F.count("*").alias("days"), F.max("day").alias("last_day"), F.avg("total").alias("history_mean"))
+        .agg(F.count("*").alias("days"), F.max("day").alias("last_day"), F.avg("stored").alias("history_mean"))
         .where(F.col("days") >= least_days)
         .where((F.col("last_day") >= first_day - timedelta(days=WEEK)) & (F.col("history_mean") > 0))
     )
     return (
         eligible.join(fit_weekly_pattern(history, first_day), "meter_id", "left")
-        .withColumn("day", F.explode(dates_until(first_day, first_day + timedelta(days=horizon))))
-        .join(totals, ["meter_id", "day"], "left")
-        .select(
-            "meter_id", "day", "history_mean", F.col("total").alias("actual"), _forecast(first_day).alias("forecast")
-        )
+        .withColumn("day", F.explode(dates_until(first_day, day_after)))
+        .join(totals.agg(F.sum("consumption").alias("actual")), ["meter_id", "day"], "left")
+        .select("meter_id", "day", "history_mean", "actual", _forecast(first_day).alias("forecast"))
     )

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from meterlake.functions.times import QUARTER_HOUR, date_of, period_number, time_on
+
 # The standard deviation of normal noise, in median absolute deviations.
 DEVIATIONS_PER_MAD = 1.4826
 
-# A day with less than this share of a meter's usual readings says more about its connection than its use.
+# A day of which readings cover less than this says more about a meter's connection than its use.
 LEAST_COVERAGE = 0.75
 
 # A reading this many times a meter's usual daily peak is a spike.
@@ -30,15 +32,48 @@ def fenced(value: Column, window: WindowSpec) -> Column:
     return F.when(value.isNotNull(), F.least(F.greatest(value, quartiles[0] - margin), quartiles[1] + margin))
 
 
-def whole_days(totals: DataFrame) -> DataFrame:
-    """The daily totals fit to learn from, each scaled to the meter's usual number of readings per day."""
-    coverage = F.col("reading_count") / F.median("reading_count").over(Window.partitionBy("meter_id"))
-    covered = totals.withColumn("coverage", coverage).where(F.col("coverage") >= LEAST_COVERAGE)
-    return covered.withColumn("total", F.col("total") / F.col("coverage")).drop("coverage", "reading_count")
+def _lower_median(values: Column) -> Column:
+    return F.sort_array(values)[F.shiftright(F.size(values) - 1, 1)]
+
+
+def covered_days(readings: DataFrame, *aggregates: Column, zone: str | None = None) -> DataFrame:
+    """Per meter and ``day``: the ``total``, any ``aggregates``, and the share of the day's time that is covered.
+
+    A reading is the use over the interval that it starts, so it covers the time to the next one, but no more
+    than the meter's ``interval`` in quarters of an hour. That is the usual gap between readings in the week
+    around the day. An outage thus lowers the ``coverage``, while reporting more or less often does not.
+    """
+    time, day, quarters = F.col("datetime"), F.col("day"), F.col("quarters")
+    midnights = [period_number(time_on(start, zone), QUARTER_HOUR) for start in (day, F.date_add(day, 1))]
+    # The gap after a day's last reading wraps round to its first, as if the next day were alike.
+    gaps = F.transform(quarters, lambda at, n: F.coalesce(F.get(quarters, n + 1), quarters[0] + F.col("length")) - at)
+    by_day = Window.partitionBy("meter_id").orderBy("day")
+    covered = F.aggregate("gaps", F.lit(0.0), lambda total, gap: total + F.least(gap, F.col("interval")))
+    return (
+        readings.groupBy("meter_id", date_of(time, zone).alias("day"))
+        .agg(
+            F.sum("consumption").alias("total"),
+            *aggregates,
+            F.sort_array(F.collect_set(period_number(time, QUARTER_HOUR))).alias("quarters"),
+        )
+        .withColumn("length", midnights[1] - midnights[0])
+        .withColumn("gaps", gaps)
+        .withColumn("rhythms", F.collect_list(_lower_median(F.col("gaps"))).over(by_day.rowsBetween(-3, 3)))
+        # On the day that the rhythm changes, the slower of the two still applies.
+        .withColumn("interval", F.max(_lower_median(F.col("rhythms"))).over(by_day.rowsBetween(-1, 1)))
+        .withColumn("coverage", covered / F.col("length"))
+        .drop("quarters", "length", "gaps", "rhythms")
+    )
+
+
+def whole_days(days: DataFrame) -> DataFrame:
+    """The :func:`covered_days` fit to learn from, each with its ``total`` scaled to the whole day."""
+    covered = days.where(F.col("coverage") >= LEAST_COVERAGE)
+    return covered.withColumn("total", F.col("total") / F.col("coverage"))
 
 
-def without_spikes(totals: DataFrame) -> DataFrame:
-    """The daily totals whose ``peak`` is no spike."""
-    usual = F.col("usual_peak")
-    peaks = totals.withColumn("usual_peak", F.median("peak").over(Window.partitionBy("meter_id")))
-    return peaks.where((usual <= 0) | (F.col("peak") <= SPIKE_FACTOR * usual)).drop("usual_peak")
+def without_spikes(days: DataFrame) -> DataFrame:
+    """The :func:`covered_days` whose ``peak``, for the length of its interval, is no spike."""
+    rate, usual = F.col("peak") / F.col("interval"), F.col("usual_peak")
+    peaks = days.withColumn("usual_peak", F.median(rate).over(Window.partitionBy("meter_id")))
+    return peaks.where((usual <= 0) | (rate <= SPIKE_FACTOR * usual)).drop("usual_peak")

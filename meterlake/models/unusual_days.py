@@ -5,45 +5,53 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.analytics.consumption import daily_totals
 from meterlake.analytics.quality import FIRST_PLAUSIBLE_TIME
 from meterlake.analytics.weather import with_degree_days
 from meterlake.functions.times import LOCAL_ZONE
 from meterlake.functions.units import standard_factor, standard_unit
 from meterlake.ingest.readings import last_loaded
 from meterlake.ingest.register import register_entries
-from meterlake.models.robust import DEVIATIONS_PER_MAD, whole_days
-from meterlake.operators.filters import filter_time_range
+from meterlake.models.robust import DEVIATIONS_PER_MAD, LEAST_COVERAGE, covered_days
 
 # No meter is taken to be steadier than this share of its mean use, or any flicker would look alarming.
+# One with a short history has shown too little of itself to be held to that.
 _LEAST_NOISE_SHARE = 0.05
+_LEAST_NOISE_SHARE_OF_NEW = 0.25
+
+# Use is not spread evenly over a day, so what a part of the day should hold is this uncertain.
+_UNEVENNESS = 0.5
 
 # Days further than this many deviations from the first fit do not shape the second.
 _TRIM = 3
 
 
 def _meter_days(readings: DataFrame, meters: DataFrame, least_days: int, zone: str) -> DataFrame:
-    """Daily ``use`` in standard units, scaled to the meter's usual number of readings."""
+    """Every day's measured ``use`` in standard units, and the ``whole`` day's use if it is fit to learn from."""
     entries = register_entries(meters, "record_number", "postal_code", "sensor_type", "unit", "multiplier")
+    sound, sound_days = (F.col("coverage") >= LEAST_COVERAGE) & ~F.col("clock_reset"), F.col("sound_days")
     return (
-        whole_days(daily_totals(last_loaded(filter_time_range(readings, start=FIRST_PLAUSIBLE_TIME)), zone))
-        .withColumn("day_count", F.count("*").over(Window.partitionBy("meter_id")))
-        .where(F.col("day_count") >= least_days)
+        covered_days(last_loaded(readings), zone=zone)
+        .withColumn("clock_reset", F.col("day") < FIRST_PLAUSIBLE_TIME.date())
+        .withColumn("sound_days", F.count_if(sound).over(Window.partitionBy("meter_id")))
         .join(entries.dropna(subset=["record_number"]), "meter_id")
         .withColumn("use", F.col("total") * standard_factor(F.col("unit"), F.col("multiplier")))
+        .withColumn("whole", F.when(sound | (sound_days == 0), F.col("use") / F.col("coverage")))
+        .withColumn("is_new", sound_days < least_days)
     )
 
 
 def _fit(days: DataFrame, trusted: Column) -> DataFrame:
     """Add the ``expected`` use, a level per weekday plus a slope on degree days, and the ``deviation`` from it."""
     meter, weekday = Window.partitionBy("meter_id"), Window.partitionBy("meter_id", "weekday")
-    use, cold = F.col("use"), F.col("cold")
-    trusted_use, trusted_cold = F.when(trusted, use), F.when(trusted, cold)
+    whole, cold, usual, coverage = F.col("whole"), F.col("cold"), F.col("usual"), F.col("coverage")
+    trusted_use, trusted_cold = F.when(trusted, whole), F.when(trusted & whole.isNotNull(), cold)
     slope = F.regr_slope("extra_use", "extra_cold").over(meter)
-    noise = F.greatest(
-        DEVIATIONS_PER_MAD * F.median(F.abs(use - F.col("expected"))).over(meter),
-        _LEAST_NOISE_SHARE * F.avg(F.abs(use)).over(meter),
+    least_share = F.when(F.col("is_new"), _LEAST_NOISE_SHARE_OF_NEW).otherwise(_LEAST_NOISE_SHARE)
+    daily_noise = F.greatest(
+        DEVIATIONS_PER_MAD * F.median(F.abs(whole - usual)).over(meter),
+        least_share * F.coalesce(F.nullifzero(F.avg(F.abs(trusted_use)).over(meter)), F.avg(F.abs("use")).over(meter)),
     )
+    noise = F.hypot(daily_noise, _UNEVENNESS * usual * F.sqrt(coverage * (1 - coverage)))
     return (
         days.withColumns(
             {
@@ -52,8 +60,10 @@ def _fit(days: DataFrame, trusted: Column) -> DataFrame:
             }
         )
         .withColumn("heating", F.greatest(slope, F.lit(0.0)) * cold)
-        .withColumn("expected", F.col("heating") + F.median(use - F.col("heating")).over(weekday))
-        .withColumn("deviation", F.coalesce(F.try_divide(use - F.col("expected"), noise), F.lit(0.0)))
+        .withColumn("usual", F.col("heating") + F.median(whole - F.col("heating")).over(weekday))
+        .withColumn("usual", F.coalesce(usual, F.median(whole).over(meter)))
+        .withColumn("expected", usual * coverage)
+        .withColumn("deviation", F.coalesce(F.try_divide(F.col("use") - F.col("expected"), noise), F.lit(0.0)))
     )
 
 
@@ -65,22 +75,25 @@ def score_unusual_days(
     least_days: int = 21,
     zone: str = LOCAL_ZONE,
 ) -> DataFrame:
-    """Score every local day of every site, rank the site's days, and mark those to ``inspect``.
+    """Score every local day on which a site has a reading, rank the site's days, and mark those to ``inspect``.
 
-    Each meter with ``least_days`` of history gets a robust model of its daily use. A site's ``score`` is
-    the root mean square of its meters' deviations from their models, each in units of the meter's own
-    noise, so it is about 1 on a normal day. The meter that deviates most is named, with its ``actual`` and
-    ``expected`` use.
+    Each meter gets a robust model of its daily use from its well covered days: by weekday and weather if it
+    has ``least_days`` of those, and otherwise just its median. A site's ``score`` is the root mean square of
+    its meters' deviations from their models, each in units of the meter's own noise, so it is about 1 on a
+    normal day. The meter that deviates most is named, with its measured ``actual`` use, the ``coverage`` of
+    the day by its readings, and the use ``expected`` in that time. ``clock_reset`` marks an impossible date.
     """
-    typical_cold = F.avg("degree_days").over(Window.partitionBy("meter_id"))
+    is_new, typical_cold = F.col("is_new"), F.avg("degree_days").over(Window.partitionBy("meter_id"))
     days = with_degree_days(_meter_days(readings, meters, least_days, zone), documents, zone).withColumns(
-        {"cold": F.coalesce("degree_days", typical_cold, F.lit(0.0)), "weekday": F.weekday("day")}
+        {
+            "cold": F.when(is_new, 0.0).otherwise(F.coalesce("degree_days", typical_cold, F.lit(0.0))),
+            "weekday": F.when(~is_new, F.weekday("day")),
+        }
     )
     fitted = _fit(_fit(days, F.lit(True)), F.abs("deviation") <= _TRIM)
-    evidence = F.struct(
-        "meter_id", "sensor_type", standard_unit(F.col("unit")).alias("unit"), F.col("use").alias("actual"), "expected"
-    )
-    scored = fitted.groupBy("record_number", "day").agg(
+    unit = standard_unit(F.col("unit")).alias("unit")
+    evidence = F.struct("meter_id", "sensor_type", unit, F.col("use").alias("actual"), "expected", "coverage")
+    scored = fitted.groupBy("record_number", "day", "clock_reset").agg(
         F.sqrt(F.avg(F.col("deviation") ** 2)).alias("score"),
         F.count("*").alias("meter_count"),
         F.avg("degree_days").alias("degree_days"),
@@ -96,4 +109,5 @@ def score_unusual_days(
         "meter_count",
         "degree_days",
         "evidence.*",
+        "clock_reset",
     )

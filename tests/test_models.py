@@ -120,6 +120,13 @@ def test_the_forecast_learns_closing_days_and_never_sees_the_future(spark):
     assert [row["forecast"] for row in records(forecast.orderBy("day"))] == pytest.approx(week)
 
 
+def test_the_forecast_is_not_fooled_by_a_change_of_rhythm(spark):
+    rows = [reading("a", at(hours=hour)) for hour in range(18 * 24)]
+    rows += [reading("a", at(days=18, minutes=15 * quarter), 0.25) for quarter in range(10 * 96)]
+    forecast = forecast_daily_consumption(frame(spark, "readings", rows + rows[-96:]), date(2017, 5, 29))
+    assert [row["forecast"] for row in records(forecast)] == pytest.approx([24] * 7)
+
+
 def test_load_shapes_form_tight_clusters(spark, sample):
     rows = records(runs.cluster_load_shapes(spark, sample).orderBy("meter_id"))
     expected = sql_result(
@@ -242,6 +249,55 @@ def test_only_the_planted_day_is_unusual_not_frost_weekends_repeats_or_outages(s
     assert (days[0]["actual"], days[0]["expected"]) == pytest.approx((240, 48), rel=0.05)
 
 
+def test_every_day_is_scored_by_the_time_that_its_readings_cover(spark):
+    spring = Spring(spark)
+
+    def series(name, days, minutes, hourly_use=1, hours=24):
+        moments = (timedelta(days=day, minutes=minute) for day in days for minute in range(0, hours * 60, minutes))
+        return [reading(name, spring.start + moment, hourly_use * minutes / 60) for moment in moments]
+
+    rows = series("cut", range(30), 60) + series("cut", [30], 60, 100, hours=17) + series("cut", [31], 60, hours=1)
+    rows += series("faster", range(48), 60) + series("faster", range(48, 63), 15)
+    rows += series("new", range(4), 1440) + series("new", [4], 1440, 30) + [reading("new", at("2000-01-01"), 24)]
+    meters = register_rows(*(meter(name, record_number=name) for name in ("cut", "faster", "new")))
+    scored = score_unusual_days(frame(spark, "readings", rows), frame(spark, "meters", meters), spring.weather())
+    days = {(row["record_number"], row["day"]): row for row in records(scored)}
+
+    assert len(days) == 32 + 63 + 6 and days["new", date(2000, 1, 1)]["clock_reset"]
+    assert {key for key, row in days.items() if row["inspect"]} == {("cut", spring.date(30)), ("new", spring.date(4))}
+    flood = days["cut", spring.date(30)]
+    assert [flood[name] for name in ("rank", "actual", "expected", "coverage")] == pytest.approx([1, 1700, 17, 17 / 24])
+    assert days["cut", spring.date(31)]["coverage"] == pytest.approx(1 / 24)
+    assert {(row["actual"], row["coverage"]) for key, row in days.items() if key[0] == "faster"} == {(24, 1)}
+
+
+def test_coarsely_read_meters_are_split_like_their_hourly_twin(spark):
+    spring = Spring(spark)
+
+    def use(hour):
+        return 1 + 0.2 * spring.cold[hour // 24] + 6 * (hour % 24 == 18) + 4 * (hour % 24 == 7)
+
+    intervals = {"hourly": 1, "six hours": 6, "daily": 24, "no peer": 24}
+    rows = [
+        reading(name, spring.start + timedelta(hours=start), sum(map(use, range(start, start + hours))))
+        for name, hours in intervals.items()
+        for start in range(0, 63 * 24, hours)
+    ]
+    rows += [reading("daily", at("2000-01-01"), 5), reading("daily", at("2017-07-01"), -5)]
+    fuels = dict.fromkeys(intervals, "natural gas") | {"no peer": "electricity"}
+    columns = ["sensor_type", "heating_on", "cooking_on", "hot_water_on"]
+    meters = register_rows(*(meter(name, **dict.fromkeys(columns, fuel)) for name, fuel in fuels.items()))
+    tables = frame(spark, "readings", rows), frame(spark, "meters", meters), spring.weather()
+    days = records(disaggregate_end_uses(*tables))
+
+    assert sorted(row["suspect"] for row in days if row["suspect"]) == ["clock_reset", "negative_use"]
+    for name, basis in {"hourly": "hours", "six hours": "peers", "daily": "peers", "no peer": "assumption"}.items():
+        own = [row for row in days if row["meter_id"] == name and not row["suspect"]]
+        means = [statistics.fmean(row[part] for row in own) for part in ("hot_water", "cooking")]
+        assert {row["split_by"] for row in own} == {basis} and min(means) > 0
+        assert name == "no peer" or means == pytest.approx([4, 6], abs=0.6)
+
+
 def test_planted_end_uses_are_recovered(spark):
     spring = Spring(spark)
 
@@ -278,5 +334,14 @@ def test_end_uses_of_the_sample_add_up(spark, sample):
 
 def test_few_days_of_the_sample_need_inspection(spark, sample):
     days = records(runs.score_unusual_days(spark, sample))
+    site_days = sql_result(
+        sample,
+        """
+        SELECT DISTINCT site, timezone('Europe/Brussels', datetime)::DATE FROM readings
+        JOIN (SELECT meter_id, first(record_number ORDER BY line_no) AS site FROM meters GROUP BY ALL) USING (meter_id)
+        WHERE site IS NOT NULL
+        """,
+    )
+    assert sorted((row["record_number"], row["day"]) for row in days) == sorted(tuples(site_days))
     assert 0 < statistics.fmean(row["inspect"] for row in days) < 0.15
     assert 0.3 < statistics.median(row["score"] for row in days) < 1.5
