@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.fields import first_label, matches_glob, split_all
-from meterlake.functions.times import date_of
+from meterlake.functions.times import DAY, date_of, plus_seconds, time_on
 from meterlake.ingest.enrich import with_entry
-from meterlake.ingest.listings import extract_blobs
+from meterlake.ingest.listings import listed_blobs
 from meterlake.ingest.messages import valid_messages
 from meterlake.ingest.readings import judge_reading_lines
 from meterlake.operators.file_contents import file_checksums
-from meterlake.operators.filters import filter_time_range, time_span
+from meterlake.operators.filters import filter_time_spans, time_spans
 from meterlake.operators.keyed import last_per_key
 from meterlake.operators.skew import lookup
 from meterlake.schemas import READING_KEY
@@ -65,8 +65,10 @@ def reconcile_stream_with_store(messages: DataFrame, readings: DataFrame) -> Dat
     # Only the days on which a meter sent, or for which it sent, can hold stored readings that matter.
     days = F.array_union("reading_days", F.sequence(date_of(F.col("first_heard")), date_of(F.col("last_heard"))))
     meter_days = periods.select("meter_id", "first_heard", "last_heard", F.explode(days).alias("day"))
-    span = time_span(streamed.select(F.explode(F.array("datetime", "publish_time")).alias("datetime")))
-    in_span = filter_time_range(readings, *span or ()).withColumn("day", date_of(F.col("datetime")))
+    first_instant = time_on(F.col("day"))
+    whole_days = F.array(first_instant, plus_seconds(first_instant, DAY))
+    spans = time_spans(meter_days.select(F.explode(whole_days).alias("datetime")))
+    in_span = filter_time_spans(readings, spans).withColumn("day", date_of(F.col("datetime")))
     stored = lookup(in_span, meter_days, ["meter_id", "day"])
 
     def side(rows: DataFrame, from_stream: bool, expected: Column) -> DataFrame:
@@ -99,7 +101,7 @@ def _without_prefix(url: Column, base_url: str) -> Column:
 
 def _compared_files(pages: DataFrame, lines: DataFrame, base_url: str) -> DataFrame:
     path = F.coalesce(_without_prefix(F.col("url"), base_url), "url").alias("file_path")
-    blobs = extract_blobs(pages).accepted.select(
+    blobs = listed_blobs(pages).select(
         path, *_LISTING_ORDER, "url", F.col("size").alias("listed_size"), F.col("md5").alias("listed_md5")
     )
     delivered = lines.groupBy("file_path").agg(F.sum(F.octet_length("line") + 1).alias("delivered_size"))
@@ -132,7 +134,7 @@ def files_to_fetch(pages: DataFrame, lines: DataFrame, base_url: str) -> DataFra
 
 def listing_storage_usage(pages: DataFrame, base_url: str) -> DataFrame:
     """Files and bytes in the source's store per site folder and resolution; a url counts as last listed."""
-    blobs = last_per_key(extract_blobs(pages).accepted.drop("md5"), ["url"], _LISTING_ORDER)
+    blobs = last_per_key(listed_blobs(pages).drop("md5"), ["url"], _LISTING_ORDER)
     pieces = split_all(_without_prefix(F.col("url"), base_url), "/")
 
     def folder(place: int) -> Column:

@@ -1,8 +1,12 @@
-"""What the dashboard asks: when meters were last heard from, which exist, and what one of them recorded."""
+"""What the dashboard asks: when meters were last heard from, which exist, and what one of them recorded.
+
+The tables may have been written under any naming profile.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,6 +25,7 @@ from meterlake.functions.times import (
     whole_seconds,
 )
 from meterlake.operators.filters import filter_meter, filter_time_range
+from meterlake.operators.projection import with_native_names
 
 STALE_DAYS = 7
 
@@ -35,16 +40,18 @@ def sensor_slug(sensor_type: Column) -> Column:
 
 def last_reading_per_meter(readings: DataFrame) -> DataFrame:
     """The latest reading time of every meter, by meter."""
-    return readings.groupBy("meter_id").agg(F.max("datetime").alias("last_reading")).orderBy("meter_id")
+    by_meter = with_native_names(readings).groupBy("meter_id")
+    return by_meter.agg(F.max("datetime").alias("last_reading")).orderBy("meter_id")
 
 
 def last_reading_per_sensor(wide: DataFrame) -> DataFrame:
     """The latest reading time per business, meter and sensor type."""
-    return wide.groupBy(*_REPORT_ORDER).agg(F.max("datetime").alias("last_reading")).orderBy(*_SENSOR)
+    by_sensor = with_native_names(wide).groupBy(*_REPORT_ORDER)
+    return by_sensor.agg(F.max("datetime").alias("last_reading")).orderBy(*_SENSOR)
 
 
 def _last_seen(wide: DataFrame) -> DataFrame:
-    return wide.groupBy(*_SENSOR).agg(
+    return with_native_names(wide).groupBy(*_SENSOR).agg(
         F.count("*").alias("row_count"), whole_seconds(F.max("datetime")).alias("last_reading")
     )
 
@@ -104,7 +111,7 @@ def stale_report_backfill(
 
 
 def _sensors(wide: DataFrame) -> DataFrame:
-    return wide.select(*_REPORT_ORDER).distinct()
+    return with_native_names(wide).select(*_REPORT_ORDER).distinct()
 
 
 def meter_directory(wide: DataFrame) -> DataFrame:
@@ -114,7 +121,7 @@ def meter_directory(wide: DataFrame) -> DataFrame:
 
 def business_names(wide: DataFrame) -> DataFrame:
     """The names that a client can choose from at sign-up, ascending."""
-    return wide.select("record_name").distinct().orderBy("record_name")
+    return with_native_names(wide).select("record_name").distinct().orderBy("record_name")
 
 
 def sensors_per_business(wide: DataFrame) -> DataFrame:
@@ -134,7 +141,7 @@ def sensors_per_business(wide: DataFrame) -> DataFrame:
 
 def meter_series(readings: DataFrame, meter_id: str, anchor: datetime, days: int = 7) -> DataFrame:
     """One meter's readings from ``days`` before ``anchor`` onward, in time order, whatever it measures."""
-    recent = filter_time_range(filter_meter(readings, meter_id), start=lookback(anchor, days))
+    recent = filter_time_range(filter_meter(with_native_names(readings), meter_id), start=lookback(anchor, days))
     # The last sort key lets a flood of identical rows be divided over several tasks.
     return recent.select("datetime", "consumption").orderBy("datetime", "consumption", F.spark_partition_id())
 
@@ -142,8 +149,16 @@ def meter_series(readings: DataFrame, meter_id: str, anchor: datetime, days: int
 def run_sql(
     spark: SparkSession, statement: str, parameters: Mapping[str, object], tables: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Run a statement over ``tables``, by name. Its ``:name`` parameters are bound as values, never as text."""
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
+    """Run a statement over ``tables``, by name. Its ``:name`` parameters are bound as values, never as text.
+
+    The names last only while the statement is resolved; the session's own temporary views are then put back.
+    """
     values = {name: as_utc(value) if isinstance(value, datetime) else value for name, value in parameters.items()}
-    return spark.sql(statement, args=values)
+    with ExitStack() as undo:
+        for name, table in tables.items():
+            if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary:
+                undo.callback(spark.table(name).createOrReplaceTempView, name)
+            else:
+                undo.callback(spark.catalog.dropTempView, name)
+            table.createOrReplaceTempView(name)
+        return spark.sql(statement, args=values)

@@ -52,11 +52,12 @@ def ingest_stream(
     every: str | None = None,
     day_of: str = "publish_time",
     keep_envelope: bool = False,
+    profile: str = "native",
     option: Sequence[str] = (),
 ) -> None:
     """Enrich and route meter messages, --every so often or until the source is used up."""
     messages = read_message_stream(spark, source, kind, _pairs(option))
-    tables = ingest.RouteTables(spark, table, day_of, keep_envelope)
+    tables = ingest.RouteTables(spark, table, day_of, keep_envelope, profile)
     ingest.start_message_ingest(messages, meter_file, tables, progress, every).awaitTermination()
 
 
@@ -67,9 +68,11 @@ def reprocess_unknown_meters(
     progress: str,
     day_of: str = "publish_time",
     keep_envelope: bool = False,
+    profile: str = "native",
 ) -> None:
     """Move parked messages whose meter is now known into the main table; give the options of its stream."""
-    ingest.reprocess_unknown_meters(ingest.RouteTables(spark, table, day_of, keep_envelope), meter_file, progress)
+    tables = ingest.RouteTables(spark, table, day_of, keep_envelope, profile)
+    ingest.reprocess_unknown_meters(tables, meter_file, progress)
 
 
 def ingest_files(
@@ -80,10 +83,16 @@ def ingest_files(
 
 
 def load_database(
-    spark: SparkSession, file: str, url: str, table: str, wide: bool = False, rejects: str | None = None
+    spark: SparkSession,
+    file: str,
+    url: str,
+    table: str,
+    wide: bool = False,
+    rejects: str | None = None,
+    profile: str = "native",
 ) -> JobReport:
     """Load a dataset file into a relational table at a JDBC address, skipping keys already present."""
-    return datasets.load_relational_database(spark, file, DatabaseTable(url, table), wide, rejects)
+    return datasets.load_relational_database(spark, file, DatabaseTable(url, table, profile=profile), wide, rejects)
 
 
 def generate_dataset(

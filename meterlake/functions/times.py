@@ -116,6 +116,11 @@ def day_key(time: Column) -> Column:
     return F.replace(date_of(time).cast("string"), F.lit("-"), F.lit(""))
 
 
+def hour_key(time: Column) -> Column:
+    """The UTC hour of ``time`` as ``yyyyMMddHH``, which is how hour partitions are named."""
+    return F.concat(day_key(time), F.lpad(hour_of(time).cast("string"), 2, "0"))
+
+
 def month_text(day: Column) -> Column:
     """The month of a date as ``yyyy-MM``."""
     return F.substring_index(day.cast("string"), "-", 2)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.fields import first_label
-from meterlake.operators.projection import Screened
 
 # Where a Blob element keeps its values, as child positions counted from 0. Element names play no role.
 BLOB_VALUES = {"url": (1,), "size": (2, 2), "md5": (2, 6)}
@@ -40,10 +39,10 @@ def _parse_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([_page_blobs(body.as_py()) for body in bodies], blobs_type)
 
 
-def extract_blobs(pages: DataFrame) -> Screened:
+def judge_blobs(pages: DataFrame) -> DataFrame:
     """The ``url``, ``size`` and ``md5`` of each Blob, with its ``blob_index`` and the page's other columns.
 
-    Rejected are pages that are not well-formed (``blob_index`` null) and blobs that lack a usable value.
+    Pages that are not well-formed (``blob_index`` null) and blobs that lack a usable value have a ``reason``.
     Pages are parsed in Python because Spark's XPath functions fail the job on a broken page.
     """
     origin = [name for name in pages.columns if name != "body"]
@@ -55,15 +54,17 @@ def extract_blobs(pages: DataFrame) -> Screened:
             "bad_size": ~F.col("size").rlike(SIZE_PATTERN),
         }
     )
-    blobs = (
+    return (
         pages.select(*origin, parse("body").alias("blobs"))
         .withColumn("broken", F.col("blobs").isNull())
         .select(*origin, "broken", F.posexplode_outer("blobs").alias("blob_index", "blob"))
         .where(F.col("broken") | F.col("blob_index").isNotNull())
         .select(*origin, "broken", "blob_index", "blob.*")
         .withColumns({"reason": reason, "size": F.col("size").try_cast("long")})
+        .drop("broken")
     )
-    return Screened(
-        blobs.where(F.col("reason").isNull()).select(*origin, "blob_index", "url", "size", "md5"),
-        blobs.where(F.col("reason").isNotNull()).select(*origin, "blob_index", "url", "reason"),
-    )
+
+
+def listed_blobs(pages: DataFrame) -> DataFrame:
+    """The rows of :func:`judge_blobs` that can be used."""
+    return judge_blobs(pages).where(F.col("reason").isNull()).drop("reason")

@@ -33,12 +33,12 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).where(F.col("meter_id").isNotNull()).drop("payload")
 
 
-def route_messages(messages: DataFrame, entries: DataFrame) -> DataFrame:
+def route_messages(messages: DataFrame, entries: DataFrame, fits: bool | None = None) -> DataFrame:
     """Give every message exactly one ``route``, its reading if it is valid, and its entry if it has one."""
     route = first_label(
         {MALFORMED: F.col("meter_id").isNull(), ENRICHED: F.col("registered")}, otherwise=UNKNOWN_METER
     )
-    return with_entry(parse_messages(messages), entries).withColumn("route", route).drop("registered")
+    return with_entry(parse_messages(messages), entries, fits).withColumn("route", route).drop("registered")
 
 
 def minute_window(time: Column) -> Column:

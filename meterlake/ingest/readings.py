@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.fields import first_label, parse_number, parse_timestamp, split_fields
-from meterlake.operators.filters import filter_time_range, time_span
+from meterlake.operators.filters import filter_time_spans, time_spans
 from meterlake.operators.keyed import first_per_key, last_per_key
 from meterlake.operators.projection import Screened, with_columns_once
 from meterlake.schemas import NARROW_COLUMNS, READING_KEY
@@ -78,9 +78,6 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
 
 
 def new_readings(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming readings whose key is not stored. Only stored keys in the incoming time range are read."""
-    span = time_span(incoming)
-    if span is None:
-        return incoming
-    keys = filter_time_range(stored, *span).select(*READING_KEY).distinct()
+    """The incoming readings whose key is not stored. Only stored keys on the incoming days are read."""
+    keys = filter_time_spans(stored, time_spans(incoming)).select(*READING_KEY).distinct()
     return incoming.join(keys, list(READING_KEY), "left_anti").select(*incoming.columns)

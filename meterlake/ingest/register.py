@@ -54,12 +54,16 @@ def register_entries(meters: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(rows, ["meter_id"], ["line_no"]).select("meter_id", *wanted)
 
 
-def file_entries(lines: DataFrame) -> DataFrame:
-    """Each meter's entry in the lines of a meter file, as 28 unchanged texts. Lines of another width are skipped."""
+def file_entries(lines: DataFrame, *further: str) -> DataFrame:
+    """Each meter's entry in the lines of a meter file: 28 unchanged texts, and the line's ``further`` columns.
+
+    Lines of another width are skipped.
+    """
     line = F.col("line")
-    usable = lines.where(_describes_meter(line)).select(_first_field(line).alias("meter_id"), "line_no", "line")
-    fields = first_per_key(usable, ["meter_id"], ["line_no"]).select(split_all(line, SEPARATOR).alias("fields"))
-    return fields.select(*(F.col("fields")[place].alias(name) for place, name in enumerate(METER_COLUMNS)))
+    usable = lines.where(_describes_meter(line)).select("line_no", "line", *further)
+    firsts = first_per_key(usable.withColumn("meter_id", _first_field(line)), ["meter_id"], ["line_no"])
+    values = [F.col("fields")[place].alias(name) for place, name in enumerate(METER_COLUMNS)]
+    return firsts.withColumn("fields", split_all(line, SEPARATOR)).select(*values, *further)
 
 
 def with_required_filled(entries: DataFrame) -> DataFrame:
@@ -132,11 +136,14 @@ def merge_register(old: DataFrame, new: DataFrame) -> DataFrame:
     """Merge two sets of entries into one row per meter, with the ``action`` taken and the ``changed_fields``.
 
     Empty text counts as null. A meter that the new set lacks is kept with its old values, as ``retired``.
+    Both sets have a ``line_no``; a meter takes that of the new set, and a retired one keeps its own.
     """
 
     def packed(entries: DataFrame, side: str) -> DataFrame:
         values = F.struct(*(null_if_empty(F.col(name)).alias(name) for name in METER_ATTRIBUTES))
-        return entries.where(F.col("meter_id") != "").select("meter_id", values.alias(side))
+        return entries.where(F.col("meter_id") != "").select(
+            "meter_id", values.alias(side), F.col("line_no").alias(f"{side}_line_no")
+        )
 
     before, after = F.col("before"), F.col("after")
     action = first_label(
@@ -147,5 +154,6 @@ def merge_register(old: DataFrame, new: DataFrame) -> DataFrame:
         packed(old, "before")
         .join(packed(new, "after"), "meter_id", "full")
         .withColumns({"current": F.coalesce(after, before), "changed_fields": F.when(before != after, changed)})
-        .select("meter_id", "current.*", action.alias("action"), "changed_fields")
+        .withColumn("line_no", F.coalesce("after_line_no", "before_line_no"))
+        .select("line_no", "meter_id", "current.*", action.alias("action"), "changed_fields")
     )

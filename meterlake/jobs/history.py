@@ -16,10 +16,10 @@ from meterlake.functions.times import LOCAL_ZONE, date_of, day_key, on_days
 from meterlake.ingest.readings import last_loaded, new_readings, parse_readings
 from meterlake.operators.filters import filter_time_range
 from meterlake.operators.keyed import first_per_key, last_per_key
-from meterlake.operators.projection import conform
-from meterlake.schemas import NARROW_COLUMNS, NARROW_SCHEMA, READING_KEY
+from meterlake.operators.projection import conform, with_native_names
+from meterlake.schemas import NARROW_COLUMNS, NARROW_SCHEMA, READING_KEY, profile_schema
 from meterlake.session import cached
-from meterlake.sinks.parquet import append_table, create_table, gathered, new_table, overwrite_table
+from meterlake.sinks.parquet import append_table, create_table, gathered, new_table, overwrite_table, require_appendable
 from meterlake.sinks.partitioned import STORED, PartitionedTable
 
 _DELIVERY_ORDER = ("file_path", "line_no")
@@ -34,17 +34,22 @@ _TOTALS_SCHEMA = StructType(
 )
 
 
-def insert_ignore(incoming: DataFrame, table: str, schema: StructType, order: Sequence[str]) -> DataFrame:
+def insert_ignore(
+    incoming: DataFrame, table: str, schema: StructType, order: Sequence[str], profile: str = "native"
+) -> DataFrame:
     """Append the readings whose time and meter the table lacks, the first in ``order`` winning; return them.
 
     Stored rows never change. After a stop, a rerun adds just the keys that are still missing.
     """
     spark = incoming.sparkSession
-    create_table(spark, table, schema)
+    stored_schema = profile_schema(schema, profile)
+    require_appendable(spark, table, stored_schema.names)
+    create_table(spark, table, schema, profile)
+    stored = with_native_names(spark.read.schema(stored_schema).parquet(table))
     with cached(first_per_key(incoming, READING_KEY, order)) as winners:
-        added = storage.materialize(new_readings(winners, spark.read.schema(schema).parquet(table)))
+        added = storage.materialize(new_readings(winners, stored))
     if not added.isEmpty():
-        append_table(conform(added, schema), table)
+        append_table(conform(added, schema, profile), table)
     return added
 
 

@@ -15,6 +15,9 @@ from meterlake.sources.meter_file import read_meter_entries
 from meterlake.sources.text import read_ordered_lines
 from meterlake.storage import materialize, require_replaceable
 
+# This bit in its number puts a retired meter after every line of any file.
+_AFTER_ALL_LINES = 1 << 48
+
 
 def snapshot_metadata(spark: SparkSession, source: str, target: str, separator: str = SEPARATOR) -> JobReport:
     """Republish a meter export as the one semicolon-separated file that ingest reads, in source order.
@@ -30,13 +33,17 @@ def snapshot_metadata(spark: SparkSession, source: str, target: str, separator:
 def upsert_meter_register(spark: SparkSession, register: str, meter_file: str, target: str | None = None) -> DataFrame:
     """Merge a newer meter file into a register, in place or into ``target``, and say what changed per meter.
 
-    The stored register has one row per meter. Meters that the file no longer lists stay, marked ``retired``.
+    The stored register has one row per meter, numbered in the file's order. Meters that the file no longer lists
+    stay, marked ``retired``: reports on their history still find them, but ingest takes them for unknown.
     A register that another tool wrote is never replaced, so its first merge needs a ``target``.
     """
     target = (target or register).rstrip("/")
     require_replaceable(spark, target)
     journal = Journal(spark, f"{target}_journal", lambda change: overwrite_table(change.rows, target))
     journal.recover()
-    merged = materialize(merge_register(read_meter_entries(spark, register), read_meter_entries(spark, meter_file)))
-    journal.commit(merged.select(*METER_COLUMNS, (F.col("action") == "retired").alias("retired")))
-    return merged
+    old, new = (read_meter_entries(spark, path, to_merge=True) for path in (register, meter_file))
+    merged = materialize(merge_register(old, new))
+    retired, line_no = F.col("action") == "retired", F.col("line_no")
+    line_no = F.when(retired, line_no.bitwiseOR(_AFTER_ALL_LINES)).otherwise(line_no).alias("line_no")
+    journal.commit(merged.select(line_no, *METER_COLUMNS, retired.alias("retired")))
+    return merged.drop("line_no")

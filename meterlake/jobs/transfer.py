@@ -6,19 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.fields import breaks_line, split_all
-from meterlake.ingest.listings import extract_blobs
+from meterlake.ingest.listings import judge_blobs
 from meterlake.jobs.report import JobReport, counted, set_aside
+from meterlake.session import cached
 from meterlake.sinks.text import write_lines
-from meterlake.sources.text import read_documents, read_lines
+from meterlake.sources.files import read_documents
+from meterlake.sources.text import read_lines
 from meterlake.storage import require_apart
 
 # The line with which a list of urls announces its format.
 MANIFEST_HEADER = "TsvHttpData-1.0"
 
 
-def write_manifest(blobs: DataFrame, folder: str) -> None:
-    """Write ``url``, ``size`` and ``md5`` separated by tabs. Every file of the folder is a manifest by itself."""
-    write_lines(blobs, F.concat_ws("\t", "url", F.col("size").cast("string"), "md5"), folder, MANIFEST_HEADER)
+def write_manifest(blobs: DataFrame, folder: str) -> JobReport:
+    """Write ``url``, ``size`` and ``md5`` separated by tabs. Every file of the folder is a manifest by itself.
+
+    Set aside are the blobs that already have a ``reason``, and those with a value that would break their line.
+    """
+    unwritable = F.when(breaks_line(F.concat("url", "md5"), "\t"), "separator_in_value")
+    reason = F.coalesce("reason", unwritable) if "reason" in blobs.columns else unwritable
+    line = F.concat_ws("\t", "url", F.col("size").cast("string"), "md5")
+    with cached(blobs.withColumn("reason", reason)) as judged:
+        usable = F.col("reason").isNull()
+        written = counted(judged.where(usable), lambda rows: write_lines(rows, line, folder, MANIFEST_HEADER))
+        return JobReport(written, set_aside(judged.where(~usable).drop("size", "md5"), folder))
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,8 +42,4 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def build_transfer_manifest(spark: SparkSession, pages: str, manifest: str) -> JobReport:
     """Replace a manifest by the blobs in a folder of saved listing pages, one XML page per file."""
     require_apart(spark, pages, manifest)
-    blobs, skipped = extract_blobs(read_documents(spark, pages))
-    unwritable = breaks_line(F.concat("url", "md5"), "\t")
-    written = counted(blobs.where(~unwritable), lambda rows: write_manifest(rows, manifest))
-    refused = blobs.where(unwritable).withColumn("reason", F.lit("separator_in_value")).select(*skipped.columns)
-    return JobReport(written, set_aside(skipped.union(refused), manifest))
+    return write_manifest(judge_blobs(read_documents(spark, pages)), manifest)

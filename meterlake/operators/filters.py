@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import EPOCH, instant
+from meterlake.functions.times import DAY, EPOCH, instant, period_number
+
+# Spans are joined across their narrowest gaps until a pushed-down filter has no more than this many.
+MOST_SPANS = 16
+
+type Span = tuple[datetime, datetime]
 
 
 def filter_time_range(
@@ -36,9 +44,34 @@ def filter_address(rows: DataFrame, pattern: str) -> DataFrame:
     return rows.where(F.col("street_address").ilike(pattern))
 
 
-def time_span(rows: DataFrame, column: str = "datetime") -> tuple[datetime, datetime] | None:
+def time_span(rows: DataFrame, column: str = "datetime") -> Span | None:
     """The earliest and latest time in a column, to limit a scan of another table; ``None`` if it has none."""
     first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
     if first is None:
         return None
     return EPOCH + timedelta(microseconds=first), EPOCH + timedelta(microseconds=last)
+
+
+def time_spans(rows: DataFrame, column: str = "datetime") -> list[Span]:
+    """Like :func:`time_span`, but parted wherever whole days have no time, so that one wrong clock opens no range."""
+    micros, by_day = F.unix_micros(column), Window.partitionBy(F.lit(0)).orderBy("day")
+    days = rows.dropna(subset=[column]).groupBy(period_number(F.col(column), DAY).alias("day"))
+    days = days.agg(F.min(micros).alias("first"), F.max(micros).alias("last")).select(
+        "first",
+        F.lag("last").over(by_day).alias("last_before"),
+        F.max("last").over(by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("end"),
+        (F.col("day") - F.lag("day").over(by_day)).alias("gap"),
+    )
+    opening = days.where(F.col("gap").isNull() | (F.col("gap") > 1))
+    starts = sorted(opening.orderBy(F.desc_nulls_first("gap"), "first").take(MOST_SPANS))
+    ends = [start.last_before for start in starts[1:]] + [start.end for start in starts[-1:]]
+    return [
+        (EPOCH + timedelta(microseconds=start.first), EPOCH + timedelta(microseconds=end))
+        for start, end in zip(starts, ends)
+    ]
+
+
+def filter_time_spans(rows: DataFrame, spans: Sequence[Span], column: str = "datetime") -> DataFrame:
+    """The rows within any of some spans of time, both ends included."""
+    within = (F.col(column).between(instant(start), instant(end)) for start, end in spans)
+    return rows.where(reduce(or_, within, F.lit(False)))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from meterlake.schemas import WIDE_SCHEMA, profile_name
+from meterlake.schemas import NAMING_PROFILES, WIDE_SCHEMA, profile_name, profile_schema
 
 
 class Screened(NamedTuple):
@@ -45,3 +45,15 @@ def conform(rows: DataFrame, schema: StructType, profile: str = "native") -> Dat
 def project_wide(rows: DataFrame, profile: str = "native", enforce_required: bool = True) -> DataFrame:
     """The 30 columns of a wide table, under the names of one naming profile."""
     return conform(rows, WIDE_SCHEMA if enforce_required else WIDE_SCHEMA.toNullable(), profile)
+
+
+def with_profile_names(rows: DataFrame, profile: str) -> DataFrame:
+    """``rows`` with the columns of a wide table named by ``profile``. Other columns keep their names."""
+    return rows if profile == "native" else rows.toDF(*profile_schema(rows.schema, profile).names)
+
+
+def with_native_names(rows: DataFrame) -> DataFrame:
+    """A table that was written under any naming profile, with the names that the library works with."""
+    native = {profile_name(name, profile): name for profile in NAMING_PROFILES for name in WIDE_SCHEMA.names}
+    names = [native.get(name, name) for name in rows.columns]
+    return rows if names == rows.columns else rows.toDF(*names)

@@ -13,9 +13,6 @@ HEAVY_ROWS_SETTING = "spark.meterlake.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 30_000
 _PROBES_PER_HEAVY_KEY = 300
 
-# The keys of a stream cannot be counted beforehand, so each of them is spread over this many tasks.
-STREAM_SALTS = 16
-
 # What a broadcast hash table spends per row and per column, beside the text itself.
 _ROW_BYTES = 32
 _COLUMN_BYTES = 8
@@ -70,11 +67,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def _salted(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    if facts.isStreaming:
-        salts = F.lit(STREAM_SALTS)
-    else:
-        heavy = heavy_keys(facts, keys)
-        salts = F.lit(1) if heavy is None else F.when(heavy, shuffle_width(facts.sparkSession)).otherwise(1)
+    heavy = heavy_keys(facts, keys)
+    salts = F.lit(1) if heavy is None else F.when(heavy, shuffle_width(facts.sparkSession)).otherwise(1)
     # The input partition is the salt: it parts identical rows, and a retried task gets the same one.
     return (
         facts.withColumn("_salt", F.spark_partition_id() % salts),
@@ -88,6 +82,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    fits: bool | None = None,
 ) -> DataFrame:
     """Join many rows per key to a dimension with few rows per key. The keys have equal types on both sides.
 
@@ -95,11 +90,12 @@ def lookup(
     Otherwise both sides are, with the facts of each heavy key spread over all tasks and only that key's
     dimension rows copied to each. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and
     ``condition`` is a further test that a pair of rows must pass. Measuring reads a side once more, so pass
-    one that is costly to compute in materialized or cached form.
+    one that is costly to compute in materialized or cached form. A caller that joins the same dimension again
+    and again passes what :func:`fits_broadcast` said of it as ``fits``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension) if fits is None else fits:
         strategy = "broadcast"
     else:
         facts, dimension = _salted(facts, dimension, keys)

@@ -96,7 +96,8 @@ def reprocess_unknown_meters(spark: SparkSession, data_folder: str) -> DataFrame
     """Where the messages unknown to the register end up once they are retried against the newer meter file."""
     messages, meters = (read_table(spark, data_folder, name) for name in ("meter_messages", "meters"))
     tables = stream_ingest.RouteTables(spark, new_target(spark, "wide"), keep_envelope=True)
-    tables.unknown_meter.put_partition(unknown_meter_readings(valid_messages(messages), meters), "archive")
+    parked = tables.with_day(unknown_meter_readings(valid_messages(messages), meters))
+    tables.unknown_meter.append_once(parked, "archive")
     stream_ingest.reprocess_unknown_meters(tables, raw_files.meter_file(spark, data_folder))
     status = F.when(F.col("route") == ENRICHED, "recovered").otherwise("still_unknown")
     return tables.read().select(

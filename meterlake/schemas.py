@@ -124,6 +124,12 @@ def profile_name(column: str, profile: str) -> str:
     return NAMING_PROFILES[profile].get(column, regular)
 
 
+def profile_schema(schema: StructType, profile: str) -> StructType:
+    """``schema`` with the columns of a wide table named by ``profile``. Other columns keep their names."""
+    names = {name: profile_name(name, profile) for name in WIDE_COLUMNS}
+    return StructType([StructField(names.get(own.name, own.name), own.dataType, own.nullable) for own in schema])
+
+
 def header_name(column: str) -> str:
     """The name of ``column`` in the header line of a meter file or dataset file."""
     return profile_name(column, "stream")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from meterlake.operators.projection import conform
 from meterlake.session import setting
-from meterlake.storage import listing, require_replaceable
+from meterlake.storage import first_item, listing, literal_glob, require_replaceable
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -34,6 +34,19 @@ def new_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) ->
     _write(rows, table, "errorifexists", partition_by, "static")
 
 
+def require_appendable(
+    spark: SparkSession, table: str, columns: Sequence[str], partition_by: Sequence[str] = ()
+) -> None:
+    """Refuse a table in which added rows would not be seen: one with other partition folders or column names."""
+    path, stored_by = table, []
+    while (item := first_item(spark, path)) and "=" in item.name:
+        path, stored_by = item.path, [*stored_by, item.name.partition("=")[0]]
+    if item and stored_by != list(partition_by):
+        raise ValueError(f"{table} is partitioned by {stored_by}, but these rows by {list(partition_by)}")
+    if item and (lacking := set(columns) - set(spark.read.parquet(literal_glob(item.path)).columns)):
+        raise ValueError(f"{table} has no column {min(lacking)}; was it written under another naming profile?")
+
+
 def append_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to a table, creating it if absent."""
     _write(rows, table, "append", partition_by, "static")

@@ -15,14 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlake import storage
-from meterlake.operators.filters import filter_time_range, time_span
-from meterlake.schemas import with_text_columns
+from meterlake.operators.filters import filter_time_spans, time_spans
+from meterlake.operators.projection import with_native_names, with_profile_names
+from meterlake.schemas import profile_schema, with_text_columns
 from meterlake.session import cached
 from meterlake.sinks.journal import Journal
 from meterlake.sinks.parquet import append_table, gathered, no_rows, overwrite_partitions, overwrite_table
 
 BATCH = "batch"
 STORED = "stored"
+SHARDS = 4
+
+# A partition that is appended to is merged once it has more small files than this.
+MOST_SMALL_FILES = 32
+_SMALL_FILE_BYTES = 8 << 20
 
 Supersedes = Callable[[Column, Column], Column]
 
@@ -32,14 +38,23 @@ def differs(incoming: Column, stored: Column) -> Column:
     return incoming != stored
 
 
+def shard_of(key: str, shards: int = SHARDS) -> Column:
+    """A partition by the hash of a key, for a table that has no time to go by."""
+    return F.pmod(F.xxhash64(key), F.lit(shards)).cast("string")
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
-    """The table at ``path``: ``data_schema`` in its files, and the text ``column`` in its folder names."""
+    """The table at ``path``: ``data_schema`` in its files, and the text ``column`` in its folder names.
+
+    The files name their columns by ``profile``; rows come and go under the library's own names.
+    """
 
     spark: SparkSession
     path: str
     data_schema: StructType
     column: str = "day"
+    profile: str = "native"
 
     @property
     def schema(self) -> StructType:
@@ -75,29 +90,35 @@ class PartitionedTable:
         if not chosen:
             return no_rows(self.spark, schema)
         paths = [self.path] if len(chosen) == len(folders) else chosen
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(storage.literal_glob, paths)).select(*schema.names)
+        reader = self.spark.read.schema(profile_schema(schema, self.profile)).option("basePath", self.path)
+        return with_native_names(reader.parquet(*map(storage.literal_glob, paths))).select(*schema.names)
+
+    def _as_stored(self, rows: DataFrame, *further: str | Column) -> DataFrame:
+        return with_profile_names(rows.select(*self.data_schema.names, *further), self.profile)
 
     def append_once(self, rows: DataFrame, batch: str) -> None:
         """Add rows under the name of their batch. Writing a batch again replaces what it wrote before."""
         for earlier in storage.matching(self.spark, f"{storage.literal_glob(self.path)}/*=*/{BATCH}={batch}"):
             self._empty(earlier.path)
-        tagged = rows.select(*self.schema.names).withColumn(BATCH, F.lit(batch))
+        tagged = self._as_stored(rows, self.column, F.lit(batch).alias(BATCH))
         overwrite_partitions(tagged, self.path, [self.column, BATCH])
 
+    def replace_batches(self, rows: DataFrame, keep: Column) -> None:
+        """Of ``rows``, a copy of whole batch folders with their ``batch``, leave only those to ``keep``."""
+        overwrite_partitions(self._as_stored(rows.where(keep), self.column, BATCH), self.path, [self.column, BATCH])
+        emptied = rows.groupBy(self.column, BATCH).agg(F.bool_or(keep).alias("kept")).where(~F.col("kept"))
+        folders = self._folders()
+        for partition, batch, _ in emptied.toLocalIterator():
+            self._empty(f"{folders[partition]}/{BATCH}={batch}")
+
     def put_partition(self, rows: DataFrame, name: str) -> None:
         """Let ``rows`` be the whole of one partition, whose name needs no escaping."""
-        overwrite_table(rows.select(*self.data_schema.names), f"{self.path}/{self.column}={name}")
+        overwrite_table(self._as_stored(rows), f"{self.path}/{self.column}={name}")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Let ``rows``, computed from other tables, take the place of the partitions they belong to."""
         self._put(gathered(rows, self.column), ())
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str]) -> None:
-        """Like :meth:`overwrite`, and empty those of ``partitions`` for which there are no rows."""
-        with cached(rows):
-            self._put(gathered(rows, self.column), partitions)
-
     def rewrite(
         self, partitions: Sequence[str], revise: Callable[[DataFrame], DataFrame], once_as: str | None = None
     ) -> None:
@@ -123,18 +144,49 @@ class PartitionedTable:
                 once_as,
             )
 
+    def fold_in(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Append rows that readers ``combine`` with the stored ones, in such a way that a repeat does no harm.
+
+        This costs what the rows cost. Only now and then is a partition replaced by ``combine`` of its rows.
+        """
+        self.recover()
+        with cached(rows):
+            touched = self.partitions_of(rows)
+            self._append(rows)
+        folders = self._folders()
+
+        def small_files(name: str) -> int:
+            parts = storage.matching(self.spark, f"{storage.literal_glob(folders[name])}/part-*")
+            return sum(part.size < _SMALL_FILE_BYTES for part in parts)
+
+        self.rewrite([name for name in touched if small_files(name) > MOST_SMALL_FILES], combine)
+
+    def exchange(self, outdated: DataFrame, current: DataFrame) -> None:
+        """Let ``current`` take the place of ``outdated``, some of the stored rows, as read after :meth:`recover`.
+
+        Rows that are in both stay where they are, and only a partition that loses a row is rewritten.
+        """
+        outdated, current = (rows.select(*self.schema.names) for rows in (outdated, current))
+        signed = outdated.withColumn("gain", F.lit(-1)).union(current.withColumn("gain", F.lit(1)))
+        gains = signed.groupBy(*self.schema.names).agg(F.sum("gain").cast("int").alias("gain")).where("gain != 0")
+        each = gains.withColumn("is_new", F.explode(F.array_repeat(F.col("gain") > 0, F.abs("gain")))).drop("gain")
+        with storage.held(each) as changes:
+            self._append(changes.where("is_new"))
+            lost = changes.where(~F.col("is_new")).drop("is_new")
+            self.rewrite(self.partitions_of(lost), lambda stored: stored.exceptAll(lost))
+
     def changes(
         self, incoming: DataFrame, keys: Sequence[str], supersedes: Supersedes = differs, time: str | None = None
     ) -> DataFrame:
         """The incoming rows that are new or supersede a stored row, with that row, or null, as ``stored``.
 
         ``incoming`` has one row per key, and a key always lies in the same partition. If a key column is
-        named as ``time``, only stored rows in its incoming range are read.
+        named as ``time``, only stored rows around its incoming values are read.
         """
         self.recover()
         stored = self.read(self.partitions_of(incoming))
-        if time and (span := time_span(incoming, time)):
-            stored = filter_time_range(stored, *span, column=time)
+        if time:
+            stored = filter_time_spans(stored, time_spans(incoming, time), time)
         values = F.struct(*(name for name in self.data_schema.names if name not in keys))
         paired = incoming.join(stored.select(*keys, values.alias(STORED)), list(keys), "left")
         return paired.where(F.col(STORED).isNull() | supersedes(values, F.col(STORED)))
@@ -146,7 +198,7 @@ class PartitionedTable:
         rows, is_rewritten = changes.select(*self.schema.names), F.col(self.column).isin(rewritten)
         # Appending comes first: it removes no file that a lost part of the changes would be computed from.
         if len(rewritten) < len(replacing):
-            append_table(gathered(rows.where(~is_rewritten), self.column), self.path, [self.column])
+            self._append(rows.where(~is_rewritten))
         winners = rows.where(is_rewritten)
         self.rewrite(rewritten, lambda stored: stored.join(winners, list(keys), "left_anti").unionByName(winners))
 
@@ -157,13 +209,16 @@ class PartitionedTable:
         with cached(incoming), cached(self.changes(incoming, keys, supersedes, time)) as changes:
             self.apply(changes, keys)
 
+    def _append(self, rows: DataFrame) -> None:
+        append_table(gathered(self._as_stored(rows, self.column), self.column), self.path, [self.column])
+
     def _put(self, rows: DataFrame, partitions: Iterable[str]) -> None:
         folders = self._folders()
         replaced = folders.keys() & set(partitions)
-        overwrite_partitions(rows.select(*self.schema.names), self.path, [self.column])
+        overwrite_partitions(self._as_stored(rows, self.column), self.path, [self.column])
         if replaced:
             for name in replaced.difference(self.partitions_of(rows)):
                 self._empty(folders[name])
 
     def _empty(self, folder: str) -> None:
-        overwrite_table(no_rows(self.spark, self.data_schema), folder)
+        overwrite_table(self._as_stored(no_rows(self.spark, self.data_schema)), folder)

@@ -9,7 +9,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
@@ -18,7 +17,8 @@ from pyspark.sql import functions as F
 from meterlake.functions.fields import empty_if_null
 from meterlake.operators.file_contents import for_each_file, text_blocks
 from meterlake.sinks.text import write_lines
-from meterlake.storage import make_folder, qualified
+from meterlake.sources.files import DRAFT_PREFIX, arrow_file_system
+from meterlake.storage import make_folder
 
 
 def _write_file(file_system: FileSystem, root: str, path: str, pieces: Iterator[bytes]) -> str:
@@ -26,7 +26,7 @@ def _write_file(file_system: FileSystem, root: str, path: str, pieces: Iterator[
         raise ValueError(f"{path!r} is not a path within the folder")
     target = f"{root}/{path}"
     folder = target.rsplit("/", 1)[0]
-    draft = f"{folder}/.{uuid.uuid4().hex}"
+    draft = f"{folder}/{DRAFT_PREFIX}{uuid.uuid4().hex}"
     file_system.create_dir(folder)
     with file_system.open_output_stream(draft, compression=None) as stream:
         for piece in pieces:
@@ -39,8 +39,7 @@ def _write_file(file_system: FileSystem, root: str, path: str, pieces: Iterator[
 def _restore(blocks: DataFrame, folder: str) -> None:
     spark = blocks.sparkSession
     make_folder(spark, folder)
-    uri = quote(qualified(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
-    written = for_each_file(blocks, partial(_write_file, *FileSystem.from_uri(uri)), "target")
+    written = for_each_file(blocks, partial(_write_file, *arrow_file_system(spark, folder)), "target")
     written.write.format("noop").mode("append").save()
 
 

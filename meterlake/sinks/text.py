@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from shutil import copyfileobj
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
 
+from meterlake.sources.files import arrow_file_system
 from meterlake.storage import OwnFolder, qualified, require_replaceable
 
 # Only the CSV writer puts a header on every file. These options make it copy a one-column row as it is:
@@ -37,24 +42,34 @@ def write_lines(
         writer.options(**_VERBATIM).csv(folder, header=True)
 
 
-def write_json_chunks(rows: DataFrame, folder: str, rows_per_file: int) -> None:
+def write_json_chunks(rows: DataFrame, folder: str, rows_per_file: int, partition_by: Sequence[str] = ()) -> None:
     """Write rows as JSON lines, at most ``rows_per_file`` in a file."""
-    _replacing(rows, folder, rows_per_file).json(folder)
+    _replacing(rows, folder, rows_per_file).partitionBy(*partition_by).json(folder)
 
 
 def publish_file(lines: DataFrame, target: str, header: str) -> None:
     """Write ``header`` and then ``line`` in ``line_no`` order as the one file ``target``, replacing it at once.
 
-    A single file has a single writer. That task streams the sorted ranges one after the other; all other
-    work stays parallel.
+    All tasks sort and write the lines as parts. Only joining the bytes of those parts is left to a single task.
     """
     spark = lines.sparkSession
-    top = spark.range(1, numPartitions=1).select(F.lit(header).alias("line"))
-    ordered = lines.select("line_no", "line").unionByName(top, allowMissingColumns=True).orderBy("line_no")
     draft = OwnFolder(spark, qualified(spark, target).rsplit("/", 1)[0], "_draft")
+    file_system, folder = arrow_file_system(spark, draft.path)
+
+    def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = file_system.get_file_info(FileSelector(folder))
+        parts = {int(item.base_name.split("-")[1]): item.path for item in items if item.base_name.startswith("part-")}
+        with file_system.open_output_stream(f"{folder}/whole") as whole:
+            whole.write(f"{header}\n".encode())
+            for number in sorted(parts):
+                with file_system.open_input_stream(parts[number]) as part:
+                    copyfileobj(part, whole)
+        return batches
+
     try:
-        ordered.select("line").coalesce(1).write.mode("append").text(draft.path)
-        (part,) = (name for name in draft.names() if name.startswith("part-"))
-        draft.publish(part, target)
+        writer = lines.orderBy("line_no").select("line").write.mode("append")
+        writer.option("maxRecordsPerFile", 0).text(draft.path)
+        spark.range(1, numPartitions=1).mapInArrow(join_parts, "id long").collect()
+        draft.publish("whole", target)
     finally:
         draft.remove()

@@ -1,21 +1,17 @@
-"""Text files as lines or as whole documents.
+"""One text file, or a folder of its parts, as lines. Files that others have named are read by ``files.py``.
 
 Delimited files are read as plain text, not through the CSV reader, because their format has no quoting.
-As everywhere in Spark, names that start with ``_`` or ``.`` mark work in progress and are passed over.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from posixpath import dirname
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.session import setting
-from meterlake.storage import exists, input_files, literal_glob, materialize, qualified
 
 
 def delivery_pattern(record_prefix: str = "", resolution: str = "15min") -> str:
@@ -32,10 +28,6 @@ def _source_path() -> Column:
     return _decoded(F.col("_metadata.file_path"))
 
 
-def _below(path: Column, root: str) -> Column:
-    return F.substr(path, F.lit(len(root.rstrip("/")) + 2))
-
-
 @contextmanager
 def small_files(spark: SparkSession) -> Iterator[None]:
     """Within this block, tasks list and read small files by the hundred.
@@ -57,22 +49,6 @@ def read_lines(spark: SparkSession, pattern: str | list[str]) -> DataFrame:
         return spark.read.text(pattern).select(_source_path().alias("file_path"), F.col("value").alias("line"))
 
 
-def read_delivery(spark: SparkSession, pattern: str) -> DataFrame:
-    """:func:`read_lines` for a delivery, which may be empty: a glob that matches no file gives no lines.
-
-    The folder in which the glob starts must exist, so that a mistyped path is not taken for a quiet night.
-    """
-    try:
-        # Spark would otherwise look for a stream's log at the glob itself and warn that the path is missing.
-        with setting(spark, "spark.sql.streaming.fileStreamSink.ignoreMetadata", "true"):
-            return read_lines(spark, pattern)
-    except AnalysisException as error:
-        folder, wildcard, _ = pattern.partition("*")
-        if error.getCondition() != "PATH_NOT_FOUND" or not wildcard or not exists(spark, dirname(folder) or "."):
-            raise
-        return spark.createDataFrame([], "file_path string, line string")
-
-
 def read_ordered_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """:func:`read_lines` with ``line_no``, a value that sorts the lines by file name and place in the file.
 
@@ -100,44 +76,3 @@ def with_position(lines: DataFrame) -> DataFrame:
     within = F.row_number().over(Window.partitionBy("_block").orderBy("line_no.row"))
     numbered = blocked.withColumn("position", within).join(offsets, "_block")
     return numbered.select(*lines.columns, (F.col("position") + F.coalesce("_offset", F.lit(0))).alias("position"))
-
-
-def watch_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
-    """A stream of the ``file_path``, relative to ``folder``, of each new file that matches a glob.
-
-    The stream only discovers files; :func:`read_named_files` reads them. Spark's text stream cannot be used
-    for both: one name with a bracket or brace makes it read the other files of that micro-batch twice.
-    """
-    root = qualified(spark, folder)
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp_ltz, length long, content binary")
-        .option("maxFilesPerTrigger", files_per_batch)
-        # A file counts as new by its name alone, even if it was copied in with an old modification time.
-        .option("maxFileAge", "36500d")
-        .load(f"{literal_glob(root)}/{pattern}")
-    )
-    return files.select(_below(F.col("path"), root).alias("file_path"))
-
-
-def read_named_files(names: DataFrame, folder: str) -> DataFrame:
-    """``file_path`` and ``line`` for the files in one micro-batch of :func:`watch_files`."""
-    spark = names.sparkSession
-    root = qualified(spark, folder)
-    paths = {literal_glob(f"{root}/{row.file_path}") for row in names.collect()}
-    return read_lines(spark, sorted(paths)).withColumn("file_path", _below(F.col("file_path"), root))
-
-
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, relative to ``folder``, and the whole ``body`` of each file at any depth below it.
-
-    Opening small files is what costs, so they are read once into a scratch table. A scan skips files of no
-    bytes; those are added from its listing, because a failed download must show up in a job's report.
-    """
-    root = qualified(spark, folder)
-    with small_files(spark):
-        text = spark.read.text(literal_glob(root), wholetext=True, recursiveFileLookup=True)
-        filled = materialize(text.select(_below(_source_path(), root), "value").toDF("file_path", "body"))
-    path = _decoded(F.regexp_replace("uri", "^([^:/]+):///", "$1:/"))
-    empty = input_files(text).select(_below(path, root).alias("file_path")).join(filled, "file_path", "left_anti")
-    return filled.unionByName(empty.withColumn("body", F.lit("")))

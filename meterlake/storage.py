@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +72,17 @@ def listing(spark: SparkSession, path: str) -> list[FileInfo]:
     return _described(file_system.listStatus(location)) if file_system.exists(location) else []
 
 
+def first_item(spark: SparkSession, folder: str) -> FileInfo | None:
+    """Any one of the files and folders in ``folder`` that a table's reader sees, without going through them all."""
+    file_system, location = _resolve(spark, folder)
+    statuses = file_system.listStatusIterator(location) if file_system.exists(location) else None
+    while statuses and statuses.hasNext():
+        (item,) = _described([statuses.next()])
+        if not item.name.startswith(("_", ".")):
+            return item
+    return None
+
+
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse to let a write replace anything but earlier Spark output, in case a path was mistyped."""
     for item in listing(spark, folder):
@@ -83,14 +96,6 @@ def matching(spark: SparkSession, pattern: str) -> list[FileInfo]:
     return _described(file_system.globStatus(location))
 
 
-def input_files(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of every file that Spark has listed for a scan. The names never pass through Python."""
-    spark = scan.sparkSession
-    names = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
-    listed = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).toDF("uri")
-
-
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small bookkeeping file."""
     file_system, location = _resolve(spark, path)
@@ -176,3 +181,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark, 'table')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_glob(path))
+
+
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for one ``with`` block, in which the tables that ``rows`` came from may change."""
+    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession), "table")
+    try:
+        rows.write.parquet(f"{folder.path}/rows")
+        yield rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(f"{folder.path}/rows"))
+    finally:
+        folder.remove()

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from meterlake import storage
 from meterlake.analytics.dashboard import STALE_DAYS
-from meterlake.functions.times import DAY, MINUTE, day_key, instant, plus_seconds
+from meterlake.functions.times import DAY, EPOCH, MINUTE, day_key, instant, plus_seconds
 from meterlake.ingest.messages import parse_messages
-from meterlake.operators.filters import time_span
+from meterlake.operators.filters import filter_time_range, time_span
 from meterlake.operators.sessions import merge_sessions, session_pieces
 from meterlake.session import cached
 from meterlake.sinks.partitioned import PartitionedTable
@@ -58,31 +59,63 @@ def silence_alerts(spark: SparkSession, table: str) -> PartitionedTable:
     return PartitionedTable(spark, table, StructType.fromDDL(columns))
 
 
+def _first_and_last(heard: DataFrame) -> DataFrame:
+    return heard.groupBy("meter_id", "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def _revise_alerts(alerts: PartitionedTable, heard: DataFrame, since: datetime, clock: datetime, days: int) -> None:
+    """Redo the alerts of the meters in ``heard``, which has all their days from ``since`` on.
+
+    Of the time before that only the last message matters, and only if it has raised an alert.
+    """
+    alerts.recover()
+    outdated = alerts.read().where(F.col("cleared_at").isNull() | (F.col("cleared_at") >= instant(since)))
+    outdated = outdated.join(heard, "meter_id", "left_semi")
+    before = outdated.where(F.col("last_heard") < instant(since)).select("meter_id", "last_heard", "last_heard")
+    silences = heard.select("meter_id", "first", "last").union(before).select(
+        "meter_id",
+        F.col("last").alias("last_heard"),
+        plus_seconds(F.col("last"), days * DAY).alias("raised_at"),
+        F.lead("first").over(Window.partitionBy("meter_id").orderBy("first")).alias("cleared_at"),
+    )
+    raised = silences.where(F.col("raised_at") < F.coalesce("cleared_at", instant(clock)))
+    alerts.exchange(outdated, raised.withColumn("day", day_key(F.col("raised_at"))))
+
+
 def start_silence_alerts(
     messages: DataFrame, table: str, progress: str, every: str | None = None, days: int = STALE_DAYS
 ) -> StreamingQuery:
     """Raise an alert when a meter has been silent for more than ``days``, and clear it when the meter returns.
 
-    The state is one row per unbroken spell of a meter. Time is the stream's own: the latest publish time of
-    any message, so other traffic raises a silent meter's alert. Malformed messages form spells without a
-    meter, which only advance that clock. A late message that fills a silence withdraws its alert.
+    The state is when each meter was first and last heard on each day, which a micro-batch only appends to.
+    Time is the stream's own: the latest publish time of any message, so other traffic, even malformed, raises
+    a silent meter's alert. A micro-batch redoes only its own meters and those whose deadline it moves the
+    clock past. A late message that fills a silence withdraws its alert.
     """
-    spark = messages.sparkSession
-    spells, alerts = reporting_sessions(spark, f"{progress}/spells"), silence_alerts(spark, table)
-
-    def write(batch: DataFrame, name: str) -> None:
-        _extend_sessions(spells, batch, days * DAY, name)
-        stored = spells.read()
-        span = time_span(stored, "session_end")
-        if span is None:
-            return
-        silences = stored.where(F.col("meter_id").isNotNull()).select(
-            "meter_id",
-            F.col("session_end").alias("last_heard"),
-            plus_seconds(F.col("session_end"), days * DAY).alias("raised_at"),
-            F.lead("session_start").over(Window.partitionBy("meter_id").orderBy("session_start")).alias("cleared_at"),
-        )
-        raised = silences.where(F.col("raised_at") < instant(span[1]))
-        alerts.replace(raised.withColumn("day", day_key(F.col("raised_at"))), alerts.partitions())
-
-    return start(parse_messages(messages).select("meter_id", "publish_time"), write, progress, every)
+    if days < 1:
+        raise ValueError("a silence lasts at least one day")
+    spark, patience, clock_file = messages.sparkSession, timedelta(days=days), f"{progress}/clock"
+    schema = StructType.fromDDL("meter_id string, first timestamp, last timestamp")
+    heard, alerts = PartitionedTable(spark, f"{progress}/heard", schema), silence_alerts(spark, table)
+
+    def write(batch: DataFrame, _name: str) -> None:
+        with cached(_first_and_last(batch)) as arrived:
+            span = time_span(arrived, "first")
+            if span is None:
+                return
+            heard.fold_in(arrived, _first_and_last)
+            stored_days = heard.partitions()
+            clock = time_span(heard.read(stored_days[-1:]), "last")[1]
+            # A note that is missing or cut short reads as an earlier clock, which only means more is redone.
+            noted = storage.read_bytes(spark, clock_file) if storage.exists(spark, clock_file) else b""
+            settled = EPOCH + timedelta(seconds=int(noted or 0))
+            since = (min(span[0], settled) - patience).replace(hour=0, minute=0, second=0, microsecond=0)
+            in_view = heard.read(day for day in stored_days if day >= f"{since:%Y%m%d}")
+            due = filter_time_range(in_view, settled - patience, clock - patience, column="last")
+            meters = arrived.select("meter_id").union(due.select("meter_id")).distinct()
+            _revise_alerts(alerts, _first_and_last(in_view.join(meters, "meter_id")), since, clock, days)
+            storage.write_marker(spark, clock_file, str(int(clock.timestamp())))
+
+    time = F.col("publish_time")
+    moments = parse_messages(messages).select("meter_id", time, time, day_key(time)).toDF(*heard.schema.names)
+    return start(moments.where(F.col("day").isNotNull()), write, progress, every)

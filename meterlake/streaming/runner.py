@@ -5,11 +5,11 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake import storage
-from meterlake.session import setting
 
 
 def _stream_id(spark: SparkSession, progress: str) -> str:
@@ -17,11 +17,7 @@ def _stream_id(spark: SparkSession, progress: str) -> str:
 
 
 def start(
-    stream: DataFrame,
-    write: Callable[[DataFrame, str], None],
-    progress: str,
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, write: Callable[[DataFrame, str], None], progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Call ``write`` with each micro-batch and its name, ``every`` so often, or until the input is used up.
 
@@ -30,12 +26,10 @@ def start(
     """
 
     def write_batch(rows: DataFrame, number: int) -> None:
-        # Spark switches adaptive planning off for a stateful stream. The writes are batch work and rely on it.
-        with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "true"):
-            write(rows, f"{_stream_id(rows.sparkSession, progress)}-{number}")
+        write(rows, f"{_stream_id(rows.sparkSession, progress)}-{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(write_batch).trigger(**trigger)
     return writer.option("checkpointLocation", progress).start()
 
 
@@ -46,13 +40,8 @@ def catch_up(query: StreamingQuery) -> None:
     query.processAllAvailable()
 
 
-def is_final(spark: SparkSession, progress: str) -> Callable[[str], bool]:
-    """A test of whether a named batch is beyond being replayed by the stream with this progress folder."""
+def is_final(spark: SparkSession, progress: str, batch: Column) -> Column:
+    """Whether a named batch is beyond being replayed by the stream with this progress folder."""
     committed = [int(item.name) for item in storage.listing(spark, f"{progress}/commits") if item.name.isdigit()]
-    last_committed, stream_id = max(committed, default=-1), _stream_id(spark, progress)
-
-    def test(batch: str) -> bool:
-        writer, _, number = batch.rpartition("-")
-        return writer != stream_id or int(number) <= last_committed
-
-    return test
+    number = F.substring_index(batch, "-", -1).try_cast("long")
+    return ~batch.startswith(f"{_stream_id(spark, progress)}-") | (number <= max(committed, default=-1))

@@ -7,14 +7,17 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from meterlake.functions.times import day_key
 from meterlake.operators.ordered import Slicing, with_lookback
-from meterlake.sinks.partitioned import PartitionedTable
+from meterlake.operators.skew import lookup
+from meterlake.sinks.partitioned import PartitionedTable, shard_of
+from meterlake.storage import held
 from meterlake.streaming.message_log import VALID_MESSAGE_SCHEMA, message_log, start_on_first_deliveries
 
 _ORDER = ("publish_time", "message_id")
+_RECENT_SCHEMA = StructType([*VALID_MESSAGE_SCHEMA, StructField("first_heard", TimestampType())])
 
 
 def find_spikes(messages: DataFrame, history: int, factor: float) -> DataFrame:
@@ -31,36 +34,38 @@ def find_spikes(messages: DataFrame, history: int, factor: float) -> DataFrame:
     return with_lookback(messages, slicing, _ORDER, history, recent).where(is_spike)
 
 
-def _opening(openings: PartitionedTable, log: PartitionedTable, day: str, history: int) -> DataFrame:
-    """Each meter's last ``history`` messages before ``day``, the earliest day of a newly logged batch.
+def _latest(messages: DataFrame, history: int) -> DataFrame:
+    """Each meter's last ``history`` distinct messages, with the earliest of its ``first_heard``."""
+    # Spark applies the limit on the row number before the shuffle too, so a busy meter stays cheap.
+    place = F.row_number().over(Window.partitionBy("meter_id").orderBy(*map(F.desc, _ORDER)))
+    last = messages.drop("first_heard").distinct().withColumn("place", place).where(F.col("place") <= history)
+    since = messages.groupBy("meter_id").agg(F.min("first_heard").alias("first_heard"))
+    return last.drop("place").join(since, "meter_id")
 
-    An opening is stored under its day and built from the nearest earlier one, so finding it never takes
-    the whole log, however long ago a meter last sent. The batch makes the openings of later days void.
+
+def _from_log(log: PartitionedTable, late: DataFrame, history: int) -> DataFrame:
+    """The logged messages of the ``late`` meters, from at least ``history`` before each one's ``first_new``.
+
+    The days that are read double until every meter has that many, or has no earlier message.
     """
-    openings.recover()
-    stored = openings.partitions()
-    void = [name for name in stored if name > day]
-    earlier = (name for name in reversed(stored) if name <= day)
-    base = next((name for name in earlier if not openings.read([name]).isEmpty()), "")
-    between = [name for name in log.partitions() if base <= name < day]
-    if void or between or base not in ("", day):
-        latest_first = Window.partitionBy("meter_id").orderBy(*map(F.desc, _ORDER))
-        # Spark applies the limit on the row number before the shuffle too, so a busy meter stays cheap.
-        rows = (
-            openings.read([base])
-            .unionByName(log.read(between))
-            .withColumn("place", F.row_number().over(latest_first))
-            .where(F.col("place") <= history)
-            .withColumn("day", F.lit(day))
-        )
-        openings.rewrite([day, *void], lambda _stored: rows)
-    return openings.read([day])
+    first_day = late.agg(day_key(F.min("first_new.publish_time"))).first()[0]
+    if first_day is None:
+        return log.read([])
+    days, reach = log.partitions(), 1
+    while True:
+        in_view = days[max(0, days.index(first_day) - reach) :]
+        rows = lookup(log.read(in_view), late, ["meter_id"])
+        earlier = rows.where(F.struct(*_ORDER) < F.col("first_new")).groupBy("meter_id").count()
+        lacking = late.join(earlier.where(F.col("count") >= history), "meter_id", "left_anti")
+        if in_view == days or lacking.where(day_key(F.col("first_heard")) < in_view[0]).isEmpty():
+            return rows
+        reach *= 2
 
 
 def spike_alerts(spark: SparkSession, table: str) -> PartitionedTable:
     """The table of :func:`start_spike_alerts`, by publish day."""
     columns = "message_id bigint, meter_id string, datetime timestamp, consumption double, recent_peak double"
-    return PartitionedTable(spark, table, StructType.fromDDL(columns))
+    return PartitionedTable(spark, table, StructType.fromDDL(f"{columns}, publish_time timestamp"))
 
 
 def start_spike_alerts(
@@ -68,20 +73,32 @@ def start_spike_alerts(
 ) -> StreamingQuery:
     """Keep a table of :func:`find_spikes`, in publish order whatever the order of arrival.
 
-    A late message changes the history of those published after it. Each micro-batch therefore judges again
-    the days from its earliest one on, which is just the current day while messages arrive in order.
+    New messages are judged against each meter's last ``history``, which are kept for that. A late message
+    changes the history of those published after it, so only its meter is judged again, from the log.
     """
-    spark = messages.sparkSession
+    spark, columns = messages.sparkSession, VALID_MESSAGE_SCHEMA.names
     log, alerts = message_log(spark, progress), spike_alerts(spark, table)
-    openings = PartitionedTable(spark, f"{progress}/openings", VALID_MESSAGE_SCHEMA)
+    recent = PartitionedTable(spark, f"{progress}/recent", _RECENT_SCHEMA, "shard")
+    order = F.struct(*_ORDER)
 
     def write(fresh: DataFrame, _name: str) -> None:
         touched = log.partitions_of(fresh)
         if not touched:
             return
-        days = [day for day in log.partitions() if day >= touched[0]]
-        in_view = _opening(openings, log, touched[0], history).unionByName(log.read(days))
-        spikes = find_spikes(in_view.drop("day"), history, factor)
-        alerts.replace(spikes.withColumn("day", day_key(F.col("publish_time"))), days)
+        for stored in (recent, alerts):
+            stored.recover()
+        arrived = fresh.groupBy("meter_id").agg(F.min(order).alias("first_new"))
+        # Kept messages without an id may have been taken for repeats, so those are read from the log as well.
+        overtaken = (order >= F.col("first_new")) | (F.col("message_id").isNull() & F.col("first_heard").isNotNull())
+        kept = arrived.join(recent.read(), "meter_id", "left").groupBy("meter_id", "first_new")
+        with held(kept.agg(F.bool_or(overtaken).alias("late"), F.min("first_heard").alias("first_heard"))) as meters:
+            known = recent.read().select(*columns).distinct().unionByName(fresh.select(*columns))
+            in_order = lookup(known, meters.where(~F.col("late")), ["meter_id"], "left_semi")
+            in_view = in_order.unionByName(_from_log(log, meters.where("late"), history).select(*columns))
+            raised = alerts.read(day for day in alerts.partitions() if day >= touched[0])
+            due = find_spikes(in_view, history, factor).withColumn("day", day_key(F.col("publish_time")))
+            alerts.exchange(*(own.join(meters, "meter_id").where(order >= F.col("first_new")) for own in (raised, due)))
+        newest = _latest(fresh.withColumn("first_heard", F.col("publish_time")), history)
+        recent.fold_in(newest.withColumn("shard", shard_of("meter_id")), lambda rows: _latest(rows, history))
 
     return start_on_first_deliveries(messages, write, progress, every)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from meterlake.analytics.consumption import electricity_meters
-from meterlake.functions.times import HOUR, QUARTER_HOUR, day_key, period_start, plus_seconds
+from meterlake.functions.times import HOUR, QUARTER_HOUR, day_key, hour_key, period_start, plus_seconds
 from meterlake.ingest.messages import ROUTES, minute_window, partition_day, route_messages, valid_messages
 from meterlake.operators.keyed import first_per_key
 from meterlake.schemas import READING_KEY
-from meterlake.sinks.partitioned import PartitionedTable
+from meterlake.sinks.partitioned import SHARDS, PartitionedTable, shard_of
 from meterlake.sources.meter_file import MeterFileWatcher
 from meterlake.streaming.message_log import start_on_first_deliveries
 from meterlake.streaming.runner import start
@@ -45,29 +47,44 @@ def start_keyed_insert(messages: DataFrame, table: str, progress: str, every: st
     return start(valid_messages(messages), write, progress, every)
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("last_reading", *_ARRIVAL_ORDER, "last_consumption")).alias("newest")
+    per_meter = rows.groupBy("meter_id", "shard").agg(newest, F.max("last_heard").alias("last_heard"))
+    return per_meter.select("meter_id", "shard", "newest.*", "last_heard").select(*rows.columns)
+
+
+class _LastReadings(PartitionedTable):
+    def read(self, partitions: Iterable[str] | None = None, with_batch: bool = False) -> DataFrame:
+        """One current row per meter, whatever older ones have not been merged away yet."""
+        return _newest(super().read(partitions))
+
+
 def last_readings(spark: SparkSession, table: str) -> PartitionedTable:
     """The table of :func:`start_last_reading`, in shards by a hash of the meter."""
     columns = "meter_id string, last_reading timestamp, last_consumption double, last_heard timestamp"
-    return PartitionedTable(spark, table, StructType.fromDDL(columns), "shard")
+    schema = StructType.fromDDL(f"{columns}, publish_time timestamp, message_id bigint")
+    return _LastReadings(spark, table, schema, "shard")
 
 
 def start_last_reading(
-    messages: DataFrame, table: str, progress: str, every: str | None = None, shards: int = 4
+    messages: DataFrame, table: str, progress: str, every: str | None = None, shards: int = SHARDS
 ) -> StreamingQuery:
-    """Keep each meter's newest reading and the time it was last heard. A table keeps its number of ``shards``."""
-    newest = F.max(F.struct("datetime", *_ARRIVAL_ORDER, "consumption"))
-    current = (
-        valid_messages(messages)
-        .groupBy("meter_id")
-        .agg(
-            newest["datetime"].alias("last_reading"),
-            newest["consumption"].alias("last_consumption"),
-            F.max("publish_time").alias("last_heard"),
-        )
-        .withColumn("shard", F.pmod(F.xxhash64("meter_id"), F.lit(shards)).cast("string"))
-    )
+    """Keep each meter's newest reading, the message it came in, and the time the meter was last heard.
+
+    A micro-batch appends a row for each of its meters and reads nothing. A table keeps its number of ``shards``.
+    """
     stored = last_readings(messages.sparkSession, table)
-    return start(current, lambda batch, _name: stored.upsert(batch, ["meter_id"]), progress, every, "update")
+    heard = valid_messages(messages).withColumnsRenamed({"datetime": "last_reading", "consumption": "last_consumption"})
+    heard = heard.withColumns({"last_heard": F.col("publish_time"), "shard": shard_of("meter_id", shards)})
+    return start(heard, lambda batch, _name: stored.fold_in(_newest(batch), _newest), progress, every)
+
+
+def _by_window_hour(windows: DataFrame) -> DataFrame:
+    return windows.withColumn("hour", hour_key(F.col("window_start")))
+
+
+def _summed(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
 def minute_route_counts(spark: SparkSession, table: str) -> PartitionedTable:
@@ -86,26 +103,29 @@ def start_minute_route_counts(
 ) -> StreamingQuery:
     """Count per minute of publishing the messages of each route, and those sent long after their reading.
 
-    Meters are those of the meter file when the stream starts.
+    Messages are routed as ingest routes them: a replaced meter file applies from the next micro-batch.
     """
-    spark = messages.sparkSession
-    known = MeterFileWatcher(meter_file).entries(spark).select("meter_id")
+    meters, stored = MeterFileWatcher(meter_file), minute_route_counts(messages.sparkSession, table)
     late = F.col("publish_time") > plus_seconds(F.col("datetime"), late_seconds)
-    counts = (
-        route_messages(messages, known)
-        .groupBy(minute_window(F.col("publish_time")))
-        .agg(*(F.count_if(F.col("route") == route).alias(route) for route in ROUTES), F.count_if(late).alias("late"))
-        .withColumns({"window_start": F.col("window.start"), "day": partition_day(F.col("window"))})
-        .drop("window")
-    )
-    stored = minute_route_counts(spark, table)
-    return start(counts, lambda batch, _name: stored.upsert(batch, ["window_start"]), progress, every, "update")
+    tallies = [*(F.count_if(F.col("route") == route).alias(route) for route in ROUTES), F.count_if(late).alias("late")]
+
+    def write(batch: DataFrame, name: str) -> None:
+        known = meters.entries(batch.sparkSession).select("meter_id")
+        counts = (
+            route_messages(batch, known, meters.fits(batch.sparkSession))
+            .groupBy(minute_window(F.col("publish_time")))
+            .agg(*tallies)
+            .withColumns({"window_start": F.col("window.start"), "day": partition_day(F.col("window"))})
+        )
+        stored.accumulate(counts.drop("window"), ["window_start"], _summed(*ROUTES, "late"), name)
+
+    return start(messages, write, progress, every)
 
 
 def quarter_hour_totals(spark: SparkSession, table: str) -> PartitionedTable:
-    """The table of :func:`start_quarter_hour_totals`, by the day on which the quarter lies."""
+    """The table of :func:`start_quarter_hour_totals`, by the hour in which the quarter lies."""
     columns = "meter_id string, window_start timestamp, message_count bigint, total double, peak double"
-    return PartitionedTable(spark, table, StructType.fromDDL(columns))
+    return PartitionedTable(spark, table, StructType.fromDDL(columns), "hour")
 
 
 def _per_quarter(readings: DataFrame) -> DataFrame:
@@ -114,14 +134,6 @@ def _per_quarter(readings: DataFrame) -> DataFrame:
     )
 
 
-def _by_window_day(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("day", day_key(F.col("window_start")))
-
-
-def _summed(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
-
-
 def start_quarter_hour_totals(
     messages: DataFrame, table: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
@@ -130,15 +142,15 @@ def start_quarter_hour_totals(
     totals = [*_summed("message_count", "total"), F.max("peak").alias("peak")]
 
     def write(fresh: DataFrame, name: str) -> None:
-        stored.accumulate(_by_window_day(_per_quarter(fresh)), ["meter_id", "window_start"], totals, name)
+        stored.accumulate(_by_window_hour(_per_quarter(fresh)), ["meter_id", "window_start"], totals, name)
 
     return start_on_first_deliveries(messages, write, progress, every)
 
 
 def sliding_site_load(spark: SparkSession, table: str) -> PartitionedTable:
-    """The table of :func:`start_sliding_site_load`, by the day on which the window starts."""
+    """The table of :func:`start_sliding_site_load`, by the hour in which the window starts."""
     columns = "record_number string, window_start timestamp, kwh double, message_count bigint"
-    return PartitionedTable(spark, table, StructType.fromDDL(columns))
+    return PartitionedTable(spark, table, StructType.fromDDL(columns), "hour")
 
 
 def start_sliding_site_load(
@@ -158,6 +170,6 @@ def start_sliding_site_load(
             .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
-        stored.accumulate(_by_window_day(loads), ["record_number", "window_start"], totals, name)
+        stored.accumulate(_by_window_hour(loads), ["record_number", "window_start"], totals, name)
 
     return start_on_first_deliveries(messages, write, progress, every)

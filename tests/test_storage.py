@@ -1,5 +1,6 @@
 """Sources, sinks and scratch space, including what a stop in the middle of a write leaves behind."""
 
+import gzip
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
@@ -19,9 +20,10 @@ from meterlake.sinks.parquet import append_table, create_table, overwrite_table
 from meterlake.sinks.partitioned import PartitionedTable
 from meterlake.sinks.restore import restore_documents, restore_line_files
 from meterlake.sinks.text import write_lines
+from meterlake.sources import files
+from meterlake.sources.files import read_delivery, read_documents
 from meterlake.sources.messages import from_kafka_records, read_message_stream
 from meterlake.sources.meter_file import UnreadableMeterFile, read_meter_entries, read_meter_table
-from meterlake.sources.text import read_delivery, read_documents
 from tests.support import (
     METER_HEADER,
     Stop,
@@ -123,7 +125,7 @@ def test_a_rewrite_stopped_between_delete_and_move_is_completed_once(spark, tabl
 
 
 def test_a_replaced_partition_without_rows_is_emptied(spark, table):
-    table.replace(frame(spark, ROW, [("z", 0, "03")]), ["01", "03"])
+    table.rewrite(["01", "03"], lambda _stored: frame(spark, ROW, [("z", 0, "03")]))
     assert sorted(tuples(table.read())) == [("c", 3, "02"), ("z", 0, "03")]
 
 
@@ -138,13 +140,14 @@ def test_a_batch_written_again_replaces_itself_in_every_partition(spark, tmp_pat
 def test_lines_under_a_header_are_written_verbatim(spark, tmp_path):
     lines = ['#a,"b" \\ c ', '"x",\t y\0z', " ", "é,,茶", "x" * 100_000]
     write_lines(frame(spark, "line string", zip(lines)), F.col("line"), str(tmp_path), "A,B.c", lines_per_file=2)
-    files = [path.read_text("utf-8").split("\n")[:-1] for path in data_files(tmp_path)]
-    assert all(file[0] == "A,B.c" and len(file) <= 3 for file in files)
-    assert sorted(line for file in files for line in file[1:]) == sorted(lines)
+    parts = [path.read_text("utf-8").split("\n")[:-1] for path in data_files(tmp_path)]
+    assert all(file[0] == "A,B.c" and len(file) <= 3 for file in parts)
+    assert sorted(line for file in parts for line in file[1:]) == sorted(lines)
 
 
 def test_documents_make_an_exact_round_trip(spark, tmp_path):
     documents = {"a/b/c": "x\r\n°", "with space+%41[1]": "y", "a/empty one": "", "null": None}
+    documents |= dict.fromkeys(["1/_a_2", "1/.wx_a_3", "1/wx_a_2.gz", "1/wx_a_2017-05-01T00:00", "_2/.x/y"], "{}")
     folder = str(tmp_path / "my documents")
     restore_documents(frame(spark, "file_path string, body string", documents.items()), folder)
     assert sorted(tuples(read_documents(spark, folder))) == sorted(
@@ -152,6 +155,39 @@ def test_documents_make_an_exact_round_trip(spark, tmp_path):
     )
 
 
+def test_only_markers_and_drafts_are_passed_over_and_a_broken_file_has_no_body(spark, tmp_path):
+    # The cut-off archive is made up for the test.
+    contents = {"a": b"1", "packed.gz": gzip.compress(b"2"), "cut.gz": gzip.compress(b"3" * 99)[:-12], ".b.crc": b"4"}
+    for name in (*contents, "_SUCCESS", ".a.crc", "c._COPYING_", f"{files.DRAFT_PREFIX}{'0' * 32}"):
+        (tmp_path / name).write_bytes(contents.get(name, b""))
+    bodies = dict(tuples(read_documents(spark, str(tmp_path))))
+    assert bodies == {"a": "1", "packed.gz": "2", "cut.gz": None, ".b.crc": "4"}
+
+
+@pytest.mark.parametrize(("block_bytes", "chunk_bytes"), [(7, 3), (5, 64), (1, 1), (1000, 4)])
+def test_each_line_is_read_once_wherever_blocks_and_chunks_end(spark, tmp_path, monkeypatch, block_bytes, chunk_bytes):
+    monkeypatch.setattr(files, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(files, "_CHUNK_BYTES", chunk_bytes)
+    content = b"\na\r\nbb\n\n\n" + "é".encode() * 20 + b"\nc\rd\nlast"
+    delivered = {"a.csv": content, "b.csv": content + b"\n", "c.gz": gzip.compress(content), "d.csv": b""}
+    for name, data in delivered.items():
+        (tmp_path / name).write_bytes(data)
+    lines = [line for (line,) in tuples(read_delivery(spark, f"{tmp_path}/*.{{csv,gz}}"), "line")]
+    assert sorted(lines) == sorted(content.decode().splitlines() * 3)
+
+
+def test_appended_rows_are_merged_once_their_files_pile_up(spark, tmp_path, monkeypatch):
+    def greatest(rows):
+        return rows.groupBy("key", "day").agg(F.max("value").alias("value"))
+
+    monkeypatch.setattr(partitioned, "MOST_SMALL_FILES", 2)
+    table, sizes = PartitionedTable(spark, str(tmp_path), StructType.fromDDL("key string, value long")), []
+    for value in (1, 3, 2, 0):
+        table.fold_in(frame(spark, ROW, [("a", value, "01")]), greatest)
+        sizes.append(table.read().count())
+    assert sizes == [1, 2, 1, 2] and tuples(greatest(table.read())) == [("a", "01", 3)]
+
+
 def test_a_restored_file_has_its_lines_in_order(spark, tmp_path):
     lines = spark.range(-5, 3000).select(F.lit("a/b.csv").alias("file_path"), F.col("id").alias("line_no"))
     restore_line_files(lines.withColumn("line", F.col("line_no").cast("string")).repartition(5), str(tmp_path))
