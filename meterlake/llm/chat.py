@@ -71,19 +71,22 @@ def format_conversations(
     tokenizer: Tokenizer,
     template: ChatTemplate = ChatTemplate(),
     loss_roles: Sequence[str] = ("assistant",),
+    learn_to_end: bool = False,
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Render and encode the conversations in rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     The result has ``conv_id``, ``part``, the ``formatted`` text, its ``token_ids`` and a ``loss_mask`` that is
-    true for exactly the tokens of the texts of ``loss_roles``. A conversation is rendered whole, encoded once,
-    and is one row with part 0. One of over ``part_bytes`` is cut between turns and spread over tasks; its rows,
-    in ascending ``part``, add up to the same tokens. Get ``tokenizer`` from :func:`chat_tokenizer`.
+    true for exactly the tokens of the texts of ``loss_roles``, and with ``learn_to_end`` for the marker after
+    each. A conversation is rendered whole, encoded once, and is one row with part 0. One of over ``part_bytes``
+    is cut between turns and spread over tasks; its rows, in ascending ``part``, add up to the same tokens. Get
+    ``tokenizer`` from :func:`chat_tokenizer`.
 
     Turns go by ``turn`` with nulls last, and ties by role, then text. Repeated rows are repeated turns. A null
     role or text is empty, rows with a null id form one conversation, and other columns are ignored.
     """
     definition = turns.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    ending = len(template.turn_end) if learn_to_end else 0
 
     def encode_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encoder = Tokenizer.from_str(definition.value)
@@ -91,7 +94,7 @@ def format_conversations(
             for number, part in enumerate(_parts((row[2:] for row in rows), part_bytes)):
                 formatted, spans = template.render(part)
                 encoding = encoder.encode(formatted, add_special_tokens=False)
-                learnt = [span for span, (role, _) in zip(spans, part) if role in loss_roles]
+                learnt = [(start, end + ending) for (start, end), (role, _) in zip(spans, part) if role in loss_roles]
                 mask = mask_spans(np.array(encoding.offsets), np.array(learnt, np.int64).reshape(-1, 2))
                 yield conv_id, (section << 32) + number, formatted, np.array(encoding.ids, np.int32), mask
 

@@ -151,7 +151,7 @@ def train_language_model(
     head_tokens: int = 1 << 19,
     seed: int = 0,
 ) -> LanguageModel:
-    """Train on every token of every ``text`` with ``passes`` rounds of Baum-Welch.
+    """Train on every token of every ``text`` in so many ``passes`` of Baum-Welch.
 
     ``states`` times ``symbols`` bounds the Markov model, and ``head_tokens`` the part of the counts that is
     broadcast; the latter changes no score. A null text is an end mark alone, and repeated rows count each

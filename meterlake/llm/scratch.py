@@ -6,47 +6,27 @@ over tasks only where neither side is aggregated in the join's own stage.
 
 from __future__ import annotations
 
-from typing import Self
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
 from meterlake.session import setting
-from meterlake.storage import OwnFolder, literal_glob, shared_folder
+from meterlake.storage import held, materialize
 
+# Once a table is written, nothing reads the shuffle files that led to it.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _store(rows: DataFrame) -> tuple[OwnFolder, DataFrame]:
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), "corpus")
-    folder.remove_at_exit()
-    path = f"{folder.path}/rows"
-    # Once the table is written, nothing reads the shuffle files that led to it.
-    with setting(spark, _SHUFFLE_CLEANUP, "true"):
-        rows.write.parquet(path)
-    return folder, spark.read.schema(rows.schema).parquet(literal_glob(path))
-
-
 def lasting_table(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they stay until the application ends."""
-    return _store(rows)[1]
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        return materialize(rows)
 
 
-class Scratch:
+class Scratch(ExitStack):
     """Tables in the shared folder that last for one ``with`` block."""
 
-    def __init__(self) -> None:
-        self._folders: list[OwnFolder] = []
-
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once. This cuts their lineage and outlives any executor."""
-        folder, stored = _store(rows)
-        self._folders.append(folder)
-        return stored
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        for folder in self._folders:
-            folder.remove()
+        with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+            return self.enter_context(held(rows))

@@ -19,7 +19,7 @@ from meterlake.llm.batches import bounds_of, send_to_tasks, struct_array
 from meterlake.llm.columns import Carried
 from meterlake.llm.hashing import permute
 from meterlake.llm.scratch import lasting_table
-from meterlake.storage import require_replaceable
+from meterlake.sinks.parquet import new_table
 
 CELL_ROWS = 64
 MAX_CELLS = 1 << 18
@@ -106,9 +106,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Store the result of :func:`shuffle_into_shards` as a Parquet folder per shard, replacing earlier output.
+    """Store the result of :func:`shuffle_into_shards` as a new Parquet table with a folder per shard.
 
     No further shuffle is needed: each file holds whole cells in the order of their slots.
     """
-    require_replaceable(sharded.sparkSession, folder)
-    sharded.sortWithinPartitions("shard", "slot").write.mode("overwrite").partitionBy("shard").parquet(folder)
+    new_table(sharded.sortWithinPartitions("shard", "slot"), folder, ["shard"])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The bound on the broadcast: so many rows of two numbers, however many keys there are.
-MAX_WORDS = 1 << 21
+MAX_WORDS = 1 << 20
 _KEYS_PER_WORD = 4
 
 

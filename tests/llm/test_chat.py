@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -91,5 +92,12 @@ def test_the_parts_of_an_oversized_conversation_add_up_to_the_whole(spark, token
         assert [value for part in parts for value in part[column]] == whole[column]
 
 
+def test_the_end_of_an_answer_can_be_learnt_too(spark, tokenizer):
+    turns = frame(spark, TURNS, [(1, 0, "user", "Hi"), (1, 1, "assistant", " Hello!")])
+    (row,) = records(format_conversations(turns, tokenizer, learn_to_end=True))
+    learnt = list(compress(row["token_ids"], row["loss_mask"]))
+    assert tokenizer.decode(learnt, skip_special_tokens=False) == " Hello!<|end|>"
+
+
 def test_no_turns_give_no_rows(spark, tokenizer):
     assert conversation_digests(format_conversations(frame(spark, TURNS, []), tokenizer), tokenizer).count() == 0
