@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -11,10 +12,22 @@ from meterlake.llm.columns import let
 
 # The band of 2 * limit + 1 cells and a carry must fit a signed 64-bit number.
 MAX_LIMIT = 30
+_CHARACTER_BYTES = 4
 
 
-def _characters(text: Column) -> Column:
-    return F.when(text == "", F.array()).otherwise(F.split(text, ""))
+def fixed_width(text: Column) -> Column:
+    """``text`` in UTF-32, where a substring is found without reading the characters before it."""
+    return F.encode(text, "UTF-32")
+
+
+def length_of(characters: Column) -> Column:
+    """The number of characters in a :func:`fixed_width` text."""
+    return (F.length(characters) / _CHARACTER_BYTES).cast("int")
+
+
+def piece_of(characters: Column, start: Column, count: Column | int = 1) -> Column:
+    """``count`` characters of a :func:`fixed_width` text from ``start`` on, counted from 0."""
+    return characters.substr(_CHARACTER_BYTES * start + 1, _CHARACTER_BYTES * F.lit(count))
 
 
 def _bit(place: Column) -> Column:
@@ -23,8 +36,8 @@ def _bit(place: Column) -> Column:
 
 def character_parity(text: Column) -> Column:
     """64 bits that tell which characters occur an odd number of times. One edit flips at most two of them."""
-    none = F.lit(0).cast("long")
-    return F.aggregate(_characters(text), none, lambda bits, character: bits.bitwiseXOR(_bit(F.ascii(character))))
+    characters, none = F.when(text == "", F.array()).otherwise(F.split(text, "")), F.lit(0).cast("long")
+    return F.aggregate(characters, none, lambda bits, character: bits.bitwiseXOR(_bit(F.ascii(character))))
 
 
 def alphabet_projections(text: Column, limit: int) -> Column:
@@ -40,19 +53,32 @@ def alphabet_projections(text: Column, limit: int) -> Column:
     return F.array(*(F.xxhash64(F.regexp_replace(text, pattern, "")) for pattern in others))
 
 
-def _common_start(left: Column, right: Column) -> Column:
-    agreeing = F.zip_with(left, right, lambda one, other: one.eqNullSafe(other))
-    return (F.array_position(F.array_append(agreeing, False), False) - 1).cast("int")
+def _longest(most: Column, agree: Callable[[Column], Column]) -> Column:
+    """The greatest count up to ``most`` for which two texts ``agree``, by binary search."""
+
+    def try_step(count: Column, step: Column) -> Column:
+        return F.when(count + step > most, count).when(agree(count + step), count + step).otherwise(count)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(29))]), F.lit(0), try_step)
+
+
+def _middles(left: Column, right: Column) -> Column:
+    """Both texts without the start and the end that they have in common, which leaves their distance as it is."""
+    shorter = F.least(length_of(left), length_of(right))
+
+    def same_start(count: Column) -> Column:
+        return piece_of(left, F.lit(0), count) == piece_of(right, F.lit(0), count)
 
+    def same_end(count: Column) -> Column:
+        return piece_of(left, length_of(left) - count, count) == piece_of(right, length_of(right) - count, count)
 
-def _past_common_start_reversed(pair: Column) -> Column:
-    """Both character arrays of ``pair`` without their common start, back to front, which keeps their distance."""
+    def between(start: Column, end: Column) -> Column:
+        return F.array(*(piece_of(side, start, length_of(side) - start - end) for side in (left, right)))
 
-    def rests(shared: Column) -> Column:
-        cut = {side: F.slice(pair[side], shared + 1, F.size(pair[side])) for side in ("left", "right")}
-        return F.struct(*(F.reverse(rest).alias(side) for side, rest in cut.items()))
+    def past(start: Column) -> Column:
+        return let(_longest(shorter - start, same_end), lambda end: between(start, end))
 
-    return let(_common_start(pair["left"], pair["right"]), rests)
+    return let(_longest(shorter, same_start), past)
 
 
 def _banded_distance(left: Column, right: Column, limit: int) -> Column:
@@ -64,7 +90,7 @@ def _banded_distance(left: Column, right: Column, limit: int) -> Column:
     """
     band = (1 << (2 * limit + 1)) - 1
     above_diagonal = (1 << limit) - 1
-    surplus = F.size(left) - F.size(right)
+    surplus = length_of(left) - length_of(right)
 
     def state(rises: Column, falls: Column, distance: Column) -> Column:
         vectors = rises.cast("long").alias("rises"), falls.cast("long").alias("falls")
@@ -72,9 +98,10 @@ def _banded_distance(left: Column, right: Column, limit: int) -> Column:
 
     def step(before: Column, column: Column) -> Column:
         rises, falls = before["rises"], before["falls"]
+        rows = [column + (bit - limit) for bit in range(2 * limit + 1)]
         hits = [
-            F.when(F.get(left, column + (bit - limit)) == right[column], 1 << bit).otherwise(0)
-            for bit in range(2 * limit + 1)
+            F.when((row >= 0) & (piece_of(left, row) == piece_of(right, column)), 1 << bit).otherwise(0)
+            for bit, row in enumerate(rows)
         ]
 
         def level_cells(matches: Column) -> Column:
@@ -91,16 +118,16 @@ def _banded_distance(left: Column, right: Column, limit: int) -> Column:
             )
 
         level = let(reduce(Column.bitwiseOR, hits).cast("long"), level_cells)
-        return F.when(before["distance"] > limit, before).otherwise(let(level, advanced))
+        is_settled = (before["distance"] > limit) | (column == length_of(right))
+        return F.when(is_settled, before).otherwise(let(level, advanced))
 
     start = state(F.lit(band ^ above_diagonal), F.lit(above_diagonal), F.abs(surplus))
-    return F.aggregate(F.transform(right, lambda _, column: column), start, step)["distance"]
+    return F.aggregate(F.sequence(F.lit(0), length_of(right)), start, step)["distance"]
 
 
 def edit_distance_within(left: Column, right: Column, limit: int) -> Column:
     """The Levenshtein distance of two texts in code points, or ``limit + 1`` if it is greater than ``limit``."""
     if not 0 <= limit <= MAX_LIMIT:
         raise ValueError(f"the limit must be between 0 and {MAX_LIMIT}")
-    pair = F.struct(_characters(left).alias("left"), _characters(right).alias("right"))
-    middles = let(let(pair, _past_common_start_reversed), _past_common_start_reversed)
-    return F.least(let(middles, lambda rest: _banded_distance(rest["left"], rest["right"], limit)), F.lit(limit + 1))
+    middles = let(F.array(fixed_width(left), fixed_width(right)), lambda texts: _middles(texts[0], texts[1]))
+    return F.least(let(middles, lambda rests: _banded_distance(rests[0], rests[1], limit)), F.lit(limit + 1))

@@ -3,7 +3,8 @@
 The edit join is the partition method of Li, Deng, Wang and Feng, "Pass-Join" (2011). A line cut into one more
 segment than there are edits keeps at least one segment intact, and in the other line that segment can only
 start at a few places. Segments and those substrings meet as hashes that include the line's length and the
-segment's number, so only lines with a match are ever moved as text.
+segment's number, so only lines with a match are ever moved as text. A line needs just one earlier partner, so
+the join stops at the first that it verifies and never lists pairs.
 """
 
 from __future__ import annotations
@@ -12,28 +13,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.columns import Carried, reading_order
-from meterlake.llm.edit_distance import alphabet_projections, character_parity, edit_distance_within
+from meterlake.llm.edit_distance import (
+    alphabet_projections,
+    character_parity,
+    edit_distance_within,
+    fixed_width,
+    length_of,
+    piece_of,
+)
 from meterlake.llm.lines import explode_lines, without_lines
 from meterlake.llm.scratch import Scratch, lasting_table
 from meterlake.llm.sieve import attach, fetch, sift
-from meterlake.operators.skew import lookup, spread_join
+from meterlake.operators.skew import lookup
 
 # A segment in more lines than this, such as a stock opening, gets a second key to tell those lines apart.
 CROWDED_SEGMENT = 16
+# The lines that even then share a key are dealt into chunks of about this many, each for a task of its own.
+CHUNK_LINES = 4096
 
 
-def _segment_keys(line: Column, length: Column, max_edits: int) -> Column:
+def _segment_keys(characters: Column, max_edits: int) -> Column:
     """The keys of a line's own segments, then those of the substrings that could be a segment of a line no longer."""
     segments = max_edits + 1
     own, probes = [], []
     for shorter_by in range(segments):
-        other_length = length - shorter_by
-        borders = [(other_length.cast("long") * number / segments).cast("int") for number in range(segments + 1)]
+        other_length = length_of(characters).cast("long") - shorter_by
+        borders = [(other_length * number / segments).cast("int") for number in range(segments + 1)]
         for number in range(segments):
             # Some intact segment has at most ``number`` edits before it, and at most the rest after it.
             after = max_edits - number
             for shift in range(max(-number, shorter_by - after), min(number, shorter_by + after) + 1):
-                piece = line.substr(borders[number] + (shift + 1), borders[number + 1] - borders[number])
+                piece = piece_of(characters, borders[number] + shift, borders[number + 1] - borders[number])
                 (probes if shorter_by or shift else own).append(F.xxhash64(other_length, F.lit(number), piece))
     return F.array(*own, *probes)
 
@@ -51,45 +61,55 @@ def _shared_postings(seen: DataFrame, max_edits: int, scratch: Scratch) -> DataF
     return scratch.table(sift(postings, shared, "key")[0].distinct().join(shared, "key"))
 
 
-def _candidates(postings: DataFrame, texts: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
-    """The ``left`` and ``right`` line keys that share a segment and pass the cheap tests."""
+def _index_entries(postings: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
+    """Each posting with its line. A crowded key gives way to one key for each part of the alphabet."""
+    line = F.col("line")
+    projections = F.when(F.col("in_crowd"), alphabet_projections(line, max_edits))
+    described = texts.withColumns({"parity": character_parity(line), "projections": projections})
     finer = F.transform("projections", lambda projection, part: F.xxhash64(F.col("key"), part, projection))
-    entries = scratch.table(
-        postings.join(texts.drop("line"), "line_key").select(
-            F.explode(F.when(F.col("crowded"), finer).otherwise(F.array("key"))).alias("key"),
-            "is_segment",
-            F.struct("length", "line_key", "parity").alias("entry"),
-        )
+    key = F.explode(F.when(F.col("crowded"), finer).otherwise(F.array("key"))).alias("key")
+    return postings.join(described, "line_key").select(key, "is_segment", "line_key", "first", "parity", "line")
+
+
+def _near_an_earlier_line(entries: DataFrame, max_edits: int) -> DataFrame:
+    """The ``line_key`` of every line within ``max_edits`` of a different one that appears before it."""
+    counts = entries.groupBy("key").agg(F.ceil(F.count("*") / CHUNK_LINES).alias("chunks"))
+    entries, chunks = lookup(entries, counts.where(F.col("chunks") > 1), ["key"], "left"), F.nvl("chunks", F.lit(1))
+    earlier = entries.withColumn("chunk", F.pmod(F.xxhash64("line_key"), chunks)).alias("earlier")
+    later = entries.withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1))).alias("later")
+    may_be_close = (
+        (F.bit_count(F.col("later.parity").bitwiseXOR(F.col("earlier.parity"))) <= 2 * max_edits)
+        & (F.col("later.is_segment") | F.col("earlier.is_segment"))
+        & (F.col("earlier.first") < F.col("later.first"))
     )
-    index = entries.where("is_segment").select("key", F.col("entry").alias("indexed"))
-    met = spread_join(entries.select("key", F.col("entry").alias("probing")), index, ["key"])
-    flipped = F.bit_count(F.col("indexed.parity").bitwiseXOR(F.col("probing.parity")))
-    met = met.where((flipped <= 2 * max_edits) & (F.col("indexed") < F.col("probing")))
-    return met.select(F.col("indexed.line_key").alias("left"), F.col("probing.line_key").alias("right")).distinct()
+    distance = F.when(may_be_close, edit_distance_within(F.col("later.line"), F.col("earlier.line"), max_edits))
+    same_chunk = [F.col(f"later.{name}") == F.col(f"earlier.{name}") for name in ("key", "chunk")]
+    close = later.join(earlier.hint("merge"), [*same_chunk, distance <= max_edits], "left_semi")
+    return close.select("line_key").distinct()
 
 
-def _near_repeats(lines: DataFrame, seen: DataFrame, firsts: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
-    """The ``line_key`` of every line within ``max_edits`` of a different line that appears earlier."""
+def _removals(lines: DataFrame, seen: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
+    """Per ``doc_key``, the lines that come after an equal or close one. Lines that meet no other are left out early."""
     postings = _shared_postings(seen, max_edits, scratch)
-    involved = postings.groupBy("line_key").agg(F.max("crowded").alias("in_crowd"))
-    involved = scratch.table(involved.join(firsts.select("line_key", "first"), "line_key"))
-    line = F.col("line")
-    texts = scratch.table(
-        fetch(lines.select("line_key", "line"), involved, "line_key").withColumns(
-            {
-                "length": F.length(line),
-                "parity": character_parity(line),
-                "projections": F.when(F.col("in_crowd"), alphabet_projections(line, max_edits)),
-            }
+    repeated = seen.groupBy("line_key").count().where(F.col("count") > 1).drop("count")
+    posted = postings.groupBy("line_key").agg(F.max("crowded").alias("in_crowd"))
+    partnered = scratch.table(repeated.join(posted, "line_key", "full"))
+    places = sift(seen.drop("keys"), partnered, "line_key")[0]
+    firsts = scratch.table(places.groupBy("line_key").agg(F.min("at").alias("first")).join(partnered, "line_key"))
+
+    texts = fetch(lines.select("line_key", "line"), firsts.dropna(subset=["in_crowd"]), "line_key")
+    near = _near_an_earlier_line(scratch.table(_index_entries(postings, texts, max_edits)), max_edits)
+    judged = scratch.table(firsts.join(near.withColumn("near", F.lit(True)), "line_key", "left"))
+    is_first = F.col("at") == F.col("first")
+    return (
+        places.join(judged, "line_key")
+        .where(F.col("near") | ~is_first)
+        .groupBy(F.col("at.doc_key").alias("doc_key"))
+        .agg(
+            F.sort_array(F.collect_set("at.line_no")).alias("removed_lines"),
+            F.size(F.collect_set(F.when(is_first, F.col("at.line_no")))).cast("long").alias("n_near"),
         )
     )
-    pairs = scratch.table(_candidates(postings, texts, max_edits, scratch))
-    for side in ("left", "right"):
-        known = texts.select("line_key", "line", "first").toDF(side, f"{side}_line", f"{side}_first")
-        pairs = pairs.join(known, side)
-    close = pairs.where(edit_distance_within(F.col("left_line"), F.col("right_line"), max_edits) <= max_edits)
-    later = F.when(F.col("left_first") > F.col("right_first"), F.col("left")).otherwise(F.col("right"))
-    return close.select(later.alias("line_key")).distinct()
 
 
 def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_near_length: int = 20) -> DataFrame:
@@ -107,22 +127,12 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_near_length: int = 20)
     if min_near_length <= 2 * max_edits:
         raise ValueError("min_near_length must be more than twice max_edits")
     carried = Carried(docs)
-    lines = explode_lines(carried).withColumn("length", F.length("line"))
-    keys = F.when(F.col("length") >= min_near_length, _segment_keys(F.col("line"), F.col("length"), max_edits))
+    lines, characters = explode_lines(carried), F.col("characters")
+    keys = F.when(length_of(characters) >= min_near_length, _segment_keys(characters, max_edits))
+    encoded = lines.withColumn("characters", fixed_width(F.col("line")))
     with Scratch() as scratch:
-        seen = scratch.table(lines.select("line_key", reading_order("line_no").alias("at"), keys.alias("keys")))
-        places = seen.select("line_key", "at")
-        firsts = scratch.table(places.groupBy("line_key").agg(F.min("at").alias("first"), F.count("*").alias("times")))
-        near = _near_repeats(lines, seen, firsts, max_edits, scratch).withColumn("near", F.lit(True))
-        repeats = scratch.table(firsts.join(near, "line_key", "left").where(F.col("near") | (F.col("times") > 1)))
-        is_first = F.col("at") == F.col("first")
-        removed = lookup(places, repeats, ["line_key"]).where(F.col("near") | ~is_first)
-        removals = lasting_table(
-            removed.groupBy(F.col("at.doc_key").alias("doc_key")).agg(
-                F.sort_array(F.collect_set("at.line_no")).alias("removed_lines"),
-                F.size(F.collect_set(F.when(is_first, F.col("at.line_no")))).cast("long").alias("n_near"),
-            )
-        )
+        seen = scratch.table(encoded.select("line_key", reading_order("line_no").alias("at"), keys.alias("keys")))
+        removals = lasting_table(_removals(lines, seen, max_edits, scratch))
     return carried.restore(
         attach(carried.keyed(), removals, "doc_key"),
         text=without_lines(carried["text"], F.col("removed_lines")),

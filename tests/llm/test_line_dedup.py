@@ -65,6 +65,7 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, request, monkeypatch, m
     if is_crowded:
         request.getfixturevalue("crowded")
         monkeypatch.setattr(line_dedup, "CROWDED_SEGMENT", 1)
+        monkeypatch.setattr(line_dedup, "CHUNK_LINES", 2)
     chance = random.Random(max_edits)
     bases = [prose(n, 9)[: 19 + n % 16] for n in range(70)] + ["ab" * 12, "ok", "", " "]
     lines = [edited(chance.choice(bases), chance.randint(0, 3), chance) for _ in range(260)]
