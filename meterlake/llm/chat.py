@@ -82,8 +82,9 @@ def format_conversations(
     is cut between turns and spread over tasks; its rows, in ascending ``part``, add up to the same tokens. Get
     ``tokenizer`` from :func:`chat_tokenizer`.
 
-    Turns go by ``turn`` with nulls last, and ties by role, then text. Repeated rows are repeated turns. A null
-    role or text is empty, rows with a null id form one conversation, and other columns are ignored.
+    Turns go by ``turn`` with nulls last, and ties by role, then text. Repeated rows are repeated turns. A null role
+    or text is empty, rows with a null id form one conversation, and other columns are ignored. A single turn is
+    never cut, however long, and no turns give no rows.
     """
     definition = turns.sparkSession.sparkContext.broadcast(tokenizer.to_str())
     ending = len(template.turn_end) if learn_to_end else 0

@@ -114,8 +114,9 @@ def find_contamination(
     distinct ``item_ids`` as sorted strings, and ``contaminated``: some words are hit, and ``hit_percent`` or
     more of all. The benchmark is measured, and broadcast in parts of about ``part_bytes``.
 
-    A null text has no words, and an item without words matches nothing. An item with a null id hits words but
-    is not listed. Items that repeat or share an id are listed once, and repeated documents get equal results.
+    A null text has no words, and an item without words matches nothing. An item with a null id hits words but is
+    not listed. Items that repeat or share an id are listed once, and repeated documents get equal results. No rows
+    give no rows, and a result column replaces an input column of its name.
     """
     if window_words < 1:
         raise ValueError("a window has at least one word")

@@ -206,8 +206,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row without its text, but with ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the model's exact log10 probability of the whole text, by the scaled forward recursion.
-    ``base_score`` is that of the add-one unigram model, as a yardstick, and ``n_known`` counts the tokens seen
-    in training. A null or empty text is one token, its end. Repeated rows are each scored.
+    ``base_score`` is that of the add-one unigram model, as a yardstick, and ``n_known`` counts the tokens seen in
+    training. A null or empty text is one token, its end. Repeated rows are each scored. No rows give no rows, and a
+    result column replaces an input column of its name.
     """
     carried = Carried(docs)
     with Scratch() as scratch:

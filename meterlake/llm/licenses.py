@@ -155,11 +155,11 @@ def scan_licenses(
     """Every row with the distinct ``licenses`` that its text states, sorted, and the ``findings`` behind them.
 
     A finding has the ``license``, its ``start`` and ``end`` in code points, the ``saved_bytes``, and the
-    ``differences`` as ``expected`` and ``found`` words, none if the wording is exact. Up to
-    ``max_changed_share`` of a template's words may differ, so a one-line notice must be exact. Of templates
-    that fit the same place, the one with most agreeing words wins, then the one that saves most. Each
-    template must contain one of the ``cues``. A null or empty text has no findings, a long one is scanned to
-    its end, and repeated rows get equal results.
+    ``differences`` as ``expected`` and ``found`` words, none if the wording is exact. Up to ``max_changed_share``
+    of a template's words may differ, so a one-line notice must be exact. Of templates that fit the same place, the
+    one with most agreeing words wins, then the one that saves most. Each template must contain one of the ``cues``.
+    A null or empty text has no findings, a long one is scanned to its end, and repeated rows get equal results. No
+    rows give no rows, and a result column replaces an input column of its name.
     """
     if not 0 <= max_changed_share < 0.5:
         raise ValueError("max_changed_share must be at least 0 and under a half")

@@ -229,8 +229,9 @@ def mix_sources(
     last of each epoch, and shards have ``shard_blocks`` slots, except the last. The plan depends on the rows
     and the seed alone, not on their order or partitions.
 
-    Null is a source like any other. A null or empty text has size 0 and is never taken. Rows that repeat id,
-    source and text are separate documents here, and get their further columns from any one of them.
+    Null is a source like any other. A null or empty text has size 0 and is never taken. Rows that repeat id, source
+    and text are separate documents here, and get their further columns from any one of them. No rows give an empty
+    mix, and ``epoch`` replaces an input column of that name.
     """
     carried, spark = Carried(docs), docs.sparkSession
     named = [carried[name].alias(name) for name in ("doc_id", "source")]

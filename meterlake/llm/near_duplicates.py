@@ -74,10 +74,10 @@ def _grouped(docs: Carried, width: int, similarity: float) -> DataFrame:
         placed = scratch.table(placed.withColumn("component", F.coalesce("component", "set_id")))
         leaders = placed.groupBy("component").agg(F.min("first").alias("leader"))
         n_links = F.col("weight") - 1 + F.coalesce("links", F.lit(0))
-        verdicts = lookup(placed, leaders, ["component"]).select("set_id", "leader", n_links.alias("n_links"))
+        outcomes = lookup(placed, leaders, ["component"]).select("set_id", "leader", n_links.alias("n_links"))
         has_words = F.col("size") > 0
         return lasting_table(
-            members.join(scratch.table(verdicts), "set_id").select(
+            members.join(scratch.table(outcomes), "set_id").select(
                 "doc_id",
                 "doc_key",
                 F.col("size").alias("n_shingles"),
@@ -95,8 +95,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
     No link is missed; shingles are compared by 64-bit hashes. ``n_links`` counts the other rows that a row is
     linked to, copies and repeated rows included, and ``component_id`` is the least id that links lead to.
 
-    A null text, or one without words, has an empty set and no links. Rows that share an id are linked only by
-    their texts. A null id names a component only if that has no other.
+    A null text, or one without words, has an empty set and no links. Rows that share an id are linked only by their
+    texts. A null id names a component only if that has no other. No rows give no rows.
     """
     grouped = _grouped(Carried(docs), shingle_words, similarity)
     return grouped.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links")

@@ -137,10 +137,11 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), h
     the ``removed_lines`` (numbered from 0), their ``removed_chars``, ``depleted``, and ``kept``, which holds
     if the document neither failed nor is depleted.
 
-    Documents with the same text count once towards a line's frequency, so copies do not wipe each other out
-    before deduplication can keep one; repeated rows therefore change nothing either. Rows with a null host
-    form a host of their own. A null or empty text has no words, stays as it is and fails the base rules.
-    Lines without a word are never removed. A value exactly at a limit passes.
+    Documents with the same text count once towards a line's frequency, so copies do not wipe each other out before
+    deduplication can keep one; repeated rows therefore change nothing either. Rows with a null host form a host of
+    their own. A null or empty text has no words, stays as it is and fails the base rules. Lines without a word are
+    never removed. A value exactly at a limit passes. No rows give no rows, and a result column replaces an input
+    column of its name.
     """
     carried = Carried(docs)
     found = attach(carried.keyed(host), _boilerplate(carried, host, rules), "doc_key")

@@ -75,10 +75,11 @@ class CommunicationMatrix(NamedTuple):
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Every row of any table with a ``shard`` from 0 and a ``slot``, gapless from 0, in uniformly random order.
 
-    Shard sizes are at most one row apart, the lower shards being the larger. Values are never looked at, so
-    nulls, long texts and repeated rows are rows like any other, and equal rows cannot crowd a task. The input
-    is stored once, which fixes each row's place in its partition whatever executors are lost. The same seed
-    gives the same order for an input that is read in the same partitions.
+    Shard sizes are at most one row apart, the lower shards being the larger. Values are never looked at, so nulls,
+    long texts and repeated rows are rows like any other, and equal rows cannot crowd a task. The input is stored
+    once, which fixes each row's place in its partition whatever executors are lost. The same seed gives the same
+    order for an input that is read in the same partitions. No rows give no rows, and a result column replaces an
+    input column of its name.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
