@@ -141,10 +141,6 @@ class OwnFolder:
         self._file_system, self._location = _resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
 
-    def names(self) -> list[str]:
-        """The names of what the folder holds."""
-        return [item.name for item in listing(self._spark, self.path)]
-
     def remove(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._location, True)
