@@ -22,7 +22,7 @@ def fixed_width(text: Column) -> Column:
 
 def length_of(characters: Column) -> Column:
     """The number of characters in a :func:`fixed_width` text."""
-    return (F.length(characters) / _CHARACTER_BYTES).cast("int")
+    return F.shiftright(F.length(characters), 2)
 
 
 def piece_of(characters: Column, start: Column, count: Column | int = 1) -> Column:

@@ -9,7 +9,9 @@ the join stops at the first that it verifies and never lists pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import product
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.columns import Carried, reading_order
@@ -32,20 +34,24 @@ CROWDED_SEGMENT = 16
 CHUNK_LINES = 4096
 
 
-def _segment_keys(characters: Column, max_edits: int) -> Column:
-    """The keys of a line's own segments, then those of the substrings that could be a segment of a line no longer."""
-    segments = max_edits + 1
+def _with_segment_keys(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """Add ``keys``: of a line's own segments, then of the substrings that could be a segment of a line no longer.
+
+    Segments are equally long, but the last takes the remainder. Lengths and sizes are columns of their own,
+    because spelling them out in every key makes the generated code too long for the JVM to compile.
+    """
+    steps = range(max_edits + 1)
+    lines = lines.withColumn("characters", F.coalesce(fixed_width(F.col("line")), F.lit(b"")))
+    lines = lines.withColumns({f"length_{by}": length_of(F.col("characters")) - by for by in steps})
+    lines = lines.withColumns({f"size_{by}": F.expr(f"int(nvl(length_{by} div {len(steps)}, 0))") for by in steps})
     own, probes = [], []
-    for shorter_by in range(segments):
-        other_length = length_of(characters).cast("long") - shorter_by
-        borders = [(other_length * number / segments).cast("int") for number in range(segments + 1)]
-        for number in range(segments):
-            # Some intact segment has at most ``number`` edits before it, and at most the rest after it.
-            after = max_edits - number
-            for shift in range(max(-number, shorter_by - after), min(number, shorter_by + after) + 1):
-                piece = piece_of(characters, borders[number] + shift, borders[number + 1] - borders[number])
-                (probes if shorter_by or shift else own).append(F.xxhash64(other_length, F.lit(number), piece))
-    return F.array(*own, *probes)
+    for shorter_by, number in product(steps, steps):
+        length, size, after = F.col(f"length_{shorter_by}"), F.col(f"size_{shorter_by}"), max_edits - number
+        # Some intact segment has at most ``number`` edits before it, and at most the rest after it.
+        for shift in range(max(-number, shorter_by - after), min(number, shorter_by + after) + 1):
+            piece = piece_of(F.col("characters"), size * number + shift, size if after else length - size * number)
+            (probes if shorter_by or shift else own).append(F.xxhash64(length, F.lit(number), piece))
+    return lines.withColumn("keys", F.when(F.col("length_0") >= min_length, F.array(*own, *probes)))
 
 
 def _shared_postings(seen: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
@@ -127,11 +133,10 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_near_length: int = 20)
     if min_near_length <= 2 * max_edits:
         raise ValueError("min_near_length must be more than twice max_edits")
     carried = Carried(docs)
-    lines, characters = explode_lines(carried), F.col("characters")
-    keys = F.when(length_of(characters) >= min_near_length, _segment_keys(characters, max_edits))
-    encoded = lines.withColumn("characters", fixed_width(F.col("line")))
+    lines = explode_lines(carried)
+    keyed = _with_segment_keys(lines, max_edits, min_near_length)
     with Scratch() as scratch:
-        seen = scratch.table(encoded.select("line_key", reading_order("line_no").alias("at"), keys.alias("keys")))
+        seen = scratch.table(keyed.select("line_key", reading_order("line_no").alias("at"), "keys"))
         removals = lasting_table(_removals(lines, seen, max_edits, scratch))
     return carried.restore(
         attach(carried.keyed(), removals, "doc_key"),
