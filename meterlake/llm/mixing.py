@@ -260,7 +260,8 @@ def mix_sources(
     spanned = F.sequence(F.expr(f"offset div {block_words:d}"), F.expr(f"(offset + size - 1) div {block_words:d}"))
     pieces = layout.where(F.col("size") > 0).withColumn("block", F.explode(spanned))
     first, last = F.greatest(start, block_start), F.least(end, block_start + F.col("room"))
-    placements = pieces.join(slots, ["source_no", "block"]).where(first < last)
+    # Spark sizes the slots by the few rows they are generated from, and would otherwise broadcast them all.
+    placements = pieces.join(slots.hint("merge"), ["source_no", "block"]).where(first < last)
     placements = placements.select(
         *("shard", "slot", "epoch", "doc_id", "doc_key", "source_no", "offset", "size"),
         (first - start).cast("int").alias("first_word"),
