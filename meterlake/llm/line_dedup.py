@@ -128,7 +128,8 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 2, min_near_length: int = 20)
 
     Every row comes back with ``text`` cleaned, the ``removed_lines`` (numbered from 0), and ``n_near``: how
     many of those had no equal before them. A null or empty text stays as it is. Repeated rows are one
-    document, so they do not empty each other.
+    document, so they do not empty each other. No rows give no rows, and a result column replaces an input
+    column of its name.
     """
     if min_near_length <= 2 * max_edits:
         raise ValueError("min_near_length must be more than twice max_edits")

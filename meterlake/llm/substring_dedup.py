@@ -58,7 +58,8 @@ def dedupe_substrings(
     Every row comes back with ``text`` cleaned, the ``removed_spans`` as ``start`` and ``end`` code points of the
     original text, the ``removed_words`` in them, and the line numbers of the ``removed_paragraphs``. White space
     around a span stays. Earlier means a smaller ``doc_id`` (null last); between texts that share an id a hash
-    decides. Null and empty texts stay as they are, and repeated rows are one document.
+    decides. Null and empty texts stay as they are, and repeated rows are one document. No rows give no rows,
+    and a result column replaces an input column of its name.
     """
     if min_words < 1 or shingle_words < 1:
         raise ValueError("min_words and shingle_words must be positive")
