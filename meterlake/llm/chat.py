@@ -11,10 +11,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from meterlake.llm.batches import map_to_rows, numpy_lists, python_rows
+from meterlake.llm.batches import map_to_rows, numpy_lists, python_rows, send_to_tasks
 from meterlake.llm.chat_template import ChatTemplate
+from meterlake.llm.chat_tokenizers import ChatTokenizer
 from meterlake.operators.skew import lookup
 
 # A conversation of more text than this, far beyond any context window, is stored as several rows.
@@ -22,17 +22,6 @@ PART_BYTES = 1 << 20
 _TURN_BYTES = 32
 
 
-def chat_tokenizer(path: str, template: ChatTemplate = ChatTemplate()) -> Tokenizer:
-    """The tokenizer of a ``tokenizers`` JSON file, with one token for each marker, so none reaches across a turn."""
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.add_special_tokens(list(template.markers))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    # A post-processor may trim spaces from offsets or add tokens of its own.
-    tokenizer.post_processor = None
-    return tokenizer
-
-
 def mask_spans(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
     """Which tokens overlap any span. Both are ascending ``(start, end)`` rows, so binary search finds each run."""
     spans = spans[spans[:, 0] < spans[:, 1]]
@@ -68,7 +57,7 @@ def _parts(turns: Iterable[tuple[str, str]], limit: int) -> Iterator[list[tuple[
 
 def format_conversations(
     turns: DataFrame,
-    tokenizer: Tokenizer,
+    tokenizer: ChatTokenizer,
     template: ChatTemplate = ChatTemplate(),
     loss_roles: Sequence[str] = ("assistant",),
     learn_to_end: bool = False,
@@ -80,24 +69,23 @@ def format_conversations(
     true for exactly the tokens of the texts of ``loss_roles``, and with ``learn_to_end`` for the marker after
     each. A conversation is rendered whole, encoded once, and is one row with part 0. One of over ``part_bytes``
     is cut between turns and spread over tasks; its rows, in ascending ``part``, add up to the same tokens. Get
-    ``tokenizer`` from :func:`chat_tokenizer`.
+    ``tokenizer`` from :func:`meterlake.llm.chat_tokenizers.chat_tokenizer`.
 
     Turns go by ``turn`` with nulls last, and ties by role, then text. Repeated rows are repeated turns. A null role
     or text is empty, rows with a null id form one conversation, and other columns are ignored. A single turn is
     never cut, however long, and no turns give no rows.
     """
-    definition = turns.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    shared = send_to_tasks(turns.sparkSession, tokenizer)
     ending = len(template.turn_end) if learn_to_end else 0
 
     def encode_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        encoder = Tokenizer.from_str(definition.value)
         for (conv_id, section), rows in groupby(python_rows(batches), itemgetter(0, 1)):
             for number, part in enumerate(_parts((row[2:] for row in rows), part_bytes)):
                 formatted, spans = template.render(part)
-                encoding = encoder.encode(formatted, add_special_tokens=False)
+                ids, offsets = shared.value.encode(formatted)
                 learnt = [(start, end + ending) for (start, end), (role, _) in zip(spans, part) if role in loss_roles]
-                mask = mask_spans(np.array(encoding.offsets), np.array(learnt, np.int64).reshape(-1, 2))
-                yield conv_id, (section << 32) + number, formatted, np.array(encoding.ids, np.int32), mask
+                mask = mask_spans(offsets, np.array(learnt, np.int64).reshape(-1, 2))
+                yield conv_id, (section << 32) + number, formatted, ids, mask
 
     ordered = _sectioned(turns, part_bytes).repartition("conv_id", "section")
     ordered = ordered.sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text").drop("turn")
@@ -106,7 +94,7 @@ def format_conversations(
 
 
 def conversation_digests(
-    formatted: DataFrame, tokenizer: Tokenizer, template: ChatTemplate = ChatTemplate()
+    formatted: DataFrame, tokenizer: ChatTokenizer, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
     """Decode the token ids of :func:`format_conversations`, to check them against the turns they came from.
 
@@ -114,10 +102,9 @@ def conversation_digests(
     and ``loss_sha256`` of the unescaped text under the mask; ``formatted_chars``; ``n_tokens``. A digest runs
     through its input in order, so the parts of one conversation stream through one task, one at a time.
     """
-    definition = formatted.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    shared = send_to_tasks(formatted.sparkSession, tokenizer)
 
     def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        decoder = Tokenizer.from_str(definition.value)
         rows = (
             row
             for conv_ids, _, ids, masks in (batch.columns for batch in batches)
@@ -127,8 +114,8 @@ def conversation_digests(
             of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
             n_turns = loss_chars = formatted_chars = n_tokens = 0
             for _, ids, mask in parts:
-                text = decoder.decode(ids.tolist(), skip_special_tokens=False)
-                learnt = template.unescape(decoder.decode(ids[mask].tolist(), skip_special_tokens=False))
+                text = shared.value.decode(ids.tolist())
+                learnt = template.unescape(shared.value.decode(ids[mask].tolist()))
                 turns = template.parse(text)
                 of_turns.update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
                 of_loss.update(learnt.encode())

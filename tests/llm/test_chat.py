@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from functools import cache
 from itertools import compress
 from pathlib import Path
 
@@ -12,19 +13,26 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from meterlake.llm.chat import chat_tokenizer, conversation_digests, format_conversations, mask_spans
+from meterlake.llm.chat import conversation_digests, format_conversations, mask_spans
 from meterlake.llm.chat_template import COMMON_MARKERS, ChatTemplate
+from meterlake.llm.chat_tokenizers import chat_tokenizer
 from tests.llm.corpus import assert_same_bag, prose
 from tests.support import frame, records, sample_rows, tuples
 
 TURNS = "conv_id long, turn long, role string, text string"
 TEMPLATE = ChatTemplate()
+VOCABULARIES = ("byte_bpe_50k.json", "byte_bpe_50k.tiktoken")
 AWKWARD = st.lists(st.sampled_from([*TEMPLATE.markers, *COMMON_MARKERS, *"\\<|>[ \n😀", "<|end"])).map("".join)
 
 
-@pytest.fixture(scope="module")
-def tokenizer():
-    return chat_tokenizer(str(Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json"))
+@cache
+def tokenizer_of(name):
+    return chat_tokenizer(str(Path(os.environ["TOKENIZER_DIR"]) / name))
+
+
+@pytest.fixture(params=VOCABULARIES)
+def tokenizer(request):
+    return tokenizer_of(request.param)
 
 
 def plain_digests(rows):
@@ -47,6 +55,24 @@ def test_rendering_is_reversible_and_leaves_no_control_string(turns):
     assert not any(marker in formatted for marker in COMMON_MARKERS)
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.tuples(AWKWARD, AWKWARD | st.text("ab'sé€語😀 1.\n\t")), max_size=4))
+def test_both_forms_of_a_vocabulary_give_the_same_tokens_and_offsets(turns):
+    formatted, _ = TEMPLATE.render(turns)
+    found = []
+    for tokenizer in map(tokenizer_of, VOCABULARIES):
+        ids, offsets = tokenizer.encode(formatted)
+        found.append(([tokenizer.decode([token]) for token in ids.tolist()], offsets.tolist()))
+    assert found[0] == found[1]
+
+
+@pytest.mark.parametrize(("run", "times"), [(" ", 1_100_000), ("ab", 50_000), ("😀", 20_000)])
+def test_an_overlong_run_makes_a_round_trip(tokenizer, run, times):
+    formatted, _ = TEMPLATE.render([("assistant", f"{run * times}x")])
+    ids, offsets = tokenizer.encode(formatted)
+    assert tokenizer.decode(ids.tolist()) == formatted and offsets[-1, 1] == len(formatted)
+
+
 def test_markers_that_a_text_could_complete_are_refused():
     with pytest.raises(ValueError, match="first character"):
         ChatTemplate(turn_end="###")
@@ -96,7 +122,7 @@ def test_the_end_of_an_answer_can_be_learnt_too(spark, tokenizer):
     turns = frame(spark, TURNS, [(1, 0, "user", "Hi"), (1, 1, "assistant", " Hello!")])
     (row,) = records(format_conversations(turns, tokenizer, learn_to_end=True))
     learnt = list(compress(row["token_ids"], row["loss_mask"]))
-    assert tokenizer.decode(learnt, skip_special_tokens=False) == " Hello!<|end|>"
+    assert tokenizer.decode(learnt) == " Hello!<|end|>"
 
 
 def test_no_turns_give_no_rows(spark, tokenizer):
