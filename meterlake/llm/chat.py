@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from meterlake.llm.batches import map_to_rows, numpy_lists, python_rows, send_to_tasks
 from meterlake.llm.chat_template import ChatTemplate
 from meterlake.llm.chat_tokenizers import ChatTokenizer
+from meterlake.llm.scratch import lasting_table
 from meterlake.operators.skew import lookup
 
 # A conversation of more text than this, far beyond any context window, is stored as several rows.
 PART_BYTES = 1 << 20
 _TURN_BYTES = 32
+_ENCODED = "part long, formatted string, token_ids array<int>, loss_mask array<boolean>"
 
 
 def mask_spans(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
@@ -31,16 +33,17 @@ def mask_spans(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return np.cumsum(np.bincount(firsts, minlength=places) - np.bincount(ends, minlength=places))[:-1] > 0
 
 
-def _sectioned(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """The turns with a ``section``: 0, but for an oversized conversation the range of turn numbers they are in."""
+def _by_size(turns: DataFrame, part_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The turns of ordinary conversations, with ``section`` 0, and those of oversized ones, by ranges of turns."""
     turns = turns.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     turns = turns.withColumn("conversation", F.xxhash64("conv_id"))
     sections = F.ceil(F.sum(F.octet_length("text") + _TURN_BYTES) / part_bytes).alias("sections")
     number = F.col("turn").cast("double")
     extents = turns.groupBy("conversation").agg(sections, F.min(number).alias("low"), F.max(number).alias("high"))
-    placed = lookup(turns, extents.where(F.col("sections") > 1), ["conversation"], "left")
+    extents = lasting_table(extents.where(F.col("sections") > 1))
     section = F.floor(F.col("sections") * (number - F.col("low")) / (F.col("high") - F.col("low") + 1))
-    return placed.select("conv_id", F.coalesce(section, "sections", F.lit(0)).alias("section"), "role", "text", "turn")
+    ordinary, oversized = (lookup(turns, extents, ["conversation"], how) for how in ("left_anti", "inner"))
+    return ordinary.withColumn("section", F.lit(0)), oversized.withColumn("section", F.coalesce(section, "sections"))
 
 
 def _parts(turns: Iterable[tuple[str, str]], limit: int) -> Iterator[list[tuple[str, str]]]:
@@ -67,9 +70,9 @@ def format_conversations(
 
     The result has ``conv_id``, ``part``, the ``formatted`` text, its ``token_ids`` and a ``loss_mask`` that is
     true for exactly the tokens of the texts of ``loss_roles``, and with ``learn_to_end`` for the marker after
-    each. A conversation is rendered whole, encoded once, and is one row with part 0. One of over ``part_bytes``
-    is cut between turns and spread over tasks; its rows, in ascending ``part``, add up to the same tokens. Get
-    ``tokenizer`` from :func:`meterlake.llm.chat_tokenizers.chat_tokenizer`.
+    each. A conversation is rendered ``whole``, encoded once, and is one row with part 0. One of over ``part_bytes``
+    has ``whole`` false and is cut between turns and spread over tasks; its rows, in ascending ``part``, add up to
+    the same tokens. Get ``tokenizer`` from :func:`meterlake.llm.chat_tokenizers.chat_tokenizer`.
 
     Turns go by ``turn`` with nulls last, and ties by role, then text. Repeated rows are repeated turns. A null role
     or text is empty, rows with a null id form one conversation, and other columns are ignored. A single turn is
@@ -87,10 +90,15 @@ def format_conversations(
                 mask = mask_spans(offsets, np.array(learnt, np.int64).reshape(-1, 2))
                 yield conv_id, (section << 32) + number, formatted, ids, mask
 
-    ordered = _sectioned(turns, part_bytes).repartition("conv_id", "section")
-    ordered = ordered.sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text").drop("turn")
-    columns = "part long, formatted string, token_ids array<int>, loss_mask array<boolean>"
-    return map_to_rows(ordered, encode_conversations, f"conv_id {dict(ordered.dtypes)['conv_id']}, {columns}", 64)
+    def encoded(sections: DataFrame, whole: bool) -> DataFrame:
+        key, order = ("conv_id", "section"), (F.asc_nulls_last("turn"), "role", "text")
+        ordered = sections.repartition(*key).sortWithinPartitions(*key, *order).select(*key, "role", "text")
+        columns = f"conv_id {dict(ordered.dtypes)['conv_id']}, {_ENCODED}"
+        return map_to_rows(ordered, encode_conversations, columns, 64).withColumn("whole", F.lit(whole))
+
+    # ``whole`` is a constant on each side, so a filter on it spares Spark the other side altogether.
+    ordinary, oversized = _by_size(turns, part_bytes)
+    return encoded(ordinary, whole=True).union(encoded(oversized, whole=False))
 
 
 def conversation_digests(
@@ -99,8 +107,9 @@ def conversation_digests(
     """Decode the token ids of :func:`format_conversations`, to check them against the turns they came from.
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` of role and text, each followed by a line feed; ``loss_chars``
-    and ``loss_sha256`` of the unescaped text under the mask; ``formatted_chars``; ``n_tokens``. A digest runs
-    through its input in order, so the parts of one conversation stream through one task, one at a time.
+    and ``loss_sha256`` of the unescaped text under the mask; ``formatted_chars``; ``n_tokens``. Whole
+    conversations are read where they lie. A digest runs through its input in order, so the parts of an oversized
+    one are shuffled and stream through one task, one at a time.
     """
     shared = send_to_tasks(formatted.sparkSession, tokenizer)
 
@@ -123,9 +132,11 @@ def conversation_digests(
                 formatted_chars, n_tokens = formatted_chars + len(text), n_tokens + len(ids)
             yield conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars, n_tokens
 
-    ordered = formatted.select("conv_id", "part", "token_ids", "loss_mask").repartition("conv_id")
+    read = ("conv_id", "part", "token_ids", "loss_mask")
+    whole, parts = formatted.where("whole").select(*read), formatted.where(~F.col("whole")).select(*read)
     columns = (
-        f"conv_id {dict(ordered.dtypes)['conv_id']}, n_turns long, turns_sha256 string, "
+        f"conv_id {dict(whole.dtypes)['conv_id']}, n_turns long, turns_sha256 string, "
         "loss_chars long, loss_sha256 string, formatted_chars long, n_tokens long"
     )
-    return map_to_rows(ordered.sortWithinPartitions("conv_id", "part"), read_back, columns)
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_to_rows(whole, read_back, columns).union(map_to_rows(ordered, read_back, columns))

@@ -118,6 +118,15 @@ def test_the_parts_of_an_oversized_conversation_add_up_to_the_whole(spark, token
         assert [value for part in parts for value in part[column]] == whole[column]
 
 
+def test_whole_and_cut_conversations_are_read_back_side_by_side(spark, either_scale):
+    tokenizer = tokenizer_of(VOCABULARIES[1])
+    sizes = {1: 200, 2: 3, None: 150, 4: 1}
+    rows = [(key, turn, ("assistant", "user")[turn % 2], prose(turn, 9)) for key in sizes for turn in range(sizes[key])]
+    formatted = format_conversations(frame(spark, TURNS, rows), tokenizer, part_bytes=2000)
+    assert_same_bag(tuples(formatted.where("whole").select("conv_id")), [(2,), (4,)])
+    assert_same_bag(tuples(conversation_digests(formatted, tokenizer).drop("n_tokens")), plain_digests(rows))
+
+
 def test_the_end_of_an_answer_can_be_learnt_too(spark, tokenizer):
     turns = frame(spark, TURNS, [(1, 0, "user", "Hi"), (1, 1, "assistant", " Hello!")])
     (row,) = records(format_conversations(turns, tokenizer, learn_to_end=True))
