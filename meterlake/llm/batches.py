@@ -53,6 +53,27 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values[bounds[i]:bounds[i + 1]]``, without a copy."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def binary_parts(packed: pa.Array, kind: type | np.dtype = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+    """The ``values`` and ``bounds`` from which :func:`binary_array` would make ``packed``. A null has no values."""
+    packed = (packed.fill_null(b"") if packed.null_count else packed).cast(pa.large_binary())
+    _, offset_buffer, data_buffer = packed.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64, len(packed) + 1, 8 * packed.offset)
+    values = np.frombuffer(data_buffer[offsets[0] : offsets[-1]], kind)
+    return values, (offsets - offsets[0]) // values.itemsize
+
+
+def list_parts(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``values`` and ``bounds`` from which :func:`list_array` would make ``lists``."""
+    offsets = lists.offsets.to_numpy().astype(np.int64)
+    return lists.flatten().to_numpy(), offsets - offsets[0]
+
+
 def numpy_lists(lists: pa.ListArray) -> list[np.ndarray]:
     """Each list of an Arrow column as a NumPy array."""
     values = lists.values.to_numpy(zero_copy_only=False)

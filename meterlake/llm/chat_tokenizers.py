@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
-import tiktoken
-from tokenizers import Tokenizer
 
 from meterlake.llm.chat_template import ChatTemplate
 
@@ -21,6 +19,8 @@ class JsonTokenizer:
     """Any tokenizer of the ``tokenizers`` library."""
 
     def __init__(self, path: str, markers: Sequence[str]) -> None:
+        from tokenizers import Tokenizer
+
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.add_special_tokens(list(markers))
         self._tokenizer.no_truncation()
@@ -46,6 +46,8 @@ class RankTokenizer:
     """A byte-level vocabulary in a ``tiktoken`` rank file. Its tokens tile a text, so offsets are running sums."""
 
     def __init__(self, path: str, markers: Sequence[str], split: str = GPT2_SPLIT) -> None:
+        import tiktoken
+
         fields = Path(path).read_bytes().split()
         ranks = {base64.b64decode(token): int(rank) for token, rank in zip(fields[::2], fields[1::2])}
         added = {marker: rank for rank, marker in enumerate(markers, max(ranks.values()) + 1)}

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
+from hashlib import sha256
 from itertools import cycle
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.llm.byte_tokenizers import byte_tokenizer
+from meterlake.llm.chat import conversation_digests, format_conversations
+from meterlake.llm.chat_tokenizers import chat_tokenizer
+from meterlake.llm.clustering import assign_clusters, fit_centroids
 from meterlake.llm.decontamination import find_contamination
 from meterlake.llm.language_model import score_documents, train_language_model
 from meterlake.llm.licenses import scan_licenses
@@ -17,16 +23,22 @@ from meterlake.llm.near_duplicates import near_duplicate_groups
 from meterlake.llm.quality import apply_quality_rules
 from meterlake.llm.sharding import shuffle_into_shards
 from meterlake.llm.substring_dedup import dedupe_substrings
+from meterlake.llm.token_alignment import groups_digest, stored_alignments
+from meterlake.llm.token_links import count_links, score_alignments
+from meterlake.llm.top_k import top_k_by_inner_product
 from meterlake.sources.tables import table_path
 
 # Sources in code point order take these weights in turn.
 SOURCE_WEIGHTS = (3, 1, 2)
 SHARDS = 16
 FOLDS, HELD_OUT_FOLD = 7, 2
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+CHAT_VOCABULARY = "byte_bpe_50k.tiktoken"
+QUERY_EVERY = 100
 
 
 def read_corpus_table(spark: SparkSession, data_folder: str, name: str = "documents") -> DataFrame:
-    """``documents``, ``benchmark`` or ``conversations`` of a data folder, with whatever columns it has."""
+    """``documents``, ``benchmark``, ``conversations`` or ``embeddings`` of a data folder, with all its columns."""
     return spark.read.parquet(table_path(data_folder, name))
 
 
@@ -35,6 +47,10 @@ def sql_statement(run: str) -> str:
     return Path(__file__).with_name(f"{run}.sql").read_text(encoding="utf-8")
 
 
+def _vocabulary(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def standard_mixture(docs: DataFrame) -> Mixture:
     """One and a half times the corpus, with no source read more than twice."""
     return mix_sources(docs, lambda names: dict(zip(names, cycle(SOURCE_WEIGHTS))), total_share=1.5, max_epochs=2)
@@ -47,6 +63,12 @@ def quality_rules(spark: SparkSession, data_folder: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept", "depleted", "removed_chars")
 
 
+def chat_digests(turns: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Digests of every conversation in a table of turns, read back from its token ids and loss mask."""
+    tokenizer = chat_tokenizer(_vocabulary(CHAT_VOCABULARY, tokenizer_folder))
+    return conversation_digests(format_conversations(turns, tokenizer), tokenizer)
+
+
 def source_mix(spark: SparkSession, data_folder: str) -> DataFrame:
     """How many words of each document the standard mix takes."""
     return standard_mixture(read_corpus_table(spark, data_folder)).taken()
@@ -108,3 +130,33 @@ def shuffled_shards(spark: SparkSession, data_folder: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each document without the lines that repeat an earlier line within two edits."""
     return dedupe_lines(read_corpus_table(spark, data_folder)).select("doc_id", "text", "removed_lines", "n_near")
+
+
+def tokenizer_alignment(spark: SparkSession, data_folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens align with its sentence pieces, and how usual its links are."""
+    first, second = (byte_tokenizer(_vocabulary(name, tokenizer_folder)) for name in ALIGNED_VOCABULARIES)
+    with stored_alignments(read_corpus_table(spark, data_folder).select("doc_id", "text"), first, second) as aligned:
+        digested = aligned.withColumn("groups_sha256", groups_digest(F.col("alignment")))
+        scored = score_alignments(digested, count_links(aligned))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def centroid_clusters(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each embedding's place among eight clusters, with their inertia and a digest of its centroid."""
+    embeddings = read_corpus_table(spark, data_folder, "embeddings")
+    clustering = fit_centroids(embeddings, clusters=8, dimensions=64, rounds=10, seed=3)
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in clustering.centroids.tolist()]
+    return assign_clusters(embeddings, clustering).select(
+        "vec_id",
+        "cluster",
+        "distance",
+        F.get(F.lit(clustering.inertias).cast("array<long>"), "cluster").alias("cluster_inertia"),
+        F.lit(sum(clustering.inertias)).cast("long").alias("inertia"),
+        F.get(F.lit(digests).cast("array<string>"), "cluster").alias("centroid_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The ten embeddings with the greatest inner product for each one whose id is a multiple of a hundred."""
+    embeddings = read_corpus_table(spark, data_folder, "embeddings")
+    return top_k_by_inner_product(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), embeddings, k=10)
