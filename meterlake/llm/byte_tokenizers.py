@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from meterlake.llm.batches import binary_array, binary_parts, list_array
+from meterlake.llm.batches import binary_array, binary_parts, bounds_of, list_array
 
 # How a byte-level BPE vocabulary splits text before merging.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
