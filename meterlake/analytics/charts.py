@@ -14,6 +14,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, Ti
 from meterlake.functions.times import HOUR, date_of, epoch_seconds, lookback, period_start, wall_clock
 from meterlake.operators.filters import filter_time_range
 from meterlake.operators.ordered import Slicing, with_total_before
+from meterlake.operators.projection import with_native_names
 
 # The first element of a line-chart payload, and the envelope in which a chart table is served.
 SERIES_HEADER = ("Date", "Consumption")
@@ -35,7 +36,7 @@ def chart_series(readings: DataFrame, anchor: datetime, days: int = 7, page_size
     Identical points travel as one row with a count and are repeated only inside their page, so no group
     ever holds more than a page.
     """
-    recent = filter_time_range(readings, start=lookback(anchor, days))
+    recent = filter_time_range(with_native_names(readings), start=lookback(anchor, days))
     slicing = Slicing.measure(recent, ["meter_id"], F.unix_micros("datetime"), F.col("consumption"))
     points = recent.groupBy("meter_id", "datetime", "consumption").agg(F.count("*").alias("copies"))
     placed = with_total_before(points, slicing, ["datetime", "consumption"], F.col("copies"), "start")
@@ -63,7 +64,8 @@ def chart_series(readings: DataFrame, anchor: datetime, days: int = 7, page_size
 def chart_downsample(readings: DataFrame, bucket_hours: int = 6) -> DataFrame:
     """Thin every series to the first, last, lowest and highest point of each bucket, so no peak is lost."""
     time, value = F.col("datetime"), F.col("consumption")
-    buckets = readings.groupBy("meter_id", period_start(time, bucket_hours * HOUR).alias("bucket_start")).agg(
+    bucket = period_start(time, bucket_hours * HOUR).alias("bucket_start")
+    buckets = with_native_names(readings).groupBy("meter_id", bucket).agg(
         F.min(F.struct(time, value)).alias("first"),
         F.max(F.struct(time, value)).alias("last"),
         F.min(F.struct(value, time)).alias("lowest"),
@@ -160,7 +162,7 @@ def chart_table_json(
 
 def daily_chart_tables(readings: DataFrame) -> DataFrame:
     """Per meter, a wrapped chart table with each UTC day's first and last reading time and its peak."""
-    days = readings.groupBy("meter_id", date_of(F.col("datetime")).alias("day")).agg(
+    days = with_native_names(readings).groupBy("meter_id", date_of(F.col("datetime")).alias("day")).agg(
         F.min("datetime").alias("first"), F.max("datetime").alias("last"), F.max("consumption").alias("peak")
     )
     columns = [ChartColumn("day"), ChartColumn("first", "timeofday"), ChartColumn("last"), ChartColumn("peak")]

@@ -16,6 +16,7 @@ from meterlake.ingest.register import register_entries
 from meterlake.operators.components import connected_components
 from meterlake.operators.keyed import first_per_key
 from meterlake.operators.ordered import Slicing, equal_runs, with_lookback, with_total_before
+from meterlake.operators.projection import with_native_names
 from meterlake.operators.skew import lookup, spread_join
 from meterlake.schemas import READING_KEY
 from meterlake.storage import materialize
@@ -36,7 +37,8 @@ def client_stale_alerts(accounts: DataFrame, readings: DataFrame, as_of: datetim
     clients = accounts.where((F.col("account_role") == "Client") & F.col("confirmed_email"))
     watched = account_sensors(clients).select("account_id", "email", "meter_id").distinct()
     stale = materialize(
-        readings.groupBy("meter_id")
+        with_native_names(readings)
+        .groupBy("meter_id")
         .agg(F.max("datetime").alias("last_reading"))
         .where(F.col("last_reading") < instant(lookback(as_of, days)))
     )
@@ -57,7 +59,8 @@ def client_stale_alerts(accounts: DataFrame, readings: DataFrame, as_of: datetim
 def account_sensor_drift(accounts: DataFrame, wide: DataFrame) -> DataFrame:
     """Sensors that an account lacks although its business has them (``missing``), or the reverse (``obsolete``)."""
     owners = accounts.where(F.col("business") != "")
-    current = materialize(wide.select(F.col("record_name").alias("business"), "meter_id", "sensor_type").distinct())
+    sensors = with_native_names(wide).select(F.col("record_name").alias("business"), "meter_id", "sensor_type")
+    current = materialize(sensors.distinct())
     key = ["account_id", "meter_id", "sensor_type"]
     expected = spread_join(owners.select("account_id", "business"), current, ["business"])
     sides = expected.select(*key, F.lit(False).alias("listed")).union(
@@ -104,7 +107,7 @@ def link_customer_sites(meters: DataFrame) -> DataFrame:
 
 def _possible_changes(wide: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """The rows at which a version can begin. Of a day with one state, as nearly all are, that is the first."""
-    rows = wide.select(*READING_KEY, *attributes, date_of(F.col("datetime")).alias("day"))
+    rows = with_native_names(wide).select(*READING_KEY, *attributes, date_of(F.col("datetime")).alias("day"))
     meter_day = ["meter_id", "day"]
     firsts = materialize(rows.groupBy(*meter_day, *attributes).agg(F.min("datetime").alias("datetime")))
     mixed_days = firsts.groupBy(*meter_day).count().where(F.col("count") > 1).select(*meter_day)

@@ -146,16 +146,22 @@ def meter_series(readings: DataFrame, meter_id: str, anchor: datetime, days: int
     return recent.select("datetime", "consumption").orderBy("datetime", "consumption", F.spark_partition_id())
 
 
+def meter_history(readings: DataFrame, meter_id: str) -> DataFrame:
+    """All readings of one meter, in time order. The id reaches the scan, which skips what cannot hold it."""
+    own = filter_meter(with_native_names(readings), meter_id).select("meter_id", "datetime", "consumption")
+    return own.orderBy("datetime", "consumption", F.spark_partition_id())
+
+
 def run_sql(
-    spark: SparkSession, statement: str, parameters: Mapping[str, object], tables: Mapping[str, DataFrame]
+    spark: SparkSession, statement: str, parameters: Mapping[str, object], tables: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
-    """Run a statement over ``tables``, by name. Its ``:name`` parameters are bound as values, never as text.
+    """Run a statement over the catalog's tables and ``tables``. Its ``:name`` parameters are bound, never pasted in.
 
-    The names last only while the statement is resolved; the session's own temporary views are then put back.
+    The names of ``tables`` last only while the statement is resolved; the session's own views are then put back.
     """
     values = {name: as_utc(value) if isinstance(value, datetime) else value for name, value in parameters.items()}
     with ExitStack() as undo:
-        for name, table in tables.items():
+        for name, table in (tables or {}).items():
             if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary:
                 undo.callback(spark.table(name).createOrReplaceTempView, name)
             else:

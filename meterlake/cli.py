@@ -5,24 +5,29 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from types import NoneType, UnionType
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from meterlake.analytics import consumption, dashboard
-from meterlake.jobs import datasets, deliveries, layout, register, transfer, weather
+from meterlake.jobs import datasets, deliveries, erasure, layout, register, retention, screening, transfer, weather
+from meterlake.jobs.consolidation import consolidate_stores
 from meterlake.jobs.history import DailyTotals
 from meterlake.jobs.report import JobReport
 from meterlake.plans.catalogue import standard_runs
+from meterlake.schemas import RELATIONAL_SCHEMA
 from meterlake.session import build_session
+from meterlake.sinks import catalog
 from meterlake.sinks.jdbc import DatabaseTable
 from meterlake.sinks.parquet import new_table
 from meterlake.sources.messages import read_message_stream
 from meterlake.sources.tables import read_tables
-from meterlake.streaming import ingest
+from meterlake.streaming import compaction, ingest
 
 
 def _pairs(texts: Sequence[str]) -> dict[str, str]:
@@ -54,11 +59,12 @@ def ingest_stream(
     keep_envelope: bool = False,
     profile: str = "native",
     option: Sequence[str] = (),
+    compact_every: int | None = None,
 ) -> None:
     """Enrich and route meter messages, --every so often or until the source is used up."""
     messages = read_message_stream(spark, source, kind, _pairs(option))
     tables = ingest.RouteTables(spark, table, day_of, keep_envelope, profile)
-    ingest.start_message_ingest(messages, meter_file, tables, progress, every).awaitTermination()
+    ingest.start_message_ingest(messages, meter_file, tables, progress, every, compact_every).awaitTermination()
 
 
 def reprocess_unknown_meters(
@@ -120,6 +126,58 @@ def update_daily_totals(spark: SparkSession, readings_table: str, totals_table:
     return f"rewrote {len(days)} days"
 
 
+def _database(spark: SparkSession, folder: str) -> str:
+    name = f"folder_{uuid.uuid4().hex}"
+    catalog.open_database(spark, name, folder)
+    return name
+
+
+def declare_table(
+    spark: SparkSession, folder: str, name: str, wide: bool = False, profile: str = "native", buckets: int | None = None
+) -> None:
+    """Declare a table keyed on meter and time in a folder of named tables; one that exists keeps its rows."""
+    catalog.declare_table(spark, f"{_database(spark, folder)}.{name}", wide, profile, buckets)
+
+
+def insert_into(spark: SparkSession, folder: str, name: str, source: str, order: Sequence[str] = ()) -> None:
+    """Insert a Parquet table into a named one, skipping stored keys; of equal keys, the first by --order wins."""
+    catalog.insert_into(spark.read.parquet(source), f"{_database(spark, folder)}.{name}", order)
+
+
+def duplicate_table(spark: SparkSession, folder: str, name: str, copy: str) -> None:
+    """Copy a named table, with its layout, under a new name."""
+    database = _database(spark, folder)
+    catalog.duplicate_table(spark, f"{database}.{name}", f"{database}.{copy}")
+
+
+def query_tables(spark: SparkSession, statement: str, folder: str, parameter: Sequence[str] = ()) -> DataFrame:
+    """Run SQL over a folder of named tables, binding each --parameter NAME=VALUE to :NAME."""
+    current = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(_database(spark, folder))
+    try:
+        return dashboard.run_sql(spark, statement, _pairs(parameter))
+    finally:
+        spark.catalog.setCurrentDatabase(current)
+
+
+def screen_table(spark: SparkSession, source: str, target: str, schema: str | None = None) -> JobReport:
+    """Convert the rows that fit a --schema such as 'id varchar(45) not null' and quarantine the others.
+
+    Without one, the schema is that of the wide table in a relational database.
+    """
+    return screening.screen_table(spark, source, StructType.fromDDL(schema) if schema else RELATIONAL_SCHEMA, target)
+
+
+def consolidate(spark: SparkSession, target: str, store: Sequence[str] = ()) -> None:
+    """Merge wide tables of any naming, each given as --store NAME=PATH, into one."""
+    consolidate_stores(spark, _pairs(store), target)
+
+
+def erase_meters(spark: SparkSession, ids_table: str, record: str, store: Sequence[str] = ()) -> None:
+    """Erase the meters in a table of ids from each --store NAME=PATH, and record how many rows went."""
+    erasure.erase_meters(spark, _pairs(store), spark.read.parquet(ids_table), record)
+
+
 def overview(spark: SparkSession, table: str, as_of: datetime) -> DataFrame:
     """Show when each meter of a wide table was last heard from."""
     return dashboard.meter_overview(spark.read.parquet(table), as_of)
@@ -148,6 +206,7 @@ COMMANDS = (
     ingest_stream,
     reprocess_unknown_meters,
     ingest_files,
+    compaction.compact_closed_days,
     register.snapshot_metadata,
     register.upsert_meter_register,
     datasets.load_dataset,
@@ -158,8 +217,17 @@ COMMANDS = (
     layout.copy_table,
     layout.cluster_by_time,
     update_daily_totals,
+    retention.expire_readings,
+    erase_meters,
+    screen_table,
+    consolidate,
+    declare_table,
+    insert_into,
+    duplicate_table,
+    query_tables,
     weather.prepare_weather,
     weather.archive_documents,
+    weather.archive_flattened,
     weather.compact_documents,
     transfer.build_transfer_manifest,
     overview,

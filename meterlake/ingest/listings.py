@@ -2,51 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from xml.etree import ElementTree
+import uuid
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.fields import first_label
+from meterlake.functions.fields import first_label, null_if_empty
+from meterlake.operators.projection import with_columns_once
 
-# Where a Blob element keeps its values, as child positions counted from 0. Element names play no role.
-BLOB_VALUES = {"url": (1,), "size": (2, 2), "md5": (2, 6)}
+# Where a Blob element keeps its values, by child position. Element names play no role.
+BLOB_VALUES = {"url": "*[2]", "size": "*[3]/*[3]", "md5": "*[3]/*[7]"}
 SIZE_PATTERN = r"^[0-9]{1,18}\z"
 
+_BLOBS = "//*[local-name() = 'Blob'][not(ancestor::*[local-name() = 'Blob'])]"
+_HAS_ONE_ROOT = "count(/*/*) = 2 and not(/*/text()[normalize-space()])"
+# A byte order mark, the declaration, and a document type that defines nothing.
+_PROLOG = (
+    r"""\A\uFEFF?(?:<\?xml\s+version\s*=\s*(["'])[\w.]+\1"""
+    r"""(?:\s+(?:encoding|standalone)\s*=\s*(["'])[\w.-]+\2)*\s*\?>)?"""
+    r"(?:\s*<!DOCTYPE\s[^<>\[]*>)?"
+)
+_NO_XML_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
+_UNPARSED_SECTION = r"(?s)<!--.*?-->|<\?.*?\?>|<!\[CDATA\[.*?\]\]>"
+_BLOB_MARK = "\x01"
 
-def _text_at(element: ElementTree.Element, places: tuple[int, ...]) -> str | None:
-    for place in places:
-        if place >= len(element):
-            return None
-        element = element[place]
-    return element.text
 
+def _guarded(pages: DataFrame) -> DataFrame:
+    """Pages with their ``body`` inside one more element, or with null if it is not well-formed there.
 
-def _page_blobs(body: str | None) -> list[dict[str, str | None]] | None:
-    try:
-        root = ElementTree.fromstring(body or "")
-    except ElementTree.ParseError:
-        return None
-    blobs = (element for element in root.iter() if element.tag == "Blob" or element.tag.endswith("}Blob"))
-    return [{name: _text_at(blob, places) for name, places in BLOB_VALUES.items()} for blob in blobs]
+    XPath fails the job on broken XML, while ``from_xml`` only reports it. But that stops reading where the first
+    element ends, so the page is framed by an element whose name it cannot know.
+    """
+    frame, body = f"page{uuid.uuid4().hex}", F.col("_framed")
+    content = F.regexp_replace("body", _PROLOG, "")
+    framed = F.concat(F.lit(f"<{frame}>"), content, F.lit(f"<{frame}_end>true</{frame}_end></{frame}>"))
+    parsed = F.from_xml(body, f"{frame}_end boolean, {frame} string", {"columnNameOfCorruptRecord": frame})
+    is_whole = ~body.rlike(_NO_XML_CHARACTER) & (parsed == F.struct(F.lit(True), F.lit(None).cast("string")))
+    # XPath gives only the first part of a text that runs on into a CDATA section, so comments keep the parts apart.
+    apart = F.when(body.contains("<![CDATA["), F.regexp_replace(body, _UNPARSED_SECTION, "<!---->$0<!---->"))
+    framed_pages = with_columns_once(pages, {"_framed": framed}).drop("body")
+    return with_columns_once(framed_pages, {"body": F.when(is_whole, apart.otherwise(body))}).drop("_framed")
 
 
-def _parse_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    blobs_type = pa.list_(pa.struct(dict.fromkeys(BLOB_VALUES, pa.string())))
-    for bodies in batches:
-        yield pa.array([_page_blobs(body.as_py()) for body in bodies], blobs_type)
+def _blob_values(body: Column, path: str) -> Column:
+    """Each Blob's text at ``path``, or empty text. XPath gives null for the Blob itself, which keeps them apart."""
+    nodes = F.xpath(body, F.lit(f"{_BLOBS} | {_BLOBS}/{path}/text()[not(preceding-sibling::*)]"))
+    return F.regexp_extract_all(F.array_join(nodes, "", _BLOB_MARK), F.lit(f"{_BLOB_MARK}([^{_BLOB_MARK}]*)"))
 
 
 def judge_blobs(pages: DataFrame) -> DataFrame:
     """The ``url``, ``size`` and ``md5`` of each Blob, with its ``blob_index`` and the page's other columns.
 
     Pages that are not well-formed (``blob_index`` null) and blobs that lack a usable value have a ``reason``.
-    Pages are parsed in Python because Spark's XPath functions fail the job on a broken page.
+    A page that defines entities of its own counts as broken, so that none can make the parser fetch or expand any.
     """
-    origin = [name for name in pages.columns if name != "body"]
-    parse = F.arrow_udf(_parse_pages, "array<struct<url: string, size: string, md5: string>>")
+    origin, body = [name for name in pages.columns if name != "body"], F.col("body")
+    values = F.arrays_zip(*(_blob_values(body, path).alias(name) for name, path in BLOB_VALUES.items()))
+    blobs = F.when(F.xpath_boolean(body, F.lit(_HAS_ONE_ROOT)), values)
     reason = first_label(
         {
             "broken_page": F.col("broken"),
@@ -55,13 +67,13 @@ def judge_blobs(pages: DataFrame) -> DataFrame:
         }
     )
     return (
-        pages.select(*origin, parse("body").alias("blobs"))
+        with_columns_once(_guarded(pages), {"blobs": blobs})
         .withColumn("broken", F.col("blobs").isNull())
         .select(*origin, "broken", F.posexplode_outer("blobs").alias("blob_index", "blob"))
         .where(F.col("broken") | F.col("blob_index").isNotNull())
-        .select(*origin, "broken", "blob_index", "blob.*")
+        .withColumns({name: null_if_empty(F.col("blob")[name]) for name in BLOB_VALUES})
         .withColumns({"reason": reason, "size": F.col("size").try_cast("long")})
-        .drop("broken")
+        .drop("broken", "blob")
     )
 
 

@@ -38,7 +38,10 @@ def _conformed(field: StructField) -> str:
 
 
 def conform(rows: DataFrame, schema: StructType, profile: str = "native") -> DataFrame:
-    """The columns of ``schema``, in its order, named by ``profile``. A null in a required one fails the job."""
+    """The columns of ``schema``, in its order, named by ``profile``. A null in a required one fails the job.
+
+    This is for rows that a job has parsed itself. ``validation.enforce_schema`` screens those of unknown quality.
+    """
     return rows.selectExpr(*(f"{_conformed(field)} AS `{profile_name(field.name, profile)}`" for field in schema))
 
 
@@ -57,3 +60,8 @@ def with_native_names(rows: DataFrame) -> DataFrame:
     native = {profile_name(name, profile): name for profile in NAMING_PROFILES for name in WIDE_SCHEMA.names}
     names = [native.get(name, name) for name in rows.columns]
     return rows if names == rows.columns else rows.toDF(*names)
+
+
+def stored_names(rows: DataFrame) -> dict[str, str]:
+    """What a table of any naming profile calls each of its columns, by the name that the library works with."""
+    return dict(zip(with_native_names(rows).columns, rows.columns))

@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VarcharType,
 )
 
 # The 28 values that describe a meter, in the order of the meter file.
@@ -97,6 +98,13 @@ TYPED_WIDE_SCHEMA = StructType(
         for name in METER_ATTRIBUTES
     ]
 )
+# The wide table as a relational database declares it: every column required, and text of limited length.
+RELATIONAL_SCHEMA = StructType(
+    [
+        StructField(field.name, VarcharType(45) if field.dataType == StringType() else field.dataType, False)
+        for field in TYPED_WIDE_SCHEMA
+    ]
+)
 REGISTER_SCHEMA = StructType(
     [StructField("line_no", LongType(), False)] + [StructField(name, StringType()) for name in METER_COLUMNS]
 )

@@ -20,10 +20,17 @@ RECOMMENDED_SETTINGS = {
     # Let micro-batches and successive streams reuse generated code instead of compiling it again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Keep the state of all meters off the heap, and save only what a micro-batch changed of it.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression slows down building 30-column plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STEPS_AT_ONCE = 16
+
 _holds: dict[tuple[SparkSession, str, str], tuple[int, str | None]] = {}
 _holds_lock = Lock()
 
@@ -73,10 +80,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def side_by_side[Result](spark: SparkSession, steps: Sequence[Callable[[], Result]]) -> list[Result]:
-    """Run a few independent steps at once, so that each fills the executors that the others leave idle.
+    """Run independent steps several at once, so that each fills the executors that the others leave idle.
 
     All steps have ended when this returns or raises. Their jobs belong to the caller's job group.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

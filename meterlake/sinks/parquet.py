@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from pyspark.sql.types import StructType
 
 from meterlake.operators.projection import conform
 from meterlake.session import setting
-from meterlake.storage import first_item, listing, literal_glob, require_replaceable
+from meterlake.storage import first_file, is_file, listing, literal_glob, require_replaceable
+
+type Options = Mapping[str, object] | None
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -19,48 +22,65 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
-def _write(rows: DataFrame, table: str, mode: str, partition_by: Sequence[str], overwrite_mode: str) -> None:
-    writer = rows.write.mode(mode).partitionBy(*partition_by).option("partitionOverwriteMode", overwrite_mode)
-    # Hadoop's committer publishes all finished tasks of its attempt number. With the default number that
-    # includes what a killed job left behind, and a rerun would store those rows twice.
-    writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30))
-    # Spark's default timestamp encoding carries no statistics, so time filters could skip nothing.
-    with setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-        writer.parquet(table)
+def fresh_attempt() -> dict[str, str]:
+    """The write option that keeps a job from publishing what a killed job left behind.
+
+    Hadoop's committer publishes all finished tasks of its attempt number. With the default number a rerun would
+    store those rows twice.
+    """
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbits(30))}
+
+
+def searchable_times(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose writes give timestamps statistics. With Spark's default encoding, time filters skip nothing."""
+    return setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
-def new_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+def _write(rows: DataFrame, table: str, mode: str, partition_by: Sequence[str], options: Options) -> None:
+    chosen = {"partitionOverwriteMode": "static", **fresh_attempt(), **(options or {})}
+    with searchable_times(rows.sparkSession):
+        rows.write.mode(mode).partitionBy(*partition_by).options(**chosen).parquet(table)
+
+
+def new_table(rows: DataFrame, table: str, partition_by: Sequence[str] = (), options: Options = None) -> None:
     """Write rows as a table that does not exist yet."""
-    _write(rows, table, "errorifexists", partition_by, "static")
+    _write(rows, table, "errorifexists", partition_by, options)
+
+
+def stored_layout(spark: SparkSession, table: str) -> tuple[list[str], str | None]:
+    """The partition columns of a table and the path of any one of its files, which is ``None`` if it has none."""
+    names = first_file(spark, table)
+    if not names:
+        return [], None
+    file = table if is_file(spark, table) else "/".join([table, *names])
+    return [name.partition("=")[0] for name in names[:-1]], file
 
 
 def require_appendable(
     spark: SparkSession, table: str, columns: Sequence[str], partition_by: Sequence[str] = ()
 ) -> None:
     """Refuse a table in which added rows would not be seen: one with other partition folders or column names."""
-    path, stored_by = table, []
-    while (item := first_item(spark, path)) and "=" in item.name:
-        path, stored_by = item.path, [*stored_by, item.name.partition("=")[0]]
-    if item and stored_by != list(partition_by):
+    stored_by, file = stored_layout(spark, table)
+    if file and stored_by != list(partition_by):
         raise ValueError(f"{table} is partitioned by {stored_by}, but these rows by {list(partition_by)}")
-    if item and (lacking := set(columns) - set(spark.read.parquet(literal_glob(item.path)).columns)):
+    if file and (lacking := set(columns) - set(spark.read.parquet(literal_glob(file)).columns)):
         raise ValueError(f"{table} has no column {min(lacking)}; was it written under another naming profile?")
 
 
 def append_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to a table, creating it if absent."""
-    _write(rows, table, "append", partition_by, "static")
+    _write(rows, table, "append", partition_by, None)
 
 
-def overwrite_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
+def overwrite_table(rows: DataFrame, table: str, partition_by: Sequence[str] = (), options: Options = None) -> None:
     """Replace all rows of a table, creating it if absent."""
     require_replaceable(rows.sparkSession, table)
-    _write(rows, table, "overwrite", partition_by, "static")
+    _write(rows, table, "overwrite", partition_by, options)
 
 
-def overwrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
+def overwrite_partitions(rows: DataFrame, table: str, partition_by: Sequence[str], options: Options = None) -> None:
     """Replace the partitions for which there are rows and leave the others alone."""
-    _write(rows, table, "overwrite", partition_by, "dynamic")
+    _write(rows, table, "overwrite", partition_by, {"partitionOverwriteMode": "dynamic", **(options or {})})
 
 
 def create_table(spark: SparkSession, table: str, schema: StructType, profile: str = "native") -> None:

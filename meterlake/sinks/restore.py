@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.fields import empty_if_null
 from meterlake.operators.file_contents import for_each_file, text_blocks
 from meterlake.sinks.text import write_lines
-from meterlake.sources.files import DRAFT_PREFIX, arrow_file_system
-from meterlake.storage import make_folder
+from meterlake.storage import DRAFT_PREFIX, arrow_file_system, make_folder
 
 
 def _write_file(file_system: FileSystem, root: str, path: str, pieces: Iterator[bytes]) -> str:

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from shutil import copyfileobj
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 
-from meterlake.sources.files import arrow_file_system
-from meterlake.storage import OwnFolder, qualified, require_replaceable
+from meterlake.storage import OwnFolder, arrow_file_system, qualified, require_replaceable
 
 # Only the CSV writer puts a header on every file. These options make it copy a one-column row as it is:
 # its separator and comment mark are a character that no line holds, so it never has a reason to quote.
@@ -42,9 +41,14 @@ def write_lines(
         writer.options(**_VERBATIM).csv(folder, header=True)
 
 
-def write_json_chunks(rows: DataFrame, folder: str, rows_per_file: int, partition_by: Sequence[str] = ()) -> None:
+def write_json_chunks(rows: DataFrame, folder: str, rows_per_file: int) -> None:
     """Write rows as JSON lines, at most ``rows_per_file`` in a file."""
-    _replacing(rows, folder, rows_per_file).partitionBy(*partition_by).json(folder)
+    _replacing(rows, folder, rows_per_file).json(folder)
+
+
+def write_json_partitions(rows: DataFrame, folder: str, rows_per_file: int, column: str) -> None:
+    """:func:`write_json_chunks` into one folder per value of ``column``, leaving those of other values alone."""
+    _replacing(rows, folder, rows_per_file).option("partitionOverwriteMode", "dynamic").partitionBy(column).json(folder)
 
 
 def publish_file(lines: DataFrame, target: str, header: str) -> None:

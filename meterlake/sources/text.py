@@ -19,13 +19,14 @@ def delivery_pattern(record_prefix: str = "", resolution: str = "15min") -> str:
     return f"{record_prefix}*/*/{resolution}/*.csv"
 
 
-def _decoded(uri: Column) -> Column:
+def decoded(uri: Column) -> Column:
+    """A path with its percent escapes undone."""
     unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return F.when(uri.contains("%"), unescaped).otherwise(uri)
 
 
 def _source_path() -> Column:
-    return _decoded(F.col("_metadata.file_path"))
+    return decoded(F.col("_metadata.file_path"))
 
 
 @contextmanager

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager, suppress
 from typing import NamedTuple
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A file is written under this prefix and a random name, and gets its own name once it is whole.
+DRAFT_PREFIX = ".draft-"
+
+_STATUS_TEXT = re.compile(r"(?s)\{path=(.*); isDirectory=false; length=(\d+);")
 
 
 class FileInfo(NamedTuple):
@@ -34,6 +41,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """Where an existing ``path`` really lies, behind any mount table such as that of ``viewfs``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.resolvePath(file_system.makeQualified(location)).toString()
+
+
+def arrow_file_system(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """The Arrow file system of an existing ``path``, which tasks can use, and the path within it."""
+    return FileSystem.from_uri(quote(resolved(spark, path), safe=":/@").replace("s3a://", "s3://", 1))
+
+
 def literal_glob(path: str) -> str:
     """A glob that matches exactly ``path``, for readers that treat every path as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -52,6 +70,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether an existing ``path`` is a file and not a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below an existing ``folder``."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _resolve(spark, path)
@@ -72,15 +102,41 @@ def listing(spark: SparkSession, path: str) -> list[FileInfo]:
     return _described(file_system.listStatus(location)) if file_system.exists(location) else []
 
 
-def first_item(spark: SparkSession, folder: str) -> FileInfo | None:
-    """Any one of the files and folders in ``folder`` that a table's reader sees, without going through them all."""
+def first_file(spark: SparkSession, folder: str) -> list[str]:
+    """The names that lead from ``folder`` to any one file that a table's reader sees; none if there is no such file."""
     file_system, location = _resolve(spark, folder)
     statuses = file_system.listStatusIterator(location) if file_system.exists(location) else None
     while statuses and statuses.hasNext():
-        (item,) = _described([statuses.next()])
-        if not item.name.startswith(("_", ".")):
-            return item
-    return None
+        status = statuses.next()
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if status.isFile():
+            return [name]
+        if below := first_file(spark, f"{folder}/{name}"):
+            return [name, *below]
+    return []
+
+
+def all_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The path and size of every file at or below the :func:`resolved` ``path``, hidden ones included."""
+    if path.startswith("file:"):
+        # Hadoop's own walk of a local folder starts a process for each file.
+        top = path.removeprefix("file:")
+        below = (os.path.join(folder, name) for folder, _, names in os.walk(top, followlinks=True) for name in names)
+        for file in [top] if os.path.isfile(top) else below:
+            with suppress(FileNotFoundError):
+                yield f"file:{file}", os.path.getsize(file)
+        return
+    (file_system, location), apache = _resolve(spark, path), spark._jvm.org.apache
+    statuses = apache.hadoop.util.functional.RemoteIterators.toList(file_system.listFiles(location, True))
+    # One text for all files spares several calls into the JVM for each. A status that prints no path is asked.
+    described = apache.commons.lang3.StringUtils.join(statuses, "\0\0").split("\0\0")[: len(statuses)]
+    for place, match in enumerate(map(_STATUS_TEXT.search, described)):
+        if match and match[1].startswith(path):
+            yield match[1], int(match[2])
+        else:
+            yield statuses[place].getPath().toString(), statuses[place].getLen()
 
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:
@@ -106,14 +162,28 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def _open(spark: SparkSession, path: str):
+    file_system, location = _resolve(spark, path)
+    # Hadoop's usual local file system cannot name the checksum of a file with a colon, and fails on it.
+    if ":" in location.getName() and file_system.getUri().getScheme() == "file":
+        file_system = file_system.getRawFileSystem()
+    return closing(file_system.open(location))
+
+
 def read_bytes(spark: SparkSession, path: str, count: int | None = None) -> bytes:
     """The first ``count`` bytes of a file, or all of a small one."""
-    file_system, location = _resolve(spark, path)
-    stream = file_system.open(location)
-    try:
+    with _open(spark, path) as stream:
         return bytes(stream.readAllBytes() if count is None else stream.readNBytes(count))
-    finally:
-        stream.close()
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file to a new ``target``, where it appears whole or not at all."""
+    file_system, location = _resolve(spark, target)
+    draft = location.getParent().suffix(f"/{DRAFT_PREFIX}{uuid.uuid4().hex}")
+    with _open(spark, source) as stream, closing(file_system.create(draft)) as copy:
+        stream.transferTo(copy)
+    if not file_system.rename(draft, location):
+        raise OSError(f"cannot create {target}")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -136,8 +206,8 @@ class OwnFolder:
     """A folder with a fresh name, made by this run. It is the only kind of thing the library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self._spark = spark
-        self.path = qualified(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._spark, self.name = spark, f"{label}-{uuid.uuid4().hex}"
+        self.path = qualified(spark, f"{parent}/{self.name}")
         self._file_system, self._location = _resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
 

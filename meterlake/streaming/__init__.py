@@ -1,7 +1,8 @@
 """Structured Streaming jobs. Each ``start_*`` function returns the running query.
 
 Meters upload days of backlog after an outage, and those readings are billed like any others. So no job here
-sets a watermark, which would drop them. State lives in partitioned tables. A micro-batch appends to them where
+sets a watermark, which would drop them. State that has one row per meter or minute lives in Spark's state store.
+State that a late message can revise far back lives in partitioned tables: a micro-batch appends to them where
 it can, and otherwise rewrites only the hours or days in which a row changes. Every job can be stopped at any
 point and started again on the same progress folder without losing or doubling a row.
 """

@@ -17,19 +17,24 @@ def _stream_id(spark: SparkSession, progress: str) -> str:
 
 
 def start(
-    stream: DataFrame, write: Callable[[DataFrame, str], None], progress: str, every: str | None = None
+    stream: DataFrame,
+    write: Callable[[DataFrame, str], None],
+    progress: str,
+    every: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``write`` with each micro-batch and its name, ``every`` so often, or until the input is used up.
 
     A replayed batch has the same name as before. Batches of different progress folders never share one,
-    so a stream that is started afresh cannot overwrite what an earlier stream wrote.
+    so a stream that is started afresh cannot overwrite what an earlier stream wrote. In the ``mode`` ``update``,
+    a batch of an aggregation holds the whole current row of each key that got input, and no other.
     """
 
     def write_batch(rows: DataFrame, number: int) -> None:
         write(rows, f"{_stream_id(rows.sparkSession, progress)}-{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(write_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
     return writer.option("checkpointLocation", progress).start()
 
 

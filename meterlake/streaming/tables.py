@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from meterlake.analytics.consumption import electricity_meters
-from meterlake.functions.times import HOUR, QUARTER_HOUR, day_key, hour_key, period_start, plus_seconds
+from meterlake.functions.times import HOUR, QUARTER_HOUR, day_key, epoch_seconds, hour_key, period_start, plus_seconds
 from meterlake.ingest.messages import ROUTES, minute_window, partition_day, route_messages, valid_messages
 from meterlake.operators.keyed import first_per_key
 from meterlake.schemas import READING_KEY
-from meterlake.sinks.partitioned import SHARDS, PartitionedTable, shard_of
+from meterlake.sinks.partitioned import PartitionedTable, shard_of
 from meterlake.sources.meter_file import MeterFileWatcher
+from meterlake.storage import held
 from meterlake.streaming.message_log import start_on_first_deliveries
 from meterlake.streaming.runner import start
 
@@ -47,36 +46,71 @@ def start_keyed_insert(messages: DataFrame, table: str, progress: str, every: st
     return start(valid_messages(messages), write, progress, every)
 
 
-def _newest(rows: DataFrame) -> DataFrame:
-    newest = F.max(F.struct("last_reading", *_ARRIVAL_ORDER, "last_consumption")).alias("newest")
-    per_meter = rows.groupBy("meter_id", "shard").agg(newest, F.max("last_heard").alias("last_heard"))
-    return per_meter.select("meter_id", "shard", "newest.*", "last_heard").select(*rows.columns)
+def _start_upserts(
+    totals: DataFrame, stored: PartitionedTable, key: str, progress: str, every: str | None
+) -> StreamingQuery:
+    """Mirror a streaming aggregation in a table. Spark's state store holds the totals and emits those that got input.
+
+    Each emitted row is its key's whole result, so writing it again after a stop does no harm.
+    """
 
+    def write(changed: DataFrame, _name: str) -> None:
+        # Every evaluation of the batch would update the state again, so it is evaluated once.
+        with held(changed) as rows:
+            stored.upsert(rows, [key])
 
-class _LastReadings(PartitionedTable):
-    def read(self, partitions: Iterable[str] | None = None, with_batch: bool = False) -> DataFrame:
-        """One current row per meter, whatever older ones have not been merged away yet."""
-        return _newest(super().read(partitions))
+    stored.create()
+    return start(totals, write, progress, every, "update")
 
 
 def last_readings(spark: SparkSession, table: str) -> PartitionedTable:
     """The table of :func:`start_last_reading`, in shards by a hash of the meter."""
     columns = "meter_id string, last_reading timestamp, last_consumption double, last_heard timestamp"
-    schema = StructType.fromDDL(f"{columns}, publish_time timestamp, message_id bigint")
-    return _LastReadings(spark, table, schema, "shard")
+    return PartitionedTable(spark, table, StructType.fromDDL(columns), "shard")
 
 
 def start_last_reading(
-    messages: DataFrame, table: str, progress: str, every: str | None = None, shards: int = SHARDS
+    messages: DataFrame, table: str, progress: str, every: str | None = None, shards: int = 16
 ) -> StreamingQuery:
-    """Keep each meter's newest reading, the message it came in, and the time the meter was last heard.
+    """Keep one row per meter, for any Parquet reader: its newest reading and the time it was last heard.
+
+    A micro-batch reads and rewrites only the shards of its own meters, and an old reading that comes late changes
+    at most the time last heard. A table belongs to one progress folder and keeps its number of ``shards``.
+    """
+    newest = F.max(F.struct("datetime", *_ARRIVAL_ORDER, "consumption")).alias("newest")
+    per_meter = valid_messages(messages).groupBy("meter_id").agg(newest, F.max("publish_time").alias("last_heard"))
+    rows = per_meter.select(
+        "meter_id",
+        F.col("newest.datetime").alias("last_reading"),
+        F.col("newest.consumption").alias("last_consumption"),
+        "last_heard",
+        shard_of("meter_id", shards).alias("shard"),
+    )
+    return _start_upserts(rows, last_readings(messages.sparkSession, table), "meter_id", progress, every)
+
+
+def minute_delays(spark: SparkSession, table: str) -> PartitionedTable:
+    """The table of :func:`start_minute_delays`, by day."""
+    columns = "message_count bigint, mean_delay double, longest_delay bigint, last_reading timestamp"
+    return PartitionedTable(spark, table, StructType.fromDDL(f"window_start timestamp, {columns}"))
 
-    A micro-batch appends a row for each of its meters and reads nothing. A table keeps its number of ``shards``.
+
+def start_minute_delays(messages: DataFrame, table: str, progress: str, every: str | None = None) -> StreamingQuery:
+    """Keep, per minute of publishing, how far the feed runs behind: the seconds from reading to publishing.
+
+    Every valid message counts, redeliveries too. The state grows by one row a minute however many meters there
+    are, so it needs no watermark, and a message counts in its own minute however late it arrives.
     """
-    stored = last_readings(messages.sparkSession, table)
-    heard = valid_messages(messages).withColumnsRenamed({"datetime": "last_reading", "consumption": "last_consumption"})
-    heard = heard.withColumns({"last_heard": F.col("publish_time"), "shard": shard_of("meter_id", shards)})
-    return start(heard, lambda batch, _name: stored.fold_in(_newest(batch), _newest), progress, every)
+    delay = epoch_seconds(F.col("publish_time")) - epoch_seconds(F.col("datetime"))
+    minutes = valid_messages(messages).groupBy(minute_window(F.col("publish_time"))).agg(
+        F.count("*").alias("message_count"),
+        F.avg(delay).alias("mean_delay"),
+        F.max(delay).alias("longest_delay"),
+        F.max("datetime").alias("last_reading"),
+    )
+    rows = minutes.withColumns({"window_start": F.col("window.start"), "day": partition_day(F.col("window"))})
+    stored = minute_delays(messages.sparkSession, table)
+    return _start_upserts(rows.drop("window"), stored, "window_start", progress, every)
 
 
 def _by_window_hour(windows: DataFrame) -> DataFrame:

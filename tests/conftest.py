@@ -1,6 +1,7 @@
 """The session and the data folders that all tests share."""
 
 import os
+import uuid
 from contextlib import ExitStack
 from pathlib import Path
 
@@ -37,6 +38,14 @@ def sample():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The test's folder under an address that only Hadoop, with this session's settings, can open."""
+    table = f"test{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./data", tmp_path.as_uri())
+    return f"viewfs://{table}/data"
+
+
 @pytest.fixture
 def crowded(spark):
     with ExitStack() as stack:

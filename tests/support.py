@@ -11,10 +11,12 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from meterlake import storage
 from meterlake.ingest.register import HEADER_NAMES
 from meterlake.ingest.weather import DAILY_KEYS, HOURLY_KEYS
 from meterlake.operators.skew import HEAVY_ROWS_SETTING
 from meterlake.schemas import INTEGER_ATTRIBUTES, METER_COLUMNS
+from meterlake.sources.messages import read_message_stream
 from meterlake.sources.tables import TABLE_SCHEMAS
 
 METER_HEADER = ";".join(HEADER_NAMES)
@@ -38,6 +40,41 @@ def stop_once(monkeypatch, owner, name):
     monkeypatch.setattr(owner, name, stop)
 
 
+def stop_at_marker(monkeypatch, part):
+    """Let a job raise :class:`Stop` just before it first notes a step in a file whose path holds ``part``."""
+    original = storage.write_marker
+
+    def write_or_stop(spark, path, text=""):
+        if part in path:
+            monkeypatch.setattr(storage, "write_marker", original)
+            raise Stop
+        original(spark, path, text)
+
+    monkeypatch.setattr(storage, "write_marker", write_or_stop)
+
+
+class Topic:
+    """A folder of message files, with a place for a stream's progress."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder, self.progress = spark, folder / "meter_messages.parquet", str(folder / "progress")
+        self.folder.mkdir()
+
+    def publish(self, *messages):
+        name = f"{len(list(self.folder.iterdir()))}.parquet"
+        Path(write_table(self.folder / f".{name}", "meter_messages", messages)).rename(self.folder / name)
+
+    def stream(self):
+        return read_message_stream(self.spark, str(self.folder))
+
+    def forget_last_commit(self):
+        """Leave the progress as a stop does that comes after a batch's writes but before Spark notes them."""
+        commits = Path(self.progress, "commits")
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
+
+
 def at(text="2017-05-01", **offset):
     """A UTC instant from ISO text, moved by the given ``timedelta`` arguments."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC) + timedelta(**offset)
@@ -134,6 +171,11 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows):
+    """How many rows the one scan of a collected DataFrame gave."""
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def meter(meter_id, **attributes):
     """The 28 values of a meter. Each default names its column, so a value in the wrong place shows."""
     defaults = {name: str(place) if name in INTEGER_ATTRIBUTES else name for place, name in enumerate(METER_COLUMNS)}

@@ -4,7 +4,7 @@ import pytest
 
 from meterlake.cli import main
 from meterlake.plans.catalogue import standard_runs
-from tests.support import at, message, meter, meter_line, register_rows, tuples, write_file, write_table
+from tests.support import at, message, meter, meter_line, reading, register_rows, tuples, write_file, write_table
 
 
 @pytest.fixture
@@ -43,3 +43,13 @@ def test_streamed_and_recovered_messages_show_in_the_overview(command, tmp_path)
     command("reprocess-unknown-meters", *stream)
     overview = command("overview", tmp_path / "wide", "2017-05-02T06:00")
     assert "/analysis/naturalgas/a" in overview and "/analysis/electricity/b" in overview
+
+
+def test_screened_readings_go_into_a_named_table_that_sql_finds(command, tmp_path):
+    source = write_table(tmp_path / "in.parquet", "readings", [reading(name, at()) for name in ("ok", "too long")])
+    schema, tables = "datetime timestamp, consumption double, meter_id varchar(2) not null", tmp_path / "tables"
+    assert "written=1, rejected=1" in command("screen-table", source, tmp_path / "fit", "--schema", schema)
+    command("declare-table", tables, "history", "--buckets", 2)
+    command("insert-into", tables, "history", tmp_path / "fit")
+    command("duplicate-table", tables, "history", "backup")
+    assert " ok|" in command("query-tables", "SELECT meter_id FROM backup", tables)

@@ -1,5 +1,6 @@
 """Sources, sinks and scratch space, including what a stop in the middle of a write leaves behind."""
 
+import bz2
 import gzip
 import shutil
 from pathlib import Path
@@ -20,7 +21,6 @@ from meterlake.sinks.parquet import append_table, create_table, overwrite_table
 from meterlake.sinks.partitioned import PartitionedTable
 from meterlake.sinks.restore import restore_documents, restore_line_files
 from meterlake.sinks.text import write_lines
-from meterlake.sources import files
 from meterlake.sources.files import read_delivery, read_documents
 from meterlake.sources.messages import from_kafka_records, read_message_stream
 from meterlake.sources.meter_file import UnreadableMeterFile, read_meter_entries, read_meter_table
@@ -31,6 +31,7 @@ from tests.support import (
     data_files,
     frame,
     meter_line,
+    physical_plan,
     tuples,
     write_file,
     write_table,
@@ -158,24 +159,45 @@ def test_documents_make_an_exact_round_trip(spark, tmp_path):
 def test_only_markers_and_drafts_are_passed_over_and_a_broken_file_has_no_body(spark, tmp_path):
     # The cut-off archive is made up for the test.
     contents = {"a": b"1", "packed.gz": gzip.compress(b"2"), "cut.gz": gzip.compress(b"3" * 99)[:-12], ".b.crc": b"4"}
-    for name in (*contents, "_SUCCESS", ".a.crc", "c._COPYING_", f"{files.DRAFT_PREFIX}{'0' * 32}"):
+    for name in (*contents, "_SUCCESS", ".a.crc", "c._COPYING_", f"{storage.DRAFT_PREFIX}{'0' * 32}"):
         (tmp_path / name).write_bytes(contents.get(name, b""))
     bodies = dict(tuples(read_documents(spark, str(tmp_path))))
     assert bodies == {"a": "1", "packed.gz": "2", "cut.gz": None, ".b.crc": "4"}
 
 
-@pytest.mark.parametrize(("block_bytes", "chunk_bytes"), [(7, 3), (5, 64), (1, 1), (1000, 4)])
-def test_each_line_is_read_once_wherever_blocks_and_chunks_end(spark, tmp_path, monkeypatch, block_bytes, chunk_bytes):
-    monkeypatch.setattr(files, "BLOCK_BYTES", block_bytes)
-    monkeypatch.setattr(files, "_CHUNK_BYTES", chunk_bytes)
+@pytest.mark.parametrize("block_bytes", [7, 5, 1, 1000])
+def test_each_line_is_read_once_wherever_blocks_end(spark, tmp_path, block_bytes):
     content = b"\na\r\nbb\n\n\n" + "é".encode() * 20 + b"\nc\rd\nlast"
     delivered = {"a.csv": content, "b.csv": content + b"\n", "c.gz": gzip.compress(content), "d.csv": b""}
     for name, data in delivered.items():
         (tmp_path / name).write_bytes(data)
-    lines = [line for (line,) in tuples(read_delivery(spark, f"{tmp_path}/*.{{csv,gz}}"), "line")]
+    with setting(spark, "spark.sql.files.maxPartitionBytes", str(block_bytes)):
+        lines = [line for (line,) in tuples(read_delivery(spark, f"{tmp_path}/*.{{csv,gz}}"), "line")]
     assert sorted(lines) == sorted(content.decode().splitlines() * 3)
 
 
+def test_deliveries_are_read_by_the_text_scan_whether_packed_or_only_called_so(spark, tmp_path):
+    contents = {"a.csv": b"1", "b.csv.bz2": bz2.compress(b"1"), "c:%41.csv.gz": b"1", "_d.csv.gz": gzip.compress(b"1")}
+    contents |= {"_x/xe.csv.gz": b"1", "_f=1.csv": b"1", "g.csv/é/part": b"1"}
+    for name, data in (contents | {"no.txt": b"2", "_no.txt": b"2", "h.csv": b"2"}).items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(data)
+    lines = read_delivery(spark, f"{tmp_path}/{{[!h-z]*.csv*,_?}}")
+    assert sorted(tuples(lines)) == sorted((f"file:{tmp_path}/{name}", "1") for name in contents)
+    plan = physical_plan(read_delivery(spark, f"{tmp_path}/[ab].csv*"))
+    assert plan.count("FileScan text") == 1 and not any(node in plan for node in ("Arrow", "Python", "Exchange"))
+    assert tuples(read_delivery(spark, f"{tmp_path}/_f=1.csv"), "line") == [("1",)]
+
+
+def test_hadoop_lists_the_same_files_as_the_local_walk(spark, tmp_path, mounted):
+    for name in ("a", "_b/.c", "d/e; length=7; é"):
+        write_file(tmp_path / "in" / name, name)
+    (tmp_path / "in/none").mkdir()
+    local = {path.split("/in/")[1]: size for path, size in storage.all_files(spark, f"file:{tmp_path}/in")}
+    assert {path.split("/in/")[1]: size for path, size in storage.all_files(spark, f"{mounted}/in")} == local
+    assert len(local) == 3 and list(storage.all_files(spark, f"{mounted}/in/none")) == []
+
+
 def test_appended_rows_are_merged_once_their_files_pile_up(spark, tmp_path, monkeypatch):
     def greatest(rows):
         return rows.groupBy("key", "day").agg(F.max("value").alias("value"))
