@@ -18,7 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import bounds_of, list_array, over_texts, ranges, send_to_tasks, struct_array, text_slices
+from meterlake.llm.batches import (
+    binary_array,
+    binary_parts,
+    bounds_of,
+    list_array,
+    over_texts,
+    send_to_tasks,
+    struct_array,
+    text_slices,
+)
 from meterlake.llm.columns import Carried
 from meterlake.llm.markov import HiddenMarkovModel
 from meterlake.llm.scratch import Scratch, lasting_table
@@ -28,10 +37,6 @@ from meterlake.operators.skew import lookup
 # The hash that stands for the end of a text.
 _END = 0
 _RARE = 0
-_SYMBOL_TYPE = np.dtype(np.uint16)
-# Training reads a text in pieces of this many tokens, so many at a time, which bounds the forward table.
-PIECE_TOKENS = 256
-_PIECES_AT_ONCE = 1024
 _COUNTING_BYTES = 4 << 20
 # Texts are scored side by side, so a long one costs little only if it has much company.
 _SCORING_BYTES = 32 << 20
@@ -63,7 +68,7 @@ class _Head(NamedTuple):
         places = np.searchsorted(self.tokens, tokens)
         found = places < len(self.tokens)
         found[found] = self.tokens[places[found]] == tokens[found]
-        counts, symbols = np.zeros(len(tokens), np.int64), np.full(len(tokens), _RARE, _SYMBOL_TYPE)
+        counts, symbols = np.zeros(len(tokens), np.int64), np.full(len(tokens), _RARE, self.symbols.dtype)
         counts[found], symbols[found] = self.counts[places[found]], self.symbols[places[found]]
         return counts, symbols
 
@@ -79,6 +84,11 @@ class LanguageModel:
     head: _Head
     markov: HiddenMarkovModel
 
+    @property
+    def shared_symbol_share(self) -> float:
+        """The part of the training tokens that the states cannot tell apart. More ``symbols`` make it smaller."""
+        return 1 - int(self.head.counts[self.head.symbols != _RARE].sum()) / (self.train_tokens or 1)
+
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -98,44 +108,35 @@ def _head(counts: DataFrame, head_tokens: int, symbols: int) -> _Head:
     # Words seen once keep to the shared symbol, and so teach each state how often to expect a new word.
     too_rare = np.sort(frequencies)[-symbols] if len(tokens) >= symbols else 1
     has_symbol = frequencies > too_rare
-    return _Head(tokens, frequencies, (np.cumsum(has_symbol) * has_symbol).astype(_SYMBOL_TYPE))
+    return _Head(tokens, frequencies, (np.cumsum(has_symbol) * has_symbol).astype(np.min_scalar_type(symbols)))
 
 
-def _training_pieces(texts: DataFrame, head: _Head) -> DataFrame:
-    """All training tokens as symbols, a ``piece`` of packed bytes per row, so that no pass has to split words again."""
+def _training_sequences(texts: DataFrame, head: _Head) -> DataFrame:
+    """Each whole text as a ``sequence`` of packed symbols, so that no pass has to split words again."""
     shared_head = send_to_tasks(texts.sparkSession, head)
 
-    def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                distinct, places, bounds = _tokens(batch["text"][part])
-                symbols = shared_head.value.look_up(distinct)[1][places]
-                pieces = -(-np.diff(bounds) // PIECE_TOKENS)
-                starts = np.repeat(bounds[:-1], pieces) + PIECE_TOKENS * ranges(np.zeros_like(pieces), pieces)
-                offsets = (np.append(starts, len(symbols)) * _SYMBOL_TYPE.itemsize).astype(np.int32)
-                buffers = [None, pa.py_buffer(offsets), pa.py_buffer(symbols)]
-                yield pa.record_batch({"piece": pa.Array.from_buffers(pa.binary(), len(starts), buffers)})
+    def encode_texts(some: pa.Array) -> pa.Array:
+        distinct, places, bounds = _tokens(some)
+        return binary_array(shared_head.value.look_up(distinct)[1][places], bounds).cast(pa.binary())
 
-    return texts.mapInArrow(encode_pieces, "piece binary")
+    return texts.select(over_texts(encode_texts, "binary", F.col("text")).alias("sequence"))
 
 
-def _expected_counts(pieces: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
+def _expected_counts(sequences: DataFrame, symbol_type: np.dtype, model: HiddenMarkovModel) -> np.ndarray:
     """One Baum-Welch pass. Each task sums its own counts, and a shuffle by counted event sums the tasks."""
     states = [f"state_{state}" for state in range(len(model.starts))]
     shape = (len(states), 1 + len(states) + model.emissions.shape[1])
-    shared_model = send_to_tasks(pieces.sparkSession, model)
+    shared_model = send_to_tasks(sequences.sparkSession, model)
 
     def count_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)
         for batch in batches:
-            for start in range(0, len(batch), _PIECES_AT_ONCE):
-                packed = batch["piece"].slice(start, _PIECES_AT_ONCE).to_pylist()
-                lengths = np.array([len(piece) for piece in packed]) // _SYMBOL_TYPE.itemsize
-                counts += shared_model.value.expected_counts(np.frombuffer(b"".join(packed), _SYMBOL_TYPE), lengths)
+            symbols, bounds = binary_parts(batch["sequence"], symbol_type)
+            counts += shared_model.value.expected_counts(symbols, np.diff(bounds))
         events = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch({"event": events, **dict(zip(states, counts[:, events]))})
 
-    partial = pieces.mapInArrow(count_states, ", ".join(["event long", *(f"{state} double" for state in states)]))
+    partial = sequences.mapInArrow(count_states, ", ".join(["event long", *(f"{state} double" for state in states)]))
     summed = partial.groupBy("event").agg(*(F.sum(state).alias(state) for state in states)).toArrow()
     shared_model.unpersist()
     counts = np.zeros(shape)
@@ -151,14 +152,14 @@ def train_language_model(
     head_tokens: int = 1 << 19,
     seed: int = 0,
 ) -> LanguageModel:
-    """Train on every token of every ``text`` in so many ``passes`` of Baum-Welch.
+    """Train on every ``text``, as one sequence however long, in so many ``passes`` of Baum-Welch.
 
     ``states`` times ``symbols`` bounds the Markov model, and ``head_tokens`` the part of the counts that is
     broadcast; the latter changes no score. A null text is an end mark alone, and repeated rows count each
     time. A model trained on no rows knows no token, and gives every text the probability 1.
     """
-    if not 1 <= symbols <= min(head_tokens, np.iinfo(_SYMBOL_TYPE).max):
-        raise ValueError("symbols must be positive, and at most head_tokens and 65,535")
+    if not 1 <= symbols <= head_tokens:
+        raise ValueError("symbols must be positive, and at most head_tokens")
     texts = docs.select("text")
     counts = texts.mapInArrow(_count_tokens, "token long, count long")
     counts = lasting_table(counts.groupBy("token").agg(F.sum("count").alias("count")))
@@ -170,9 +171,9 @@ def train_language_model(
 
     markov = HiddenMarkovModel.initial(frequencies, states, seed)
     with Scratch() as scratch:
-        pieces = scratch.table(_training_pieces(texts, head))
+        sequences = scratch.table(_training_sequences(texts, head))
         for _ in range(passes):
-            markov = HiddenMarkovModel.from_counts(_expected_counts(pieces, markov), frequencies)
+            markov = HiddenMarkovModel.from_counts(_expected_counts(sequences, head.symbols.dtype, markov), frequencies)
     return LanguageModel(counts, total, distinct, rare_shares, head, markov)
 
 

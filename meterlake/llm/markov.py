@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -12,18 +14,31 @@ from meterlake.llm.batches import bounds_of
 # Each state's emissions are blended with this much of the plain symbol frequencies, so no symbol is impossible.
 _BACKOFF = 0.02
 _STAY_AT_FIRST = 0.98
+# The forward table holds about so many symbols at a time, and each of its steps costs as much as a few more.
+TABLE_SYMBOLS = 1 << 19
+_STEP_SYMBOLS = 8
 
 
 def _shares(values: np.ndarray) -> np.ndarray:
     return values / values.sum(axis=-1, keepdims=True)
 
 
-def _lockstep(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, Iterator[np.ndarray]]:
-    """The order of some non-empty sequences, longest first, and in it all their first symbols, all second ones..."""
-    order = np.argsort(-lengths, kind="stable")
-    starts = bounds_of(lengths)[order]
-    running = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
-    return order, (symbols[time:].take(starts[:count]) for time, count in enumerate(running.tolist()))
+class _Lockstep:
+    """Some non-empty sequences in the ``order`` longest first, read together: all first symbols, all second ones..."""
+
+    def __init__(self, symbols: np.ndarray, lengths: np.ndarray) -> None:
+        self.order = np.argsort(-lengths, kind="stable")
+        self._symbols, self._starts = symbols, bounds_of(lengths)[self.order]
+        self._running = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
+
+    def steps(self, times: range) -> Iterator[np.ndarray]:
+        """For each of ``times``, the symbols of the sequences that are still running."""
+        return (self._symbols[time:].take(self._starts[: self._running[time]]) for time in times)
+
+    def stretches(self, symbols: int) -> list[range]:
+        """All times, cut into stretches of about so many ``symbols``."""
+        cuts = np.flatnonzero(np.diff(np.cumsum(self._running + _STEP_SYMBOLS) // symbols)) + 1
+        return list(starmap(range, pairwise([0, *cuts.tolist(), len(self._running)])))
 
 
 class HiddenMarkovModel(NamedTuple):
@@ -48,9 +63,8 @@ class HiddenMarkovModel(NamedTuple):
         emissions = (1 - _BACKOFF) * _shares(emissions + frequencies) + _BACKOFF * frequencies
         return cls(_shares(starts.ravel() + 1 / states), _shares(moves + 1 / states), emissions)
 
-    def _forward(self, steps: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def _forward(self, steps: Iterable[np.ndarray], before: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Per step and running sequence: the state probabilities before and after its symbol, and that one's chance."""
-        before = self.starts[:, None]
         for symbols in steps:
             after = self.emissions.take(symbols, axis=1, mode="clip")
             before = before[:, : len(symbols)]
@@ -62,25 +76,36 @@ class HiddenMarkovModel(NamedTuple):
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact log probability of each sequence. Scaling at every step keeps any length from underflowing."""
-        order, steps = _lockstep(symbols, lengths)
-        totals = np.zeros(len(lengths))
-        for _, _, scale in self._forward(steps):
+        sequences, totals = _Lockstep(symbols, lengths), np.zeros(len(lengths))
+        for _, _, scale in self._forward(sequences.steps(range(lengths.max(initial=0))), self.starts[:, None]):
             totals[: len(scale)] += np.log10(scale)
-        return totals[np.argsort(order)]
+        return totals[np.argsort(sequences.order)]
+
+    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray, table: int = TABLE_SYMBOLS) -> np.ndarray:
+        """The Baum-Welch counts of whole sequences, with a row per state: its starts, its moves, then its emissions.
 
-    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The Baum-Welch counts as one matrix with a row per state: its starts, its moves, then its emissions."""
+        The forward pass keeps only its vectors at the borders between stretches of ``table`` symbols, and the backward
+        pass computes each stretch again from there. That bounds the memory and changes no count.
+        """
         # Single precision is ample for expected counts, and halves the memory that each step goes through.
         model = HiddenMarkovModel(*(values.astype(np.float32) for values in self))
-        steps = list(_lockstep(symbols, lengths)[1])
-        forward = list(model._forward(steps))
-        moves, surprise = np.zeros_like(self.moves), np.empty((len(self.starts), 0), np.float32)
-        for before, after, _ in reversed(forward):
-            # This makes ``after`` the probabilities given the whole sequence, as they already are where one ends.
-            going_on = after[:, : surprise.shape[1]]
-            moves += going_on @ surprise.T
-            going_on *= model.moves @ surprise
-            surprise = after / before
-        seen, posteriors = np.concatenate(steps, dtype=np.intp), np.hstack([after for _, after, _ in forward])
-        emissions = [np.bincount(seen, weights, self.emissions.shape[1]) for weights in posteriors]
+        sequences = _Lockstep(symbols, lengths)
+        stretches, borders = sequences.stretches(table), [model.starts[:, None]]
+        for times in stretches[:-1]:
+            ((_, after, _),) = deque(model._forward(sequences.steps(times), borders[-1]), maxlen=1)
+            borders.append(model.moves.T @ after)
+
+        moves, emissions = np.zeros_like(self.moves), np.zeros_like(self.emissions)
+        surprise = np.empty((len(self.starts), 0), np.float32)
+        for times in reversed(stretches):
+            steps = list(sequences.steps(times))
+            forward = list(model._forward(steps, borders.pop()))
+            for before, after, _ in reversed(forward):
+                # This makes ``after`` the probabilities given the whole sequence, as they already are where one ends.
+                going_on = after[:, : surprise.shape[1]]
+                moves += going_on @ surprise.T
+                going_on *= model.moves @ surprise
+                surprise = after / before
+            seen, posteriors = np.concatenate(steps, dtype=np.intp), np.hstack([after for _, after, _ in forward])
+            emissions += [np.bincount(seen, weights, emissions.shape[1]) for weights in posteriors]
         return np.column_stack([posteriors[:, : len(lengths)].sum(axis=1), moves * self.moves, emissions])

@@ -57,6 +57,44 @@ def test_forward_and_backward_equal_summing_over_all_paths():
     assert model.expected_counts(*batch) == pytest.approx(counts, rel=1e-5)
 
 
+def plain_forward_backward(model, sequence):
+    emitted, states = model.emissions[:, sequence].T, len(model.starts)
+    forward, backward = [model.starts * emitted[0]], [np.ones(states)]
+    for chances in emitted[1:]:
+        forward.append(forward[-1] / forward[-1].sum() @ model.moves * chances)
+    for chances in emitted[:0:-1]:
+        backward.insert(0, model.moves @ (chances * backward[0] / backward[0].sum()))
+    counts = np.zeros((states, 1 + states + model.emissions.shape[1]))
+    for time, symbol in enumerate(sequence):
+        counts[:, 1 + states + symbol] += forward[time] * backward[time] / (forward[time] @ backward[time])
+        if time:
+            moved = np.outer(forward[time - 1], emitted[time] * backward[time]) * model.moves
+            counts[:, 1 : 1 + states] += moved / moved.sum()
+    counts[:, 0] = forward[0] * backward[0] / (forward[0] @ backward[0])
+    return counts
+
+
+@pytest.mark.parametrize("table", [1, 700, 1_000_000])
+def test_long_sequences_count_as_in_one_plain_pass_whatever_the_table_holds(table):
+    sequences = [np.random.default_rng(size).integers(0, 4, size) for size in (300, 2000, 1, 301)]
+    counts = small_model().expected_counts(np.concatenate(sequences), np.array(list(map(len, sequences))), table)
+    assert counts == pytest.approx(sum(plain_forward_backward(small_model(), own) for own in sequences), rel=1e-4)
+
+
+def test_training_takes_a_long_text_as_one_sequence(spark):
+    docs = documents(spark, [(1, "a " * 2000)])
+    first, trained = (train_language_model(docs, states=3, passes=passes).markov for passes in (0, 1))
+    counts = plain_forward_backward(first, [1] * 2000 + [0])
+    for values, expected in zip(trained, HiddenMarkovModel.from_counts(counts, np.array([3, 2001]) / 2004)):
+        assert values == pytest.approx(expected, rel=1e-3)
+
+
+def test_any_number_of_tokens_can_have_their_own_symbol(spark):
+    docs = documents(spark, [(n, " ".join(f"w{n // 2}-{place}" for place in range(100))) for n in range(1400)])
+    model = train_language_model(docs, states=2, passes=1, symbols=1 << 17)
+    assert len(set(model.head.symbols)) == 70_001 and model.shared_symbol_share == 0
+
+
 def test_the_model_beats_the_unigram_on_held_out_documents(spark, sample):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(sample, "documents")]
     training = [row for row in rows if crc32(str(row[0]).encode()) % 7 != 2]
