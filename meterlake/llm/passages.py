@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.batches import bounds_of, list_array, over_texts, ranges, struct_array
-from meterlake.llm.columns import Carried, reading_order
+from meterlake.llm.columns import reading_order
 from meterlake.llm.hashing import scramble
 from meterlake.llm.scratch import Scratch, lasting_table
 from meterlake.llm.sieve import fetch, sift
@@ -67,10 +67,11 @@ def _single_windows(texts: pa.Array, pieces: pa.ListArray, min_words: int) -> pa
     return list_array(struct_array(content=content, start=starts, windows=np.ones_like(starts)), window_bounds)
 
 
-def repeated_passages(docs: Carried, min_words: int) -> DataFrame:
+def repeated_passages(texts: DataFrame, min_words: int) -> DataFrame:
     """For each ``doc_key`` that has any, the ``passages`` of ``min_words`` or more that an earlier document has.
 
-    A passage is the words from ``start`` up to ``end``, counted from 0. Passages may overlap.
+    ``texts`` has ``doc_id``, ``doc_key`` and ``text``. A passage is the words from ``start`` up to ``end``, counted
+    from 0. Passages may overlap.
     """
 
     def cut_pieces(texts: pa.Array) -> pa.ListArray:
@@ -79,7 +80,6 @@ def repeated_passages(docs: Carried, min_words: int) -> DataFrame:
     def hash_windows(texts: pa.Array, pieces: pa.ListArray) -> pa.ListArray:
         return _single_windows(texts, pieces, min_words)
 
-    texts = docs.keyed().select(docs["doc_id"].alias("doc_id"), "doc_key", docs.text.alias("text"))
     unit = "content long, start int, windows int"
     with Scratch() as scratch:
         cut = over_texts(cut_pieces, f"array<struct<anchor long, {unit}>>", F.col("text"))

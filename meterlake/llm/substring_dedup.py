@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.batches import over_texts
 from meterlake.llm.columns import WORD, Carried
+from meterlake.llm.lines import without_lines
 from meterlake.llm.paragraphs import repeated_paragraphs
 from meterlake.llm.passages import repeated_passages
 from meterlake.llm.scratch import lasting_table
 from meterlake.llm.sieve import attach
+from meterlake.operators.projection import with_columns_once
 
 _AROUND_WORDS = re.compile(f"({WORD})")
 
@@ -25,11 +27,12 @@ def _cut(text: str, paragraphs: list[int], passages: list[dict]) -> tuple[str, l
     borders = np.cumsum(list(map(len, _AROUND_WORDS.split(text))))
     starts, ends = borders[:-1:2], borders[1::2]
     goes = np.zeros(len(starts), bool)
-    for passage in passages:
-        goes[passage["start"] : passage["end"]] = True
     first_words = np.searchsorted(starts, [0, *accumulate(len(line) + 1 for line in text.split("\n"))])
     for number in paragraphs:
         goes[first_words[number] : first_words[number + 1]] = True
+    remaining = np.flatnonzero(~goes)
+    for passage in passages:
+        goes[remaining[passage["start"] : passage["end"]]] = True
     changes = np.flatnonzero(np.diff(goes, prepend=False, append=False))
     spans = list(zip(starts[changes[::2]].tolist(), ends[changes[1::2] - 1].tolist()))
     kept = [0, *(border for span in spans for border in span), len(text)]
@@ -53,7 +56,8 @@ def dedupe_substrings(
     ``similarity`` or more. MinHash bands find a pair right at that limit with probability ``recall``, and closer
     pairs more surely; every link is verified exactly. Of each component, the earliest document keeps its
     paragraphs. A passage that is only part of a paragraph, or runs over several, cannot make whole paragraphs
-    similar, so those are found word for word. Words compare with A to Z in lower case.
+    similar, so those are then found word for word in the paragraphs that are left. A passage is thus never cut in
+    favour of a copy that went with its paragraph. Words compare with A to Z in lower case.
 
     Every row comes back with ``text`` cleaned, the ``removed_spans`` as ``start`` and ``end`` code points of the
     original text, the ``removed_words`` in them, and the line numbers of the ``removed_paragraphs``. White space
@@ -65,7 +69,11 @@ def dedupe_substrings(
         raise ValueError("min_words and shingle_words must be positive")
     carried = Carried(docs)
     paragraphs = repeated_paragraphs(carried, min_words, shingle_words, similarity, recall)
-    repeats = lasting_table(paragraphs.join(repeated_passages(carried, min_words), "doc_key", "full"))
+    texts = carried.keyed().select(carried["doc_id"].alias("doc_id"), "doc_key", carried.text.alias("text"))
+    remaining = {"remaining": without_lines(F.col("text"), F.col("removed_paragraphs"))}
+    left = with_columns_once(attach(texts, paragraphs, "doc_key"), remaining)
+    passages = repeated_passages(left.select("doc_id", "doc_key", F.col("remaining").alias("text")), min_words)
+    repeats = lasting_table(paragraphs.join(passages, "doc_key", "full"))
     result_type = "text string, spans array<struct<start int, end int>>, words long"
     cut = over_texts(_cut_repeats, result_type, carried.text, F.col("removed_paragraphs"), F.col("passages"))
     return carried.restore(

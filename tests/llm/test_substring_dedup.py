@@ -22,6 +22,8 @@ from tests.llm.corpus import (
 )
 from tests.support import records, tuples
 
+GUEST = prose("guest", 60)
+
 
 def repetitive_texts():
     chance, base, passage = random.Random(6), prose("base", 240), prose("passage", 130).split()
@@ -33,6 +35,9 @@ def repetitive_texts():
     for n, (start, end) in enumerate([(0, 100), (0, 49), (50, 100), (20, 130), (70, 130), (0, 130)]):
         texts.append(f"{prose(f'before {n}', 40 + n)} {' '.join(passage[start:end])} {prose(f'after {n}', 90)}")
     texts += ["\n".join(prose(f"short {n}", 8) for n in range(9))] * 2
+    # The first copy of this passage goes with its paragraph, so the second has to stay.
+    texts += [prose("host", 400), f"{prose('host', 400)} {GUEST}", f"{prose('far', 70)} {GUEST} {prose('on', 70)}"]
+    texts += [f"{prose('host', 400)}\n{prose('last', 30)} {GUEST}"]
     return [*texts, "A " * 70, "a " * 300, prose("twice", 60) + "\n" + prose("twice", 60)]
 
 
@@ -43,11 +48,12 @@ def plain_remaining_words(texts):
     removed = {line[:2] for line, label in zip(lines, labels) if lines[label][0] != line[0]}
     seen = set()
     for place, text in enumerate(texts):
-        own = [(word, number) for number, line in enumerate(text.split("\n")) for word in words(line)]
-        windows = [tuple(lower(word) for word, _ in own[start : start + 50]) for start in range(len(own) - 49)]
+        left = [line for number, line in enumerate(text.split("\n")) if (place, number) not in removed]
+        own = words(" ".join(left))
+        windows = [tuple(map(lower, own[start : start + 50])) for start in range(len(own) - 49)]
         covered = {start + step for start, window in enumerate(windows) if window in seen for step in range(50)}
         seen.update(windows)
-        yield [word for at, (word, number) in enumerate(own) if at not in covered and (place, number) not in removed]
+        yield [word for at, word in enumerate(own) if at not in covered]
 
 
 def test_tuned_bands_reach_their_recall_at_the_threshold():
@@ -70,6 +76,7 @@ def test_exactly_the_later_repeats_are_cut(spark, request, monkeypatch, is_crowd
     result = sorted(records(dedupe_substrings(documents(spark, enumerate(texts)))), key=lambda row: row["doc_id"])
     assert [words(row["text"]) for row in result] == list(plain_remaining_words(texts))
     assert [row["removed_paragraphs"] for row in result[:7]] == [[], [1], [1], [1], [1], [1], []]
+    assert sum(row["text"].count(GUEST) for row in result) == 1
     for text, row in zip(texts, result):
         cut = [text[span["start"] : span["end"]] for span in row["removed_spans"]]
         assert len(text) == len(row["text"]) + sum(map(len, cut))
