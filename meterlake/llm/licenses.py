@@ -2,7 +2,8 @@
 
 A block of text that holds a template compresses much better with that template as zstandard's dictionary. The
 templates are ranked by the bytes they save, and the winners are aligned with the block word by word, which
-gives the exact place and the exact differences in wording.
+gives the exact place and the exact differences in wording. Those decide whether it is that license as it stands,
+a modified form of it, or another one.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.batches import over_texts
 from meterlake.llm.columns import Carried
-from meterlake.llm.license_templates import CUES, DEFAULT_TEMPLATES, LicenseTemplate
+from meterlake.llm.license_templates import CUES, DEFAULT_TEMPLATES, RESERVATION, LicenseTemplate
+
+UNKNOWN = "Unknown"
 
 # A number such as 2.1 is one word; case, punctuation, comment marks and line breaks do not count.
 _AROUND_WORDS = re.compile(r"(\d+(?:\.\d+)+|[^\W_]+)")
@@ -30,12 +33,44 @@ _COMPRESSION_LEVEL = 3
 _WINNING_SHARE = 0.25
 # Zstandard takes no dictionary under 8 bytes, and looks for no match in the last 8 bytes of its input.
 _PADDING = bytes(range(1, 9))
-_FINDINGS = (
-    "array<struct<license string, start int, end int, saved_bytes int, "
+_MARKED = re.compile(r"(<<.*?>>|\[\[.*?\]\])", re.DOTALL)
+# What stands for a template's variable part, and the most words that may fill one.
+_BLANK, _BLANK_WORDS = "_", 10
+# A reservation of rights within so many words of a notice of some length is only that notice's copyright line.
+_COPYRIGHT_REACH, _NOTICE_WORDS = 100, 25
+_RESULT = (
+    "licenses array<string>, findings array<struct<license string, start int, end int, saved_bytes int, "
     "differences array<struct<expected string, found string>>>>"
 )
 
 
+class _Wording(NamedTuple):
+    """A template's ``words``, with a blank for each variable part, and for each whether it ``names`` the license."""
+
+    words: list[str]
+    names: list[bool]
+
+    @classmethod
+    def of(cls, template: LicenseTemplate) -> _Wording:
+        words, names = [], []
+        for part in _MARKED.split(template.text.lower()):
+            words += [_BLANK] if part.startswith("<<") else _AROUND_WORDS.findall(part)
+            names += [part.startswith("[[")] * (len(words) - len(names))
+        return cls(words, names)
+
+    def compare(self, found: Sequence[str]) -> tuple[list[tuple[str, str]], bool]:
+        """The differences of ``found`` beyond filling the blanks, and whether any is in the name or version."""
+        differences, is_renamed = [], False
+        steps = SequenceMatcher(None, self.words, found, autojunk=False).get_opcodes()
+        for kind, start, end, found_start, found_end in steps:
+            fills_blank = self.words[start:end] == [_BLANK] and found_end - found_start <= _BLANK_WORDS
+            if kind != "equal" and not fills_blank:
+                differences.append((" ".join(self.words[start:end]), " ".join(found[found_start:found_end])))
+                is_within_name = 0 < start == end and all(self.names[start - 1 : start + 1])
+                is_renamed |= is_within_name or any(self.names[start:end])
+        return differences, is_renamed
+
+
 class _Match(NamedTuple):
     """A template aligned with the words of a block from ``start`` up to ``end``."""
 
@@ -44,6 +79,7 @@ class _Match(NamedTuple):
     start: int
     end: int
     template: int
+    edits: int
 
 
 def _packed(words: Sequence[str]) -> bytes:
@@ -57,6 +93,10 @@ def _align(template: Sequence[str], block: Sequence[str]) -> tuple[int, int, int
     step = len(block) + 1
     row, skipping = np.arange(step), np.arange(step) * step
     for word in template:
+        if word == _BLANK:
+            for _ in range(_BLANK_WORDS):
+                row[1:] = np.minimum(row[1:], row[:-1])
+            continue
         below = row + step
         below[1:] = np.minimum(below[1:], row[:-1] + step * (words != word))
         row = np.minimum.accumulate(below - skipping) + skipping
@@ -64,21 +104,13 @@ def _align(template: Sequence[str], block: Sequence[str]) -> tuple[int, int, int
     return *divmod(int(row[end]), step), end
 
 
-def _differences(expected: Sequence[str], found: Sequence[str]) -> list[tuple[str, str]]:
-    steps = SequenceMatcher(None, expected, found, autojunk=False).get_opcodes()
-    return [
-        (" ".join(expected[start:end]), " ".join(found[found_start:found_end]))
-        for kind, start, end, found_start, found_end in steps
-        if kind != "equal"
-    ]
-
-
 class _Scanner:
     """The templates as word lists, each with a compressor that has it as its raw dictionary."""
 
     def __init__(self, templates: Sequence[LicenseTemplate], cues: Sequence[str], max_changed_share: float) -> None:
         self._licenses = [template.license for template in templates]
-        self._words = [_AROUND_WORDS.findall(template.text.lower()) for template in templates]
+        self._wordings = [_Wording.of(template) for template in templates]
+        self._words = [wording.words for wording in self._wordings]
         self._allowed = [int(max_changed_share * len(words)) for words in self._words]
         self.cue = re.compile("|".join(re.escape(cue.lower()) for cue in cues))
         self._reach = max(map(self._longest_without_cue, self._words, self._allowed))
@@ -116,34 +148,54 @@ class _Scanner:
             for first in range(start, max(start + 1, end - self._longest), self._longest):
                 yield first, min(end, first + 2 * self._longest)
 
+    def _may_fit(self, number: int, present: set[str]) -> bool:
+        return sum(word not in present for word in self._words[number]) <= self._allowed[number]
+
     def _matches(self, words: Sequence[str], first: int, last: int) -> Iterator[_Match]:
         """The best confirmed winner of a block, then those of what lies before and after it."""
         block, confirmed = words[first:last], []
         if not self._cue_places(block):
             return
+        present = {_BLANK, *block}
         for number, saved in sorted(enumerate(self._savings(block, self._primed)), key=lambda pair: -pair[1]):
             size, wins = len(self._words[number]), saved >= _WINNING_SHARE * self._own_savings[number]
-            if wins and (not confirmed or size > max(confirmed).agreement):
+            if wins and (not confirmed or size > max(confirmed).agreement) and self._may_fit(number, present):
                 edits, start, end = _align(self._words[number], block)
                 if edits <= self._allowed[number]:
-                    confirmed.append(_Match(size - 2 * edits, saved, first + start, first + end, number))
+                    confirmed.append(_Match(size - 2 * edits, saved, first + start, first + end, number, edits))
         if confirmed:
             yield (best := max(confirmed))
             yield from self._matches(words, first, best.start)
             yield from self._matches(words, best.end, last)
 
-    def scan(self, text: str) -> list[tuple]:
-        """The findings of one text, in order. Where matches of overlapping windows collide, the better stays."""
+    def _separate_matches(self, words: Sequence[str], gaps: Sequence[str]) -> list[_Match]:
+        """The matches of one text, in order. Where those of overlapping windows collide, the better stays."""
+        taken, kept = np.zeros(len(words), bool), []
+        matches = (match for block in self._blocks(words) for match in self._matches(words, *block))
+        for match in sorted(matches, reverse=True):
+            # A name that runs on, as in MIT-0, is that of another license.
+            runs_on = self._wordings[match.template].names[-1] and gaps[match.end] == "-" and match.end < len(words)
+            if not (runs_on or taken[match.start : match.end].any()):
+                taken[match.start : match.end] = True
+                kept.append(match)
+        return sorted(kept, key=lambda match: match.start)
+
+    def scan(self, text: str) -> tuple[list[str], list[tuple]]:
+        """The licenses and the findings of one text."""
         pieces = _AROUND_WORDS.split(text)
         words, borders = [word.lower() for word in pieces[1::2]], np.cumsum(list(map(len, pieces)))
-        taken, findings = np.zeros(len(words), bool), []
-        matches = (match for block in self._blocks(words) for match in self._matches(words, *block))
-        for _, saved, start, end, number in sorted(matches, reverse=True):
-            if not taken[start:end].any():
-                taken[start:end] = True
-                changes = _differences(self._words[number], words[start:end])
-                findings.append((self._licenses[number], borders[2 * start], borders[2 * end - 1], saved, changes))
-        return sorted(findings, key=lambda finding: finding[1])
+        matches, near_notice = self._separate_matches(words, pieces[::2]), np.zeros(len(words), bool)
+        for match in matches:
+            if match.end - match.start >= _NOTICE_WORDS:
+                near_notice[max(0, match.start - _COPYRIGHT_REACH) : match.end + _COPYRIGHT_REACH] = True
+        licenses, findings = set(), []
+        for _, saved, start, end, number, edits in matches:
+            differences, is_renamed = self._wordings[number].compare(words[start:end]) if edits else ([], False)
+            name = UNKNOWN if is_renamed else self._licenses[number]
+            findings.append((name, borders[2 * start], borders[2 * end - 1], saved, differences))
+            if name != RESERVATION or not near_notice[start]:
+                licenses.add(f"{name}-modified" if differences and not is_renamed else name)
+        return sorted(licenses), findings
 
 
 def scan_licenses(
@@ -155,9 +207,12 @@ def scan_licenses(
     """Every row with the distinct ``licenses`` that its text states, sorted, and the ``findings`` behind them.
 
     A finding has the ``license``, its ``start`` and ``end`` in code points, the ``saved_bytes``, and the
-    ``differences`` as ``expected`` and ``found`` words, none if the wording is exact. Up to ``max_changed_share``
-    of a template's words may differ, so a one-line notice must be exact. Of templates that fit the same place, the
-    one with most agreeing words wins, then the one that saves most. Each template must contain one of the ``cues``.
+    ``differences`` as ``expected`` and ``found`` words, none if only the template's variable parts differ. Up to
+    ``max_changed_share`` of its other words may differ, so a one-line notice must be exact. Such a license is listed
+    as ``<name>-modified``, or as ``Unknown`` if its name or version is among the differences. "All rights reserved"
+    beside a full notice is a finding, but is not listed. Of templates that fit the same place, the one with most
+    agreeing words wins, then the one that saves most. Each template must contain one of the ``cues``.
+
     A null or empty text has no findings, a long one is scanned to its end, and repeated rows get equal results. No
     rows give no rows, and a result column replaces an input column of its name.
     """
@@ -165,12 +220,15 @@ def scan_licenses(
         raise ValueError("max_changed_share must be at least 0 and under a half")
     settings = tuple(templates), tuple(cues), max_changed_share
     cue = _Scanner(*settings).cue.pattern
+    # Compressors cannot be sent, so each task makes its scanner once.
+    scanners: list[_Scanner] = []
 
-    def find_licenses(texts: pa.Array) -> list[list[tuple]]:
-        scanner = _Scanner(*settings)
+    def find_licenses(texts: pa.Array) -> list[tuple]:
+        if not scanners:
+            scanners.append(_Scanner(*settings))
         has_cue = pc.match_substring_regex(texts, cue, ignore_case=True).to_pylist()
-        return [scanner.scan(text.as_py()) if wanted else [] for text, wanted in zip(texts, has_cue)]
+        return [scanners[0].scan(text.as_py()) if wanted else ([], []) for text, wanted in zip(texts, has_cue)]
 
     carried = Carried(docs)
-    scanned = carried.rows.withColumn("found", over_texts(find_licenses, _FINDINGS, carried.text))
-    return carried.restore(scanned, licenses=F.sort_array(F.array_distinct("found.license")), findings=F.col("found"))
+    scanned = carried.rows.withColumn("found", over_texts(find_licenses, _RESULT, carried.text))
+    return carried.restore(scanned, licenses=F.col("found.licenses"), findings=F.col("found.findings"))

@@ -1,14 +1,18 @@
 """The license scan. The notices here are planted in made-up text."""
 
+import random
 import textwrap
+from pathlib import Path
 
 import pytest
 
-from meterlake.llm.license_templates import DEFAULT_TEMPLATES, MIT_TEXT, LicenseTemplate
-from meterlake.llm.licenses import scan_licenses
+from meterlake.llm.license_templates import DEFAULT_TEMPLATES, GPL_NOTICE, LicenseTemplate
+from meterlake.llm.licenses import _align, _Wording, scan_licenses
 from tests.llm.corpus import assert_same_bag, documents, odd_rows, prose
 from tests.support import records, sample_rows, tuples
 
+MIT_TEXT = DEFAULT_TEMPLATES[0].example
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 NOTICES = {
     "Released under the MIT License.": "MIT",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -23,12 +27,17 @@ def findings(spark, texts, **options):
     return [row["findings"] for row in sorted(records(scanned), key=lambda row: row["doc_id"])]
 
 
+def licenses(spark, texts):
+    scanned = scan_licenses(documents(spark, enumerate(texts)))
+    return [names for _, names in sorted(tuples(scanned, "doc_id", "licenses"))]
+
+
 def test_every_template_is_told_from_the_others_however_it_is_wrapped(spark):
     def as_comment(text):
         return textwrap.indent(textwrap.fill(text.upper(), 40, break_long_words=False), " * ")
 
     for wrap in (str, as_comment):
-        texts = [f"{prose(n, 300)}\n{wrap(own.text)}\n{prose(-n, n)}" for n, own in enumerate(DEFAULT_TEMPLATES)]
+        texts = [f"{prose(n, 300)}\n{wrap(own.example)}\n{prose(-n, n)}" for n, own in enumerate(DEFAULT_TEMPLATES)]
         found = [[(one["license"], one["differences"]) for one in own] for own in findings(spark, texts)]
         assert found == [[(template.license, [])] for template in DEFAULT_TEMPLATES]
 
@@ -45,6 +54,47 @@ def test_changed_wording_is_reported_and_other_wording_is_not_confirmed(spark):
     assert rest == [[]] * 4
 
 
+def test_the_differences_decide_the_name(spark):
+    def gnu(name, version):
+        return LicenseTemplate("", GPL_NOTICE.format(name=name, version=version)).example
+
+    cases = {
+        MIT_TEXT.replace("without restriction", "for non-commercial purposes only"): ["MIT-modified"],
+        "All rights reserved. " + MIT_TEXT.replace("AUTHORS OR COPYRIGHT HOLDERS", "EXAMPLE WORKS, LTD."): ["MIT"],
+        gnu("GNU Library General Public License", "2"): ["LGPL-2.0-or-later"],
+        gnu("GNU General Public License", "7"): ["Unknown"],
+        gnu("GNU Odd General Public License", "3"): ["Unknown"],
+        "SPDX-License-Identifier: GPL-3.0-only": ["GPL-3.0-only"],
+        "SPDX-License-Identifier: MIT-0": [],
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": ["CC-BY-NC-4.0"],
+    }
+    assert licenses(spark, cases) == list(cases.values())
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system keeps no license texts")
+def test_the_full_texts_of_common_licenses_get_their_own_names(spark):
+    expected = {name: [name] for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")}
+    expected |= {"Artistic": ["Artistic-1.0"], "BSD": ["BSD-3-Clause"], "LGPL-3": ["LGPL-3.0"]}
+    # These texts end with the notice that they recommend.
+    for name in ("GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "GFDL-1.2", "GFDL-1.3"):
+        expected[name.removesuffix(".0")] = [name, f"{name}-or-later"]
+    present = [name for name in expected if (SYSTEM_LICENSES / name).exists()]
+    found = licenses(spark, [(SYSTEM_LICENSES / name).read_text() for name in present])
+    assert dict(zip(present, found)) == {name: expected[name] for name in present}
+
+
+def test_cues_and_compression_keep_what_aligning_every_template_finds(spark):
+    dice, wordings = random.Random(0), [_Wording.of(template).words for template in DEFAULT_TEMPLATES]
+    texts = []
+    for number, words in enumerate([own for own in wordings if len(own) >= 10] * 3):
+        changed = dice.sample(range(len(words)), dice.randint(1, len(words) // 10 + 1))
+        planted = ("other" if place in changed else word for place, word in enumerate(words))
+        texts.append(" ".join([prose(number, 20), *planted, prose(-number, 20)]))
+    aligned = [any(_align(own, text.split())[0] <= len(own) // 10 for own in wordings) for text in texts]
+    found = [bool(own) for own, is_there in zip(findings(spark, texts), aligned) if is_there]
+    assert len(found) > 30 and sum(found) >= 0.9 * len(found)
+
+
 def test_all_notices_of_a_long_text_are_found_in_place(spark):
     text = f"😀 {prose(1, 30_000)} " + " ".join(list(NOTICES) * 20) + MIT_TEXT * 3
     (found,) = findings(spark, [text])
