@@ -32,6 +32,12 @@ def send_to_tasks(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(value))
 
 
+def borrowed(shared: Broadcast) -> object:
+    """A broadcast value, read from the executor's disk without being kept, so that a task can go through many."""
+    path = getattr(shared, "_path", None)
+    return shared.load_from_path(path) if path else shared.value
+
+
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Where runs of the given lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -1,22 +1,24 @@
-"""Finding the documents that quote a benchmark. The corpus is scanned in place and never shuffled."""
+"""Finding the documents that quote a benchmark. The corpus is scanned once, and neither shuffled nor copied."""
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.batches import bounds_of, over_texts, ranges, send_to_tasks
+from meterlake.llm.batches import borrowed, bounds_of, over_texts, ranges, send_to_tasks, text_slices
 from meterlake.llm.columns import Carried
-from meterlake.llm.scratch import lasting_table
 from meterlake.llm.words import ASCII_NON_ALPHANUMERIC, split_words
 from meterlake.llm.wu_manber import WuManber
 
-# The benchmark text that is indexed and broadcast at a time. A larger benchmark takes one scan per such part.
+# The benchmark text that is indexed at a time. A task holds the index of one such part, and the others lie on disk.
 PART_BYTES = 16 << 20
+# So much text is searched before the next part is loaded.
+_TEXT_BYTES = 64 << 20
 _ITEM_BYTES = 32
 _HITS = "n_words long, spans array<struct<start int, end int>>, item_ids array<string>"
 
@@ -71,14 +73,12 @@ class _BenchmarkIndex:
         known = [self._numbers.get(word, 0) for word in encoded.dictionary.to_numpy(zero_copy_only=False)]
         return np.array(known, np.int32)[encoded.indices.to_numpy()], bounds
 
-    def scan(self, texts: pa.Array, earlier: pa.StructArray) -> list[tuple]:
+    def scan(self, texts: pa.Array, earlier: Sequence[tuple]) -> list[tuple]:
         """Each text's number of words, hit spans and item ids, on top of what ``earlier`` parts found."""
         words, bounds = self._encode(texts)
         spans, item_ids = defaultdict(list), defaultdict(set)
-        for row, hits in enumerate(earlier.to_pylist()):
-            if hits:
-                spans[row] += [(span["start"], span["end"]) for span in hits["spans"]]
-                item_ids[row].update(hits["item_ids"])
+        for row, (_, own_spans, own_ids) in enumerate(earlier):
+            spans[row], item_ids[row] = own_spans, set(own_ids)
         for window_set in self._window_sets:
             length = window_set.matcher.length
             starts, patterns = window_set.matcher.search(words)
@@ -94,13 +94,19 @@ class _BenchmarkIndex:
         return [(size, _merged(spans[row]), sorted(item_ids[row] - {None})) for row, size in enumerate(sizes)]
 
 
-def _scanned(text: Column, items: DataFrame, window_words: int) -> Column:
-    index = send_to_tasks(items.sparkSession, _BenchmarkIndex(items.toArrow(), window_words))
+def _scanned(text: Column, parts: Sequence[DataFrame], window_words: int) -> Column:
+    indexes = [send_to_tasks(part.sparkSession, _BenchmarkIndex(part.toArrow(), window_words)) for part in parts]
 
-    def find_benchmark_windows(texts: pa.Array, earlier: pa.StructArray) -> list[tuple]:
-        return index.value.scan(texts, earlier)
+    def scan(index: _BenchmarkIndex, texts: pa.Array, earlier: list[tuple]) -> list[tuple]:
+        return [hits for some in text_slices(texts) for hits in index.scan(texts[some], earlier[some])]
 
-    return over_texts(find_benchmark_windows, _HITS, text, F.col("hits"))
+    def find_benchmark_windows(texts: pa.Array) -> list[tuple]:
+        hits = []
+        for index in indexes:
+            hits = scan(borrowed(index) if len(indexes) > 1 else index.value, texts, hits)
+        return hits
+
+    return over_texts(find_benchmark_windows, _HITS, text, slice_bytes=_TEXT_BYTES)
 
 
 def find_contamination(
@@ -124,12 +130,8 @@ def find_contamination(
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")) + _ITEM_BYTES)).first()[0] or 0
     parts = size // part_bytes + 1
     carried = Carried(docs)
-    rows = carried.rows.withColumn("hits", F.lit(None).cast(f"struct<{_HITS}>"))
-    for part in range(parts):
-        # Storing the hits so far keeps a task from holding the indexes of several parts at once.
-        rows = lasting_table(rows) if part else rows
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        rows = rows.withColumn("hits", _scanned(carried.text, own, window_words))
+    dealt = [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) for part in range(parts)]
+    rows = carried.rows.withColumn("hits", _scanned(carried.text, dealt, window_words))
     n_hit = F.aggregate("hits.spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return carried.restore(
         rows,

@@ -57,7 +57,7 @@ def test_hits_equal_those_of_a_plain_search(spark, part_bytes):
         tuples(found, "doc_id", "n_words", "n_hit", "item_ids", "contaminated"),
         [(row[0], *plain_hits(row[1], items)) for row in rows],
     )
-    assert "Exchange" not in physical_plan(found)
+    assert "Exchange" not in physical_plan(found) and found.inputFiles() == []
 
 
 def test_spans_name_the_words_and_an_empty_benchmark_hits_nothing(spark):
