@@ -74,8 +74,11 @@ def _links(groups: Groups) -> _Links:
     b_ids = ids[ranges(b_starts[owners], partners)].astype(np.int64)
     keys, times = _runs_of(np.sort(np.repeat(halves, partners) | b_ids << _BITS))
     if len(long_groups):
-        sides = ((ids[a_starts[own] : b_starts[own]], ids[b_starts[own] : ends[own]], texts[own]) for own in long_groups)
-        keys, times = map(np.concatenate, zip((keys, times), *(_long_group_links(*side) for side in sides)))
+        further = [
+            _long_group_links(ids[a_starts[own] : b_starts[own]], ids[b_starts[own] : ends[own]], texts[own])
+            for own in long_groups
+        ]
+        keys, times = map(np.concatenate, zip((keys, times), *further))
         keys, places = np.unique(keys, return_inverse=True)
         times = _totals(places, times, len(keys))
     return _Links(*_runs_of(keys >> _BITS), keys & _LOW, times)
@@ -159,7 +162,8 @@ def score_alignments(aligned: DataFrame, links: DataFrame, head_pairs: int = HEA
     carried, counts = Carried(aligned), links.select(pair.alias("pair"), "documents", "best")
     with Scratch() as scratch:
         sums = carried.rows.withColumn("sums", _sums_within_head(carried["alignment"], counts, head_pairs))
-        sums = scratch.table(sums.drop(carried.alias("alignment")).withColumn("row_id", F.monotonically_increasing_id()))
+        numbered = sums.withColumn("row_id", F.monotonically_increasing_id())
+        sums = scratch.table(numbered.drop(carried.alias("alignment")))
         # Each pair of the tail is rarer than all pairs of the head, so none can crowd a task.
         tails = sums.select("row_id", F.inline("sums.tail")).join(counts, "pair").groupBy("row_id")
         tails = tails.agg(

@@ -65,7 +65,7 @@ def top_k_by_inner_product(
     skip_own_id: bool = True,
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """For each query its ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have a ``vec_id`` and an ``embedding``; further columns play no role. A score is the inner product
     of two embeddings whose components were multiplied by ``scale`` and rounded down, a shorter one being filled up

@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -70,11 +70,7 @@ def plain_groups(text):
 
 
 def plain_links(groups):
-    links = Counter()
-    for a_ids, b_ids in groups:
-        for a, a_times in Counter(a_ids).items():
-            links.update({(a, b): a_times * b_times for b, b_times in Counter(b_ids).items()})
-    return links
+    return Counter(link for a_ids, b_ids in groups for link in product(a_ids, b_ids))
 
 
 def plain_scores(rows):

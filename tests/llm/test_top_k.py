@@ -26,12 +26,15 @@ def _searched(queries, vectors, k, block):
     for first in range(0, len(vectors), block):
         rankings.search(SortedLists(ids[first : first + block], vectors[first : first + block]))
     expected = every_pair(enumerate(queries.tolist()), list(zip(ids.tolist(), vectors.tolist())), k)
-    assert list(zip(*(values.tolist() for values in rankings.found()))) == [(q, n, score) for q, _, n, score in expected]
+    found = zip(*(values.tolist() for values in rankings.found()))
+    assert list(found) == [(query, vec_id, score) for query, _, vec_id, score in expected]
     return rankings
 
 
 @pytest.mark.parametrize("spread", [1, 3, 1000, 300_000_000])
-@pytest.mark.parametrize(("width", "team", "k", "block"), [(1, 1, 1, 400), (2, 1, 3, 50), (3, 30, 10, 7), (9, 4, 500, 99)])
+@pytest.mark.parametrize(
+    ("width", "team", "k", "block"), [(1, 1, 1, 400), (2, 1, 3, 50), (3, 30, 10, 7), (9, 4, 500, 99)]
+)
 def test_the_threshold_algorithm_is_exact_with_ties_zeros_and_large_values(spread, width, team, k, block):
     for seed in range(8):
         dice = np.random.default_rng(seed)
