@@ -26,6 +26,7 @@ _SPACE = ord(" ")
 # The bytes with which the white space characters beyond ASCII start in UTF-8.
 _WIDE_SPACE_STARTS = (0xC2, 0xE1, 0xE2, 0xE3)
 _LONG_WORD = 1024
+_WORDS_AT_ONCE = 4096
 
 
 class ByteTokenizer(Protocol):
@@ -128,6 +129,13 @@ def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def _encoded(words: pa.Array, tokenizer: ByteTokenizer) -> pa.ListArray:
+    """The ids of each word. Only a few thousand words are Python objects at any time."""
+    words = words.cast(pa.large_string())
+    lots = (words[first : first + _WORDS_AT_ONCE].to_pylist() for first in range(0, len(words) or 1, _WORDS_AT_ONCE))
+    return pa.concat_arrays([pa.array(tokenizer.encode_words(lot), pa.list_(pa.int32())) for lot in lots])
+
+
 def encode_alike(texts: pa.Array, *tokenizers: ByteTokenizer) -> list[pa.ListArray]:
     """Each tokenizer's ids for a space and each text.
 
@@ -137,10 +145,9 @@ def encode_alike(texts: pa.Array, *tokenizers: ByteTokenizer) -> list[pa.ListArr
     data, bounds = binary_parts(spaced)
     starts = _word_starts(data, bounds)
     words, first_words = binary_array(data, starts).dictionary_encode(), np.searchsorted(starts, bounds)
-    distinct = words.dictionary.cast(pa.large_string()).to_pylist()
-    encodings = [pa.array(tokenizer.encode_words(distinct), pa.list_(pa.int32())) for tokenizer in tokenizers]
+    encodings = [_encoded(words.dictionary, tokenizer) for tokenizer in tokenizers]
 
-    is_misspelt = np.zeros(len(distinct), bool)
+    is_misspelt = np.zeros(len(words.dictionary), bool)
     for tokenizer, ids in zip(tokenizers, encodings):
         spelt, token_starts = binary_parts(tokenizer.token_bytes.take(ids.values))
         spellings = binary_array(spelt, token_starts[ids.offsets.to_numpy()])

@@ -37,8 +37,8 @@ from meterlake.llm.shared_cuts import group_bounds
 from meterlake.session import setting
 
 _CODE = np.dtype("<i4")
-# The more text is encoded at once, the more of its words repeat.
-_ENCODING_BYTES = 20 << 20
+# The more text is encoded at once, the more of its words repeat, and the more memory a task needs.
+_ENCODING_BYTES = 9 << 20
 
 
 class Groups(NamedTuple):
@@ -103,7 +103,7 @@ def stored_alignments(docs: DataFrame, first: ByteTokenizer, second: ByteTokeniz
     with (
         setting(docs.sparkSession, "spark.sql.parquet.compression.codec", "zstd"),
         setting(docs.sparkSession, "spark.sql.parquet.columnarReaderBatchSize", "256"),
-        setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "16m"),
+        setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "8m"),
         Scratch() as scratch,
     ):
         yield scratch.table(align_tokens(docs, first, second))
