@@ -8,7 +8,8 @@ Similarity Join" (2017), laid out as shuffles:
    as one *unit*, like any other family, and its inner links are counted without comparing anything.
 2. Tokens are ordered rarest first, and each family is indexed under the prefix tokens of its members.
 3. An index list is cut into blocks by set size, each ordered by the token's position. At the first entry whose
-   position is too late, the rest of the block is skipped.
+   position is too late, the rest of the block is skipped. Two units leave the task as a candidate only if the
+   bitmaps of their tokens are close as well, so sharing a stock passage makes none.
 4. For two families that meet, only the pivots are intersected; the members' answers are derived from theirs.
 
 Links are counted where they are found and leave the task as a spanning forest, never as pairs.
@@ -37,15 +38,32 @@ from meterlake.operators.skew import lookup
 # A longer index list is dealt into parts of about this length, and every two parts meet in a task of their own.
 LIST_ENTRIES = 2048
 _VOTING_TOKENS = 8
+_BITMAP_BITS = 2048
 
 
 class _Entry(NamedTuple):
-    """A unit in an index list: the least size of its members there, and the most tokens from there on."""
+    """A unit in an index list: the least size of its members there, and the most tokens from there on.
+
+    ``pivot`` has a bit for each token of the pivot, and ``unused`` has the bits that no token of any member sets.
+    """
 
     part: int
     unit: bytes
     size: int
     rest: int
+    room: int
+    pivot: int
+    unused: int
+
+    @classmethod
+    def of(cls, row: Sequence) -> _Entry:
+        *fields, pivot, added = row
+        return cls(*fields, int.from_bytes(pivot), ~(int.from_bytes(pivot) | int.from_bytes(added)))
+
+    def is_close_to(self, other: _Entry) -> bool:
+        """Whether the tokens that each pivot has, and the other unit certainly lacks, fit the ``room`` of both."""
+        unshared = (self.pivot & other.unused).bit_count() + (other.pivot & self.unused).bit_count()
+        return unshared <= self.room + other.room
 
 
 def exact_threshold(similarity: float) -> Fraction:
@@ -60,6 +78,25 @@ def needed_overlap(total_size, threshold: Fraction):
     return -(-total_size * threshold.numerator // (threshold.numerator + threshold.denominator))
 
 
+def _bitmap(tokens: np.ndarray) -> bytes:
+    bits = np.zeros(_BITMAP_BITS if len(tokens) else 0, bool)
+    bits[tokens % _BITMAP_BITS] = True
+    return np.packbits(bits).tobytes()
+
+
+def _signature(clique: bytes | None, family: Family, threshold: Fraction) -> tuple[int, bytes, bytes]:
+    """A family's ``room``, and bitmaps of its ``pivot`` and of the tokens that members have ``added``.
+
+    Linked sets differ in at most ``(1 - t) / (1 + t)`` of their sizes together, and a pivot has no more further
+    tokens than its member lacks. All families of a clique must have the same bitmaps, so their additions go
+    into the room as well.
+    """
+    in_room = np.isin(family.changes, family.pivot) | (clique is not None)
+    unshared = family.sizes * float((1 - threshold) / (1 + threshold))
+    room = unshared + np.bincount(family.owners[in_room], minlength=len(family.sizes))
+    return int(room.max()) + 1, _bitmap(family.pivot), _bitmap(family.changes[~in_room])
+
+
 def _families(sets: DataFrame, width: int, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """Similar sets share most of their lowest tokens, which each name a leader. A set follows the majority."""
 
@@ -72,7 +109,7 @@ def _families(sets: DataFrame, width: int, threshold: Fraction, scratch: Scratch
             for batch in batches
             for row in zip(batch["set_id"].to_pylist(), batch["weight"].to_pylist(), shingle_sets(batch["text"], width))
         )
-        return gather_families(rows, threshold)
+        return ((*formed, _signature(*formed, threshold)) for formed in gather_families(rows, threshold))
 
     sets = scratch.table(sets.withColumn("low", over_texts(lowest_tokens, "array<long>", F.col("text"))))
     votes = sets.select("set_id", "low", F.explode("low").alias("token"))
@@ -85,7 +122,8 @@ def _families(sets: DataFrame, width: int, threshold: Fraction, scratch: Scratch
     # In a crowd the order is left to chance, so that every family finds the same consensus.
     likeness = F.when(F.col("choice.votes") <= _VOTING_TOKENS // 2, F.col("low"))
     dealt = dealt.sortWithinPartitions("choice.leader", likeness, "set_id").select("set_id", "weight", "text")
-    families = map_to_rows(dealt, form_families, f"clique binary, family struct<{FAMILY_FIELDS}>", batch_rows=128)
+    columns = f"clique binary, family struct<{FAMILY_FIELDS}>, signature struct<room long, pivot binary, added binary>"
+    families = map_to_rows(dealt, form_families, columns, batch_rows=128)
     family_id = F.col("family.set_ids")[0]
     return families.withColumns({"family_id": family_id, "unit": F.coalesce("clique", family_id)})
 
@@ -128,16 +166,16 @@ def _probe(probes: Sequence[_Entry], entries: Sequence[_Entry], threshold: Fract
             for entry in blocks[number]:
                 if entry.rest < needed:
                     break
-                if (probe.size, probe.unit) < (entry.size, entry.unit):
+                if (probe.size, probe.unit) < (entry.size, entry.unit) and probe.is_close_to(entry):
                     yield min(probe.unit, entry.unit), max(probe.unit, entry.unit)
 
 
-def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
+def _candidates(entries: DataFrame, families: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``left`` and ``right`` units that may hold a link between them."""
 
     def probe_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:
         for (_, low, high), rows in groupby(python_rows(batches), itemgetter(0, 1, 2)):
-            listed = [_Entry(*row[3:]) for row in rows]
+            listed = [_Entry.of(row[3:]) for row in rows]
             parts = {part: [entry for entry in listed if entry.part == part] for part in (low, high)}
             for probing, indexed in {(low, high), (high, low)}:
                 yield from _probe(parts[probing], parts[indexed], threshold)
@@ -145,10 +183,11 @@ def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
     lengths = entries.groupBy("token").count().where(F.col("count") > 1)
     parts = F.ceil(F.col("count") / LIST_ENTRIES)
     dealt = lookup(entries, lengths, ["token"]).withColumn("part", F.pmod(F.xxhash64("unit"), parts))
+    units = families.groupBy("unit", "signature.pivot", "signature.added")
+    dealt = dealt.join(units.agg(F.max("signature.room").alias("room")), "unit")
     dealt = dealt.withColumn("met", F.explode(F.sequence(F.lit(0), parts - 1)))
-    dealt = dealt.select(
-        "token", F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high"), *_Entry._fields
-    )
+    low, high = F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high")
+    dealt = dealt.select("token", low, high, "part", "unit", "size", "rest", "room", "pivot", "added")
     tile = ("token", "low", "high")
     lists = dealt.repartition(*tile).sortWithinPartitions(*tile, "size", F.desc("rest"))
     return map_to_rows(lists, probe_lists, "left binary, right binary").distinct()
@@ -200,7 +239,7 @@ def link_sets(sets: DataFrame, width: int, threshold: Fraction, scratch: Scratch
                 yield from _links_between(left, right, threshold)
 
     families = scratch.table(_families(sets, width, threshold, scratch))
-    pairs = _candidates(scratch.table(_index_entries(families, threshold, scratch)), threshold)
+    pairs = _candidates(scratch.table(_index_entries(families, threshold, scratch)), families, threshold)
     for side in ("left", "right"):
         pairs = pairs.join(families.select("unit", "family").toDF(side, f"{side}_family"), side)
     within = families.where(F.col("clique").isNull() & (F.size("family.sizes") > 1)).select("family", "family")

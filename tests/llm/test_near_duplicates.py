@@ -12,6 +12,7 @@ import pytest
 from meterlake.llm import set_join
 from meterlake.llm.families import gather_families
 from meterlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from meterlake.llm.scratch import lasting_table
 from meterlake.llm.words import shingle_sets
 from tests.llm.corpus import (
     assert_same_bag,
@@ -85,6 +86,22 @@ def test_components_and_link_counts_equal_those_of_all_pairs(spark, request, mon
     )
 
 
+def test_stock_passages_make_no_candidates_of_texts_that_are_far_apart(spark, monkeypatch):
+    def counted(*arguments):
+        pairs = lasting_table(candidates(*arguments))
+        counts.append(pairs.count())
+        return pairs
+
+    candidates, counts, chance = set_join._candidates, [], random.Random(0)
+    monkeypatch.setattr(set_join, "_candidates", counted)
+    passages = [prose(number, 40) for number in range(40)]
+    texts = [" ".join(chance.sample(passages, 8)) for _ in range(1200)]
+    texts += [with_words_changed(text, [100, 200], 0) for text in texts[:10]]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), 4, 0.85)
+    assert sorted(tuples(groups.where("doc_id != component_id"), "component_id")) == list(zip(range(10)))
+    assert counts[0] < len(texts) / 10
+
+
 def test_one_row_of_each_group_stays(spark):
     base = prose("base", 200)
     stay = [(1, with_words_changed(base, [50], 1), "web"), (4, prose("other", 200), "web"), *set(odd_rows())]
