@@ -34,23 +34,27 @@ def _bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
 
+def _code_points(text: Column) -> Column:
+    return F.transform(F.when(text == "", F.array()).otherwise(F.split(text, "")), F.ascii)
+
+
 def character_parity(text: Column) -> Column:
     """64 bits that tell which characters occur an odd number of times. One edit flips at most two of them."""
-    characters, none = F.when(text == "", F.array()).otherwise(F.split(text, "")), F.lit(0).cast("long")
-    return F.aggregate(characters, none, lambda bits, character: bits.bitwiseXOR(_bit(F.ascii(character))))
+    return F.aggregate(_code_points(text), F.lit(0).cast("long"), lambda bits, code: bits.bitwiseXOR(_bit(code)))
 
 
 def alphabet_projections(text: Column, limit: int) -> Column:
     """Hashes of ``text`` reduced to each of ``2 * limit + 1`` disjoint parts of the alphabet.
 
     An edit touches at most two parts, so texts within ``limit`` edits agree in at least one of the hashes.
-    ASCII is dealt to the parts by character, and the rest of the basic plane by runs of 1,024 characters.
+    Characters are dealt to the parts by the remainder of their code point, so every script fills all parts.
     """
     parts = 2 * limit + 1
-    members = [rf"\x{code:02x}" for code in range(128)]
-    members += [rf"\u{max(start, 128):04x}-\u{start + 1023:04x}" for start in range(0, 0xD800, 1024)]
-    others = [f"[^{''.join(members[part::parts])}]+" for part in range(parts)]
-    return F.array(*(F.xxhash64(F.regexp_replace(text, pattern, "")) for pattern in others))
+
+    def projection(codes: Column, part: int) -> Column:
+        return F.xxhash64(F.filter(codes, lambda code: code % parts == part))
+
+    return let(_code_points(text), lambda codes: F.array(*(projection(codes, part) for part in range(parts))))
 
 
 def _longest(most: Column, agree: Callable[[Column], Column]) -> Column:

@@ -84,3 +84,11 @@ def test_odd_rows_stay_and_very_long_lines_are_compared_whole(spark):
     rows = [*odd_rows(), (None, f"#{long[1:-1]}#", "odd"), (9999, f"{long[:-3]}###", "odd")]
     expected = [*((*row[:2], 0) for row in odd_rows()), (None, "", 1), (9999, f"{long[:-3]}###", 0)]
     assert_same_bag(tuples(dedupe_lines(documents(spark, rows)), "doc_id", "text", "n_near"), expected)
+
+
+@pytest.mark.parametrize("first_letter", "aаαあ😀")
+def test_every_projection_tells_lines_apart_in_any_script(spark, first_letter):
+    chance, letters = random.Random(0), [chr(ord(first_letter) + step) for step in range(25)]
+    lines = frame(spark, "line string", [("".join(chance.choices(letters, k=80)),) for _ in range(200)])
+    projections = [own for (own,) in tuples(lines.select(alphabet_projections(F.col("line"), 2)))]
+    assert min(len(set(part)) for part in zip(*projections)) > 190
