@@ -1,6 +1,7 @@
 """Preparing text for language-model training: filtering, deduplication, scoring, formatting, mixing and sharding.
 
-Operators take a DataFrame with ``doc_id`` and ``text``. Unless one says otherwise:
+It also aligns tokenizers, and clusters and searches embeddings, which have a ``vec_id`` and an ``embedding``.
+Text operators take a DataFrame with ``doc_id`` and ``text``. Unless one says otherwise:
 
 - A null text counts as an empty one, and a text of any length is processed whole.
 - Rows that agree in ``doc_id`` and ``text`` are one document. Each such row is returned, with the same result.

@@ -2,7 +2,7 @@
 
 Spark adds a Bloom filter to some inner joins by itself, but never to outer ones, which is how findings get back
 to their texts. The filter here is an ordinary table of 64-bit words. It only saves work: whatever passes it
-is still joined exactly, and a filter that is too full merely lets more rows into the shuffle.
+is still joined exactly, and with so many keys that the filter would be full, all rows go into one plain join.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # The bound on the broadcast: so many rows of two numbers, however many keys there are.
 MAX_WORDS = 1 << 20
 _KEYS_PER_WORD = 4
+# With more keys to a word, over half of the other rows pass as well, which no longer pays for a second scan.
+FULL_KEYS_PER_WORD = 34
 
 
 def _word(key: str, words: int) -> Column:
@@ -28,7 +30,10 @@ def _bits(key: str) -> Column:
 
 def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` whose ``key`` may be in the stored table ``wanted``, and those whose key is certainly not."""
-    words = min(MAX_WORDS, wanted.count() // _KEYS_PER_WORD + 1)
+    keys = wanted.count()
+    if keys > FULL_KEYS_PER_WORD * MAX_WORDS:
+        return rows, rows.limit(0)
+    words = min(MAX_WORDS, keys // _KEYS_PER_WORD + 1)
     bloom = wanted.groupBy(_word(key, words).alias("bloom_word")).agg(F.bit_or(_bits(key)).alias("bloom_bits"))
     tested = rows.join(F.broadcast(bloom), _word(key, words) == F.col("bloom_word"), "left")
     passes = F.col("bloom_bits").bitwiseAND(_bits(key)).eqNullSafe(_bits(key))

@@ -14,14 +14,14 @@ from meterlake.llm.language_model import score_documents, train_language_model
 from meterlake.llm.licenses import scan_licenses
 from meterlake.llm.line_dedup import dedupe_lines
 from meterlake.llm.mixing import mix_sources
-from meterlake.llm.near_duplicates import drop_near_duplicates
+from meterlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from meterlake.llm.quality import apply_quality_rules
 from meterlake.llm.scratch import Scratch
 from meterlake.llm.sharding import shuffle_into_shards
 from meterlake.llm.substring_dedup import dedupe_substrings
 from meterlake.storage import exists, shared_folder
 from tests.llm.corpus import documents, prose
-from tests.support import frame, records, tuples
+from tests.support import frame, physical_plan, records, tuples
 
 # Each operator, and one of its result columns.
 OPERATORS = {
@@ -60,12 +60,28 @@ def test_further_columns_are_carried_and_results_replace_their_namesakes(spark,
     assert {row[own] for row in rows for own in WORKING_NAMES} == {"mine"}
 
 
-@pytest.mark.parametrize("words", [1, sieve.MAX_WORDS])
+REPORTS = {
+    "groups": near_duplicate_groups,
+    "taken": lambda docs: mix_sources(docs, {"web": 1}).taken(),
+    "blocks": lambda docs: mix_sources(docs, {"web": 1}, block_words=60).blocks(),
+}
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_report_ignores_further_columns_and_is_empty_for_no_rows(spark, name):
+    empty, docs = REPORTS[name](documents(spark, [])), documents(spark, [(n, prose(n, 60)) for n in range(3)])
+    further = dict.fromkeys({*WORKING_NAMES, *empty.columns} - {*docs.columns}, F.lit("mine"))
+    rows = tuples(REPORTS[name](docs.withColumns(further)))
+    assert records(empty) == [] and len(rows) == 3 and not any("mine" in row for row in rows)
+
+
+@pytest.mark.parametrize("words", [1, 10, sieve.MAX_WORDS])
 def test_a_sieved_join_is_exact_however_full_the_filter_is(spark, monkeypatch, words):
     monkeypatch.setattr(sieve, "MAX_WORDS", words)
     rows, findings = spark.range(2000), spark.range(0, 2000, 10).withColumn("half", F.col("id") / 2)
     assert sorted(tuples(sieve.attach(rows, findings, "id"))) == [(n, None if n % 10 else n / 2) for n in range(2000)]
-    assert words == 1 or sieve.sift(rows, findings, "id")[0].count() < 260
+    assert words <= 10 or sieve.sift(rows, findings, "id")[0].count() < 260
+    assert ("Union" in physical_plan(sieve.attach(rows, findings, "id"))) == (words > 1)
 
 
 def test_a_broadcast_value_loads_where_this_package_is_not_installed(spark, tmp_path):

@@ -1,7 +1,8 @@
 """Mixing sources to their targets."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -65,6 +66,21 @@ def test_blocks_documents_and_the_report_hold_the_same_words(spark, monkeypatch)
         assert {in_blocks[word] for row in rows if row[2] == source for word in words(row[1])} == uses
 
 
+def test_each_epoch_deals_out_the_blocks_of_a_plain_packing(spark):
+    rows = numbered_rows()
+    mixture = mix_sources(documents(spark, rows), WEIGHTS, total_share=2, **SMALL_BLOCKS)
+    order, blocks = sorted({*tuples(mixture.placements, "offset", "doc_id")}), mixture.blocks().orderBy("shard", "slot")
+    epochs = {(shard, slot): epoch for shard, slot, epoch in tuples(mixture.placements, "shard", "slot", "epoch")}
+    dealt = defaultdict(list)
+    for shard, slot, source, tokens in tuples(blocks, "shard", "slot", "source", "tokens"):
+        dealt[source, epochs[shard, slot]].append(tokens)
+    for source in WEIGHTS:
+        texts = (rows[doc_id][1] for _, doc_id in order if rows[doc_id][2] == source)
+        packed = list(map(list, batched(words(" ".join(texts)), SMALL_BLOCKS["block_words"])))
+        first, second = dealt[source, 0], dealt[source, 1]
+        assert sorted(first) == sorted(second) == sorted(packed) and packed != first != second
+
+
 def test_the_plan_depends_on_the_seed_and_not_on_the_order_of_rows(spark):
     def taken(rows, seed):
         return sorted(tuples(mix_sources(rows, WEIGHTS, 0.7, seed=seed, **SMALL_BLOCKS).taken(), "doc_id", "taken"))

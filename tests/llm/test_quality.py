@@ -1,6 +1,7 @@
 """Text measures and boilerplate removal."""
 
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -58,3 +59,32 @@ def test_odd_rows_keep_their_text_and_blank_ones_fail(spark):
     assert_same_bag(
         tuples(judged, "doc_id", "text", "kept"), [(*row[:2], len(words(row[1])) >= 50) for row in odd_rows()]
     )
+
+
+def plain_verdicts(rows, rules):
+    def normalised(line):
+        return re.sub("[0-9]+", "0", " ".join(words(line))).lower()
+
+    for doc_id, text, host in rows:
+        texts = {other for _, other, own in rows if own == host and words(other)}
+        holders = Counter(line for other in texts for line in set(map(normalised, other.split("\n"))))
+        limit, lines = max(rules.max_line_documents, rules.max_line_share * len(texts)), (text or "").split("\n")
+        removed = [number for number, line in enumerate(lines) if words(line) and holders[normalised(line)] > limit]
+        yield doc_id, removed, sum(len(lines[number]) for number in removed) > rules.max_removed_share * len(text or "")
+
+
+def test_removed_lines_and_depletion_equal_those_of_plain_counting(spark):
+    chance, rules = random.Random(2), QualityRules(max_line_share=0.1)
+
+    def line():
+        stock = f"{prose(int(chance.expovariate(0.05)), 3)} page {chance.randrange(999)}"
+        return chance.choice([stock, stock.upper(), f"\t{stock.replace(' ', '  ')} ", " "])
+
+    rows = [
+        (number, "\n".join(line() for _ in range(chance.randint(1, 8))), chance.choice([*["web"] * 6, "blog", None]))
+        for number in range(300)
+    ]
+    rows += [*((1000 + number, *rows[0][1:]) for number in range(50)), *odd_rows()]
+    expected, judged = list(plain_verdicts(rows, rules)), apply_quality_rules(documents(spark, rows), rules)
+    assert 0 < sum(depleted for *_, depleted in expected) < sum(bool(removed) for _, removed, _ in expected)
+    assert_same_bag(tuples(judged, "doc_id", "removed_lines", "depleted"), expected)
