@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last
 return the columns they were given, with ``n_chars`` kept true to the text, so a further column survives even if
-an operator has a result of the same name. An empty table passes through every stage as an empty table.
+an operator has a result of the same name. An empty table passes through every stage as an empty table, and every
+stage reads a text whole, however long it is.
 """
 
 from __future__ import annotations
@@ -31,28 +32,44 @@ def _through(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFra
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip boilerplate lines, and drop depleted, repetitive and short documents, null and empty ones among them."""
+    """Strip boilerplate lines, and drop depleted, repetitive and short documents, null and empty ones among them.
+
+    Repeated rows count once towards a line's frequency, and stay or go together. A very long text is judged whole.
+    """
     return _through(docs, lambda rows: apply_quality_rules(rows).where("kept"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates, and one of repeated rows."""
+    """Keep the document with the least id of each group of near duplicates, and one of repeated rows.
+
+    Null and empty texts are near nothing, so they stay. A very long text is compared by all its shingles.
+    """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more quotes the folder's benchmark. A null text quotes nothing."""
+    """Drop the documents of which a twentieth or more quotes the folder's benchmark.
+
+    Null and empty texts quote nothing, a very long one is searched to its end, and repeated rows stay or go together.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return _through(docs, lambda rows: find_contamination(rows, benchmark).where(~F.col("contaminated")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources, null among them, to their weights: a document may go, be cut to some blocks, or come twice."""
+    """Bring the sources, null among them, to their weights: a document may go, be cut to some blocks, or come twice.
+
+    Null and empty texts have no words to take, so they go. A very long text spans many blocks, of which any may be
+    taken. Repeated rows are separate documents.
+    """
     return _through(docs, lambda rows: standard_mixture(rows).documents())
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats included, its own ``shard`` and ``slot``, replacing columns of those names."""
+    """Give every row, repeats included, its own ``shard`` and ``slot``, replacing columns of those names.
+
+    Texts play no role, so null, empty and very long ones each take one slot.
+    """
     return shuffle_into_shards(docs, SHARDS)
 
 
