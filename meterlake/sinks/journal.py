@@ -61,3 +61,13 @@ class Journal:
             rows = self._spark.read.schema(description["schema"]).parquet(storage.literal_glob(f"{folder}/rows"))
             self._apply(Change(name, rows, description["partitions"]))
             storage.write_marker(self._spark, f"{self._applied}/{name}")
+
+
+def has_unfinished_change(spark: SparkSession, table: str) -> bool:
+    """Whether a journal within ``table`` holds a change that a stopped run has yet to carry out."""
+    for marker in storage.matching(spark, f"{storage.literal_glob(table)}/_*/pending/*/ready"):
+        journal, _, saved, _ = marker.path.rsplit("/", 3)
+        name = json.loads(storage.read_bytes(spark, f"{journal}/pending/{saved}/change.json"))["name"]
+        if not storage.exists(spark, f"{journal}/applied/{name}"):
+            return True
+    return False

@@ -21,6 +21,7 @@ from meterlake.schemas import profile_schema, with_text_columns
 from meterlake.session import cached
 from meterlake.sinks.journal import Journal
 from meterlake.sinks.parquet import append_table, gathered, no_rows, overwrite_partitions, overwrite_table
+from meterlake.sinks.rewrite import finish_rewrites
 
 BATCH = "batch"
 STORED = "stored"
@@ -133,6 +134,7 @@ class PartitionedTable:
 
     def recover(self) -> None:
         """Finish a rewrite that a stopped run left halfway."""
+        finish_rewrites(self.spark, self.path)
         self._journal.recover()
 
     def accumulate(self, increments: DataFrame, keys: Sequence[str], totals: Sequence[Column], once_as: str) -> None:

@@ -24,6 +24,7 @@ from meterlake import storage
 from meterlake.schemas import with_text_columns
 from meterlake.session import side_by_side
 from meterlake.sinks.catalog import DEFINITION_FILE
+from meterlake.sinks.journal import has_unfinished_change
 from meterlake.sinks.lease import lease
 from meterlake.sinks.parquet import new_table, no_rows, overwrite_partitions, overwrite_table, stored_layout
 from meterlake.sources.text import small_files
@@ -132,15 +133,27 @@ class _Rewrite:
         overwrite_table(sized, self._table + folder, self._partition_by[depth:], naming)
 
 
+def _begun(spark: SparkSession, table: str) -> list[str]:
+    marks = storage.matching(spark, f"{storage.literal_glob(upkeep_of(table))}/rewrite-*/begun")
+    return [mark.path.removesuffix("/begun") for mark in marks]
+
+
 @contextmanager
 def turn(spark: SparkSession, table: str, ledger: Ledger | None = None) -> Iterator[None]:
     """Be the only one to write ``table`` during a ``with`` block, which starts once stopped rewrites are finished."""
     with lease(spark, upkeep_of(table)):
-        for mark in storage.matching(spark, f"{storage.literal_glob(upkeep_of(table))}/rewrite-*/begun"):
-            _Rewrite(spark, storage.qualified(spark, table), mark.path.removesuffix("/begun")).finish(ledger)
+        for folder in _begun(spark, table):
+            _Rewrite(spark, storage.qualified(spark, table), folder).finish(ledger)
         yield
 
 
+def finish_rewrites(spark: SparkSession, table: str) -> None:
+    """Finish what a stopped rewrite left, for a table's only writer, which has no other need of a turn."""
+    if _begun(spark, table):
+        with turn(spark, table):
+            pass
+
+
 class StoredTable:
     """A folder of Spark's Parquet files, partitioned or not. Opening it finishes what a stopped job left.
 
@@ -153,6 +166,8 @@ class StoredTable:
             raise ValueError(f"{path} is a named table, whose files must keep their buckets")
         if not (storage.exists(spark, path) or storage.exists(spark, upkeep_of(path))):
             raise ValueError(f"there is no table at {path}")
+        if has_unfinished_change(spark, path):
+            raise ValueError(f"a job was stopped while it changed {path}; rerun it first, or it would undo this one")
         with turn(spark, path, ledger):
             self.partition_by, self._any_file = stored_layout(spark, path)
 

@@ -8,14 +8,15 @@ from time import sleep, time
 
 import pytest
 
+from meterlake.jobs.history import keyed_history
 from meterlake.jobs.retention import append_by_reading_day, both_tiers, expire_readings, hourly_archive
 from meterlake.operators.projection import project_wide
-from meterlake.schemas import WIDE_SCHEMA
+from meterlake.schemas import READING_KEY, WIDE_SCHEMA
 from meterlake.sinks import rewrite
 from meterlake.sinks.lease import LEASE_SECONDS, lease
 from meterlake.sinks.parquet import append_table
 from meterlake.sinks.rewrite import ChangedMeanwhile, StoredTable, upkeep_of
-from tests.support import Stop, at, data_files, frame, reading, stop_at_marker, tuples, wide_row, write_file
+from tests.support import Stop, at, data_files, frame, reading, stop_at_marker, stop_once, tuples, wide_row, write_file
 
 CUTOFF = at(hours=12, minutes=30)
 FIRST_LOAD = [
@@ -102,6 +103,26 @@ def test_a_plain_wide_table_lost_in_the_middle_of_its_swap_is_restored(spark, st
     assert set(tuples(StoredTable(spark, store.table).search(), "Type")) == {("electricity",)}
 
 
+def test_expiry_and_upserts_do_not_undo_each_other_after_a_stop(spark, store, monkeypatch):
+    def correct(value):
+        rows = frame(spark, history.schema, [(CUTOFF, value, "a", "20170501")])
+        history.upsert(rows, READING_KEY)
+
+    history = keyed_history(spark, store.table)
+    store.load(FIRST_LOAD + LATE_LOAD)
+    stop_once(monkeypatch, rewrite, "overwrite_partitions")
+    with pytest.raises(Stop):
+        store.expire()
+    stop_at_marker(monkeypatch, "/applied/")
+    with pytest.raises(Stop):
+        correct(17.0)
+    with pytest.raises(ValueError, match="rerun it first"):
+        store.expire()
+    correct(16.0)
+    store.expire()
+    assert store.tiers() == EXPECTED
+
+
 def test_a_rewrite_of_files_that_another_has_replaced_changes_nothing(spark, store):
     store.load(FIRST_LOAD)
     table, folders = StoredTable(spark, store.table), ["/day=20170501"]
