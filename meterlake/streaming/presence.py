@@ -20,6 +20,8 @@ from meterlake.sinks.partitioned import PartitionedTable
 from meterlake.streaming.message_log import start_on_first_deliveries
 from meterlake.streaming.runner import start
 
+_OPEN = "open-"
+
 
 def reporting_sessions(spark: SparkSession, table: str) -> PartitionedTable:
     """A table of sessions per meter, by the day on which they end so far."""
@@ -54,7 +56,10 @@ def start_reporting_sessions(
 
 
 def silence_alerts(spark: SparkSession, table: str) -> PartitionedTable:
-    """The table of :func:`start_silence_alerts`, by the day on which the alert was raised."""
+    """The table of :func:`start_silence_alerts`, by the day on which an alert was cleared.
+
+    Open alerts lie apart, under ``open-`` and the day on which they were raised, so long-cleared ones need not be read.
+    """
     columns = "meter_id string, last_heard timestamp, raised_at timestamp, cleared_at timestamp"
     return PartitionedTable(spark, table, StructType.fromDDL(columns))
 
@@ -69,7 +74,8 @@ def _revise_alerts(alerts: PartitionedTable, heard: DataFrame, since: datetime,
     Of the time before that only the last message matters, and only if it has raised an alert.
     """
     alerts.recover()
-    outdated = alerts.read().where(F.col("cleared_at").isNull() | (F.col("cleared_at") >= instant(since)))
+    in_view = alerts.read(day for day in alerts.partitions() if day.startswith(_OPEN) or day >= f"{since:%Y%m%d}")
+    outdated = in_view.where(F.col("cleared_at").isNull() | (F.col("cleared_at") >= instant(since)))
     outdated = outdated.join(heard, "meter_id", "left_semi")
     before = outdated.where(F.col("last_heard") < instant(since)).select("meter_id", "last_heard", "last_heard")
     silences = heard.select("meter_id", "first", "last").union(before).select(
@@ -79,7 +85,8 @@ def _revise_alerts(alerts: PartitionedTable, heard: DataFrame, since: datetime,
         F.lead("first").over(Window.partitionBy("meter_id").orderBy("first")).alias("cleared_at"),
     )
     raised = silences.where(F.col("raised_at") < F.coalesce("cleared_at", instant(clock)))
-    alerts.exchange(outdated, raised.withColumn("day", day_key(F.col("raised_at"))))
+    day = F.coalesce(day_key(F.col("cleared_at")), F.concat(F.lit(_OPEN), day_key(F.col("raised_at"))))
+    alerts.exchange(outdated, raised.withColumn("day", day))
 
 
 def start_silence_alerts(

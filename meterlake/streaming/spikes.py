@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 from meterlake.functions.times import day_key
 from meterlake.operators.ordered import Slicing, with_lookback
 from meterlake.operators.skew import lookup
-from meterlake.sinks.partitioned import PartitionedTable, shard_of
+from meterlake.sinks.partitioned import SHARDS, PartitionedTable, shard_of
 from meterlake.storage import held
 from meterlake.streaming.message_log import VALID_MESSAGE_SCHEMA, message_log, start_on_first_deliveries
 
@@ -69,12 +69,19 @@ def spike_alerts(spark: SparkSession, table: str) -> PartitionedTable:
 
 
 def start_spike_alerts(
-    messages: DataFrame, table: str, progress: str, every: str | None = None, history: int = 24, factor: float = 4
+    messages: DataFrame,
+    table: str,
+    progress: str,
+    every: str | None = None,
+    history: int = 24,
+    factor: float = 4,
+    shards: int = SHARDS,
 ) -> StreamingQuery:
     """Keep a table of :func:`find_spikes`, in publish order whatever the order of arrival.
 
-    New messages are judged against each meter's last ``history``, which are kept for that. A late message
-    changes the history of those published after it, so only its meter is judged again, from the log.
+    New messages are judged against each meter's last ``history``, which are kept for that in so many ``shards``; a
+    micro-batch reads only those of its own meters. A late message changes the history of those published after it,
+    so only its meter is judged again, from the log. A progress folder keeps its number of shards.
     """
     spark, columns = messages.sparkSession, VALID_MESSAGE_SCHEMA.names
     log, alerts = message_log(spark, progress), spike_alerts(spark, table)
@@ -87,18 +94,21 @@ def start_spike_alerts(
             return
         for stored in (recent, alerts):
             stored.recover()
+        shard = shard_of("meter_id", shards).alias("shard")
+        remembered = recent.read(recent.partitions_of(fresh.select(shard)))
         arrived = fresh.groupBy("meter_id").agg(F.min(order).alias("first_new"))
         # Kept messages without an id may have been taken for repeats, so those are read from the log as well.
         overtaken = (order >= F.col("first_new")) | (F.col("message_id").isNull() & F.col("first_heard").isNotNull())
-        kept = arrived.join(recent.read(), "meter_id", "left").groupBy("meter_id", "first_new")
+        kept = arrived.join(remembered, "meter_id", "left").groupBy("meter_id", "first_new")
         with held(kept.agg(F.bool_or(overtaken).alias("late"), F.min("first_heard").alias("first_heard"))) as meters:
-            known = recent.read().select(*columns).distinct().unionByName(fresh.select(*columns))
+            earlier = remembered.join(meters, "meter_id", "left_semi").select(*columns).distinct()
+            known = earlier.unionByName(fresh.select(*columns))
             in_order = lookup(known, meters.where(~F.col("late")), ["meter_id"], "left_semi")
             in_view = in_order.unionByName(_from_log(log, meters.where("late"), history).select(*columns))
             raised = alerts.read(day for day in alerts.partitions() if day >= touched[0])
             due = find_spikes(in_view, history, factor).withColumn("day", day_key(F.col("publish_time")))
             alerts.exchange(*(own.join(meters, "meter_id").where(order >= F.col("first_new")) for own in (raised, due)))
         newest = _latest(fresh.withColumn("first_heard", F.col("publish_time")), history)
-        recent.fold_in(newest.withColumn("shard", shard_of("meter_id")), lambda rows: _latest(rows, history))
+        recent.fold_in(newest.select("*", shard), lambda rows: _latest(rows, history))
 
     return start_on_first_deliveries(messages, write, progress, every)

@@ -110,6 +110,10 @@ def test_the_forecast_beats_the_mean_on_a_held_out_week(spark, sample):
         return sum(abs(row[column] - row["actual"]) / row["history_mean"] for row in rows if row["actual"] is not None)
 
     assert error("forecast") <= 0.75 * error("history_mean")
+    # The bound must not rest on a few spikes, so it also holds once those are held within ten times the mean.
+    for row in rows:
+        row["actual"] = row["actual"] and min(max(row["actual"], 0), 10 * row["history_mean"])
+    assert error("forecast") <= 0.75 * error("history_mean")
 
 
 def test_the_forecast_learns_closing_days_and_never_sees_the_future(spark):
