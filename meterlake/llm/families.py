@@ -45,6 +45,11 @@ class Family(NamedTuple):
     def _signs(self) -> np.ndarray:
         return np.where(_within(self.changes, self.pivot), -1, 1).astype(np.int8)
 
+    def members(self) -> list[np.ndarray]:
+        """The tokens of each member."""
+        own_changes = np.split(self.changes, np.searchsorted(self.owners, np.arange(1, len(self.sizes))))
+        return [np.setxor1d(self.pivot, changes, assume_unique=True) for changes in own_changes]
+
     def holds(self, tokens: np.ndarray) -> np.ndarray:
         """For each of some distinct ``tokens``, which members have it."""
         held = np.repeat(_within(tokens, self.pivot)[:, None], len(self.sizes), axis=1)

@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.batches import bounds_of, list_array, map_to_rows, over_texts
 from meterlake.llm.columns import Carried, reading_order
+from meterlake.llm.families import Family
 from meterlake.llm.hashing import scramble
 from meterlake.llm.lines import explode_lines
 from meterlake.llm.scratch import Scratch, lasting_table
-from meterlake.llm.set_join import exact_threshold, link_sets, needed_overlap
+from meterlake.llm.set_join import connect_within_buckets, exact_threshold, needed_overlap
 from meterlake.llm.sieve import fetch, sift
 from meterlake.llm.words import shingle_sets, shingles, word_hashes
 from meterlake.operators.components import connected_components
 
-# A bucket with more distinct paragraphs is not compared in one task; its paragraphs go to the exact set join.
+# A bucket with more distinct paragraphs is verified by a join instead of in one task. The links are the same.
 BUCKET_PARAGRAPHS = 64
 
 
@@ -38,6 +39,19 @@ class Banding(NamedTuple):
         """The chance that two sets of this Jaccard similarity collide."""
         return 1 - (1 - similarity**self.rows) ** self.bands
 
+    def keys(self, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """A row of band keys for each of some sets of positive ``sizes``, whose ``tokens`` lie end to end."""
+        values, starts = tokens.astype(np.uint32), bounds_of(sizes)[:-1]
+        # The shingles are already scrambled, so an odd factor is enough to give them another order.
+        factors = scramble(np.arange(1, math.prod(self) + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+        keys = np.empty((len(starts), self.bands), np.uint64)
+        for band, own_factors in enumerate(factors.reshape(self)):
+            key = np.full(len(starts), band << 32, np.uint64)
+            for factor in own_factors:
+                key = scramble(key + np.minimum.reduceat(values * factor, starts))
+            keys[:, band] = key
+        return keys
+
 
 def tune_banding(similarity: float, recall: float, max_hashes: int = 128) -> Banding:
     """The banding with the longest bands, and so the fewest false collisions, that still reaches ``recall``."""
@@ -53,15 +67,7 @@ def band_keys(paragraphs: pa.Array, width: int, min_words: int, banding: Banding
     words, word_bounds = word_hashes(paragraphs)
     values, bounds = shingles(words, word_bounds, width)
     counts, is_long = np.diff(bounds), np.diff(word_bounds) >= min_words
-    values, starts = values[np.repeat(is_long, counts)].astype(np.uint32), bounds_of(counts[is_long])[:-1]
-    # The shingles are already scrambled, so an odd factor is enough to give them another order.
-    factors = scramble(np.arange(1, math.prod(banding) + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-    keys = np.empty((len(starts), banding.bands), np.uint64)
-    for band, own_factors in enumerate(factors.reshape(banding)):
-        key = np.full(len(starts), band << 32, np.uint64)
-        for factor in own_factors:
-            key = scramble(key + np.minimum.reduceat(values * factor, starts))
-        keys[:, band] = key
+    keys = banding.keys(values[np.repeat(is_long, counts)], counts[is_long])
     return list_array(keys.ravel().view(np.int64), bounds_of(is_long * banding.bands))
 
 
@@ -93,7 +99,9 @@ def _colliding(signed: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.table(members.join(scratch.table(buckets.drop("owners")), "band"))
 
 
-def _links(lines: DataFrame, members: DataFrame, width: int, threshold: Fraction, scratch: Scratch) -> DataFrame:
+def _links(
+    lines: DataFrame, members: DataFrame, width: int, banding: Banding, threshold: Fraction, scratch: Scratch
+) -> DataFrame:
     """Edges from ``line_key`` to ``root`` that connect the colliding paragraphs which are really similar."""
 
     def verify_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:
@@ -105,6 +113,9 @@ def _links(lines: DataFrame, members: DataFrame, width: int, threshold: Fraction
         for _, bucket in groupby(rows, itemgetter(0)):
             yield from _spanning_links(((key, frozenset(tokens.tolist())) for _, key, tokens in bucket), threshold)
 
+    def buckets_of(family: Family) -> np.ndarray:
+        return banding.keys(np.concatenate(family.members()), family.sizes)
+
     crowded = F.col("size") > BUCKET_PARAGRAPHS
     involved = scratch.table(members.groupBy("line_key").agg(F.max(crowded).alias("in_crowd")))
     texts = scratch.table(fetch(lines.select("line_key", "line"), involved, "line_key"))
@@ -112,7 +123,9 @@ def _links(lines: DataFrame, members: DataFrame, width: int, threshold: Fraction
     buckets = buckets.repartition("band").sortWithinPartitions("band")
     links = map_to_rows(buckets, verify_buckets, "line_key binary, root binary")
     crowd = texts.where("in_crowd").select("line_key", "line", F.lit(1)).toDF("set_id", "text", "weight")
-    return links if crowd.isEmpty() else links.union(link_sets(crowd, width, threshold, scratch).drop("links"))
+    if crowd.isEmpty():
+        return links
+    return links.union(connect_within_buckets(crowd, buckets_of, width, threshold, scratch))
 
 
 def repeated_paragraphs(docs: Carried, min_words: int, width: int, similarity: float, recall: float) -> DataFrame:
@@ -129,7 +142,7 @@ def repeated_paragraphs(docs: Carried, min_words: int, width: int, similarity: f
     with Scratch() as scratch:
         bands = over_texts(sign_paragraphs, "array<long>", F.col("line"))
         signed = scratch.table(lines.select("doc_id", "doc_key", "line_no", "line_key", bands.alias("bands")))
-        links = _links(lines, _colliding(signed, scratch), width, threshold, scratch)
+        links = _links(lines, _colliding(signed, scratch), width, banding, threshold, scratch)
         components = connected_components(links, "line_key", "root").withColumnRenamed("node", "line_key")
 
         clustered = signed.where(F.size("bands") > 0).join(components, "line_key", "left")

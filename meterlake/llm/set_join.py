@@ -18,8 +18,9 @@ Links are counted where they are found and leave the task as a spanning forest,
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
+from functools import partial
 from itertools import groupby
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
@@ -204,8 +205,7 @@ def _least_connected(ids: Sequence[bytes], left: np.ndarray, right: np.ndarray)
     return [ids[place] for place in order[ranks]]
 
 
-def _links_between(left: Family, right: Family, threshold: Fraction) -> Iterator[tuple[bytes, bytes, int]]:
-    linked = left.overlaps(right) >= needed_overlap(left.sizes[:, None] + right.sizes, threshold)
+def _links_between(left: Family, right: Family, linked: np.ndarray) -> Iterator[tuple[bytes, bytes, int]]:
     if left.set_ids[0] == right.set_ids[0]:
         np.fill_diagonal(linked, False)
         ids, links, offset = list(left.set_ids), linked @ right.weights, 0
@@ -217,12 +217,31 @@ def _links_between(left: Family, right: Family, threshold: Fraction) -> Iterator
     return ((ids[place], roots[place], links[place]) for place in np.flatnonzero(links))
 
 
-def _links_in_cliques(families: DataFrame) -> DataFrame:
-    """Each set of a clique has all the others as partners, and the clique's mark as its root."""
-    members = families.dropna(subset=["clique"])
-    members = members.select("clique", F.inline(F.arrays_zip("family.set_ids", "family.weights")).alias("id", "own"))
-    totals = members.groupBy("clique").agg(F.sum("own").alias("total"))
-    return lookup(members, totals, ["clique"]).select("id", "clique", F.col("total") - F.col("own"))
+def _similar(left: Family, right: Family, threshold: Fraction) -> np.ndarray:
+    return left.overlaps(right) >= needed_overlap(left.sizes[:, None] + right.sizes, threshold)
+
+
+def _links_outside_cliques(
+    families: DataFrame, decide: Callable[[Family, Family], np.ndarray], threshold: Fraction, scratch: Scratch
+) -> DataFrame:
+    """The links that ``decide`` finds between the members of every two families that may reach the threshold."""
+
+    def verify_families(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for left, right in zip(*map(read_families, batch.columns)):
+                yield from _links_between(left, right, decide(left, right))
+
+    pairs = _candidates(scratch.table(_index_entries(families, threshold, scratch)), families, threshold)
+    for side in ("left", "right"):
+        pairs = pairs.join(families.select("unit", "family").toDF(side, f"{side}_family"), side)
+    within = families.where(F.col("clique").isNull() & (F.size("family.sizes") > 1)).select("family", "family")
+    compared = pairs.select("left_family", "right_family").union(within)
+    return map_to_rows(compared, verify_families, "set_id binary, root binary, links long")
+
+
+def _clique_members(families: DataFrame) -> DataFrame:
+    members = F.inline(F.arrays_zip("family.set_ids", "family.weights")).alias("set_id", "own")
+    return families.dropna(subset=["clique"]).select("clique", members)
 
 
 def link_sets(sets: DataFrame, width: int, threshold: Fraction, scratch: Scratch) -> DataFrame:
@@ -232,17 +251,37 @@ def link_sets(sets: DataFrame, width: int, threshold: Fraction, scratch: Scratch
     gets one or more rows of ``set_id``, ``root`` and ``links``. Its ``links`` add up to the weight of its
     partners, and the edges from sets to their roots connect the sets just as the links do.
     """
+    families = scratch.table(_families(sets, width, threshold, scratch))
+    verified = _links_outside_cliques(families, partial(_similar, threshold=threshold), threshold, scratch)
+    # Each set of a clique has all the others as partners, and the clique's mark as its root.
+    members = _clique_members(families)
+    totals = members.groupBy("clique").agg(F.sum("own").alias("total"))
+    in_cliques = lookup(members, totals, ["clique"]).select("set_id", "clique", F.col("total") - F.col("own"))
+    return scratch.table(verified.union(in_cliques))
 
-    def verify_families(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+
+def connect_within_buckets(
+    sets: DataFrame, buckets_of: Callable[[Family], np.ndarray], width: int, threshold: Fraction, scratch: Scratch
+) -> DataFrame:
+    """Edges from ``set_id`` to ``root`` that connect those links of :func:`link_sets` whose sets share a bucket.
+
+    ``buckets_of`` gives each member of a family a row of bucket numbers; two sets share a bucket if their rows
+    agree in some column. Sharing one is all that the sets of a clique still need, so they meet in a root for each
+    of its buckets, and no two of them are compared.
+    """
+
+    def similar_and_colliding(left: Family, right: Family) -> np.ndarray:
+        similar = _similar(left, right, threshold)
+        return similar & (buckets_of(left)[:, None] == buckets_of(right)).any(axis=2) if similar.any() else similar
+
+    def clique_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:
         for batch in batches:
-            for left, right in zip(*map(read_families, batch.columns)):
-                yield from _links_between(left, right, threshold)
+            for clique, family in zip(batch["clique"].to_pylist(), read_families(batch["family"])):
+                for set_id, buckets in zip(family.set_ids, buckets_of(family).tolist()):
+                    yield from ((set_id, b"%b/%d/%x" % (clique, *bucket)) for bucket in enumerate(buckets))
 
     families = scratch.table(_families(sets, width, threshold, scratch))
-    pairs = _candidates(scratch.table(_index_entries(families, threshold, scratch)), families, threshold)
-    for side in ("left", "right"):
-        pairs = pairs.join(families.select("unit", "family").toDF(side, f"{side}_family"), side)
-    within = families.where(F.col("clique").isNull() & (F.size("family.sizes") > 1)).select("family", "family")
-    compared = pairs.select("left_family", "right_family").union(within)
-    verified = map_to_rows(compared, verify_families, "set_id binary, root binary, links long")
-    return scratch.table(verified.union(_links_in_cliques(families)))
+    verified = _links_outside_cliques(families, similar_and_colliding, threshold, scratch)
+    cliques = families.dropna(subset=["clique"]).select("clique", "family")
+    in_cliques = map_to_rows(cliques, clique_buckets, "set_id binary, root binary")
+    return scratch.table(verified.drop("links").union(in_cliques))

@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 
 from meterlake.llm import paragraphs
-from meterlake.llm.paragraphs import band_keys, tune_banding
+from meterlake.llm.columns import Carried
+from meterlake.llm.paragraphs import band_keys, repeated_paragraphs, tune_banding
 from meterlake.llm.substring_dedup import dedupe_substrings
 from tests.llm.corpus import (
     assert_same_bag,
@@ -83,6 +84,26 @@ def test_exactly_the_later_repeats_are_cut(spark, request, monkeypatch, is_crowd
         assert row["removed_words"] == len(words(" ".join(cut)))
 
 
+@pytest.mark.parametrize("bucket_paragraphs", [1, 8, 1000])
+def test_paragraphs_link_by_band_and_similarity_whatever_the_bucket_limit(spark, monkeypatch, bucket_paragraphs):
+    monkeypatch.setattr(paragraphs, "BUCKET_PARAGRAPHS", bucket_paragraphs)
+    # So low a recall leaves many similar paragraphs without a common band. Twins fill the buckets.
+    chance, banding, texts = random.Random(7), tune_banding(0.8, 0.0001), []
+    for name, changes, count in (("close", 1, 40), ("loose", 2, 7), ("far", 3, 7)):
+        for n in range(count):
+            text = with_words_changed(prose(name, 130), chance.sample(range(130), changes), n)
+            texts += [text, text.upper()]
+    bands = list(map(set, band_keys(pa.array(texts), 5, 50, banding).to_pylist()))
+    similar = list(similar_pairs([shingle_set(text, 5) for text in texts], 80))
+    labels = component_labels(len(texts), [(one, other) for one, other in similar if bands[one] & bands[other]])
+    assert banding.bands > 1 and len(set(labels)) > len(set(component_labels(len(texts), similar))) + 20
+
+    carried = Carried(documents(spark, enumerate(texts)))
+    removed = repeated_paragraphs(carried, 50, 5, 0.8, 0.0001)
+    losers = carried.keyed().join(removed, "doc_key").select(carried["doc_id"])
+    assert sorted(tuples(losers)) == [(place,) for place, label in enumerate(labels) if label != place]
+
+
 def test_odd_rows_stay_and_a_null_id_comes_last(spark):
     rows = [*odd_rows(), (None, prose("repeated", 70), "odd")]
     expected = [*((*row[:2], 0) for row in odd_rows()), (None, "", 70)]
