@@ -8,6 +8,8 @@ permutes what it gets. Targets are *cells*, consecutive slots of a shard, so tha
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,8 @@ CELL_ROWS = 64
 MAX_CELLS = 1 << 18
 # ``monotonically_increasing_id`` holds the partition above this many bits, and the row's rank in it below.
 _RANK_BITS = 33
+# A task meets its partitions one after another, so it keeps only the last few rows of the matrix.
+_KEPT_ROWS = 4
 
 
 def draw_hypergeometric(colours: np.ndarray, taken: int, random: np.random.Generator) -> np.ndarray:
@@ -61,14 +65,22 @@ class CommunicationMatrix(NamedTuple):
             low, high, counts = (low, middle, first_half) if partition < middle else (middle, high, counts - first_half)
         return counts
 
+
+class Dealer:
+    """Deals one task's rows to their cells. A partition's row of the matrix is drawn once for all its batches."""
+
+    def __init__(self, matrix: CommunicationMatrix) -> None:
+        self._matrix = matrix
+        self._cell_ends = lru_cache(_KEPT_ROWS)(lambda partition: np.cumsum(matrix.row(partition)))
+
     def cells(self, origins: np.ndarray) -> np.ndarray:
         """The cell of each row, given its partition and rank: its permuted rank picks from the partition's counts."""
         partitions, ranks = origins >> _RANK_BITS, origins & ((1 << _RANK_BITS) - 1)
         cells = np.empty(len(origins), np.int64)
         for partition in np.unique(partitions).tolist():
             own = partitions == partition
-            places = permute(ranks[own], self.partition_sizes[partition], self.seed, partition)
-            cells[own] = np.searchsorted(np.cumsum(self.row(partition)), places, "right")
+            places = permute(ranks[own], self._matrix.partition_sizes[partition], self._matrix.seed, partition)
+            cells[own] = np.searchsorted(self._cell_ends(partition), places, "right")
         return cells
 
 
@@ -95,10 +107,12 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     matrix = CommunicationMatrix(partition_sizes, np.concatenate(cell_sizes), seed)
     plan = send_to_tasks(rows.sparkSession, (matrix, first_slots))
 
-    def address_rows(origins):
+    def address_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matrix, first_slots = plan.value
-        cells = matrix.cells(origins.to_numpy())
-        return struct_array(shard=pa.array(cells // cells_per_shard, pa.int32()), first_slot=first_slots[cells])
+        dealer = Dealer(matrix)
+        for origins in batches:
+            cells = dealer.cells(origins.to_numpy())
+            yield struct_array(shard=pa.array(cells // cells_per_shard, pa.int32()), first_slot=first_slots[cells])
 
     sent = stored.withColumn("cell", F.arrow_udf(address_rows, "shard int, first_slot long")("origin"))
     arrival = Window.partitionBy("cell").orderBy(F.xxhash64(F.lit(seed), "origin"), "origin")

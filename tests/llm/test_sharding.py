@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from meterlake.llm.sharding import CommunicationMatrix, draw_hypergeometric, shuffle_into_shards, write_shards
+from meterlake.llm.sharding import CommunicationMatrix, Dealer, draw_hypergeometric, shuffle_into_shards, write_shards
 from tests.llm.corpus import assert_same_bag, documents, odd_rows
 from tests.support import physical_plan, tuples
 
@@ -30,10 +30,19 @@ def test_rows_drawn_apart_form_a_matrix_with_exact_margins():
 def test_every_division_into_cells_is_equally_likely():
     origins = np.array([0, 1, 2, 1 << 33, (1 << 33) + 1])
     sizes = np.array([3, 2])
-    divisions = Counter(tuple(CommunicationMatrix(sizes, sizes, seed).cells(origins)) for seed in range(1500))
+    divisions = Counter(tuple(Dealer(CommunicationMatrix(sizes, sizes, seed)).cells(origins)) for seed in range(1500))
     assert len(divisions) == 10 and all(105 < times < 195 for times in divisions.values())
 
 
+def test_a_task_draws_each_row_of_the_matrix_once_however_its_batches_fall(monkeypatch):
+    matrix, drawn, draw = CommunicationMatrix(np.array([70, 30]), np.array([50, 50]), 1), [], CommunicationMatrix.row
+    origins = np.concatenate([(1 << 33) + np.arange(30), np.arange(70)])
+    at_once = Dealer(matrix).cells(origins)
+    monkeypatch.setattr(CommunicationMatrix, "row", lambda self, number: drawn.append(number) or draw(self, number))
+    in_batches = np.concatenate(list(map(Dealer(matrix).cells, np.array_split(origins, 12))))
+    assert drawn == [1, 0] and (in_batches == at_once).all()
+
+
 def test_shards_are_exact_and_well_mixed_after_one_exchange(spark):
     sharded = shuffle_into_shards(spark.range(5003, numPartitions=4), 7)
     assert physical_plan(sharded).count("Exchange") == 1
