@@ -187,13 +187,14 @@ class Mixture:
     def documents(self) -> DataFrame:
         """The mix in the columns of the input: a document once per ``epoch`` that takes any of it.
 
-        A document that an epoch takes whole is unchanged. Otherwise its text is cut to the words taken.
+        A document that an epoch takes whole is unchanged. Otherwise its text is cut to the words taken and the row is
+        marked ``is_cut``: it may be short or spliced, and what was found out about the whole need not hold for it.
         """
         spans = F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("spans")
         takes = self.placements.groupBy("doc_key", "offset", "size", "epoch").agg(spans, F.sum("words").alias("words"))
-        text = self._docs["text"]
-        cut = F.when(F.col("words") == F.col("size"), text).otherwise(_excerpt(text, F.col("spans")))
-        return self._docs.restore(self._with_originals(takes), text=cut, epoch=F.col("epoch"))
+        text, is_cut = self._docs["text"], F.col("words") < F.col("size")
+        taken = F.when(is_cut, _excerpt(text, F.col("spans"))).otherwise(text)
+        return self._docs.restore(self._with_originals(takes), text=taken, epoch=F.col("epoch"), is_cut=is_cut)
 
     def blocks(self) -> DataFrame:
         """The mix as training blocks: ``shard``, ``slot``, ``source``, ``tokens`` and the ``doc_ids`` they are from."""
@@ -231,7 +232,7 @@ def mix_sources(
 
     Null is a source like any other. A null or empty text has size 0 and is never taken. Rows that repeat id, source
     and text are separate documents here, and get their further columns from any one of them. No rows give an empty
-    mix, and ``epoch`` replaces an input column of that name.
+    mix, and ``epoch`` and ``is_cut`` replace input columns of those names.
     """
     carried, spark = Carried(docs), docs.sparkSession
     named = [carried[name].alias(name) for name in ("doc_id", "source")]

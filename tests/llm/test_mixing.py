@@ -60,6 +60,7 @@ def test_blocks_documents_and_the_report_hold_the_same_words(spark, monkeypatch)
     assert [(block["shard"], block["slot"]) for block in blocks] == [divmod(n, 10) for n in range(len(blocks))]
     assert sum(len(block["tokens"]) != 16 for block in blocks) <= 5
     assert all(row["text"] == rows[row["doc_id"]][1] for row in mixed if row["source"] == "books")
+    assert {(row["is_cut"], row["text"] == rows[row["doc_id"]][1]) for row in mixed} == {(True, False), (False, True)}
     for source, uses in {"books": {2}, None: {1, 2}, "web": {0, 1}, "unweighted": {0}}.items():
         own = [row for row in report if row["source"] == source]
         assert sum(row["taken"] for row in own) == int(own[0]["target"])
@@ -96,7 +97,8 @@ def test_odd_rows_and_a_row_that_fills_most_of_the_table(spark, crowded, monkeyp
     mixture = mix_sources(documents(spark, rows), {"odd": 1, None: 1}, total_share=2)
     sizes = [(row[0], len(words(row[1])), 2 * len(words(row[1]))) for row in rows]
     assert_same_bag(tuples(mixture.taken(), "doc_id", "size", "taken"), sizes)
-    assert_same_bag(tuples(mixture.documents()), [(*row, epoch) for row in rows if words(row[1]) for epoch in (0, 1)])
+    twice_whole = [(*row, epoch, False) for row in rows if words(row[1]) for epoch in (0, 1)]
+    assert_same_bag(tuples(mixture.documents()), twice_whole)
 
 
 def test_too_many_sources_are_refused(spark, monkeypatch):
