@@ -27,7 +27,7 @@ DATASET_SEED = 42
 def ingest_batch(spark: SparkSession, data_folder: str) -> DataFrame:
     """The wide table after the delivery has been ingested into it."""
     table = new_target(spark, "wide")
-    files, meter_file = raw_files.delivery(spark, data_folder), raw_files.meter_file(spark, data_folder)
+    files, meter_file = raw_files.delivery_and_meter_file(spark, data_folder)
     deliveries.ingest_batch(spark, files, meter_file, table)
     return spark.read.parquet(table)
 

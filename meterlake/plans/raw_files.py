@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.session import side_by_side
 from meterlake.sinks.restore import restore_documents, restore_line_files, restore_parts
 from meterlake.sources.tables import read_table
 from meterlake.sources.text import delivery_pattern
@@ -34,6 +37,11 @@ def delivery(spark: SparkSession, data_folder: str) -> str:
     return f"{folder}/{DELIVERY_PATTERN}"
 
 
+def delivery_and_meter_file(spark: SparkSession, data_folder: str) -> list[str]:
+    """Both inputs of a batch ingest, restored at the same time."""
+    return side_by_side(spark, [partial(restore, spark, data_folder) for restore in (delivery, meter_file)])
+
+
 def dataset_file(spark: SparkSession, data_folder: str, dataset: str) -> str:
     """The path of one restored dataset file."""
     path = new_target(spark, dataset)

@@ -31,7 +31,7 @@ def nightly_ingest_and_overview(spark: SparkSession, data_folder: str) -> DataFr
     """Which meters have stopped, once the delivery has been appended to the wide table."""
     table = new_target(spark, "wide")
     layout.copy_table(spark, table_path(data_folder, "wide_readings"), table)
-    files, meter_file = raw_files.delivery(spark, data_folder), raw_files.meter_file(spark, data_folder)
+    files, meter_file = raw_files.delivery_and_meter_file(spark, data_folder)
     return deliveries.nightly_run(spark, files, meter_file, table, MORNING_AFTER_DELIVERY)
 
 
