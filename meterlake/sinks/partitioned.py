@@ -163,20 +163,34 @@ class PartitionedTable:
 
         self.rewrite([name for name in touched if small_files(name) > MOST_SMALL_FILES], combine)
 
+    def _differences(self, outdated: DataFrame, current: DataFrame) -> DataFrame:
+        """The rows that only one of the two has, each with whether it ``is_new``."""
+        outdated, current = (rows.select(*self.schema.names) for rows in (outdated, current))
+        signed = outdated.withColumn("gain", F.lit(-1)).union(current.withColumn("gain", F.lit(1)))
+        gains = signed.groupBy(*self.schema.names).agg(F.sum("gain").cast("int").alias("gain")).where("gain != 0")
+        return gains.withColumn("is_new", F.explode(F.array_repeat(F.col("gain") > 0, F.abs("gain")))).drop("gain")
+
     def exchange(self, outdated: DataFrame, current: DataFrame) -> None:
         """Let ``current`` take the place of ``outdated``, some of the stored rows, as read after :meth:`recover`.
 
         Rows that are in both stay where they are, and only a partition that loses a row is rewritten.
         """
-        outdated, current = (rows.select(*self.schema.names) for rows in (outdated, current))
-        signed = outdated.withColumn("gain", F.lit(-1)).union(current.withColumn("gain", F.lit(1)))
-        gains = signed.groupBy(*self.schema.names).agg(F.sum("gain").cast("int").alias("gain")).where("gain != 0")
-        each = gains.withColumn("is_new", F.explode(F.array_repeat(F.col("gain") > 0, F.abs("gain")))).drop("gain")
-        with storage.held(each) as changes:
+        with storage.held(self._differences(outdated, current)) as changes:
             self._append(changes.where("is_new"))
             lost = changes.where(~F.col("is_new")).drop("is_new")
             self.rewrite(self.partitions_of(lost), lambda stored: stored.exceptAll(lost))
 
+    def exchange_once(self, outdated: DataFrame, current: DataFrame, once_as: str) -> None:
+        """:meth:`exchange` for ``current`` rows that add to the outdated ones: all or nothing, and never twice.
+
+        Only a partition that gains or loses a row is rewritten.
+        """
+        if self._journal.is_applied(once_as):
+            return
+        with cached(self._differences(outdated, current)) as changes:
+            new, lost = (changes.where(F.col("is_new") == side).drop("is_new") for side in (True, False))
+            self.rewrite(self.partitions_of(changes), lambda stored: stored.exceptAll(lost).union(new), once_as)
+
     def changes(
         self, incoming: DataFrame, keys: Sequence[str], supersedes: Supersedes = differs, time: str | None = None
     ) -> DataFrame:

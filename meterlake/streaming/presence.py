@@ -11,11 +11,12 @@ from pyspark.sql.types import StructType
 
 from meterlake import storage
 from meterlake.analytics.dashboard import STALE_DAYS
-from meterlake.functions.times import DAY, EPOCH, MINUTE, day_key, instant, plus_seconds
+from meterlake.functions.times import DAY, EPOCH, MINUTE, day_key, hour_key, instant, plus_seconds
 from meterlake.ingest.messages import parse_messages
 from meterlake.operators.filters import filter_time_range, time_span
 from meterlake.operators.sessions import merge_sessions, session_pieces
 from meterlake.session import cached
+from meterlake.sinks.parquet import require_appendable
 from meterlake.sinks.partitioned import PartitionedTable
 from meterlake.streaming.message_log import start_on_first_deliveries
 from meterlake.streaming.runner import start
@@ -24,32 +25,37 @@ _OPEN = "open-"
 
 
 def reporting_sessions(spark: SparkSession, table: str) -> PartitionedTable:
-    """A table of sessions per meter, by the day on which they end so far."""
+    """A table of sessions per meter, by the hour in which they end so far.
+
+    An open session moves on with every message, so the last few hours hold all that are open.
+    """
     columns = "meter_id string, session_start timestamp, session_end timestamp, message_count bigint"
-    return PartitionedTable(spark, table, StructType.fromDDL(columns))
+    return PartitionedTable(spark, table, StructType.fromDDL(columns), "hour")
 
 
 def _extend_sessions(sessions: PartitionedTable, messages: DataFrame, gap_seconds: int, batch: str) -> None:
-    """Fold messages into stored sessions. Those that ended more than a gap before the batch are not read."""
+    """Fold messages into their meters' sessions. Hours that ended more than a gap before the batch are not read."""
     with cached(session_pieces(messages, ["meter_id"], "publish_time", gap_seconds)) as pieces:
         span = time_span(pieces, "session_start")
         if span is None:
             return
-
-        def merged(stored: DataFrame) -> DataFrame:
-            joined = merge_sessions(stored.drop("day").unionByName(pieces), ["meter_id"], gap_seconds)
-            return joined.withColumn("day", day_key(F.col("session_end")))
-
         sessions.recover()
-        first_day = f"{span[0] - timedelta(seconds=gap_seconds):%Y%m%d}"
-        sessions.rewrite([first_day, *(day for day in sessions.partitions() if day > first_day)], merged, batch)
+        first_hour = f"{span[0] - timedelta(seconds=gap_seconds):%Y%m%d%H}"
+        in_reach = sessions.read(hour for hour in sessions.partitions() if hour >= first_hour)
+        outdated = in_reach.join(pieces, "meter_id", "left_semi")
+        merged = merge_sessions(outdated.drop("hour").unionByName(pieces), ["meter_id"], gap_seconds)
+        sessions.exchange_once(outdated, merged.withColumn("hour", hour_key(F.col("session_end"))), batch)
 
 
 def start_reporting_sessions(
     messages: DataFrame, table: str, progress: str, every: str | None = None, gap_minutes: int = 90
 ) -> StreamingQuery:
-    """Group each meter's messages into sessions, open ones included. A late message may join two into one."""
+    """Group each meter's messages into sessions, open ones included. A late message may join two into one.
+
+    A micro-batch rewrites only the hours in which a session changes. A table of another layout is refused.
+    """
     sessions = reporting_sessions(messages.sparkSession, table)
+    require_appendable(messages.sparkSession, table, sessions.data_schema.names, [sessions.column])
     return start_on_first_deliveries(
         messages, lambda fresh, name: _extend_sessions(sessions, fresh, gap_minutes * MINUTE, name), progress, every
     )
