@@ -265,9 +265,9 @@ def connect_within_buckets(
 ) -> DataFrame:
     """Edges from ``set_id`` to ``root`` that connect those links of :func:`link_sets` whose sets share a bucket.
 
-    ``buckets_of`` gives each member of a family a row of bucket numbers; two sets share a bucket if their rows
-    agree in some column. Sharing one is all that the sets of a clique still need, so they meet in a root for each
-    of its buckets, and no two of them are compared.
+    ``buckets_of`` gives each member of a family a row of bucket numbers, a bucket always in the same column. The
+    sets of a clique need only share a bucket, so no two of them are compared: each of the clique's buckets is a
+    further node, through which its families meet.
     """
 
     def similar_and_colliding(left: Family, right: Family) -> np.ndarray:
@@ -277,8 +277,10 @@ def connect_within_buckets(
     def clique_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:
         for batch in batches:
             for clique, family in zip(batch["clique"].to_pylist(), read_families(batch["family"])):
-                for set_id, buckets in zip(family.set_ids, buckets_of(family).tolist()):
-                    yield from ((set_id, b"%b/%d/%x" % (clique, *bucket)) for bucket in enumerate(buckets))
+                buckets, places = np.unique(buckets_of(family), return_inverse=True)
+                nodes = [*family.set_ids, *(clique + bucket.tobytes() for bucket in buckets)]
+                members = np.arange(len(family.sizes)).repeat(places.size // len(family.sizes))
+                yield from zip(nodes, _least_connected(nodes, members, len(family.sizes) + places.ravel()))
 
     families = scratch.table(_families(sets, width, threshold, scratch))
     verified = _links_outside_cliques(families, similar_and_colliding, threshold, scratch)
