@@ -22,6 +22,8 @@ from meterlake.streaming.message_log import start_on_first_deliveries
 from meterlake.streaming.runner import start
 
 _OPEN = "open-"
+# Up to so many meters are named in the filter of a scan; more are joined to it. It changes no result.
+LISTED_METERS = 1000
 
 
 def reporting_sessions(spark: SparkSession, table: str) -> PartitionedTable:
@@ -74,23 +76,50 @@ def _first_and_last(heard: DataFrame) -> DataFrame:
     return heard.groupBy("meter_id", "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
+def _silences(heard: DataFrame, clock: datetime, days: int) -> DataFrame:
+    """The alerts that follow from the ``first`` and ``last`` messages of meters' days, if there are no others."""
+    silences = heard.select(
+        "meter_id",
+        F.col("last").alias("last_heard"),
+        plus_seconds(F.col("last"), days * DAY).alias("raised_at"),
+        F.lead("first").over(Window.partitionBy("meter_id").orderBy("first")).alias("cleared_at"),
+    )
+    return silences.where(F.col("raised_at") < F.coalesce("cleared_at", instant(clock)))
+
+
+def _uncleared_at(alerts: PartitionedTable, moment: datetime) -> DataFrame:
+    """The alerts that are open, or were not cleared before ``moment``."""
+    in_view = alerts.read(day for day in alerts.partitions() if day.startswith(_OPEN) or day >= f"{moment:%Y%m%d}")
+    return in_view.where(F.col("cleared_at").isNull() | (F.col("cleared_at") >= instant(moment)))
+
+
+def _falling_silent(heard: PartitionedTable, settled: datetime, clock: datetime, days: int) -> DataFrame:
+    """The meters whose deadline may have passed since ``settled``: those not heard on the day after it was set.
+
+    Only the days on which these deadlines were set are read, and the next one.
+    """
+    start, end = settled - timedelta(days=days), clock - timedelta(days=days)
+    first_day, last_day = f"{start:%Y%m%d}", f"{end + timedelta(days=1):%Y%m%d}"
+    around = _first_and_last(heard.read(day for day in heard.partitions() if first_day <= day <= last_day))
+    return filter_time_range(_silences(around, clock, days), start, column="last_heard").select("meter_id")
+
+
+def _breaking_silence(arrived: DataFrame, uncleared: DataFrame, overdue: datetime) -> DataFrame:
+    """The meters with a message that may fall in a known silence, or that is so late that its deadline is past."""
+    silent = uncleared.groupBy("meter_id").agg(F.bool_or(F.isnull("cleared_at")), F.max("cleared_at"))
+    paired = arrived.join(silent.toDF("meter_id", "is_open", "cleared_at"), "meter_id", "left")
+    is_within = F.col("is_open") | (F.col("first") < F.col("cleared_at"))
+    return paired.where(is_within | (F.col("last") < instant(overdue))).select("meter_id")
+
+
 def _revise_alerts(alerts: PartitionedTable, heard: DataFrame, since: datetime, clock: datetime, days: int) -> None:
     """Redo the alerts of the meters in ``heard``, which has all their days from ``since`` on.
 
     Of the time before that only the last message matters, and only if it has raised an alert.
     """
-    alerts.recover()
-    in_view = alerts.read(day for day in alerts.partitions() if day.startswith(_OPEN) or day >= f"{since:%Y%m%d}")
-    outdated = in_view.where(F.col("cleared_at").isNull() | (F.col("cleared_at") >= instant(since)))
-    outdated = outdated.join(heard, "meter_id", "left_semi")
+    outdated = _uncleared_at(alerts, since).join(heard, "meter_id", "left_semi")
     before = outdated.where(F.col("last_heard") < instant(since)).select("meter_id", "last_heard", "last_heard")
-    silences = heard.select("meter_id", "first", "last").union(before).select(
-        "meter_id",
-        F.col("last").alias("last_heard"),
-        plus_seconds(F.col("last"), days * DAY).alias("raised_at"),
-        F.lead("first").over(Window.partitionBy("meter_id").orderBy("first")).alias("cleared_at"),
-    )
-    raised = silences.where(F.col("raised_at") < F.coalesce("cleared_at", instant(clock)))
+    raised = _silences(heard.select("meter_id", "first", "last").union(before.distinct()), clock, days)
     day = F.coalesce(day_key(F.col("cleared_at")), F.concat(F.lit(_OPEN), day_key(F.col("raised_at"))))
     alerts.exchange(outdated, raised.withColumn("day", day))
 
@@ -102,14 +131,17 @@ def start_silence_alerts(
 
     The state is when each meter was first and last heard on each day, which a micro-batch only appends to.
     Time is the stream's own: the latest publish time of any message, so other traffic, even malformed, raises
-    a silent meter's alert. A micro-batch redoes only its own meters and those whose deadline it moves the
-    clock past. A late message that fills a silence withdraws its alert.
+    a silent meter's alert. A late message that fills a silence withdraws its alert.
+
+    A micro-batch reads the newest day, the open alerts and the days around the deadlines that it moves the clock
+    past. The days in between are read only if a meter may fall silent or return, and then only for those meters.
     """
     if days < 1:
         raise ValueError("a silence lasts at least one day")
     spark, patience, clock_file = messages.sparkSession, timedelta(days=days), f"{progress}/clock"
     schema = StructType.fromDDL("meter_id string, first timestamp, last timestamp")
     heard, alerts = PartitionedTable(spark, f"{progress}/heard", schema), silence_alerts(spark, table)
+    alerts.create()
 
     def write(batch: DataFrame, _name: str) -> None:
         with cached(_first_and_last(batch)) as arrived:
@@ -123,10 +155,14 @@ def start_silence_alerts(
             noted = storage.read_bytes(spark, clock_file) if storage.exists(spark, clock_file) else b""
             settled = EPOCH + timedelta(seconds=int(noted or 0))
             since = (min(span[0], settled) - patience).replace(hour=0, minute=0, second=0, microsecond=0)
-            in_view = heard.read(day for day in stored_days if day >= f"{since:%Y%m%d}")
-            due = filter_time_range(in_view, settled - patience, clock - patience, column="last")
-            meters = arrived.select("meter_id").union(due.select("meter_id")).distinct()
-            _revise_alerts(alerts, _first_and_last(in_view.join(meters, "meter_id")), since, clock, days)
+            alerts.recover()
+            returning = _breaking_silence(arrived, _uncleared_at(alerts, span[0]), clock - patience)
+            in_doubt = returning.union(_falling_silent(heard, settled, clock, days)).dropna().distinct()
+            if listed := [meter_id for (meter_id,) in in_doubt.take(LISTED_METERS + 1)]:
+                in_view = heard.read(day for day in stored_days if day >= f"{since:%Y%m%d}")
+                is_few = len(listed) <= LISTED_METERS
+                own = in_view.where(F.col("meter_id").isin(listed)) if is_few else in_view.join(in_doubt, "meter_id")
+                _revise_alerts(alerts, _first_and_last(own), since, clock, days)
             storage.write_marker(spark, clock_file, str(int(clock.timestamp())))
 
     time = F.col("publish_time")
