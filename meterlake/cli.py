@@ -150,6 +150,12 @@ def duplicate_table(spark: SparkSession, folder: str, name: str, copy: str) -> N
     catalog.duplicate_table(spark, f"{database}.{name}", f"{database}.{copy}")
 
 
+def compact_table(spark: SparkSession, folder: str, name: str, most_files: int = 1) -> str:
+    """Merge each bucket of a named table into one file, if buckets hold more than --most-files on average."""
+    is_merged = catalog.compact_table(spark, f"{_database(spark, folder)}.{name}", most_files)
+    return "merged" if is_merged else "nothing to merge"
+
+
 def query_tables(spark: SparkSession, statement: str, folder: str, parameter: Sequence[str] = ()) -> DataFrame:
     """Run SQL over a folder of named tables, binding each --parameter NAME=VALUE to :NAME."""
     current = spark.catalog.currentDatabase()
@@ -224,6 +230,7 @@ COMMANDS = (
     declare_table,
     insert_into,
     duplicate_table,
+    compact_table,
     query_tables,
     weather.prepare_weather,
     weather.archive_documents,

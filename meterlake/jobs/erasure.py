@@ -90,7 +90,7 @@ def erase_meters(spark: SparkSession, stores: Mapping[str, str], ids: DataFrame,
     A store with a meter id loses that meter's rows. A store of raw text loses each text in which the id is a piece
     between semicolons and commas; one that names several meters counts for each. Only the partitions that hold such
     a row are rewritten, and every other row stays as it is. After a stop, a rerun with the same ids completes the
-    erasure and counts no row twice.
+    erasure and counts no row twice. A named table is given by its folder, and is rewritten whole, in its buckets.
 
     Returns the folders in which earlier stopped jobs left hidden copies of rows. They are no part of any table,
     and are left for an operator to clear.

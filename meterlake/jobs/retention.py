@@ -49,7 +49,8 @@ def expire_readings(
 
     The table may be narrow or wide, and partitioned in any way. Only the partitions that hold such a reading are
     rewritten; a table without partitions is rewritten whole. If its ``day`` is that of the reading, say so with
-    ``by_reading_day``, and later days are not even opened.
+    ``by_reading_day``, and later days are not even opened. A named table keeps its buckets, but forgets the keys
+    that expire, so a reading that is inserted again after its expiry counts as a late one.
 
     A late reading joins its archived hour at the next run. Removal and archiving are one move: after a stop a rerun
     completes it, keeps what was loaded meanwhile, and counts nothing twice.

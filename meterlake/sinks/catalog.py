@@ -1,54 +1,35 @@
 """Tables of readings that SQL finds by name, laid out by their key of meter and time.
 
-They are entries of the session's catalog over Parquet folders, so no metastore is needed. Each folder also holds
-its table's definition, from which a later session enters it again. Rows are bucketed by the whole key: that spreads
-the busiest meter over all buckets, and lets an insert meet the stored keys where they lie. Within a file they are
-sorted by meter and cut into short pages, whose statistics let a read of one meter skip the others.
+They are entries of the session's catalog over bucketed Parquet folders, so no metastore is needed. Each folder also
+holds its table's definition, from which a later session enters it again. Expiry and erasure take such a table by
+its :func:`table_folder`, and keep its layout.
 """
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Sequence
-from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from meterlake import storage
 from meterlake.operators.filters import filter_time_spans, time_spans
 from meterlake.operators.keyed import first_per_key
 from meterlake.operators.projection import conform, with_native_names
 from meterlake.operators.skew import shuffle_width
-from meterlake.schemas import NARROW_SCHEMA, READING_KEY, WIDE_SCHEMA, profile_name, profile_schema
+from meterlake.schemas import NARROW_SCHEMA, READING_KEY, profile_schema
 from meterlake.session import setting
-from meterlake.sinks.parquet import fresh_attempt, searchable_times
-
-DEFINITION_FILE = "_table.json"
-_PAGE_ROWS = 1000
-
-
-class _Definition(NamedTuple):
-    wide: bool
-    profile: str
-    buckets: int
-
-    @property
-    def schema(self) -> StructType:
-        return WIDE_SCHEMA if self.wide else NARROW_SCHEMA
-
-    def storage_clause(self, folder: str) -> str:
-        key = ", ".join(profile_name(name, self.profile) for name in READING_KEY)
-        return (
-            f"USING parquet OPTIONS ('parquet.page.row.count.limit' = '{_PAGE_ROWS}') "
-            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets:d} BUCKETS LOCATION {_quoted(folder)}"
-        )
-
-
-def _quoted(text: str) -> str:
-    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"
+from meterlake.sinks.buckets import (
+    DEFINITION_FILE,
+    Definition,
+    bucket_by_bucket,
+    bucket_of,
+    database_folder,
+    insert,
+    quoted,
+)
+from meterlake.sinks.parquet import searchable_times
+from meterlake.sinks.rewrite import UPKEEP, StoredTable, finish_rewrites, turn
 
 
 def _checked(name: str) -> str:
@@ -57,36 +38,35 @@ def _checked(name: str) -> str:
     return name.lower()
 
 
-def _database_folder(spark: SparkSession, database: str) -> str:
-    return storage.qualified(spark, unquote(spark.catalog.getDatabase(database).locationUri))
-
-
 def table_folder(spark: SparkSession, name: str) -> str:
     """Where the table ``name`` or ``database.name`` keeps its files: within the folder of its database."""
     database, _, table = _checked(name).rpartition(".")
-    return f"{_database_folder(spark, database or spark.catalog.currentDatabase())}/{table}"
+    if table.endswith(UPKEEP):
+        raise ValueError(f"the name {name} is reserved for the upkeep of another table")
+    return f"{database_folder(spark, spark.catalog.getDatabase(database or spark.catalog.currentDatabase()))}/{table}"
 
 
-def _stored_definition(spark: SparkSession, name: str) -> _Definition | None:
-    path = f"{table_folder(spark, name)}/{DEFINITION_FILE}"
-    text = storage.exists(spark, path) and storage.read_bytes(spark, path)
-    return _Definition(**json.loads(text)) if text else None
+def _settled_folder(spark: SparkSession, name: str) -> str:
+    """:func:`table_folder`, once a stopped rewrite has put back the table's rows and its definition."""
+    folder = table_folder(spark, name)
+    finish_rewrites(spark, folder)
+    return folder
 
 
 def _unused_folder(spark: SparkSession, name: str) -> str:
-    folder = table_folder(spark, name)
-    if spark.catalog.tableExists(name) or _stored_definition(spark, name) or storage.first_file(spark, folder):
+    folder = _settled_folder(spark, name)
+    if spark.catalog.tableExists(name) or Definition.load(spark, folder) or storage.first_file(spark, folder):
         raise ValueError(f"the name {name}, or its folder {folder}, is already in use")
     return folder
 
 
-def _entered(spark: SparkSession, name: str) -> _Definition:
+def _entered(spark: SparkSession, name: str) -> Definition:
     """A declared table's definition, once the catalog has its entry and knows the files now in it."""
-    definition = _stored_definition(spark, name)
+    folder = _settled_folder(spark, name)
+    definition = Definition.load(spark, folder)
     if definition is None:
         raise ValueError(f"no table {name} has been declared")
-    columns = profile_schema(definition.schema, definition.profile).toNullable().toDDL()
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) {definition.storage_clause(table_folder(spark, name))}")
+    definition.enter(spark, name, folder)
     spark.catalog.refreshTable(name)
     return definition
 
@@ -94,9 +74,11 @@ def _entered(spark: SparkSession, name: str) -> _Definition:
 def open_database(spark: SparkSession, database: str, folder: str) -> list[str]:
     """Let ``database`` stand for ``folder``, and enter the tables that earlier sessions made there. Returns those."""
     folder = storage.qualified(spark, folder)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_checked(database)} LOCATION {_quoted(folder)}")
-    if _database_folder(spark, database) != folder:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_checked(database)} LOCATION {quoted(folder)}")
+    if database_folder(spark, spark.catalog.getDatabase(database)) != folder:
         raise ValueError(f"the database {database} already stands for another folder")
+    for upkeep in storage.matching(spark, f"{storage.literal_glob(folder)}/*{UPKEEP}"):
+        finish_rewrites(spark, upkeep.path.removesuffix(UPKEEP))
     found = storage.matching(spark, f"{storage.literal_glob(folder)}/*/{DEFINITION_FILE}")
     names = [f"{database}.{item.path.split('/')[-2]}" for item in found if item.size]
     for name in names:
@@ -111,36 +93,40 @@ def declare_table(
 
     An insert runs in as many tasks as there are ``buckets``; by default, the session's shuffle partitions.
     """
-    wanted, stored = _Definition(wide, profile, buckets or shuffle_width(spark)), _stored_definition(spark, name)
-    columns = profile_schema(wanted.schema, profile)
+    wanted = Definition(wide, profile, buckets or shuffle_width(spark))
+    columns, stored = profile_schema(wanted.schema, profile), Definition.load(spark, _settled_folder(spark, name))
     if stored is None:
-        storage.write_marker(spark, f"{_unused_folder(spark, name)}/{DEFINITION_FILE}", json.dumps(wanted._asdict()))
+        wanted.save(spark, _unused_folder(spark, name))
     elif profile_schema(stored.schema, stored.profile) != columns:
         raise ValueError(f"the table {name} exists with other columns")
     _entered(spark, name)
 
 
+def _absent_from(incoming: DataFrame, name: str, buckets: int) -> DataFrame:
+    stored = with_native_names(incoming.sparkSession.table(name))
+    keys = filter_time_spans(stored, time_spans(incoming)).select(*READING_KEY)
+    return incoming.repartition(buckets, *READING_KEY).join(keys.hint("merge"), list(READING_KEY), "left_anti")
+
+
 def absent_from(incoming: DataFrame, name: str) -> DataFrame:
     """The readings whose key the table lacks. They go to the buckets; stored keys are read in place, on their days."""
-    spark = incoming.sparkSession
-    buckets = _entered(spark, name).buckets
-    stored = filter_time_spans(with_native_names(spark.table(name)), time_spans(incoming)).select(*READING_KEY)
-    return incoming.repartition(buckets, *READING_KEY).join(stored.hint("merge"), list(READING_KEY), "left_anti")
+    return _absent_from(incoming, name, _entered(incoming.sparkSession, name).buckets)
 
 
 def insert_into(rows: DataFrame, name: str, order: Sequence[str] = ()) -> None:
     """Add the readings whose key the table lacks. Of rows with one key, the first in ``order`` wins, then the least.
 
     Stored files are neither moved nor rewritten. After a stop, a rerun adds just the keys that are still missing.
+    Inserts take turns with each other and with rewrites, so two at the same time double no key.
     """
     spark = rows.sparkSession
     definition = _entered(spark, name)
     columns = with_native_names(rows).select(*dict.fromkeys([*definition.schema.names, *order]))
     typed = columns.withColumns({key: columns[key].cast(NARROW_SCHEMA[key].dataType) for key in READING_KEY})
-    options = ", ".join(f"{_quoted(option)} = {_quoted(value)}" for option, value in fresh_attempt().items())
-    with storage.held(first_per_key(typed, READING_KEY, order)) as winners, searchable_times(spark):
-        added = conform(absent_from(winners, name), definition.schema, definition.profile)
-        spark.sql(f"INSERT INTO {name} WITH ({options}) SELECT * FROM {{added}}", added=added)
+    with storage.held(first_per_key(typed, READING_KEY, order)) as winners, turn(spark, table_folder(spark, name)):
+        spark.catalog.refreshTable(name)
+        added = _absent_from(winners, name, definition.buckets)
+        insert(conform(added, definition.schema, definition.profile), name)
 
 
 def duplicate_table(spark: SparkSession, source: str, target: str) -> None:
@@ -148,9 +134,25 @@ def duplicate_table(spark: SparkSession, source: str, target: str) -> None:
     definition, folder = _entered(spark, source), _unused_folder(spark, target)
     with (
         searchable_times(spark),
-        setting(spark, "spark.sql.sources.bucketing.autoBucketedScan.enabled", "false"),
+        bucket_by_bucket(spark),
         # The folder holds no data, but a stopped copy may have left its unfinished files there.
         setting(spark, "spark.sql.legacy.allowNonEmptyLocationInCTAS", "true"),
     ):
         spark.sql(f"CREATE TABLE {target} {definition.storage_clause(folder)} AS SELECT * FROM {source}")
-    storage.write_marker(spark, f"{folder}/{DEFINITION_FILE}", json.dumps(definition._asdict()))
+    definition.save(spark, folder)
+
+
+def compact_table(spark: SparkSession, name: str, most_files: int = 1) -> bool:
+    """Merge each bucket into one sorted file, if buckets hold more than ``most_files`` on average. Says whether it did.
+
+    Every insert adds a file to each bucket, and every later read opens them all. Nothing is shuffled. Rows inserted
+    meanwhile are kept, and after a stop whoever next opens or writes the table completes the merge.
+    """
+    _entered(spark, name)
+    stored = StoredTable(spark, table_folder(spark, name))
+    rows = stored.read([""])
+    buckets = [bucket_of(file) for file in rows.inputFiles()]
+    is_scattered = len(buckets) > most_files * len(set(buckets))
+    if is_scattered:
+        stored.replace([""], rows, rows)
+    return is_scattered

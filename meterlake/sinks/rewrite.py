@@ -3,7 +3,7 @@
 The new rows are first saved beside the table, with the names of the files that they stand for. Other writers go on
 meanwhile. Only the swap, in which Spark overwrites the folders, needs the table's :func:`turn`. A file that the saved
 rows do not stand for is carried over, even one added after a stop, and whoever takes the next turn finishes a
-stopped swap.
+stopped swap. The rows of a bucketed table are saved and put back in their buckets.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from meterlake import storage
 from meterlake.schemas import with_text_columns
 from meterlake.session import side_by_side
-from meterlake.sinks.catalog import DEFINITION_FILE
+from meterlake.sinks.buckets import Definition, refresh_entries
 from meterlake.sinks.journal import has_unfinished_change
 from meterlake.sinks.lease import lease
 from meterlake.sinks.parquet import new_table, no_rows, overwrite_partitions, overwrite_table, stored_layout
@@ -31,6 +31,7 @@ from meterlake.sources.text import small_files
 
 FILE = "_stored_in"
 FILE_BYTES = 128 << 20
+UPKEEP = "_upkeep"
 
 
 class ChangedMeanwhile(RuntimeError):
@@ -46,7 +47,7 @@ class Ledger(NamedTuple):
 
 def upkeep_of(table: str) -> str:
     """Where the writers of ``table`` keep what they must know of each other."""
-    return f"{table.rstrip('/')}_upkeep"
+    return table.rstrip("/") + UPKEEP
 
 
 def _read(spark: SparkSession, root: str, schema: StructType, parts: Iterable[str] = ("",)) -> DataFrame:
@@ -68,6 +69,7 @@ class _Rewrite:
         self._plan = json.loads(storage.read_bytes(spark, f"{folder}/plan.json"))
         self._schema, self._partition_by = StructType.fromJson(self._plan["schema"]), self._plan["partition_by"]
         self._name = folder.rsplit("/", 1)[-1]
+        self._bucketed = Definition(**self._plan["bucketed"]) if self._plan.get("bucketed") else None
 
     def _files(self, rows: DataFrame) -> set[str]:
         return {_relative(uri, len(self._partition_by) + 1) for uri in rows.inputFiles()}
@@ -86,7 +88,10 @@ class _Rewrite:
     def save_lot(self, old: DataFrame, new: DataFrame) -> None:
         """Save ``new`` as what stands for the files that ``old`` reads."""
         lot = storage.OwnFolder(self._spark, self._folder, "lot").path
-        new_table(new.drop(FILE), f"{lot}/rows", self._partition_by)
+        if self._bucketed:
+            self._bucketed.overwrite(new.select(*self._schema.names), f"{lot}/rows")
+        else:
+            new_table(new.drop(FILE), f"{lot}/rows", self._partition_by)
         storage.write_marker(self._spark, f"{lot}/files", json.dumps(sorted(self._files(old))))
         storage.write_marker(self._spark, f"{lot}/ready")
 
@@ -115,6 +120,10 @@ class _Rewrite:
             latecomers = _read(self._spark, self._table, self._schema, added)
             self.save_lot(latecomers, latecomers)
         folders, lots = self._plan["folders"], [f"{lot}/rows" for lot in self._lots()]
+        if self._bucketed:
+            self._bucketed.merge(self._spark, lots, self._table, naming)
+            refresh_entries(self._spark, self._table)
+            return
         if folders[0].count("/") == len(self._partition_by) > 0:
             # One write replaces all partitions that keep a row. Those that it passes over are then emptied.
             rows = reduce(DataFrame.union, (_read(self._spark, lot, self._schema) for lot in lots))
@@ -155,21 +164,20 @@ def finish_rewrites(spark: SparkSession, table: str) -> None:
 
 
 class StoredTable:
-    """A folder of Spark's Parquet files, partitioned or not. Opening it finishes what a stopped job left.
+    """A folder of Spark's Parquet files, partitioned, bucketed or plain. Opening it finishes what a stopped job left.
 
     Its folders go by what they add to the table's path, such as ``/day=20170501``, and the whole table by ``""``.
     """
 
     def __init__(self, spark: SparkSession, path: str, ledger: Ledger | None = None) -> None:
         self._spark, self._ledger, self.path = spark, ledger, storage.qualified(spark, path)
-        if storage.exists(spark, f"{path}/{DEFINITION_FILE}"):
-            raise ValueError(f"{path} is a named table, whose files must keep their buckets")
         if not (storage.exists(spark, path) or storage.exists(spark, upkeep_of(path))):
             raise ValueError(f"there is no table at {path}")
         if has_unfinished_change(spark, path):
             raise ValueError(f"a job was stopped while it changed {path}; rerun it first, or it would undo this one")
         with turn(spark, path, ledger):
             self.partition_by, self._any_file = stored_layout(spark, path)
+            self._bucketed = Definition.load(spark, path)
 
     @property
     def has_files(self) -> bool:
@@ -192,6 +200,8 @@ class StoredTable:
 
     def read(self, folders: Sequence[str]) -> DataFrame:
         """The rows now in some folders, with every column that any of their files has, for :meth:`replace`."""
+        if self._bucketed:
+            return self._bucketed.read(self._spark, self.path).withColumn(FILE, F.col("_metadata.file_path"))
         with small_files(self._spark):
             reader = self._spark.read.options(mergeSchema=True, recursiveFileLookup=True)
             columns = reader.parquet(*(storage.literal_glob(self.path + folder) for folder in folders)).schema
@@ -215,6 +225,7 @@ class StoredTable:
         plan = {
             "folders": list(folders),
             "partition_by": self.partition_by,
+            "bucketed": self._bucketed and self._bucketed._asdict(),
             "schema": old.drop(FILE).schema.jsonValue(),
             "file_bytes": file_bytes,
             "ledger": None if summary is None else storage.qualified(spark, self._ledger.path),

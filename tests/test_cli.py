@@ -51,5 +51,6 @@ def test_screened_readings_go_into_a_named_table_that_sql_finds(command, tmp_pat
     assert "written=1, rejected=1" in command("screen-table", source, tmp_path / "fit", "--schema", schema)
     command("declare-table", tables, "history", "--buckets", 2)
     command("insert-into", tables, "history", tmp_path / "fit")
+    assert "nothing to merge" in command("compact-table", tables, "history")
     command("duplicate-table", tables, "history", "backup")
     assert " ok|" in command("query-tables", "SELECT meter_id FROM backup", tables)

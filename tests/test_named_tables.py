@@ -1,16 +1,42 @@
 """Tables in the session's catalog, bucketed by their key."""
 
+import shutil
 import uuid
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterlake.analytics.dashboard import meter_overview, run_sql
-from meterlake.jobs.retention import expire_readings
+from meterlake.jobs.erasure import erase_meters, erasure_record
+from meterlake.jobs.retention import expire_readings, hourly_archive
 from meterlake.schemas import NARROW_SCHEMA, WIDE_SCHEMA
-from meterlake.sinks.catalog import absent_from, declare_table, duplicate_table, insert_into, open_database
-from tests.support import at, data_files, frame, physical_plan, reading, rows_scanned, tuples, wide_row, write_table
+from meterlake.session import side_by_side
+from meterlake.sinks.buckets import bucket_of
+from meterlake.sinks.catalog import (
+    absent_from,
+    compact_table,
+    declare_table,
+    duplicate_table,
+    insert_into,
+    open_database,
+    table_folder,
+)
+from meterlake.sinks.rewrite import StoredTable
+from tests.support import (
+    Stop,
+    at,
+    data_files,
+    frame,
+    physical_plan,
+    reading,
+    rows_scanned,
+    stop_at_marker,
+    tuples,
+    wide_row,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -90,9 +116,89 @@ def test_a_wide_table_takes_a_naming_profile_and_refuses_what_would_harm_it(spar
         "already in use": lambda: duplicate_table(spark, name, f"{name}_old"),
         "has been declared": lambda: insert_into(spark.table(name), f"{name}_new"),
         "not a plain": lambda: declare_table(spark, "a; DROP TABLE b"),
-        "named table": lambda: expire_readings(spark, str(folder / "readings"), str(folder / "hourly"), at()),
+        "not filed by day": lambda: expire_readings(spark, f"{folder}/readings", f"{folder}/hourly", at(), True),
+        "reserved": lambda: declare_table(spark, f"{name}_upkeep"),
     }
     for reason, action in refusals.items():
         with pytest.raises(ValueError, match=reason):
             action()
     assert Path(foreign).exists()
+
+
+def insert_hours(spark, name, hours):
+    """Insert a reading for each hour, whose consumption is that hour."""
+    insert_into(frame(spark, "readings", [reading("a", at(hours=hour), hour) for hour in hours]), name)
+
+
+def stored_buckets(spark, name):
+    return sorted(map(bucket_of, spark.table(name).inputFiles()))
+
+
+def test_compaction_leaves_one_file_per_bucket_without_a_shuffle(spark, name):
+    declare_table(spark, name, buckets=3)
+    assert not compact_table(spark, name)
+    for first in (0, 30):
+        insert_hours(spark, name, range(first, first + 30))
+    assert len(stored_buckets(spark, name)) == 6 and not compact_table(spark, name, most_files=2)
+
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", name)
+    assert compact_table(spark, name)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(name))
+    assert {len(job.stageIds) for job in jobs} == {1}
+    assert stored_buckets(spark, name) == [0, 1, 2] and not compact_table(spark, name)
+    insert_hours(spark, name, range(61))
+    assert contents(spark, name) == [("a", hour) for hour in range(61)]
+
+
+def test_inserts_at_the_same_time_and_during_a_rewrite_double_and_lose_no_key(spark, name):
+    declare_table(spark, name, buckets=3)
+    insert_hours(spark, name, range(10))
+    stored = StoredTable(spark, table_folder(spark, name))
+    rows = stored.read([""])
+    side_by_side(spark, [partial(insert_hours, spark, name, range(5, 30))] * 2)
+    stored.replace([""], rows, rows.where("consumption > 0"))
+    assert contents(spark, name) == [("a", hour) for hour in range(1, 30)] and stored_buckets(spark, name) == [0, 1, 2]
+
+
+@pytest.mark.parametrize("next_step", ["expire", "declare", "open"])
+def test_a_table_lost_during_its_expiry_comes_back_in_its_buckets(spark, name, folder, monkeypatch, next_step):
+    archive = str(folder.parent / "hourly")
+    expire = partial(expire_readings, spark, table_folder(spark, name), archive, at(hours=2))
+    declare_table(spark, name, buckets=3)
+    insert_hours(spark, name, range(30))
+    stop_at_marker(monkeypatch, "/swapped")
+    with pytest.raises(Stop):
+        expire()
+    shutil.rmtree(folder / "readings")
+
+    steps = {
+        "expire": expire,
+        "declare": partial(declare_table, spark, name, buckets=5),
+        "open": partial(open_database, spark, f"later_{uuid.uuid4().hex}", str(folder)),
+    }
+    steps[next_step]()
+    assert stored_buckets(spark, name) == [0, 1, 2]
+    insert_hours(spark, name, range(2, 31))
+    expire()
+    assert contents(spark, name) == [("a", hour) for hour in range(2, 31)]
+    assert sorted(tuples(hourly_archive(spark, archive).read(), "consumption", "reading_count")) == [(0, 1), (1, 1)]
+
+
+def test_erasure_keeps_the_key_of_a_wide_table_and_may_empty_it(spark, name, tmp_path, either_scale):
+    def erase(meter_id):
+        ids = frame(spark, "meter_id string", [(meter_id,)])
+        erase_meters(spark, {"keyed": table_folder(spark, name)}, ids, record)
+
+    staying, record = [wide_row("stays", at(hours=hour)) for hour in range(20)], str(tmp_path / "record")
+    declare_table(spark, name, wide=True, profile="stream", buckets=2)
+    insert_into(frame(spark, WIDE_SCHEMA, [*staying, wide_row("Leaver ", at()), wide_row("leaver", at())]), name)
+    erase("LEAVER")
+    insert_into(frame(spark, WIDE_SCHEMA, staying), name)
+    assert sorted(tuples(spark.table(name))) == [tuple(row.values()) for row in staying]
+    assert stored_buckets(spark, name) == [0, 1]
+    erase("stays")
+    declare_table(spark, name, wide=True, profile="stream")
+    assert spark.table(name).isEmpty()
+    assert sorted(tuples(erasure_record(spark, record).read())) == [("LEAVER", 2, "keyed"), ("STAYS", 20, "keyed")]
