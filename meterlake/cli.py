@@ -109,10 +109,11 @@ def generate_dataset(
     wide: bool = True,
     start: datetime = datasets.DATASET_START,
     seed: int = 0,
+    gzip: bool = True,
 ) -> JobReport:
     """Write a dataset for storage comparisons; its size is small, medium, large or a number of rows."""
     rows = datasets.DATASET_SIZES.get(size) or int(size)
-    return datasets.generate_dataset(spark.read.parquet(register_table), folder, rows, wide, start, seed)
+    return datasets.generate_dataset(spark.read.parquet(register_table), folder, rows, wide, start, seed, gzip)
 
 
 def export_csv(spark: SparkSession, table: str, folder: str, wide: bool = True, header: bool = True) -> JobReport:
