@@ -2,9 +2,11 @@
 
 import gzip
 
+from meterlake.ingest.enrich import outdated_attributes, refresh_attributes
 from meterlake.jobs import datasets
 from meterlake.jobs.report import JobReport
-from tests.support import data_files, frame, meter, register_rows
+from meterlake.schemas import WIDE_SCHEMA
+from tests.support import assert_same_rows, at, data_files, frame, meter, physical_plan, register_rows, tuples, wide_row
 
 
 def test_a_generated_dataset_is_gzipped_in_short_files_and_loads_back(spark, tmp_path, monkeypatch):
@@ -15,3 +17,15 @@ def test_a_generated_dataset_is_gzipped_in_short_files_and_loads_back(spark, tmp
     assert all(text.startswith("Datetime,Consumption,MeterId,") and text.count("\n") <= 101 for text in texts)
     assert sum(path.stat().st_size for path in data_files(folder)) < sum(map(len, texts)) / 5
     assert datasets.load_dataset(spark, folder, "small_wide", str(tmp_path / "table")) == JobReport(2000, 0)
+
+
+def test_a_refresh_sorts_no_wide_rows_and_keeps_those_without_an_entry(spark, crowded):
+    others = [wide_row("b", at(), email="old"), wide_row(None, at(), email="old"), wide_row("a", at(hours=2))]
+    wide = frame(spark, WIDE_SCHEMA, [*others, *[wide_row("a", at(hours=1), email="old")] * 2])
+    entries = frame(spark, "meters", register_rows(meter("a"), meter("c"))).drop("line_no")
+    refreshed = refresh_attributes(wide, entries)
+    assert "Sort" not in physical_plan(refreshed)
+    assert_same_rows(tuples(refreshed), [tuple(row.values()) for row in [*others, *[wide_row("a", at(hours=1))] * 2]])
+    assert set(tuples(outdated_attributes(wide, entries))) == {
+        ("a", True, 3, 2, at(hours=1)), ("b", False, 1, 0, None), (None, False, 1, 0, None)
+    }
