@@ -1,6 +1,10 @@
 """What keeps the memory, shuffles and files of a job small when its tables grow."""
 
 import gzip
+from typing import NamedTuple
+
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from meterlake.ingest.enrich import outdated_attributes, refresh_attributes
 from meterlake.jobs import datasets
@@ -29,3 +33,33 @@ def test_a_refresh_sorts_no_wide_rows_and_keeps_those_without_an_entry(spark, cr
     assert set(tuples(outdated_attributes(wide, entries))) == {
         ("a", True, 3, 2, at(hours=1)), ("b", False, 1, 0, None), (None, False, 1, 0, None)
     }
+
+
+class Write(NamedTuple):
+    path: str
+    plan: str
+    sorts_by_partition: bool
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """Every write of files during a test."""
+    seen = []
+
+    def noting(original):
+        def write(writer, path, *arguments, **options):
+            open_files = int(writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+            seen.append(Write(path, physical_plan(writer._df), open_files == 0))
+            return original(writer, path, *arguments, **options)
+
+        return write
+
+    for name in ("parquet", "csv", "json"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    return seen
+
+
+def test_an_export_keeps_no_copy_of_its_lines(spark, tmp_path, writes):
+    rows = frame(spark, WIDE_SCHEMA, [wide_row("a", at()), wide_row("a,b", at())])
+    assert datasets.export_readings_csv(rows, str(tmp_path / "export")) == JobReport(1, 1)
+    assert ["InMemory" in write.plan for write in writes] == [False, False]
