@@ -25,12 +25,14 @@ from meterlake.ingest.register import register_entries
 from meterlake.operators.filters import filter_time_range
 from meterlake.operators.ordered import Slicing, equal_runs
 from meterlake.operators.quantiles import Quantile, with_quantiles
-from meterlake.operators.skew import lookup
+from meterlake.operators.skew import lookup, task_count
 from meterlake.schemas import DRINKING_WATER
 
 # No meter was installed before this instant; an earlier time means that a meter's clock was reset.
 FIRST_PLAUSIBLE_TIME = datetime(2015, 1, 1, tzinfo=UTC)
 
+_CELLS_PER_STRETCH = 96
+
 
 def meter_quality_scorecard(readings: DataFrame, late_hours: int = 48) -> DataFrame:
     """Per meter: repeats, conflicting and negative values, late loads, clock resets and the share of days covered."""
@@ -70,22 +72,26 @@ def reading_gaps(readings: DataFrame, least_step: int = QUARTER_HOUR) -> DataFra
     """The holes of at least twice a meter's usual step, which is its median step or ``least_step`` if larger.
 
     Readings are first reduced to cells of ``least_step`` seconds. A step inside a cell is too short to be a
-    hole or to raise the median, so only its count is kept, and a meter has at most one row per cell.
+    hole or to raise the median, so only its count is kept, and a meter has at most one row per cell. Most
+    cells hold one reading, so they are formed after the shuffle, which keeps stretches of neighbouring cells together.
     """
-    times = _count_distinct_below(F.col("offset"), least_step)
+    times, tasks = _count_distinct_below(F.col("offset"), least_step), task_count(readings)
     cells = (
         filter_time_range(readings, start=FIRST_PLAUSIBLE_TIME)
-        .withColumn("second", epoch_seconds(F.col("datetime")))
+        .select("meter_id", epoch_seconds(F.col("datetime")).alias("second"))
+        .withColumn("stretch", F.floor(F.col("second") / (least_step * _CELLS_PER_STRETCH)))
+        .repartition(tasks, "meter_id", "stretch")
         .withColumn("offset", (F.col("second") % least_step).cast("int"))
-        .groupBy("meter_id", period_number(F.col("datetime"), least_step).alias("cell"))
+        .groupBy("meter_id", "stretch", F.floor(F.col("second") / least_step).alias("cell"))
         .agg(F.min("second").alias("first"), F.max("second").alias("last"), times.alias("times"))
+        .repartition(tasks, "meter_id")
     )
     meter, step = Window.partitionBy("meter_id"), F.col("step")
     longest_first = meter.orderBy(step.desc())
     whole_meter = longest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     median_place = F.floor((F.sum("times").over(whole_meter) - 1) / 2) + 1
     return (
-        cells.withColumn("step", F.lead("first").over(meter.orderBy("cell")) - F.col("last"))
+        cells.withColumn("step", F.lead("first").over(meter.orderBy("first")) - F.col("last"))
         .withColumn("median", F.when(F.row_number().over(longest_first) == median_place, step))
         .withColumn("usual_step", F.greatest(F.max("median").over(meter), F.lit(least_step)))
         .where(step >= 2 * F.col("usual_step"))

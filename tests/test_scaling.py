@@ -1,16 +1,32 @@
 """What keeps the memory, shuffles and files of a job small when its tables grow."""
 
 import gzip
+import re
 from typing import NamedTuple
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from meterlake.analytics import quality
 from meterlake.ingest.enrich import outdated_attributes, refresh_attributes
 from meterlake.jobs import datasets
 from meterlake.jobs.report import JobReport
+from meterlake.operators.skew import TASK_ROWS_SETTING
 from meterlake.schemas import WIDE_SCHEMA
-from tests.support import assert_same_rows, at, data_files, frame, meter, physical_plan, register_rows, tuples, wide_row
+from meterlake.session import setting
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_files,
+    frame,
+    meter,
+    physical_plan,
+    reading,
+    register_rows,
+    tuples,
+    wide_row,
+    write_table,
+)
 
 
 def test_a_generated_dataset_is_gzipped_in_short_files_and_loads_back(spark, tmp_path, monkeypatch):
@@ -63,3 +79,28 @@ def test_an_export_keeps_no_copy_of_its_lines(spark, tmp_path, writes):
     rows = frame(spark, WIDE_SCHEMA, [wide_row("a", at()), wide_row("a,b", at())])
     assert datasets.export_readings_csv(rows, str(tmp_path / "export")) == JobReport(1, 1)
     assert ["InMemory" in write.plan for write in writes] == [False, False]
+
+
+@pytest.fixture
+def readings(spark, tmp_path):
+    """Five hours of one meter, with the fourth missing and the first corrected by a later load."""
+    rows = [*(reading("a", at(hours=hour), hour) for hour in (0, 1, 2, 4)), reading("a", at(), 9, at(days=1))]
+    return spark.read.parquet(write_table(tmp_path / "readings.parquet", "readings", rows))
+
+
+def shuffle_keys(plan):
+    """The keys of each shuffle by hash, and its number of tasks, starting at the scan."""
+    return re.findall(r"Exchange hashpartitioning\((.*?)\), [A-Z]", re.sub(r"#\d+L?", "", plan))[::-1]
+
+
+def assert_grouped_after_the_shuffle(plan):
+    assert shuffle_keys(plan) and not re.search("Sort|Aggregate", plan.rpartition("Exchange")[2])
+
+
+def test_gaps_are_found_in_as_many_tasks_as_the_readings_need(spark, readings):
+    with setting(spark, TASK_ROWS_SETTING, "1"), setting(spark, "spark.sql.shuffle.partitions", "2"):
+        gaps = quality.reading_gaps(readings)
+        plan = physical_plan(gaps)
+    assert_grouped_after_the_shuffle(plan)
+    assert shuffle_keys(plan) == ["meter_id, stretch, 5", "meter_id, 5"]
+    assert tuples(gaps) == [("a", at(hours=2), at(hours=4), 3600, 1)]
