@@ -14,6 +14,7 @@ from meterlake.jobs.report import JobReport
 from meterlake.operators.skew import TASK_ROWS_SETTING
 from meterlake.schemas import WIDE_SCHEMA
 from meterlake.session import setting
+from meterlake.streaming.compaction import compact_closed_days
 from tests.support import (
     assert_same_rows,
     at,
@@ -104,3 +105,13 @@ def test_gaps_are_found_in_as_many_tasks_as_the_readings_need(spark, readings):
     assert_grouped_after_the_shuffle(plan)
     assert shuffle_keys(plan) == ["meter_id, stretch, 5", "meter_id, 5"]
     assert tuples(gaps) == [("a", at(hours=2), at(hours=4), 3600, 1)]
+
+
+def test_compaction_sorts_in_pieces_of_few_rows_and_still_leaves_one_file(spark, tmp_path, writes):
+    table, rows = tmp_path / "wide", [wide_row("a", at(hours=hour)) for hour in range(3)]
+    for folder in ("day=20170501/batch=a", "day=20170501/batch=b", "day=20170502/batch=b"):
+        write_table(table / folder / "part-0.parquet", WIDE_SCHEMA, rows)
+    with setting(spark, TASK_ROWS_SETTING, "12"):
+        assert compact_closed_days(spark, str(table)) == ["20170501"]
+    assert re.search(r"rangepartitioning\(.*, 3\)", writes[0].plan)
+    assert len(data_files(table / "day=20170501")) == 1 and spark.read.parquet(str(table)).count() == 9
