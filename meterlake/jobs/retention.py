@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from meterlake import storage
 from meterlake.functions.times import HOUR, as_utc, day_key, instant, period_start
+from meterlake.ingest.readings import by_meter_day
 from meterlake.operators.projection import with_native_names
 from meterlake.schemas import READING_KEY
 from meterlake.sinks.parquet import append_table, gathered, require_appendable
@@ -32,7 +33,7 @@ def append_by_reading_day(readings: DataFrame, table: str) -> None:
 
 
 def _hourly(readings: DataFrame) -> DataFrame:
-    hours = readings.groupBy("meter_id", period_start(F.col("datetime"), HOUR).alias("datetime"))
+    hours = by_meter_day(readings).groupBy("meter_id", "day", period_start(F.col("datetime"), HOUR).alias("datetime"))
     totals = hours.agg(F.sum("consumption").alias("consumption"), F.count("*").alias("reading_count"))
     return totals.withColumn("day", day_key(F.col("datetime")))
 

@@ -123,9 +123,10 @@ def insert_into(rows: DataFrame, name: str, order: Sequence[str] = ()) -> None:
     definition = _entered(spark, name)
     columns = with_native_names(rows).select(*dict.fromkeys([*definition.schema.names, *order]))
     typed = columns.withColumns({key: columns[key].cast(NARROW_SCHEMA[key].dataType) for key in READING_KEY})
-    with storage.held(first_per_key(typed, READING_KEY, order)) as winners, turn(spark, table_folder(spark, name)):
+    with storage.held(typed) as incoming, turn(spark, table_folder(spark, name)):
         spark.catalog.refreshTable(name)
-        added = _absent_from(winners, name, definition.buckets)
+        # The join leaves the rows sorted in their buckets, so picking the winners takes no shuffle of its own.
+        added = first_per_key(_absent_from(incoming, name, definition.buckets), READING_KEY, order)
         insert(conform(added, definition.schema, definition.profile), name)
 
 

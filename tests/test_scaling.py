@@ -2,6 +2,7 @@
 
 import gzip
 import re
+import uuid
 from typing import NamedTuple
 
 import pytest
@@ -14,6 +15,7 @@ from meterlake.jobs.report import JobReport
 from meterlake.operators.skew import TASK_ROWS_SETTING
 from meterlake.schemas import WIDE_SCHEMA
 from meterlake.session import setting
+from meterlake.sinks import catalog
 from meterlake.streaming.compaction import compact_closed_days
 from tests.support import (
     assert_same_rows,
@@ -115,3 +117,17 @@ def test_compaction_sorts_in_pieces_of_few_rows_and_still_leaves_one_file(spark,
         assert compact_closed_days(spark, str(table)) == ["20170501"]
     assert re.search(r"rangepartitioning\(.*, 3\)", writes[0].plan)
     assert len(data_files(table / "day=20170501")) == 1 and spark.read.parquet(str(table)).count() == 9
+
+
+def test_an_insert_shuffles_its_rows_only_into_their_buckets(spark, readings, writes, monkeypatch):
+    name, plans, insert = f"keyed_{uuid.uuid4().hex}", [], catalog.insert
+
+    def noted_insert(rows, table):
+        plans.append(physical_plan(rows))
+        insert(rows, table)
+
+    monkeypatch.setattr(catalog, "insert", noted_insert)
+    catalog.declare_table(spark, name, buckets=2)
+    catalog.insert_into(readings, name, ["loaded_at", "consumption"])
+    assert shuffle_keys("".join([*plans, *(write.plan for write in writes)])) == ["meter_id, datetime, 2"]
+    assert sorted(tuples(spark.table(name), "consumption")) == [(0,), (1,), (2,), (4,)]
