@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from meterlake.analytics import quality
 from meterlake.ingest.enrich import outdated_attributes, refresh_attributes
-from meterlake.jobs import datasets
+from meterlake.jobs import datasets, history
 from meterlake.jobs.report import JobReport
 from meterlake.operators.skew import TASK_ROWS_SETTING
 from meterlake.schemas import WIDE_SCHEMA
@@ -131,3 +131,9 @@ def test_an_insert_shuffles_its_rows_only_into_their_buckets(spark, readings, wr
     catalog.insert_into(readings, name, ["loaded_at", "consumption"])
     assert shuffle_keys("".join([*plans, *(write.plan for write in writes)])) == ["meter_id, datetime, 2"]
     assert sorted(tuples(spark.table(name), "consumption")) == [(0,), (1,), (2,), (4,)]
+
+
+def test_the_keyed_history_is_built_without_sorting_what_a_task_reads(spark, tmp_path, readings, writes):
+    history.build_keyed_history(readings, str(tmp_path / "history"))
+    assert_grouped_after_the_shuffle(writes[0].plan)
+    assert sorted(tuples(spark.read.parquet(writes[0].path), "consumption")) == [(1,), (2,), (4,), (9,)]
