@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from meterlake.analytics import quality
 from meterlake.ingest.enrich import outdated_attributes, refresh_attributes
-from meterlake.jobs import datasets, history
+from meterlake.jobs import datasets, erasure, history
 from meterlake.jobs.report import JobReport
 from meterlake.operators.skew import TASK_ROWS_SETTING
 from meterlake.schemas import WIDE_SCHEMA
@@ -137,3 +137,11 @@ def test_the_keyed_history_is_built_without_sorting_what_a_task_reads(spark, tmp
     history.build_keyed_history(readings, str(tmp_path / "history"))
     assert_grouped_after_the_shuffle(writes[0].plan)
     assert sorted(tuples(spark.read.parquet(writes[0].path), "consumption")) == [(1,), (2,), (4,), (9,)]
+
+
+def test_erasure_rewrites_a_store_without_sorting_it(spark, tmp_path, writes):
+    table = tmp_path / "wide"
+    write_table(table / "day=20170501/part-0.parquet", WIDE_SCHEMA, [wide_row("a", at()), wide_row("b", at())])
+    erasure.erase_meters(spark, {"wide": str(table)}, frame(spark, "meter_id string", [("a",)]), str(tmp_path / "log"))
+    assert {write.sorts_by_partition for write in writes if str(table) in write.path} == {False}
+    assert tuples(spark.read.parquet(str(table)), "meter_id") == [("b",)]
