@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from meterlake.analytics import quality
 from meterlake.ingest.enrich import outdated_attributes, refresh_attributes
-from meterlake.jobs import datasets, erasure, history
+from meterlake.jobs import datasets, erasure, history, retention
 from meterlake.jobs.report import JobReport
 from meterlake.operators.skew import TASK_ROWS_SETTING
 from meterlake.schemas import WIDE_SCHEMA
@@ -145,3 +145,12 @@ def test_erasure_rewrites_a_store_without_sorting_it(spark, tmp_path, writes):
     erasure.erase_meters(spark, {"wide": str(table)}, frame(spark, "meter_id string", [("a",)]), str(tmp_path / "log"))
     assert {write.sorts_by_partition for write in writes if str(table) in write.path} == {False}
     assert tuples(spark.read.parquet(str(table)), "meter_id") == [("b",)]
+
+
+def test_expired_hours_travel_with_the_rest_of_their_meters_day(spark, tmp_path, readings, writes):
+    table, archive = str(tmp_path / "table"), str(tmp_path / "hourly")
+    retention.append_by_reading_day(readings, table)
+    retention.expire_readings(spark, table, archive, at(hours=1), by_reading_day=True)
+    used = {keys.rpartition(", ")[0] for write in writes for keys in shuffle_keys(write.plan)}
+    assert used == {"day", "meter_id, day"}
+    assert tuples(retention.hourly_archive(spark, archive).read()) == [("a", at(), 9, 2, "20170501")]
