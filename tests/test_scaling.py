@@ -12,10 +12,11 @@ from meterlake.analytics import quality
 from meterlake.ingest.enrich import outdated_attributes, refresh_attributes
 from meterlake.jobs import datasets, erasure, history, retention
 from meterlake.jobs.report import JobReport
-from meterlake.operators.skew import TASK_ROWS_SETTING
+from meterlake.operators.skew import TASK_ROWS_SETTING, shuffle_width
 from meterlake.schemas import WIDE_SCHEMA
 from meterlake.session import setting
 from meterlake.sinks import catalog
+from meterlake.streaming import ingest
 from meterlake.streaming.compaction import compact_closed_days
 from tests.support import (
     assert_same_rows,
@@ -23,11 +24,13 @@ from tests.support import (
     data_files,
     frame,
     meter,
+    meter_line,
     physical_plan,
     reading,
     register_rows,
     tuples,
     wide_row,
+    write_file,
     write_table,
 )
 
@@ -154,3 +157,14 @@ def test_expired_hours_travel_with_the_rest_of_their_meters_day(spark, tmp_path,
     used = {keys.rpartition(", ")[0] for write in writes for keys in shuffle_keys(write.plan)}
     assert used == {"day", "meter_id, day"}
     assert tuples(retention.hourly_archive(spark, archive).read()) == [("a", at(), 9, 2, "20170501")]
+
+
+def test_a_stream_reads_many_small_files_in_a_task(spark, tmp_path):
+    tasks = max(shuffle_width(spark), spark.sparkContext.defaultParallelism)
+    landing, table = tmp_path / "landing", str(tmp_path / "wide")
+    for number in range(3 * tasks):
+        write_file(landing / f"{number}.csv", "2017-05-01 00:00:00,1,a")
+    meter_file = write_file(tmp_path / "meters.csv", meter_line("a"))
+    with setting(spark, "spark.sql.files.openCostInBytes", "128m"):
+        ingest.start_file_ingest(spark, str(landing), "*", meter_file, table, f"{table}_progress").awaitTermination()
+    assert len(data_files(table)) <= tasks and spark.read.parquet(table).count() == 3 * tasks
