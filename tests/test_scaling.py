@@ -13,7 +13,7 @@ from meterlake.ingest.enrich import outdated_attributes, refresh_attributes
 from meterlake.jobs import datasets, erasure, history, retention
 from meterlake.jobs.report import JobReport
 from meterlake.operators.skew import TASK_ROWS_SETTING, shuffle_width
-from meterlake.schemas import WIDE_SCHEMA
+from meterlake.schemas import NARROW_COLUMNS, WIDE_SCHEMA
 from meterlake.session import setting
 from meterlake.sinks import catalog
 from meterlake.streaming import ingest
@@ -168,3 +168,11 @@ def test_a_stream_reads_many_small_files_in_a_task(spark, tmp_path):
     with setting(spark, "spark.sql.files.openCostInBytes", "128m"):
         ingest.start_file_ingest(spark, str(landing), "*", meter_file, table, f"{table}_progress").awaitTermination()
     assert len(data_files(table)) <= tasks and spark.read.parquet(table).count() == 3 * tasks
+
+
+def test_a_delivery_joins_the_shared_table_without_a_sort_of_its_wide_rows(spark, tmp_path, readings, writes):
+    routes = ingest.RouteTables(spark, str(tmp_path / "wide"), "datetime")
+    entries = frame(spark, "meters", register_rows(meter("a")))
+    routes.add_delivery(routes.widened(readings.select(*NARROW_COLUMNS), entries))
+    assert [write.sorts_by_partition for write in writes] == [False]
+    assert tuples(routes.enriched.read(), "meter_id", "day") == [("a", "20170501")] * 5
