@@ -20,7 +20,7 @@ from meterlake.functions.times import (
     period_number,
     plus_seconds,
 )
-from meterlake.ingest.readings import first_loaded
+from meterlake.ingest.readings import by_meter_day, first_loaded
 from meterlake.ingest.register import register_entries
 from meterlake.operators.filters import filter_time_range
 from meterlake.operators.ordered import Slicing, equal_runs
@@ -37,7 +37,7 @@ _CELLS_PER_STRETCH = 96
 def meter_quality_scorecard(readings: DataFrame, late_hours: int = 48) -> DataFrame:
     """Per meter: repeats, conflicting and negative values, late loads, clock resets and the share of days covered."""
     time = F.col("datetime")
-    times = readings.groupBy("meter_id", "datetime").agg(
+    times = by_meter_day(readings).groupBy("meter_id", "day", "datetime").agg(
         F.count("*").alias("copies"),
         (F.min("consumption") != F.max("consumption")).alias("conflicting"),
         F.count_if(F.col("consumption") < 0).alias("negatives"),
@@ -51,8 +51,8 @@ def meter_quality_scorecard(readings: DataFrame, late_hours: int = 48) -> DataFr
         "late_readings": F.count_if(F.col("first_load") > plus_seconds(time, late_hours * HOUR)),
         "clock_resets": F.count_if(time < instant(FIRST_PLAUSIBLE_TIME)),
     }
-    plausible_day = F.when(time >= instant(FIRST_PLAUSIBLE_TIME), date_of(time)).alias("day")
-    days = times.groupBy("meter_id", plausible_day).agg(*(count.alias(name) for name, count in counters.items()))
+    days = times.groupBy("meter_id", "day").agg(*(count.alias(name) for name, count in counters.items()))
+    days = days.withColumn("day", F.when(F.col("day") >= FIRST_PLAUSIBLE_TIME.date(), F.col("day")))
     return days.groupBy("meter_id").agg(
         *(F.sum(name).alias(name) for name in counters),
         F.count("day").alias("active_days"),

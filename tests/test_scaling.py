@@ -176,3 +176,10 @@ def test_a_delivery_joins_the_shared_table_without_a_sort_of_its_wide_rows(spark
     routes.add_delivery(routes.widened(readings.select(*NARROW_COLUMNS), entries))
     assert [write.sorts_by_partition for write in writes] == [False]
     assert tuples(routes.enriched.read(), "meter_id", "day") == [("a", "20170501")] * 5
+
+
+def test_the_scorecard_shuffles_readings_once_and_then_only_meters(readings):
+    scores = quality.meter_quality_scorecard(readings)
+    assert_grouped_after_the_shuffle(physical_plan(scores))
+    assert len(shuffle_keys(physical_plan(scores))) == 2
+    assert tuples(scores) == [("a", 5, 4, 1, 0, 0, 0, 1, 1.0)]
