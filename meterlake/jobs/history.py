@@ -114,8 +114,8 @@ class DailyTotals:
             return []
         days, applied_through = sorted(newest_load), max(newest_load.values())
         affected = visible.where(on_days(F.col("datetime"), days, self._zone))
-        totals = daily_totals(last_loaded(affected), self._zone).withColumn("day", F.col("day").cast("string"))
-        self._table.overwrite(totals)
+        totals = daily_totals(last_loaded(affected, self._zone), self._zone)
+        self._table.overwrite(totals.withColumn("day", F.col("day").cast("string")))
         storage.write_marker(self._spark, f"{self._progress}/{applied_through}")
         return days
 

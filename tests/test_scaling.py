@@ -183,3 +183,11 @@ def test_the_scorecard_shuffles_readings_once_and_then_only_meters(readings):
     assert_grouped_after_the_shuffle(physical_plan(scores))
     assert len(shuffle_keys(physical_plan(scores))) == 2
     assert tuples(scores) == [("a", 5, 4, 1, 0, 0, 0, 1, 1.0)]
+
+
+def test_daily_totals_shuffle_readings_by_the_local_day_that_they_sum(spark, tmp_path, readings, writes):
+    totals = history.DailyTotals(spark, str(tmp_path / "totals"))
+    totals.update(readings)
+    assert_grouped_after_the_shuffle(writes[0].plan)
+    assert re.search(r"Europe/Brussels.* AS _day#", writes[0].plan)
+    assert tuples(totals.read(), "reading_count", "total", "peak") == [(4, 16, 9)]
