@@ -8,7 +8,7 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from meterlake.analytics import quality
+from meterlake.analytics import consumption, quality
 from meterlake.ingest.enrich import outdated_attributes, refresh_attributes
 from meterlake.jobs import datasets, erasure, history, retention
 from meterlake.jobs.report import JobReport
@@ -191,3 +191,10 @@ def test_daily_totals_shuffle_readings_by_the_local_day_that_they_sum(spark, tmp
     assert_grouped_after_the_shuffle(writes[0].plan)
     assert re.search(r"Europe/Brussels.* AS _day#", writes[0].plan)
     assert tuples(totals.read(), "reading_count", "total", "peak") == [(4, 16, 9)]
+
+
+def test_resampling_needs_no_shuffle_to_sum_the_hours(readings):
+    hours = consumption.resample_hourly(readings)
+    assert_grouped_after_the_shuffle(physical_plan(hours))
+    assert len(shuffle_keys(physical_plan(hours))) == 2
+    assert sorted(tuples(hours, "consumption", "filled")) == [(hour, hour == 3) for hour in range(5)]
