@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.operators.ordered import Slicing, with_total_before
-from meterlake.operators.skew import heavy_keys, lookup
+from meterlake.operators.skew import heavy_keys, lookup, task_count
 from meterlake.storage import materialize
 
 MEDIAN = Fraction(1, 2)
 GROUP_ROWS = "group_rows"
+_LOT = "_lot"
 
 
 class Quantile(NamedTuple):
@@ -29,6 +30,12 @@ class Quantile(NamedTuple):
         return place.cast("long") * self.fraction.denominator >= F.col(GROUP_ROWS) * self.fraction.numerator
 
 
+def _lot_of(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """What whole groups are shuffled by. Those with one first key compress well together, and part if it is heavy."""
+    heavy, whole = heavy_keys(rows, keys[:1]) if keys[1:] else None, F.xxhash64(keys[0])
+    return whole if heavy is None else F.when(heavy, F.xxhash64(*keys)).otherwise(whole)
+
+
 def _by_sorting(rows: DataFrame, keys: Sequence[str], quantile: Quantile) -> DataFrame:
     group = Window.partitionBy(*keys)
     ordered = group.orderBy("_value")
@@ -55,20 +62,22 @@ def _by_counting(rows: DataFrame, keys: Sequence[str], quantile: Quantile) -> Da
     return lookup(rows.drop(GROUP_ROWS), materialize(answers), keys)
 
 
-def with_quantiles(rows: DataFrame, keys: Sequence[str], *quantiles: Quantile) -> DataFrame:
+def with_quantiles(rows: DataFrame, keys: Sequence[str], *quantiles: Quantile, lot: str = _LOT) -> DataFrame:
     """Add to each row exact quantiles of its group, and the group's size as ``group_rows``.
 
     Values are not null, and a quantile's value may use the results of those before it. Light groups share
     one shuffle for all quantiles. Heavy groups are reduced to a count per value and ranked in slices, and
-    their rows are not shuffled at all.
+    their rows are not shuffled at all. A caller that names the ``lot`` gets the column that the shuffle went by,
+    and can group by it and the keys without another.
     """
     heavy = heavy_keys(rows.dropna(subset=list(keys)), keys)
-    light_rows = rows if heavy is None else rows.where(~heavy)
+    lots = {lot: _lot_of(rows, keys)}
+    light_rows = (rows if heavy is None else rows.where(~heavy)).withColumns(lots).repartition(task_count(rows), lot)
     for quantile in quantiles:
-        light_rows = _by_sorting(light_rows, keys, quantile)
+        light_rows = _by_sorting(light_rows, [lot, *keys], quantile)
     if heavy is None:
-        return light_rows
+        return light_rows.drop(_LOT)
     heavy_rows = rows.where(heavy)
     for quantile in quantiles:
         heavy_rows = _by_counting(heavy_rows, keys, quantile)
-    return light_rows.unionByName(heavy_rows)
+    return light_rows.unionByName(heavy_rows.withColumns(lots)).drop(_LOT)

@@ -198,3 +198,10 @@ def test_resampling_needs_no_shuffle_to_sum_the_hours(readings):
     assert_grouped_after_the_shuffle(physical_plan(hours))
     assert len(shuffle_keys(physical_plan(hours))) == 2
     assert sorted(tuples(hours, "consumption", "filled")) == [(hour, hour == 3) for hour in range(5)]
+
+
+def test_a_load_profile_shuffles_a_meters_slots_together(readings):
+    profile = consumption.hourly_load_profile(readings)
+    (keys,) = shuffle_keys(physical_plan(profile))
+    assert "local_hour" not in keys
+    assert min(tuples(profile)) == ("a", "weekday", 2, 2, 1, 4.5, 9)
