@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from meterlake.analytics import consumption, quality
 from meterlake.ingest.enrich import outdated_attributes, refresh_attributes
@@ -16,6 +17,7 @@ from meterlake.operators.skew import TASK_ROWS_SETTING, shuffle_width
 from meterlake.schemas import NARROW_COLUMNS, WIDE_SCHEMA
 from meterlake.session import setting
 from meterlake.sinks import catalog
+from meterlake.sources.files import read_documents
 from meterlake.streaming import ingest
 from meterlake.streaming.compaction import compact_closed_days
 from tests.support import (
@@ -205,3 +207,13 @@ def test_a_load_profile_shuffles_a_meters_slots_together(readings):
     (keys,) = shuffle_keys(physical_plan(profile))
     assert "local_hour" not in keys
     assert min(tuples(profile)) == ("a", "weekday", 2, 2, 1, 4.5, 9)
+
+
+def test_many_small_documents_are_read_in_few_tasks(spark, tmp_path):
+    tasks = spark.sparkContext.defaultParallelism
+    for number in range(3 * tasks):
+        write_file(tmp_path / f"wx_full_{number}", number)
+    with setting(spark, "spark.sql.files.openCostInBytes", "128m"):
+        found = tuples(read_documents(spark, str(tmp_path)).select("body", F.spark_partition_id()))
+    assert sorted(int(body) for body, _ in found) == list(range(3 * tasks))
+    assert len({task for _, task in found}) <= tasks
