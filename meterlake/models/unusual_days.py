@@ -30,7 +30,7 @@ def _meter_days(readings: DataFrame, meters: DataFrame, least_days: int, zone: s
     entries = register_entries(meters, "record_number", "postal_code", "sensor_type", "unit", "multiplier")
     sound, sound_days = (F.col("coverage") >= LEAST_COVERAGE) & ~F.col("clock_reset"), F.col("sound_days")
     return (
-        covered_days(last_loaded(readings), zone=zone)
+        covered_days(last_loaded(readings, zone), zone=zone)
         .withColumn("clock_reset", F.col("day") < FIRST_PLAUSIBLE_TIME.date())
         .withColumn("sound_days", F.count_if(sound).over(Window.partitionBy("meter_id")))
         .join(entries.dropna(subset=["record_number"]), "meter_id")

@@ -13,6 +13,7 @@ from meterlake.analytics import consumption, quality
 from meterlake.ingest.enrich import outdated_attributes, refresh_attributes
 from meterlake.jobs import datasets, erasure, history, retention
 from meterlake.jobs.report import JobReport
+from meterlake.models import unusual_days
 from meterlake.operators.skew import TASK_ROWS_SETTING, shuffle_width
 from meterlake.schemas import NARROW_COLUMNS, WIDE_SCHEMA
 from meterlake.session import setting
@@ -217,3 +218,9 @@ def test_many_small_documents_are_read_in_few_tasks(spark, tmp_path):
         found = tuples(read_documents(spark, str(tmp_path)).select("body", F.spark_partition_id()))
     assert sorted(int(body) for body, _ in found) == list(range(3 * tasks))
     assert len({task for _, task in found}) <= tasks
+
+
+def test_unusual_days_shuffle_readings_by_the_local_day_that_they_sum(spark, readings):
+    days = unusual_days._meter_days(readings, frame(spark, "meters", register_rows(meter("a"))), 21, "Europe/Brussels")
+    assert re.search(r"Europe/Brussels.* AS _day#", physical_plan(days))
+    assert tuples(days, "meter_id", "use") == [("a", 16)]
