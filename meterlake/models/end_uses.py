@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from meterlake.analytics.quality import FIRST_PLAUSIBLE_TIME
 from meterlake.analytics.weather import with_degree_days
 from meterlake.functions.fields import first_label
-from meterlake.functions.times import LOCAL_ZONE, date_of, hour_of
+from meterlake.functions.times import LOCAL_ZONE, hour_of
 from meterlake.functions.units import standard_factor, standard_unit
 from meterlake.ingest.readings import last_loaded
 from meterlake.ingest.register import register_entries
@@ -134,9 +134,9 @@ def disaggregate_end_uses(
     time, hour = F.col("datetime"), F.col("hour")
     # A day's hours travel as one array through the joins, and are unpacked where the meter's windows run.
     days = (
-        last_loaded(readings)
+        last_loaded(readings, zone, "day")
         .withColumn("hour", hour_of(time, zone))
-        .groupBy("meter_id", date_of(time, zone).alias("day"))
+        .groupBy("meter_id", "day")
         .agg(F.array(*(F.sum(F.when(hour == number, F.col("consumption"))) for number in range(24))).alias("sums"))
         .join(_served_uses(meters), "meter_id")
     )

@@ -13,7 +13,7 @@ from meterlake.analytics import consumption, quality
 from meterlake.ingest.enrich import outdated_attributes, refresh_attributes
 from meterlake.jobs import datasets, erasure, history, retention
 from meterlake.jobs.report import JobReport
-from meterlake.models import unusual_days
+from meterlake.models import end_uses, unusual_days
 from meterlake.operators.skew import TASK_ROWS_SETTING, shuffle_width
 from meterlake.schemas import NARROW_COLUMNS, WIDE_SCHEMA
 from meterlake.session import setting
@@ -22,6 +22,7 @@ from meterlake.sources.files import read_documents
 from meterlake.streaming import ingest
 from meterlake.streaming.compaction import compact_closed_days
 from tests.support import (
+    Stop,
     assert_same_rows,
     at,
     data_files,
@@ -224,3 +225,14 @@ def test_unusual_days_shuffle_readings_by_the_local_day_that_they_sum(spark, rea
     days = unusual_days._meter_days(readings, frame(spark, "meters", register_rows(meter("a"))), 21, "Europe/Brussels")
     assert re.search(r"Europe/Brussels.* AS _day#", physical_plan(days))
     assert tuples(days, "meter_id", "use") == [("a", 16)]
+
+
+def test_end_uses_sum_a_days_hours_where_its_corrections_were_applied(spark, readings, monkeypatch):
+    def stop_with_plan(days, *_arguments):
+        raise Stop(physical_plan(days))
+
+    monkeypatch.setattr(end_uses, "with_degree_days", stop_with_plan)
+    with pytest.raises(Stop) as stopped:
+        end_uses.disaggregate_end_uses(readings, frame(spark, "meters", register_rows(meter("a"))), None)
+    used = [keys.rpartition(", ")[0] for keys in shuffle_keys(str(stopped.value))]
+    assert [keys for keys in used if keys != "meter_id"] == ["meter_id, day"]
