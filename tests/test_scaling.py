@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterlake.analytics import consumption, quality
 from meterlake.ingest.enrich import outdated_attributes, refresh_attributes
-from meterlake.jobs import datasets, erasure, history, retention
+from meterlake.jobs import datasets, erasure, history, retention, weather
 from meterlake.jobs.report import JobReport
 from meterlake.models import end_uses, unusual_days
 from meterlake.operators.skew import TASK_ROWS_SETTING, shuffle_width
@@ -33,6 +33,8 @@ from tests.support import (
     reading,
     register_rows,
     tuples,
+    weather_body,
+    weather_hour,
     wide_row,
     write_file,
     write_table,
@@ -236,3 +238,12 @@ def test_end_uses_sum_a_days_hours_where_its_corrections_were_applied(spark, rea
         end_uses.disaggregate_end_uses(readings, frame(spark, "meters", register_rows(meter("a"))), None)
     used = [keys.rpartition(", ")[0] for keys in shuffle_keys(str(stopped.value))]
     assert [keys for keys in used if keys != "meter_id"] == ["meter_id, day"]
+
+
+def test_flattened_weather_is_filed_without_sorting_it(spark, tmp_path, writes):
+    for key in "12":
+        write_file(tmp_path / "fetched" / f"wx_full_{key}", weather_body([weather_hour(at())] * 3))
+    target = str(tmp_path / "archive")
+    assert weather.archive_flattened(spark, str(tmp_path / "fetched"), target, rows_per_file=2) == JobReport(6, 0)
+    assert [write.sorts_by_partition for write in writes if write.path == target] == [False]
+    assert sorted(path.read_text().count("\n") for path in data_files(target)) == [1, 1, 2, 2]
