@@ -27,6 +27,7 @@ from tests.support import (
     at,
     data_files,
     frame,
+    message,
     meter,
     meter_line,
     physical_plan,
@@ -247,3 +248,11 @@ def test_flattened_weather_is_filed_without_sorting_it(spark, tmp_path, writes):
     assert weather.archive_flattened(spark, str(tmp_path / "fetched"), target, rows_per_file=2) == JobReport(6, 0)
     assert [write.sorts_by_partition for write in writes if write.path == target] == [False]
     assert sorted(path.read_text().count("\n") for path in data_files(target)) == [1, 1, 2, 2]
+
+
+def test_messages_are_stored_under_another_naming_without_a_sort_of_their_wide_rows(spark, tmp_path, writes):
+    routes = ingest.RouteTables(spark, str(tmp_path / "wide"), profile="stream")
+    messages = frame(spark, "meter_messages", [message(day, at(days=day), "a") for day in range(30)])
+    routes.add(messages, frame(spark, "meters", register_rows(meter("a"))), "first", fits=True)
+    assert [write.sorts_by_partition for write in writes if write.path == routes.table] == [False]
+    assert sorted(tuples(routes.enriched.read(), "datetime")) == [(at(days=day),) for day in range(30)]
