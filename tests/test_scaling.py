@@ -14,6 +14,7 @@ from meterlake.ingest.enrich import outdated_attributes, refresh_attributes
 from meterlake.jobs import datasets, erasure, history, retention, weather
 from meterlake.jobs.report import JobReport
 from meterlake.models import end_uses, unusual_days
+from meterlake.operators.file_contents import text_blocks
 from meterlake.operators.skew import TASK_ROWS_SETTING, shuffle_width
 from meterlake.schemas import NARROW_COLUMNS, WIDE_SCHEMA
 from meterlake.session import setting
@@ -256,3 +257,27 @@ def test_messages_are_stored_under_another_naming_without_a_sort_of_their_wide_r
     routes.add(messages, frame(spark, "meters", register_rows(meter("a"))), "first", fits=True)
     assert [write.sorts_by_partition for write in writes if write.path == routes.table] == [False]
     assert sorted(tuples(routes.enriched.read(), "datetime")) == [(at(days=day),) for day in range(30)]
+
+
+def test_no_task_sorts_many_rows_to_meet_a_large_register(spark, tmp_path, readings, crowded, writes):
+    routes = ingest.RouteTables(spark, str(tmp_path / "wide"), "datetime")
+    entries = frame(spark, "meters", register_rows(meter("a")))
+    messages = [message(1, at(), "a"), message(1, at(), "a"), message(2, at(), "b"), (3, at(), None)]
+    with setting(spark, TASK_ROWS_SETTING, "2"):
+        routes.add(frame(spark, "meter_messages", messages), entries, "first", fits=False)
+    routes.add_delivery(routes.widened(readings.select(*NARROW_COLUMNS), entries))
+    streamed, delivered = (write.plan for write in writes if write.path == routes.table)
+    assert "meter_id, _salt, 12" in shuffle_keys(streamed) and "Sort" not in delivered
+    assert sorted(tuples(routes.read(), "route", "meter_id")) == [
+        *[("enriched", "a")] * 7, ("malformed", None), ("unknown_meter", "b")
+    ]
+
+
+def test_lines_are_joined_in_as_many_tasks_as_their_number_needs(spark):
+    lines = frame(spark, "reading_lines", [("a", 2, "y"), ("a", 1, "x"), ("a", 5000, "z"), ("b", 1, "")])
+    with setting(spark, TASK_ROWS_SETTING, "6"), setting(spark, "spark.sql.shuffle.partitions", "2"):
+        blocks = text_blocks(lines)
+        plan = physical_plan(blocks)
+    assert_grouped_after_the_shuffle(plan)
+    assert shuffle_keys(plan) == ["file_path, block, 4"]
+    assert sorted(tuples(blocks)) == [("a", 0, "x\ny\n"), ("a", 4, "z\n"), ("b", 0, "\n")]
