@@ -15,10 +15,11 @@ from meterlake.jobs import datasets, erasure, history, retention, weather
 from meterlake.jobs.report import JobReport
 from meterlake.models import end_uses, unusual_days
 from meterlake.operators.file_contents import text_blocks
-from meterlake.operators.skew import TASK_ROWS_SETTING, shuffle_width
+from meterlake.operators.skew import HEAVY_ROWS_SETTING, TASK_ROWS_SETTING, shuffle_width
 from meterlake.schemas import NARROW_COLUMNS, WIDE_SCHEMA
 from meterlake.session import setting
 from meterlake.sinks import catalog
+from meterlake.sinks.restore import restore_parts
 from meterlake.sources.files import read_documents
 from meterlake.streaming import ingest
 from meterlake.streaming.compaction import compact_closed_days
@@ -281,3 +282,26 @@ def test_lines_are_joined_in_as_many_tasks_as_their_number_needs(spark):
     assert_grouped_after_the_shuffle(plan)
     assert shuffle_keys(plan) == ["file_path, block, 4"]
     assert sorted(tuples(blocks)) == [("a", 0, "x\ny\n"), ("a", 4, "z\n"), ("b", 0, "\n")]
+
+
+@pytest.mark.parametrize("heavy_rows", [3, 300])
+def test_a_keyed_load_picks_its_winners_in_as_many_tasks_as_the_lines_need(spark, tmp_path, writes, heavy_rows):
+    lines = [f"2017-05-01 00:00:00,{9 - place},{meter_id}" for place, meter_id in enumerate("abaaaac")]
+    file, table = write_file(tmp_path / "narrow.csv", *lines), str(tmp_path / "keyed")
+    with (
+        setting(spark, TASK_ROWS_SETTING, "1"),
+        setting(spark, HEAVY_ROWS_SETTING, str(heavy_rows)),
+        setting(spark, "spark.sql.shuffle.partitions", "2"),
+    ):
+        assert datasets.load_keyed_table(spark, file, table, wide=False) == JobReport(3, 0)
+    widths = {keys.rpartition(", ")[2] for write in writes for keys in shuffle_keys(write.plan)}
+    assert "7" in widths
+    assert sorted(tuples(spark.read.parquet(table), "meter_id", "consumption")) == [("a", 9), ("b", 8), ("c", 3)]
+
+
+def test_a_file_is_restored_in_order_from_parts_of_few_lines(spark, tmp_path):
+    lines = frame(spark, "meter_lines", [(number, str(number)) for number in reversed(range(12))])
+    with setting(spark, TASK_ROWS_SETTING, "24"):
+        restore_parts(lines, str(tmp_path / "file"))
+    parts = [path.read_text().split() for path in data_files(tmp_path / "file")]
+    assert parts == [[str(number) for number in range(first, first + 4)] for first in (0, 4, 8)]
