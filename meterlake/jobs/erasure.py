@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterlake.operators.projection import stored_names, with_native_names
+from meterlake.operators.projection import stored_names, with_columns_once, with_native_names
 from meterlake.operators.skew import fits_broadcast, lookup
+from meterlake.schemas import NARROW_COLUMNS
 from meterlake.sinks.partitioned import PartitionedTable
 from meterlake.sinks.rewrite import FILE, Ledger, StoredTable
 from meterlake.storage import held, require_apart
@@ -63,25 +64,44 @@ def _naming_column(rows: DataFrame) -> str:
     raise ValueError(f"a store needs a meter id or one of the columns {', '.join(RAW_TEXT_COLUMNS)}")
 
 
+def _pieces(text: Column) -> Column:
+    return F.array_distinct(F.transform(F.split(text, "[;,]"), compared_id))
+
+
 def _mentions(rows: DataFrame, ids: DataFrame, fits: bool) -> DataFrame:
     """Each row once for every one of ``ids`` that it names: its file, its stored ``_text``, and that ``meter_id``."""
     name = _naming_column(rows)
     text = F.col(name)
-    pieces = F.array_distinct(F.transform(F.split(text, "[;,]"), compared_id))
-    named = F.explode(pieces) if name in RAW_TEXT_COLUMNS else compared_id(text)
+    named = F.explode(_pieces(text)) if name in RAW_TEXT_COLUMNS else compared_id(text)
     return lookup(rows.select(FILE, text.alias("_text"), named.alias("meter_id")), ids, ["meter_id"], fits=fits)
 
 
+def _staying(rows: DataFrame, texts: DataFrame, ids: DataFrame, fits: bool) -> DataFrame:
+    """The rows that hold none of ``texts``, which are all those that name one of ``ids``.
+
+    Raw texts are about as many as their rows, and joining on them would shuffle the whole store. So texts with no
+    more pieces than a reading are checked piece by piece against the broadcast ids. Only longer ones are joined.
+    """
+    name, width = _naming_column(rows), len(NARROW_COLUMNS)
+    kept = rows.withColumn("_text", F.col(name))
+    if fits and name in RAW_TEXT_COLUMNS:
+        pieces = _pieces(F.col("_text"))
+        kept, texts = with_columns_once(kept, {"_pieces": pieces}), texts.where(F.size(pieces) > width)
+        for place in range(width):
+            kept = kept.withColumn("_piece", F.get("_pieces", place))
+            kept = lookup(kept, ids.toDF("_piece"), ["_piece"], "left_anti", fits=True)
+    return lookup(kept, texts, ["_text"], "left_anti").drop("_text", "_pieces", "_piece")
+
+
 def _erase_from(stored: StoredTable, store: str, ids: DataFrame, fits: bool) -> None:
     folders = stored.has_files and stored.folders_of(_mentions(stored.search(), ids, fits))
     if not folders:
         return
     rows = stored.read(folders)
     with held(_mentions(rows, ids, fits).groupBy("_text", "meter_id").count()) as hits:
-        texts = hits.select("_text").distinct()
-        staying = lookup(rows.withColumn("_text", F.col(_naming_column(rows))), texts, ["_text"], "left_anti")
+        staying = _staying(rows, hits.select("_text").distinct(), ids, fits)
         counts = hits.groupBy("meter_id").agg(F.sum("count").alias("erased_rows"))
-        stored.replace(folders, rows, staying.drop("_text"), counts.withColumn("store", F.lit(store)))
+        stored.replace(folders, rows, staying, counts.withColumn("store", F.lit(store)))
 
 
 def erase_meters(spark: SparkSession, stores: Mapping[str, str], ids: DataFrame, record: str) -> list[str]:

@@ -305,3 +305,26 @@ def test_a_file_is_restored_in_order_from_parts_of_few_lines(spark, tmp_path):
         restore_parts(lines, str(tmp_path / "file"))
     parts = [path.read_text().split() for path in data_files(tmp_path / "file")]
     assert parts == [[str(number) for number in range(first, first + 4)] for first in (0, 4, 8)]
+
+
+def test_erasure_shuffles_no_messages_when_the_erased_ones_outgrow_a_broadcast(spark, tmp_path, writes):
+    # The malformed payloads are made up for the test.
+    kept = [None, "", "t;1;b", "t;1;b", "t;1;b;x;ab"]
+    erased = [*(f"t;{number};a" for number in range(200)), " A ", "t,a", "t;1;b;x;a", "t;t;t;t;a"]
+    table, record = tmp_path / "messages", str(tmp_path / "record")
+    write_table(table / "part-0.parquet", "payload string", list(zip(kept + erased)))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1k"):
+        erasure.erase_meters(spark, {"messages": str(table)}, frame(spark, "meter_id string", [("a",)]), record)
+    (saving,) = (write for write in writes if "/lot-" in write.path)
+    assert "SortMergeJoin" not in saving.plan and "ShuffledHashJoin" not in saving.plan
+    assert sorted(tuples(spark.read.parquet(str(table))), key=str) == sorted(zip(kept), key=str)
+    assert tuples(erasure.erasure_record(spark, record).read()) == [("A", len(erased), "messages")]
+
+
+@pytest.mark.parametrize("codec", ["zstd", "snappy"])
+def test_erasure_does_not_inflate_a_tightly_compressed_store(spark, tmp_path, codec):
+    table, rows = str(tmp_path / "narrow"), frame(spark, "meter_id string, day string", [("a", "x"), ("b", "x")])
+    rows.write.parquet(table, partitionBy="day", compression=codec)
+    erasure.erase_meters(spark, {"narrow": table}, frame(spark, "meter_id string", [("a",)]), str(tmp_path / "record"))
+    assert [path.suffixes[-2] for path in data_files(table)] == [f".{codec}"]
+    assert tuples(spark.read.parquet(table)) == [("b", "x")]
