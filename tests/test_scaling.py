@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterlake.analytics import consumption, quality
 from meterlake.ingest.enrich import outdated_attributes, refresh_attributes
-from meterlake.jobs import datasets, erasure, history, retention, weather
+from meterlake.jobs import datasets, deliveries, erasure, history, retention, weather
 from meterlake.jobs.report import JobReport
 from meterlake.models import end_uses, unusual_days
 from meterlake.operators.file_contents import text_blocks
@@ -328,3 +328,14 @@ def test_erasure_does_not_inflate_a_tightly_compressed_store(spark, tmp_path, co
     erasure.erase_meters(spark, {"narrow": table}, frame(spark, "meter_id string", [("a",)]), str(tmp_path / "record"))
     assert [path.suffixes[-2] for path in data_files(table)] == [f".{codec}"]
     assert tuples(spark.read.parquet(table)) == [("b", "x")]
+
+
+def test_a_backfill_from_a_large_register_stores_each_meters_rows_side_by_side(spark, tmp_path):
+    mixed = frame(spark, "readings", [reading(meter_id, at(hours=hour), 1) for hour, meter_id in enumerate("baba")])
+    meters, table = frame(spark, "meters", register_rows(meter("a"), meter("b"))), str(tmp_path / "wide")
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.shuffle.partitions", "1"),
+    ):
+        deliveries.backfill_wide_table(mixed, meters, table)
+    assert tuples(spark.read.parquet(table), "meter_id") == list(zip("aabb"))
